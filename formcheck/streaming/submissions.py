@@ -1,0 +1,345 @@
+"""Streaming intake and checks, for submissions that arrive as Parquet files in a folder.
+
+Each job takes in the files that have arrived since its last run, ``files_per_batch`` at a time,
+then stops and returns its table. Nothing is dropped for being late: uploads carry their own date,
+so the results depend neither on the order of arrival nor on where batches are cut, and there are
+no watermarks. A batch writes only to its own ``version=<batch id>`` folder or to a file sink, so
+replaying it after a failure changes nothing.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from formcheck.operators.uploads import (
+    compare_submissions,
+    finished_versions,
+    latest_upload,
+    upserted_rows,
+)
+from formcheck.plans.fleet import ACTIVE, VEHICLE
+from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
+from formcheck.sources.forms import A30_VEHICLES, FINANCIALS, FORMS, INVENTORY, OPEN_YEAR, SERVICE
+from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls
+from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_columns
+
+FILES_PER_BATCH = 10_000
+
+LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
+PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
+SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
+TOTALS_FINDINGS_SCHEMA = (
+    "organization string, fiscal_year bigint, date_uploaded date, revenues bigint, "
+    "expenses bigint, check_status string"
+)
+
+
+def stream_intake(
+    spark: SparkSession,
+    arrivals_dir: str,
+    data_dir: str,
+    warehouse_dir: str,
+    year: int = OPEN_YEAR,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Store a version of an organization's service sheet only when it differs from the one before.
+
+    Worksheet rows stream in; the worksheets and the allow-list are read from ``data_dir``. Rows are
+    stamped with the date of their file. All are kept in ``service_received``, because a late file
+    can turn a submission that changed nothing into one that did.
+    """
+    ensure_checkpoint_dir(spark)
+    received_dir = f"{warehouse_dir}/service_received"
+    versions_dir = f"{warehouse_dir}/service_versions"
+    sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
+    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
+    landed_rows = (
+        spark.readStream.schema(LANDED_ROWS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(arrivals_dir)
+    )
+
+    organization, day = SERVICE.organization_column, F.col("date_uploaded")
+    submission = [organization, "date_uploaded"]
+    workbooks = dated_workbooks(sheets, FORMS["RR-20"].file_prefix.format(year=year))
+    listed = organizations.select(F.trim("organization").alias(organization))
+
+    def store_versions(batch: DataFrame, batch_id: int) -> None:
+        (
+            locate_cells(workbooks, batch, [SERVICE])
+            .select(*typed_columns(SERVICE), F.col("file_date").alias("date_uploaded"))
+            .join(listed, organization, "left_semi")
+            .write.mode("overwrite")
+            .parquet(f"{received_dir}/version={batch_id}")
+        )
+        received = spark.read.schema(f"{SERVICE.table_schema}, version bigint").parquet(received_dir)
+
+        # Only a submission that got rows, and the one after it, can have a new verdict.
+        by_date = Window.partitionBy(organization).orderBy(day)
+        affected = (
+            received.groupBy(*submission)
+            .agg(F.bool_or(F.col("version") == batch_id).alias("got_rows"))
+            .withColumn("previous_day", F.lag(day).over(by_date))
+            .withColumn("previous_got_rows", F.lag("got_rows").over(by_date))
+            .where(F.col("got_rows") | F.col("previous_got_rows"))
+            .checkpoint()
+        )
+        (first_day,) = affected.agg(F.min(F.least(day, "previous_day"))).first()
+        recent = received.where(day >= first_day).drop("version")
+
+        incoming = recent.join(affected, submission, "left_semi")
+        successors = affected.select(
+            organization, F.col("previous_day").alias("date_uploaded"), day.alias("next_day")
+        )
+        previous = recent.join(successors, submission).select(
+            *SERVICE.columns, F.col("next_day").alias("date_uploaded")
+        )
+        verdicts = compare_submissions(incoming, previous, submission, count_stored_repeats=True)
+        verdicts = verdicts.select(*submission, "verdict").checkpoint()
+
+        # An unchanged submission is stored as one empty row, which withdraws an earlier version.
+        is_version = F.col("verdict") != "unchanged"
+        (
+            recent.join(verdicts.where(is_version), submission)
+            .unionByName(verdicts.where(~is_version), allowMissingColumns=True)
+            .write.mode("overwrite")
+            .parquet(f"{versions_dir}/version={batch_id}")
+        )
+
+    (
+        landed_rows.writeStream.foreachBatch(store_versions)
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/service_versions")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return (
+        upserted_rows(spark, versions_dir, SERVICE_VERSIONS_SCHEMA, submission)
+        .where(F.col("verdict") != "unchanged")
+        .groupBy(F.col(organization).alias("organization"), day.alias("file_date"), "verdict")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+def stream_current_inventory(
+    spark: SparkSession,
+    arrivals_dir: str,
+    warehouse_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each organization's latest inventory in ``current_inventory``, and count its vehicles.
+
+    A newer upload replaces a fleet, more rows of the same day join it, and an older upload that
+    arrives late is ignored.
+    """
+    table_dir = f"{warehouse_dir}/current_inventory"
+    uploads = (
+        spark.readStream.schema(INVENTORY.table_schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(arrivals_dir)
+    )
+
+    def upsert_fleets(batch: DataFrame, batch_id: int) -> None:
+        # Stored rows older than the whole batch lose anyway; Parquet statistics skip their files.
+        (first_day,) = batch.agg(F.min("date_uploaded")).first()
+        earlier = [n for n in finished_versions(spark, table_dir) if n < batch_id]
+        stored = (
+            spark.read.schema(INVENTORY.table_schema)
+            .parquet(*[f"{table_dir}/version={n}" for n in earlier])
+            .where(F.col("date_uploaded") >= first_day)
+        )
+        rows = stored.withColumn("arrived", F.lit(False)).unionByName(
+            batch.withColumn("arrived", F.lit(True))
+        )
+
+        # A fleet is rewritten only if the batch has rows of its latest upload.
+        changed = (
+            rows.groupBy("organization")
+            .agg(
+                F.max("date_uploaded").alias("date_uploaded"),
+                F.max(F.when(F.col("arrived"), F.col("date_uploaded"))).alias("latest_arrival"),
+            )
+            .where(F.col("latest_arrival") == F.col("date_uploaded"))
+        )
+        (
+            rows.join(changed, ["organization", "date_uploaded"], "left_semi")
+            .select(*batch.columns)
+            .distinct()
+            .write.mode("overwrite")
+            .parquet(f"{table_dir}/version={batch_id}")
+        )
+
+    (
+        uploads.writeStream.foreachBatch(upsert_fleets)
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/current_inventory")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    active_vin = F.when(F.col("vehicle_status") == ACTIVE, F.col("vin"))
+    return (
+        upserted_rows(spark, table_dir, INVENTORY.table_schema, ["organization"])
+        .groupBy("organization", "date_uploaded")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(active_vin).alias("n_active"))
+    )
+
+
+def stream_totals_findings(
+    spark: SparkSession,
+    arrivals_dir: str,
+    warehouse_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the equal-totals finding (RR20F-001OA) of every report current as revisions arrive."""
+    table_dir = f"{warehouse_dir}/totals_findings"
+    financials = (
+        spark.readStream.schema(FINANCIALS.table_schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(arrivals_dir)
+    )
+
+    # The greatest pair of upload date and negated amount is the least amount of the latest upload,
+    # so a report needs one row of state. Capital rows take part with a null amount, which ranks
+    # lowest and wins only if their upload has no Operating row.
+    is_operating = F.col("operating_capital") == "Operating"
+    amounts = {
+        "revenues": F.coalesce("total_annual_revenues_expended", F.lit(0.0)),
+        "expenses": F.coalesce("total_annual_expenses_by_mode", F.lit(0.0)),
+    }
+    latest = [
+        F.max(F.struct("date_uploaded", F.when(is_operating, -amount).alias("negated"))).alias(name)
+        for name, amount in amounts.items()
+    ]
+    revenues, expenses = F.col("revenues"), F.col("expenses")
+    status = F.when(revenues == expenses, "pass").when(revenues != expenses, "fail")
+    findings = (
+        financials.groupBy(F.col("organization_legal_name").alias("organization"), "fiscal_year")
+        .agg(*latest)
+        .select(
+            "organization",
+            "fiscal_year",
+            "revenues.date_uploaded",
+            *[F.rint(-F.col(name)["negated"]).cast("bigint").alias(name) for name in amounts],
+        )
+        .withColumn("check_status", status)
+    )
+
+    def upsert_findings(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+
+    (
+        findings.writeStream.outputMode("update")
+        .foreachBatch(upsert_findings)
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/totals_findings")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    # A row without a status withdraws the finding.
+    stored = upserted_rows(spark, table_dir, TOTALS_FINDINGS_SCHEMA, ["organization", "fiscal_year"])
+    return stored.where(F.col("check_status").isNotNull()).drop("version")
+
+
+def stream_vin_check(
+    spark: SparkSession,
+    arrivals_dir: str,
+    data_dir: str,
+    warehouse_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Raise one alert per upload for each arriving A-30 vehicle that is not in the active fleet."""
+    alerts_dir = f"{warehouse_dir}/vin_alerts"
+    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    vehicles = (
+        spark.readStream.schema(A30_VEHICLES.table_schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(arrivals_dir)
+    )
+
+    # Written once, so that the batches do not each work out the latest inventory again.
+    active_dir = new_run_folder(spark, "active_vehicles")
+    active = latest_upload(inventory, ["organization"]).where(F.col("vehicle_status") == ACTIVE)
+    active.select(*VEHICLE).distinct().write.parquet(active_dir)
+    active = spark.read.schema("organization string, vin string").parquet(active_dir)
+
+    # Repeats are dropped after the join, so the state holds only the alerts.
+    alerts = (
+        vehicles.join(active, VEHICLE, "left_anti")
+        .select("organization", "date_uploaded", "vin")
+        .dropDuplicates()
+        .withColumn("alert", F.when(F.col("vin").isNull(), "missing_vin").otherwise("not_active"))
+    )
+    (
+        alerts.writeStream.format("parquet")
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
+        .trigger(availableNow=True)
+        .start(alerts_dir)
+        .awaitTermination()
+    )
+    return spark.read.schema(alerts.schema).parquet(alerts_dir)
+
+
+def stream_api_daily_activity(
+    spark: SparkSession,
+    arrivals_dir: str,
+    warehouse_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Count report versions per local day and status, however often or late each is pulled.
+
+    A first stream parses every pull once, into ``parsed_pulls``. Those without a report id or a
+    modified time go to its partition ``quarantined=true``, with their text. A second stream counts
+    the others.
+    """
+    parsed_dir, table_dir = f"{warehouse_dir}/parsed_pulls", f"{warehouse_dir}/daily_activity"
+    pulls = (
+        spark.readStream.schema(PULLS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(arrivals_dir)
+    )
+    unusable = F.col("report_id").isNull() | F.col("last_modified").isNull()
+    parsed = (
+        parse_pulls(pulls)
+        .select("pull_id", *header_columns(), "report_json")
+        .withColumns({"report_json": F.when(unusable, F.col("report_json")), "quarantined": unusable})
+    )
+    (
+        parsed.writeStream.format("parquet")
+        .partitionBy("quarantined")
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/parsed_pulls")
+        .trigger(availableNow=True)
+        .start(parsed_dir)
+        .awaitTermination()
+    )
+
+    # Streams cannot count distinct values. So each pull gives two rows, one for its version and one
+    # without the time for its report, and what is left after dropping repeats is counted.
+    group = ["local_day", "report_status"]
+    local_time = F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), "last_modified")
+    counts = (
+        spark.readStream.schema(parsed.schema)
+        .option("maxFilesPerTrigger", 2 * files_per_batch)
+        .parquet(parsed_dir)
+        .where(~F.col("quarantined"))
+        .withColumn("local_day", local_time.cast("date"))
+        .select(*group, "report_id", F.explode(F.array("last_modified", F.lit(None))).alias("time"))
+        .dropDuplicates()
+        .groupBy(*group)
+        .agg(
+            F.count("time").alias("n_versions"),
+            F.count_if(F.col("time").isNull()).alias("n_reports"),
+        )
+    )
+
+    def upsert_counts(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+
+    (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(upsert_counts)
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/daily_activity")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    schema = "local_day date, report_status string, n_versions bigint, n_reports bigint"
+    return upserted_rows(spark, table_dir, schema, group).drop("version")
