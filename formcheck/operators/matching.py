@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcheck.sources.folders import new_run_folder
@@ -15,16 +15,37 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame, keys: list[str]) ->
     shortened forms therefore misses no pair, and never compares a whole fleet with itself: the
     number of distinct texts that share a form is bounded by their length times the alphabet.
     """
+    text, candidate = F.col("text"), F.col("candidate")
+
+    # One edit leaves one half of a candidate intact. Most candidates share no half with any text,
+    # and are dropped before they are expanded into a row per character.
+    text_halves = [_halves(text, F.length(text) + extra, keys) for extra in (-1, 0, 1)]
+    wanted = texts.select(F.explode(F.concat(*text_halves)).alias("wanted_half")).distinct()
+    near = (
+        candidates.withColumn("half", F.explode(_halves(candidate, F.length(candidate), keys)))
+        .join(wanted, F.col("half").eqNullSafe(F.col("wanted_half")), "left_semi")
+        .drop("half")
+        .distinct()
+    )
     return (
         _shortened_forms(texts, "text")
-        .join(_shortened_forms(candidates, "candidate"), [*keys, "form_hash"])
-        .withColumn("distance", F.levenshtein("text", "candidate", threshold=1))
+        .join(_shortened_forms(near, "candidate"), [*keys, "form_hash"])
+        .withColumn("distance", F.levenshtein(text, candidate, threshold=1))
         .where(F.col("distance") >= 0)
         .drop("form_hash")
         .distinct()
     )
 
 
+def _halves(text: Column, length: Column, keys: list[str]) -> Column:
+    """Hashes of how a text starts and ends, cut like the halves of a text of the given length."""
+    middle = F.floor(length / 2)
+    return F.array(
+        F.xxhash64(*keys, length, F.lit("start"), F.left(text, middle)),
+        F.xxhash64(*keys, length, F.lit("end"), F.right(text, length - middle)),
+    )
+
+
 def _shortened_forms(rows: DataFrame, column: str) -> DataFrame:
     """One row, with a ``form_hash``, for the text itself and for each way to delete a character."""
     text, position = F.col(column), F.col("position")

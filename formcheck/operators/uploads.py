@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from formcheck.sources.folders import matching_paths
 
 
-def latest_upload(rows: DataFrame, keys: list[str], stamp: str = "date_uploaded") -> DataFrame:
+def latest_upload(
+    rows: DataFrame, keys: list[str], stamp: str = "date_uploaded", among: DataFrame | None = None
+) -> DataFrame:
     """Keep all rows that carry the latest ``stamp`` of their key; a null stamp is the earliest.
 
-    Repeated rows stay. Callers that count or sum add ``distinct()``; the others save its shuffle
-    and read only the columns they need.
+    ``among``, a table of key columns such as an allow-list, restricts the keys without a further
+    shuffle of the rows. Repeated rows stay: callers that count or sum add ``distinct()``, and the
+    others read only the columns they need.
 
     A ranking window would send a statewide fleet to a single task. Here the maximum is combined
     on the map side, and adaptive execution splits a hot key in the join. It can do so only if
@@ -20,6 +23,8 @@ def latest_upload(rows: DataFrame, keys: list[str], stamp: str = "date_uploaded"
     their partitioning with an aggregation before or after.
     """
     latest = rows.groupBy(*keys).agg(F.max(stamp).alias(stamp))
+    if among is not None:
+        latest = latest.join(among.distinct(), among.columns, "left_semi")
     is_latest = [
         F.col(f"uploaded.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in [*keys, stamp]
     ]
@@ -62,8 +67,14 @@ def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
 
-def upserted_rows(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    """The present rows of an upserted table, each with the ``version`` that wrote it.
+def upserted_rows(
+    spark: SparkSession,
+    table_dir: str,
+    schema: str,
+    keys: list[str],
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """The present rows of an upserted table, or of some keys, with the ``version`` that wrote them.
 
     Parquet files cannot be updated, so a job upserts by writing the new rows of just the keys it
     changed to the folder ``version=<n>``, and a key's highest version counts. The cost of a write
@@ -74,4 +85,4 @@ def upserted_rows(spark: SparkSession, table_dir: str, schema: str, keys: list[s
     if not folders:
         return reader.parquet()
     written = reader.option("basePath", table_dir).parquet(*folders)
-    return latest_upload(written, keys, "version") if len(folders) > 1 else written
+    return latest_upload(written, keys, "version", among)

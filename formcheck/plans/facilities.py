@@ -84,8 +84,9 @@ def label_ownership(published: DataFrame, this_year: int, last_year: int) -> Dat
     out. A row with none is kept only for last year, which serves just for comparison.
     """
     year, n_held = F.col("report_year"), F.size(_held_ownerships())
+    is_clear = ((year == this_year) & (n_held == 1)) | ((year == last_year) & (n_held <= 1))
     return (
-        published.where(((year == this_year) & (n_held == 1)) | ((year == last_year) & (n_held <= 1)))
+        published.where(is_clear)
         .withColumn("ownerships", F.array_join(_held_ownerships(), ","))
         .select(*CLEANED_COLUMNS)
     )
@@ -138,7 +139,7 @@ def facility_check_report(
         last_year_csv or f"{output_dir}/clean_facilities/{last_year}",
     ]
     schema = ", ".join(f"{name} {data_type}" for name, data_type in CLEANED_COLUMNS.items())
-    cleaned = spark.read.schema(schema).options(**CSV_READ_OPTIONS, enforceSchema=False).csv(sources)
+    cleaned = spark.read.options(**CSV_READ_OPTIONS).csv(sources, schema, enforceSchema=False)
 
     findings = facility_findings(cleaned, this_year, last_year).checkpoint()
     (

@@ -4,7 +4,7 @@ Funding is compared with last year, the totals of the Operating and the Capital
 and an organization that bought vehicles must show capital spending. Blank amounts count as 0.
 """
 
-import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,6 @@ from formcheck.sources.forms import (
     SEASON_END,
 )
 
-logger = logging.getLogger(__name__)
-
 RURAL_GRANT = "fta_formula_grants_for_rural_areas_5311"
 # One-off income such as a sale, which may come and go without being questioned.
 OCCASIONAL_FUNDS = "other_directly_generated_funds"
@@ -46,8 +44,8 @@ def financial_check_report(
 ) -> DataFrame:
     """Run the six financial checks on each latest submission and write the report.
 
-    Checks that lack their Operating or Capital row give no finding. How many organizations each
-    of them skipped is logged and written beside the report.
+    Checks that lack their Operating or Capital row give no finding. The number of organizations
+    skipped for each of the two is written beside the report.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_folder(spark, "financial_check_report")
@@ -73,7 +71,6 @@ def financial_check_report(
     skipped.write.mode("overwrite").options(**CSV_OPTIONS).csv(
         f"{output_dir}/financial_check_skips/run_date={run_date}"
     )
-    logger.info("Skipped %d organizations without Operating, %d without Capital", *skipped.first())
     return findings
 
 
@@ -85,18 +82,23 @@ def count_new_vehicles(inventory: DataFrame, year: int) -> DataFrame:
     return new.unionByName(everyone).groupBy("organization").agg(F.sum("n").alias("new_vehicles"))
 
 
-def funding_totals(current: DataFrame, funds: tuple[str, ...]) -> DataFrame:
-    """One whole-dollar ``amount`` per organization, fiscal year and fund (``column_name``).
+def funding_totals(current: DataFrame, funds: Sequence[str], **years: int) -> DataFrame:
+    """Whole-dollar totals per organization and fund (``column_name``), a named column per year.
 
     Only distinct values are added up: an amount that stands on both the Operating and the Capital
-    row is taken to be the same money, entered twice.
+    row is taken to be the same money, entered twice. A year without rows has a null total.
     """
-    total = F.sum_distinct(F.coalesce("amount", F.lit(0.0)).cast(EXACT))
+    totals = {
+        name: F.sum(F.when(F.col("fiscal_year") == year, F.col("value").cast(EXACT)))
+        for name, year in years.items()
+    }
     return (
         current.withColumnRenamed("organization_legal_name", "organization")
-        .unpivot(["organization", "fiscal_year"], list(funds), "column_name", "amount")
-        .groupBy("organization", "fiscal_year", "column_name")
-        .agg(F.bround(total).cast("bigint").alias("amount"))
+        .fillna(0, list(funds))
+        .unpivot(["organization", "fiscal_year"], list(funds), "column_name", "value")
+        .distinct()
+        .groupBy("organization", "column_name")
+        .agg(*[F.bround(total).cast("bigint").alias(name) for name, total in totals.items()])
     )
 
 
@@ -109,12 +111,8 @@ def financial_findings(
     check, a, b = F.col("check_name"), F.col("value_a"), F.col("value_b")
 
     funding = (
-        funding_totals(current, WATCHED_FUNDS)
-        .groupBy("organization", F.col("column_name").alias("check_name"))
-        .agg(
-            F.max(F.when(year == this_year, F.col("amount"))).cast("double").alias("value_a"),
-            F.max(F.when(year == last_year, F.col("amount"))).cast("double").alias("value_b"),
-        )
+        funding_totals(current, WATCHED_FUNDS, value_a=this_year, value_b=last_year)
+        .withColumnRenamed("column_name", "check_name")
         .where(a.isNotNull() & b.isNotNull())
     )
 
@@ -187,10 +185,10 @@ def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YE
     """Flag organizations that list no rural formula grant (RR20F-070), which they report for."""
     financials = spark.read.parquet(f"{data_dir}/financials.parquet")
     current = latest_upload(financials.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
-    return funding_totals(current, (RURAL_GRANT,)).select(
+    return funding_totals(current, [RURAL_GRANT], grant_amount=year).select(
         "organization",
-        F.col("amount").alias("grant_amount"),
-        F.when(F.col("amount") == 0, "fail").otherwise("pass").alias("check_status"),
+        "grant_amount",
+        F.when(F.col("grant_amount") == 0, "fail").otherwise("pass").alias("check_status"),
     )
 
 
@@ -199,7 +197,7 @@ def rounded_thousand_check(spark: SparkSession, data_dir: str, year: int = OPEN_
     financials = spark.read.parquet(f"{data_dir}/financials.parquet")
     current = latest_upload(financials.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
     looks_estimated = (F.col("amount") != 0) & (F.col("amount") % 1000 == 0)
-    return funding_totals(current, WATCHED_FUNDS).select(
+    return funding_totals(current, WATCHED_FUNDS, amount=year).select(
         "organization",
         "column_name",
         "amount",

@@ -102,7 +102,7 @@ def vin_findings(vehicles: DataFrame) -> DataFrame:
 
 
 def fleet_findings(vehicles: DataFrame, service: DataFrame, year: int) -> DataFrame:
-    """Check that peak vehicles fit into the A-30 fleet, and that fleet into the active inventory."""
+    """Check that the peak vehicles fit into the A-30 fleet, and that into the active inventory."""
     fleets = (
         vehicles.groupBy("organization")
         .agg(
@@ -145,21 +145,23 @@ def vin_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return vin_findings(match_vehicles(a30, inventory))
 
 
+def vin_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the A-30 vehicles that their organization does not hold as active, to follow up."""
+    return vin_checklist(spark, data_dir).where(F.col("check_status") == "N")
+
+
 def unreported_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the active vehicles that an organization left off the A-30 form it sent."""
     a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
 
-    senders = a30.select(F.col("organization").alias("sender")).distinct()
     reported = latest_upload(a30, ["organization"]).select(*VEHICLE).distinct()
     return (
-        latest_upload(inventory, ["organization"])
+        latest_upload(inventory, ["organization"], among=a30.select("organization"))
         .where((F.col("vehicle_status") == ACTIVE) & F.col("vin").isNotNull())
         .groupBy(*VEHICLE)
         .agg(F.min("in_service_date").alias("in_service_date"))
         .join(reported, VEHICLE, "left_anti")
-        # Null-safe, so that adaptive execution can split the largest fleet.
-        .join(senders, F.col("organization").eqNullSafe(F.col("sender")), "left_semi")
     )
 
 

@@ -33,6 +33,8 @@ SELECT organization, vin,
 FROM form f
 """
 
+VIN_MISMATCHES = f"SELECT * FROM ({VIN_CHECKLIST}) WHERE check_status = 'N'"
+
 UNREPORTED_ACTIVE_VEHICLES = f"""{_FLEETS}
 SELECT organization, vin, min(in_service_date) AS in_service_date
 FROM active ANTI JOIN form USING (organization, vin)

@@ -36,7 +36,7 @@ def issue_analysis_report(
     years: Sequence[int] = ISSUE_YEARS,
     prioritized_ranks: Sequence[int] = PRIORITIZED_RANKS,
 ) -> DataFrame:
-    """Write all tables of the analysis, and return the ranked messages with the chosen ones marked."""
+    """Write all tables of the analysis, and return the ranked messages, marking the chosen."""
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_folder(spark, "issue_analysis_report")
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
@@ -84,7 +84,7 @@ def with_message_forms(issues: DataFrame) -> DataFrame:
 
 
 def yearly_counts(issues: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
-    """Count the issues that have a check id per key: a column per year, null for none, and a total."""
+    """Count the issues with a check id per key: a column per year, null for none, and a total."""
     year = F.col("report_year")
     return (
         issues.where(F.col("issue_check_id").isNotNull() & year.isin(*years))
@@ -105,7 +105,7 @@ def rank_reporters(issues: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def rank_messages(messages: DataFrame, form: str) -> DataFrame:
-    """Rank each check's messages, in one of their generic forms, by their number of issues ``n``."""
+    """Rank each check's messages, in one of their generic forms, by the sum of ``n``."""
     tally = (
         messages.where(F.col("issue_check_id").isNotNull())
         .groupBy("issue_check_id", F.col(form).alias("template"))

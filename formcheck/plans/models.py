@@ -129,7 +129,8 @@ def predict_long_comment_trail(
         .checkpoint()
     )
     (base_rate,) = history.agg((F.sum("n_long") + 1) / (F.sum("n") + 2)).fillna(0.5).first()
-    smoothed = (F.sum("n_long") + CHECK_PRIOR_ISSUES * base_rate) / (F.sum("n") + CHECK_PRIOR_ISSUES)
+    prior_long = CHECK_PRIOR_ISSUES * base_rate
+    smoothed = (F.sum("n_long") + prior_long) / (F.sum("n") + CHECK_PRIOR_ISSUES)
     checks = history.groupBy(F.col("issue_check_id").alias("check")).agg(smoothed.alias("rate"))
 
     # Null-safe keys give the null check and reporter effects too, and let hot ones be split.
@@ -173,17 +174,18 @@ def estimate_missing_hours(spark: SparkSession, data_dir: str, year: int = OPEN_
 
     is_training = (F.col("fiscal_year") < year) & (F.col("reported_vrh") > 0)
     log_speed = F.when(is_training, F.log(F.col("annual_vrm") / F.col("reported_vrh")))
-    median = F.percentile_approx(log_speed, 0.5)
+    # To the nearest percent there are only a few hundred speeds, which keeps the median small.
+    median = F.median(F.rint(log_speed * 100) / 100)
     (overall_median,) = lines.agg(F.coalesce(median, F.lit(0.0))).first()
     modes = lines.groupBy(F.col("mode_name").alias("mode")).agg(
         F.coalesce(median, F.lit(overall_median)).alias("mode_median")
     )
 
     # The window holds one line per year.
-    all_years = Window.partitionBy("organization", "mode_name")
+    so_far = Window.partitionBy("organization", "mode_name").orderBy("fiscal_year")
     deviation = log_speed - F.col("mode_median")
     plausible = F.when(F.abs(deviation) < math.log(PLAUSIBLE_SPEED_FACTOR), deviation)
-    habit = F.sum(plausible).over(all_years) / (F.count(plausible).over(all_years) + SPEED_PRIOR_YEARS)
+    habit = F.sum(plausible).over(so_far) / (F.count(plausible).over(so_far) + SPEED_PRIOR_YEARS)
     speed = F.exp(F.col("mode_median") + F.coalesce(habit, F.lit(0.0)))
     return (
         lines.join(modes, F.col("mode_name").eqNullSafe(F.col("mode")))
@@ -243,7 +245,9 @@ def classify_unlabelled_issues(
             CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=2**15, binary=True),
             IDF(inputCol="counts", outputCol="features"),
             NaiveBayes(weightCol="share"),
-            IndexToString(inputCol="prediction", outputCol="predicted_check_id", labels=indexer.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_check_id", labels=indexer.labels
+            ),
         ]
         predicted = Pipeline(stages=stages).fit(indexer.transform(training)).transform(wanted)
     return predicted.select("issue_id", "predicted_check_id", "actual_check_id")
@@ -287,7 +291,8 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     sentences = (
         wordings.join(usual, F.col("issue_check_id").eqNullSafe(F.col("check")), "left")
         .withColumn("sentences", F.split(F.lower(completed), r"(?<=[.?!])\s+"))
-        .select(*wording, F.get("sentences", 0).alias("opening"), F.explode("sentences").alias("text"))
+        .withColumn("opening", F.get("sentences", 0))
+        .select(*wording, "opening", F.explode("sentences").alias("text"))
     )
     is_later = F.col("text") != F.col("opening")
     stock_phrases = (

@@ -1,4 +1,4 @@
-"""Recurring runs that combine intake and checks, and keep their results from one run to the next."""
+"""Recurring runs that combine intake and checks, and keep their results between runs."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.operators.uploads import finished_versions, latest_upload, upserted_rows
+from formcheck.operators.uploads import finished_versions, upserted_rows
 from formcheck.plans.facilities import PUBLISHED_YEAR, facility_findings, label_ownership
 from formcheck.plans.financial import count_new_vehicles, financial_findings
 from formcheck.plans.fleet import fleet_findings, match_vehicles
@@ -88,15 +88,16 @@ def findings_scorecard(
     )
 
     status, report = F.col("check_status"), F.col("report")
-    overall = (
-        F.when(F.col("n_fail") > 0, "fail").when(F.col("n_warning") > 0, "warning").otherwise("pass")
-    )
+    n_fail, n_warning = F.col("n_fail"), F.col("n_warning")
+    overall = F.when(n_fail > 0, "fail").when(n_warning > 0, "warning").otherwise("pass")
     return (
         spark.read.schema(findings.schema)
         .parquet(run_path)
         .groupBy("organization")
         .agg(
-            *[F.count_if(status == name).alias(f"n_{name}") for name in ("pass", "fail", "warning")],
+            F.count_if(status == "pass").alias("n_pass"),
+            F.count_if(status == "fail").alias("n_fail"),
+            F.count_if(status == "warning").alias("n_warning"),
             F.size(F.collect_set(report)).cast("bigint").alias("n_reports"),
             F.sort_array(F.collect_set(F.when(status == "fail", report))).alias("failed_reports"),
         )
@@ -126,10 +127,12 @@ def daily_intake_and_check(
     financials = (
         spark.read.schema(f"{FINANCIALS.table_schema}, load string")
         .parquet(f"{warehouse_dir}/financials.parquet")
+        .where(F.col("fiscal_year").isin(year, year - 1))
         .join(senders, is_sender, "left_semi")
+        .checkpoint()
     )
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
-    new_vehicles = count_new_vehicles(inventory, year)
+    new_vehicles = count_new_vehicles(inventory, year).checkpoint()
 
     was_checked = F.col("check_status") != "skipped"
     before = financials.where(F.col("load") != str(run_date))

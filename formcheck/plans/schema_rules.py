@@ -190,10 +190,18 @@ def validate_a30_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_a30_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the A-30 table, as a start for a schema: type, blanks and range."""
-    vehicles = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
+    return profile_columns(spark.read.parquet(f"{data_dir}/a30_vehicles.parquet"))
 
+
+def profile_a10_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each column of the A-10 table, as a start for a schema: type, blanks and range."""
+    return profile_columns(spark.read.parquet(f"{data_dir}/a10_facilities.parquet"))
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """One row per column of a table, from a single scan that counts every distinct cell value."""
     columns, cells = [], []
-    for column in vehicles.schema:
+    for column in table.schema:
         name = F.lit(column.name).alias("column_name")
         columns.append(F.struct(name, F.lit(column.dataType.simpleString()).alias("data_type")))
         # Doubles are told apart by value, so that 0.0 equals -0.0, and all else by its text.
@@ -205,7 +213,7 @@ def profile_a30_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_null = F.col("text").isNull() & F.col("number").isNull()
     profile = (
-        vehicles.select(F.inline(F.array(*cells)))
+        table.select(F.inline(F.array(*cells)))
         .groupBy("column_name", "text", "number")
         .count()
         .groupBy("column_name")
@@ -218,7 +226,7 @@ def profile_a30_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        spark.range(1, numPartitions=1)
+        table.sparkSession.range(1, numPartitions=1)
         .select(F.inline(F.array(*columns)))
         .join(profile, "column_name", "left")
         .fillna(0, ["n_rows", "n_null", "n_distinct"])

@@ -1,11 +1,27 @@
 """What the schema jobs return, stated as plainly as possible in DuckDB SQL for the tests."""
 
 from formcheck.operators.uploads_sql import CURRENT_A30
+from formcheck.plans.schema_rules import A10_SCHEMA, A30_SCHEMA
 from formcheck.sources.forms import A30_VEHICLES
 
 _FACILITY_COUNTS = """under_200_vehicles, from_200_to_300_vehicles, over_300_vehicles,
     heavy_maintenance_facilities, total_facilities"""
 
+
+def _profile(table: str, types: dict[str, str]) -> str:
+    selects = []
+    for name, data_type in types.items():
+        number = name if data_type in ("bigint", "double") else "NULL"
+        selects.append(f"""
+SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS n_rows,
+    count(*) - count({name}) AS n_null, n_null > 0 AS is_nullable,
+    count(DISTINCT {name}) AS n_distinct,
+    min({number})::DOUBLE AS min_value, max({number})::DOUBLE AS max_value
+FROM {table}
+""")
+    return "UNION ALL".join(selects)
+
+
 VALIDATE_A10_SCHEMA = f"""
 SELECT row_id, column_name, 'not_null' AS rule_name, NULL::VARCHAR AS failure_value
 FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id))::VARCHAR FROM a10_facilities)
@@ -48,19 +64,9 @@ FROM cells WHERE column_name IN ('vin', 'rvi_id') AND cell IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY column_name, cell) > 1
 """
 
-_COLUMN_PROFILE = """
-SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS n_rows,
-    count(*) - count({name}) AS n_null, n_null > 0 AS is_nullable,
-    count(DISTINCT {name}) AS n_distinct,
-    min({number})::DOUBLE AS min_value, max({number})::DOUBLE AS max_value
-FROM a30_vehicles
-"""
-PROFILE_A30_COLUMNS = "UNION ALL".join(
-    _COLUMN_PROFILE.format(
-        name=name, data_type=data_type, number=name if data_type in ("bigint", "double") else "NULL"
-    )
-    for name, data_type in {**A30_VEHICLES.columns, "date_uploaded": "date"}.items()
-)
+PROFILE_A30_COLUMNS = _profile("a30_vehicles", A30_SCHEMA.types)
+
+PROFILE_A10_COLUMNS = _profile("a10_facilities", A10_SCHEMA.types)
 
 CHECK_AGAINST_INFERRED_SCHEMA = f"""
 WITH cells AS (FROM a10_facilities UNPIVOT (cell FOR column_name IN ({_FACILITY_COUNTS})))

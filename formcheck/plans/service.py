@@ -73,12 +73,13 @@ def service_check_report(
 def current_sheets(
     spark: SparkSession, data_dir: str, years: list[int], open_year: int | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The latest service rows of listed organizations, and the latest expense and financial rows.
+    """The latest service, expense and financial rows of the listed organizations.
 
     Rows of different sheets belong together only if they share a ``name_key``. In the open year
     that means the same common name. Closed years were keyed in sheet by sheet, with common names
     that often disagree, so there all rows have the same key.
     """
+    listed = spark.read.parquet(f"{data_dir}/organizations.parquet").select("organization")
     # Inside a struct, a null name equals a null name.
     name_key = F.struct(F.when(F.col("fiscal_year") == open_year, F.col("common_name")))
     sheets = []
@@ -89,16 +90,14 @@ def current_sheets(
             .withColumnRenamed("organization_legal_name", "organization")
             .withColumnRenamed("common_name_acronym_dba", "common_name")
         )
-        sheets.append(latest_upload(uploads, REPORT).distinct().withColumn("name_key", name_key))
+        current = latest_upload(uploads, REPORT, among=listed).distinct()
+        sheets.append(current.withColumn("name_key", name_key))
     service, expenses, financials = sheets
 
-    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
-    listed = organizations.select(F.col("organization").alias("listed_name"))
-    is_listed = F.col("organization").eqNullSafe(F.col("listed_name"))
     names = ["name_key", "common_name"]
     amount = F.col("total_annual_expenses_by_mode").alias("expenses")
     return (
-        service.join(listed, is_listed, "left_semi").select(*LINE, *names, *SERVICE_MEASURES),
+        service.select(*LINE, *names, *SERVICE_MEASURES),
         expenses.select(*LINE, *names, "operating_capital", amount),
         financials.select(*REPORT, *names, "operating_capital", "fare_revenues"),
     )
@@ -378,6 +377,7 @@ def service_join_dropouts(spark: SparkSession, data_dir: str, year: int = OPEN_Y
 
     A line that drops out gets no finding at all, which is easily mistaken for a clean report.
     """
+    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
     sheets = []
     for table in ("service_data", "expenses_by_mode", "financials"):
         uploads = (
@@ -386,37 +386,56 @@ def service_join_dropouts(spark: SparkSession, data_dir: str, year: int = OPEN_Y
             .withColumnRenamed("organization_legal_name", "organization")
             .withColumn("name_key", F.struct("common_name_acronym_dba"))
         )
-        sheets.append(latest_upload(uploads, ["organization"]))
+        sheets.append(latest_upload(uploads, ["organization"]).withColumn("source", F.lit(table)))
     service, expenses, financials = sheets
-    operating = F.col("operating_capital") == "Operating"
-    expenses, financials = expenses.where(operating), financials.where(operating)
-    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
-
-    line = ["organization", "mode_name"]
-    agreed = (
-        service.select(*line, "name_key")
-        .intersect(expenses.select(*line, "name_key"))
-        .join(financials.select("organization", "name_key").distinct(), ["organization", "name_key"])
+    expenses = expenses.where(F.col("operating_capital") == "Operating")
+    financials = financials.where(F.col("operating_capital") == "Operating")
+
+    # Which sheets have a line, first under each common name and then under any.
+    source, named_line = F.col("source"), ["organization", "mode_name", "name_key"]
+    financial_names = financials.select("organization", "name_key", "source").distinct()
+    in_all_three = F.col("in_service") & F.col("in_expenses") & source.isNotNull()
+    lines = (
+        service.unionByName(expenses, allowMissingColumns=True)
+        .groupBy(*named_line)
+        .agg(
+            F.bool_or(source == "service_data").alias("in_service"),
+            F.bool_or(source == "expenses_by_mode").alias("in_expenses"),
+        )
+        .join(financial_names, ["organization", "name_key"], "left")
+        .groupBy("organization", "mode_name")
+        .agg(
+            F.bool_or("in_service").alias("in_service"),
+            F.bool_or("in_expenses").alias("in_expenses"),
+            F.bool_or(in_all_three).alias("names_agree"),
+        )
+        .where(F.col("in_service"))
+    )
+    known_names = (
+        financial_names.select("organization", "source")
+        .union(organizations.select("organization", F.lit("list")))
+        .union(organizations.select(F.trim("organization"), F.lit("stripped_list")))
+        .groupBy("organization")
+        .agg(
+            F.bool_or(source == "list").alias("is_listed"),
+            F.bool_or(source == "stripped_list").alias("is_listed_stripped"),
+            F.bool_or(source == "financials").alias("in_financials"),
+        )
     )
-    lookups = {
-        "is_listed": organizations.select("organization"),
-        "is_listed_stripped": organizations.select(F.trim("organization").alias("organization")),
-        "has_financials": financials.select("organization"),
-        "has_expenses": expenses.select(*line),
-        "names_agree": agreed.select(*line),
-    }
-    lines = service.select(*line).distinct()
-    for flag, found in lookups.items():
-        lines = lines.join(found.distinct().withColumn(flag, F.lit(True)), found.columns, "left")
 
     reason = (
-        F.when(F.col("is_listed").isNull() & F.col("is_listed_stripped"), "listed_with_spaces")
-        .when(F.col("is_listed").isNull(), "not_listed")
-        .when(F.col("has_expenses").isNull(), "no_expenses")
-        .when(F.col("has_financials").isNull(), "no_financials")
-        .when(F.col("names_agree").isNull(), "common_name_differs")
+        F.when(~F.col("is_listed") & F.col("is_listed_stripped"), "listed_with_spaces")
+        .when(~F.col("is_listed"), "not_listed")
+        .when(~F.col("in_expenses"), "no_expenses")
+        .when(~F.col("in_financials"), "no_financials")
+        .when(~F.col("names_agree"), "common_name_differs")
+    )
+    return (
+        lines.join(known_names, "organization", "left")
+        .fillna(False)
+        .select("organization", "mode_name", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return lines.select(*line, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def custom_ratio(
@@ -465,4 +484,5 @@ def custom_ratio(
 
 def _exact_mean(column: str) -> Column:
     """A mean that is exactly 0 when the values cancel out, which ``avg`` over doubles is not."""
-    return F.try_divide(F.sum(F.col(column).cast(EXACT)).cast("double"), F.count(column)).alias(column)
+    total = F.sum(F.col(column).cast(EXACT)).cast("double")
+    return F.try_divide(total, F.count(column)).alias(column)

@@ -24,9 +24,10 @@ from formcheck.sources.forms import (
     SERVICE,
     SERVICE_MEASURES,
 )
-from formcheck.sources.report_api import RR20_VARIANTS, parse_pulls
+from formcheck.sources.report_api import RR20_VARIANTS, parse_pulls, report_schema
 
 ANNUAL_SHEETS = (SERVICE, EXPENSES, FINANCIALS)
+FORM_LINE = ["table_name", "organization", "fiscal_year", "mode_name", "operating_capital"]
 # The reporting service's name for each measure of the service sheet.
 API_MEASURES = {
     "annual_vrm": "AnnualVRM",
@@ -52,7 +53,8 @@ def submission_coverage(spark: SparkSession, data_dir: str, year: int = OPEN_YEA
         if "fiscal_year" in sheet.columns:
             rows = rows.where(F.col("fiscal_year") == year)
         organization = F.col(sheet.organization_column).alias("organization")
-        uploads.append(rows.select(organization, F.lit(sheet.table).alias("table"), "date_uploaded"))
+        table = F.lit(sheet.table).alias("table")
+        uploads.append(rows.select(organization, table, "date_uploaded"))
 
     sent = [F.when(F.bool_or(F.col("table") == sheet.table), sheet.table) for sheet in sheets]
     senders = (
@@ -67,7 +69,8 @@ def submission_coverage(spark: SparkSession, data_dir: str, year: int = OPEN_YEA
     )
 
     organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
-    missing = F.array_except(F.lit([sheet.table for sheet in sheets]), F.coalesce("sent", F.array()))
+    expected = F.lit([sheet.table for sheet in sheets])
+    missing = F.array_except(expected, F.coalesce("sent", F.array()))
     progress = (
         F.when(F.col("sent").isNull(), "not_started")
         .when(F.size(missing) == 0, "complete")
@@ -176,22 +179,28 @@ def revision_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells with several values in a latest submission, where checks take the least."""
-    line = ["table_name", "organization", "fiscal_year", "mode_name", "operating_capital"]
     cells = []
     for sheet in ANNUAL_SHEETS:
         uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
-        absent = {c: F.lit("") for c in ("mode_name", "operating_capital") if c not in sheet.columns}
+        line = [name for name in sheet.columns if name in (*ANNUAL_REPORT_KEY, *FORM_LINE)]
         figures = [name for name, data_type in sheet.columns.items() if data_type == "double"]
+        current = latest_upload(uploads, ANNUAL_REPORT_KEY)
+
+        # Few lines have more than one row, and only those are split into cells.
+        repeated = current.groupBy(*line).count().where(F.col("count") > 1)
+        same_line = [F.col(f"current.{key}").eqNullSafe(F.col(f"repeated.{key}")) for key in line]
         cells.append(
-            latest_upload(uploads, ANNUAL_REPORT_KEY)
-            .withColumnRenamed(sheet.organization_column, "organization")
-            .withColumns({"table_name": F.lit(sheet.table), **absent})
+            current.alias("current")
+            .join(repeated.alias("repeated"), same_line, "left_semi")
             .unpivot(line, figures, "column_name", "value")
+            .withColumnRenamed(sheet.organization_column, "organization")
+            .withColumn("table_name", F.lit(sheet.table))
         )
     return (
-        reduce(DataFrame.unionByName, cells)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cells)
+        .fillna("", ["mode_name", "operating_capital"])
         .distinct()
-        .groupBy(*line, "column_name")
+        .groupBy(*FORM_LINE, "column_name")
         .agg(
             F.count("*").alias("n_values"),
             F.min("value").alias("min_value"),
@@ -232,7 +241,9 @@ def expense_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def api_sheet_reconciliation(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
+def api_sheet_reconciliation(
+    spark: SparkSession, data_dir: str, year: int = OPEN_YEAR
+) -> DataFrame:
     """Compare, mode by mode, the last pull from the reporting service with the service sheet."""
     pulls = spark.read.parquet(f"{data_dir}/api_reports.parquet")
     service = (
@@ -244,7 +255,7 @@ def api_sheet_reconciliation(spark: SparkSession, data_dir: str, year: int = OPE
     # The outer explode keeps a pull without lines, as a null mode.
     lines = F.concat(*[F.coalesce(f"report.{name}.Data", F.array()) for name in RR20_VARIANTS])
     api_lines = (
-        parse_pulls(pulls)
+        parse_pulls(pulls, report_schema(*RR20_VARIANTS))
         .where(F.col("report.ReportPeriod") == str(year))
         .groupBy(F.col("report.Organization").alias("organization"))
         .agg(F.max_by(lines, F.struct("pulled_at", "pull_id")).alias("lines"))

@@ -141,7 +141,8 @@ SELECT organization, mode_name,
         WHEN pulled IS DISTINCT FROM entered THEN 'different' ELSE 'same' END AS outcome,
     list_filter(
         ['annual_vrm', 'annual_vrh', 'annual_upt', 'vomx'],
-        lambda name, i: pulled NOT NULL AND entered NOT NULL AND pulled[i] IS DISTINCT FROM entered[i]
+        lambda name, i: pulled NOT NULL AND entered NOT NULL
+            AND pulled[i] IS DISTINCT FROM entered[i]
     ) AS differing_columns
 FROM api FULL JOIN sheet USING (organization, mode_name)
 WHERE organization IN (SELECT organization FROM pulls INTERSECT SELECT organization FROM sheet)

@@ -51,21 +51,28 @@ def export_record_extracts(
         F.translate(F.col("extracted_at").cast("string"), " ", "T").alias("ts"),
     )
 
-    # The top folders are not key=value partitions, so each registry table is a write of its own.
-    names = sorted(name for (name,) in records.select("registry_table").distinct().collect())
-    if not names:
+    # One row per registry table, with the few times at which it was extracted.
+    catalog = sorted(records.groupBy("registry_table").agg(F.collect_set("ts")).collect())
+    if not catalog:
         raise ValueError("The extract is empty, so nothing was saved.")
+
+    # The top folders are not key=value partitions, so each registry table is a write of its own.
+    # Staging by table lets each write read only its own records.
+    staging_dir = new_run_folder(spark, "extracts")
+    records.write.partitionBy("registry_table").parquet(staging_dir)
+    staged = spark.read.schema(records.schema).parquet(staging_dir)
+
     written = []
-    for name in names:
+    for name, times in catalog:
         path = f"{output_dir}/{quote(name, safe='')}"
-        lines = records.where(F.col("registry_table") == name).drop("registry_table")
+        lines = staged.where(F.col("registry_table") == name).drop("registry_table")
         (
             lines.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt", "ts")
             .json(path, compression="gzip", ignoreNullFields=False)
         )
-        saved = spark.read.schema(lines.schema).json(path)
+        saved = spark.read.schema(lines.schema).json(path).where(F.col("ts").isin(times))
         written.append(saved.withColumn("folder", F.concat(F.lit(f"{name}/dt="), "dt")))
 
     return reduce(DataFrame.unionByName, written).select(

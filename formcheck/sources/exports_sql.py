@@ -6,7 +6,8 @@ _FILLED = """if(
     )"""
 
 EXPORT_RECORD_EXTRACTS = f"""
-SELECT base_name || '__' || replace(regexp_replace(lower(source_table), '[ -]', '_', 'g'), '+', 'and')
+SELECT base_name || '__'
+        || replace(regexp_replace(lower(source_table), '[ -]', '_', 'g'), '+', 'and')
         || strftime(extracted_at, '/dt=%Y-%m-%d') AS folder,
     extracted_at, record_id, record_fields.organization,
     {_FILLED.format("modes", "''")} AS modes,

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -47,10 +47,12 @@ def verdicts(form: str, sheet: Sheet) -> str:
             WHEN sent IS NOT DISTINCT FROM kept THEN 'unchanged' ELSE 'changed' END AS verdict
     FROM {_submitters(form)}
     LEFT JOIN (
-        SELECT {sheet.organization_column} AS organization, {rows} AS sent FROM {incoming} GROUP BY 1
+        SELECT {sheet.organization_column} AS organization, {rows} AS sent
+        FROM {incoming} GROUP BY 1
     ) USING (organization)
     LEFT JOIN (
-        SELECT {sheet.organization_column} AS organization, {rows} AS kept FROM {stored} GROUP BY 1
+        SELECT {sheet.organization_column} AS organization, {rows} AS kept
+        FROM {stored} GROUP BY 1
     ) USING (organization)
 )"""
 

@@ -25,18 +25,14 @@ _RR20_ROW = (
 )
 _P50_ROW = f"Id: bigint, Mode: {_CHOICE}, Type: {_CHOICE}, FeedName: string, Notes: string"
 DECLARED_TABLES = {**dict.fromkeys(RR20_VARIANTS, _RR20_ROW), "ReportingP50": _P50_ROW}
-_TABLE_FIELDS = ", ".join(
-    f"{name}: struct<Data: array<struct<{row}>>>" for name, row in DECLARED_TABLES.items()
-)
-REPORT_SCHEMA = f"""struct<
+HEADER_FIELDS = """
     ReportId: bigint,
     Organization: string,
     ReportPeriod: string,
     ReportStatus: string,
     ReportLastModifiedDate: string,
-    Submitter: struct<Desk: string, Office: struct<City: string, District: bigint>>,
-    {_TABLE_FIELDS}
->"""
+    Submitter: struct<Desk: string, Office: struct<City: string, District: bigint>>
+"""
 ANY_OBJECT = "map<string, variant>"
 
 # Month/day/year and a 12-hour clock, as in 11/6/2023 5:36:09 PM.
@@ -51,21 +47,22 @@ NEWEST_REPORTS_SCHEMA = (
 )
 
 
-def parse_pulls(pulls: DataFrame, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """Add ``report``, the document in the given schema; null unless it is one whole JSON object.
+def report_schema(*tables: str) -> str:
+    """The declared schema of a document's header and of the named tables; the rest is skipped."""
+    fields = [f"{name}: struct<Data: array<struct<{DECLARED_TABLES[name]}>>>" for name in tables]
+    return f"struct<{', '.join([HEADER_FIELDS, *fields])}>"
 
-    A field of the wrong type becomes null without affecting the others.
-    """
-    # Spark's JSON parsers stop after the first value. Parsed as the first of exactly two list
-    # elements, a document with anything behind it is rejected too.
-    listed = F.try_parse_json(F.concat(F.lit("["), "report_json", F.lit(",null]")))
-    document = F.when(F.size("elements") == 2, F.slice("elements", 1, 1))
+
+def parse_pulls(pulls: DataFrame, schema: str) -> DataFrame:
+    """Add ``report``, the document in the given schema; null unless it is one whole JSON object."""
+    # from_json alone would keep the start of a cut document and ignore text behind a whole one.
+    # As the first of two list elements, a document has to be complete and nothing more.
+    text = F.col("report_json")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",null]"))) == 2
+    is_object = text.rlike(r'^\s*\{\s*["}]')
+    report = F.when(is_one_value & is_object, F.from_json(text, schema))
     # Filters are not pushed below a generator, so later ones do not parse the text once more.
-    return (
-        pulls.withColumn("elements", listed.try_cast(f"array<{schema}>"))
-        .withColumn("report", F.explode_outer(document))
-        .drop("elements")
-    )
+    return pulls.withColumn("report", F.explode(F.array(report)))
 
 
 def header_columns() -> list[Column]:
@@ -98,7 +95,8 @@ def load_api_reports(
 
     is_readable = F.col("report").isNotNull()
     unreadable_text = F.when(~is_readable, F.col("report_json"))
-    parsed = parse_pulls(pulls).withColumn("report_json", unreadable_text).persist()
+    parsed = parse_pulls(pulls, report_schema(*DECLARED_TABLES))
+    parsed = parsed.withColumn("report_json", unreadable_text).persist()
     table = parsed.where(is_readable).select(
         "pull_id",
         *header_columns(),
@@ -142,21 +140,21 @@ def api_report_inventory(
         for name in RR20_VARIANTS
     ]
     inventory = (
-        parse_pulls(pulls)
+        parse_pulls(pulls, report_schema(*RR20_VARIANTS))
         .where(F.col("report").isNotNull())
         .select("pull_id", *header_columns(), *row_counts)
         .withColumn("last_modified", F.concat(F.translate(local.cast("string"), " ", "T"), offset))
         .checkpoint()
     )
-    inventory.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/api_report_inventory")
+    inventory.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/report_inventory")
     return inventory
 
 
 def api_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the P-50 table of every report into plain rows, reducing nested cells to their text."""
+    """Unnest the P-50 table of every report into plain rows, with nested cells as their text."""
     pulls = spark.read.parquet(f"{data_dir}/api_reports.parquet")
     return (
-        parse_pulls(pulls)
+        parse_pulls(pulls, report_schema("ReportingP50"))
         .select(
             "pull_id",
             F.col("report.ReportId").alias("report_id"),
@@ -244,7 +242,7 @@ def api_schema_drift(
 
     period = F.col("report_period")
     before, after = f"n_rows_{last_year}", f"n_rows_{this_year}"
-    change = F.when(F.col(before) == 0, "added").when(F.col(after) == 0, "dropped").otherwise("kept")
+    kind = F.when(F.col(before) == 0, "added").when(F.col(after) == 0, "dropped").otherwise("kept")
     drift = (
         table_cells(pulls)
         .where(period.isin(str(last_year), str(this_year)))
@@ -253,7 +251,7 @@ def api_schema_drift(
             F.count_if(period == str(last_year)).alias(before),
             F.count_if(period == str(this_year)).alias(after),
         )
-        .withColumn("drift", change)
+        .withColumn("drift", kind)
         .checkpoint()
     )
 
@@ -304,13 +302,14 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
     earlier = finished_versions(spark, table_dir)
     version = f"version={len(earlier)}"
 
+    # The text is kept only for the quarantine. A left join, unlike an anti join, is not pushed
+    # below that projection, so the documents stay out of the shuffle.
     is_usable = F.col("report_id").isNotNull()
     seen = spark.read.schema("pull_id bigint").parquet(*[f"{log_dir}/version={n}" for n in earlier])
     unseen = (
-        parse_pulls(pulls)
+        parse_pulls(pulls, report_schema())
         .select("pull_id", "pulled_at", *header_columns(), "report_json")
         .withColumn("report_json", F.when(~is_usable, F.col("report_json")))
-        # An anti join would be pushed below the parsing, and shuffle the whole documents.
         .join(seen.withColumn("seen", F.lit(True)), "pull_id", "left")
         .where(F.col("seen").isNull())
         .drop("seen")
@@ -321,23 +320,19 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
         load.where(~is_usable)
         .select("pull_id", "pulled_at", "report_json")
         .write.mode("overwrite")
-        .parquet(f"{warehouse_dir}/quarantine/newest_reports/{version}")
+        .parquet(f"{warehouse_dir}/quarantine/unusable_pulls/{version}")
     )
 
-    stored = upserted_rows(spark, table_dir, NEWEST_REPORTS_SCHEMA, ["report_id"])
+    usable = load.where(is_usable).withColumn("n_pulls", F.lit(1))
+    stored = upserted_rows(
+        spark, table_dir, NEWEST_REPORTS_SCHEMA, ["report_id"], among=usable.select("report_id")
+    )
     precedence = ["last_modified", "pulled_at", "pull_id"]
     winner = F.max(F.struct(*precedence, "organization", "report_period", "report_status"))
     (
-        load.where(is_usable)
-        .withColumn("n_pulls", F.lit(1))
-        .unionByName(stored, allowMissingColumns=True)
+        usable.unionByName(stored, allowMissingColumns=True)
         .groupBy("report_id")
-        .agg(
-            winner.alias("winner"),
-            F.sum("n_pulls").alias("n_pulls"),
-            F.bool_or(F.col("version").isNull()).alias("was_pulled"),
-        )
-        .where(F.col("was_pulled"))
+        .agg(winner.alias("winner"), F.sum("n_pulls").alias("n_pulls"))
         .select("report_id", "winner.*", "n_pulls")
         .write.mode("overwrite")
         .parquet(f"{table_dir}/{version}")

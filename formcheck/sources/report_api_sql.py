@@ -61,7 +61,10 @@ SELECT pull_id, table_name, line_no, column_name,
     if(json_type(plain) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), (plain ->> '$')::DOUBLE, NULL)
         AS number_value,
     if(json_type(plain) IN ('VARCHAR', 'BOOLEAN'), plain ->> '$', NULL) AS text_value
-FROM (SELECT *, if(json_type(cell) = 'OBJECT', json_extract(cell, 'Text'), cell) AS plain FROM {_CELLS})
+FROM (
+    SELECT *, if(json_type(cell) = 'OBJECT', json_extract(cell, 'Text'), cell) AS plain
+    FROM {_CELLS}
+)
 """
 
 API_SCHEMA_DRIFT = f"""

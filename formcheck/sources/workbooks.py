@@ -84,24 +84,21 @@ def typed_columns(sheet: Sheet) -> list[Column]:
     return [typed_cell(cell, sheet.columns[name]).alias(name) for name, cell in cells.items()]
 
 
-def misfit_cells(declared: Iterable[Sheet]) -> Column:
+def misfit_cells(sheet: Sheet) -> Column:
     """An array of the cells in a located row that hold text which does not fit their type."""
-    per_sheet = []
-    for sheet in declared:
-        misfits = [
-            F.when(
-                cell.isNotNull() & typed_cell(cell, sheet.columns[name]).isNull(),
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.lit(sheet.columns[name].removesuffix("_ntz")).alias("declared_type"),
-                    cell.alias("cell_text"),
-                ),
-            )
-            for name, cell in _declared_cells(sheet).items()
-            if sheet.columns[name] != "string"
-        ]
-        per_sheet.append(F.when(F.col("sheet_name") == sheet.name, F.array(*misfits)))
-    return F.array_compact(F.coalesce(*per_sheet))
+    misfits = [
+        F.when(
+            cell.isNotNull() & typed_cell(cell, sheet.columns[name]).isNull(),
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(sheet.columns[name].removesuffix("_ntz")).alias("declared_type"),
+                cell.alias("cell_text"),
+            ),
+        )
+        for name, cell in _declared_cells(sheet).items()
+        if sheet.columns[name] != "string"
+    ]
+    return F.array_compact(F.array(*misfits))
 
 
 def latest_file_per_form(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
@@ -111,7 +108,9 @@ def latest_file_per_form(spark: SparkSession, data_dir: str, year: int = OPEN_YE
     """
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
     forms = [
-        F.struct(F.lit(name).alias("form"), F.lit(form.file_prefix.format(year=year)).alias("prefix"))
+        F.struct(
+            F.lit(name).alias("form"), F.lit(form.file_prefix.format(year=year)).alias("prefix")
+        )
         for name, form in FORMS.items()
     ]
     file_date = typed_cell(F.regexp_extract("file_name", ISO_DATE, 0), "timestamp_ntz").cast("date")
@@ -132,7 +131,7 @@ def latest_file_per_form(spark: SparkSession, data_dir: str, year: int = OPEN_YE
 
 
 def sanitize_sheet_headings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the column name of every heading and the table name of its sheet, and flag collisions."""
+    """Map headings and sheet names to safe column and table names, and flag collisions."""
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
     # translate drops the characters that have no replacement.
     table_suffix = F.lower(F.translate("sheet_name", " /.-()", "___"))
@@ -210,9 +209,10 @@ def cell_cast_failures(
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
     rows = spark.read.parquet(f"{data_dir}/landed_rows.parquet")
 
+    misfits = [F.when(F.col("sheet_name") == s.name, misfit_cells(s)) for s in SHEETS.values()]
     quarantine = (
         locate_cells(sheets, rows, SHEETS.values())
-        .withColumn("misfits", misfit_cells(SHEETS.values()))
+        .withColumn("misfits", F.coalesce(*misfits))
         .where(F.size("misfits") > 0)
         .select("folder", "file_name", "sheet_name", "sheet_id", "row_no", "cells", "misfits")
     )

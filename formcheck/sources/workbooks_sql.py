@@ -32,7 +32,8 @@ _DECLARED_ROWS = ", ".join(
 )
 _DECLARED = f"""(
     SELECT sheet_id, column_name, declared_type FROM landed_sheets
-    JOIN (VALUES {_DECLARED_ROWS}) declared(sheet_name, column_name, declared_type) USING (sheet_name)
+    JOIN (VALUES {_DECLARED_ROWS}) declared(sheet_name, column_name, declared_type)
+        USING (sheet_name)
 )"""
 
 _DECLARED_CELLS = f"""(

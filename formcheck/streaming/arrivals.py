@@ -19,13 +19,14 @@ from formcheck.operators.uploads import (
 from formcheck.plans.fleet import ACTIVE, VEHICLE
 from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import A30_VEHICLES, FINANCIALS, FORMS, INVENTORY, OPEN_YEAR, SERVICE
-from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls
+from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls, report_schema
 from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_columns
 
 FILES_PER_BATCH = 10_000
 
 LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
 PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
+SERVICE_RECEIVED_SCHEMA = f"{SERVICE.table_schema}, version bigint"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
 TOTALS_FINDINGS_SCHEMA = (
     "organization string, fiscal_year bigint, date_uploaded date, revenues bigint, "
@@ -61,17 +62,17 @@ def stream_intake(
     organization, day = SERVICE.organization_column, F.col("date_uploaded")
     submission = [organization, "date_uploaded"]
     workbooks = dated_workbooks(sheets, FORMS["RR-20"].file_prefix.format(year=year))
-    listed = organizations.select(F.trim("organization").alias(organization))
+    listed = organizations.select(F.trim("organization").alias("listed_name")).distinct()
 
     def store_versions(batch: DataFrame, batch_id: int) -> None:
         (
             locate_cells(workbooks, batch, [SERVICE])
             .select(*typed_columns(SERVICE), F.col("file_date").alias("date_uploaded"))
-            .join(listed, organization, "left_semi")
+            .join(listed, F.col(organization).eqNullSafe(F.col("listed_name")), "left_semi")
             .write.mode("overwrite")
             .parquet(f"{received_dir}/version={batch_id}")
         )
-        received = spark.read.schema(f"{SERVICE.table_schema}, version bigint").parquet(received_dir)
+        received = spark.read.schema(SERVICE_RECEIVED_SCHEMA).parquet(received_dir)
 
         # Only a submission that got rows, and the one after it, can have a new verdict.
         by_date = Window.partitionBy(organization).orderBy(day)
@@ -151,17 +152,20 @@ def stream_current_inventory(
             batch.withColumn("arrived", F.lit(True))
         )
 
-        # A fleet is rewritten only if the batch has rows of its latest upload.
+        # A fleet is rewritten only if the batch has rows of its latest upload. The null-safe key
+        # lets adaptive execution split the largest one.
+        day = F.col("date_uploaded")
         changed = (
-            rows.groupBy("organization")
+            rows.groupBy(F.col("organization").alias("owner"))
             .agg(
-                F.max("date_uploaded").alias("date_uploaded"),
-                F.max(F.when(F.col("arrived"), F.col("date_uploaded"))).alias("latest_arrival"),
+                F.max(day).alias("latest_day"),
+                F.max(F.when(F.col("arrived"), day)).alias("latest_arrival"),
             )
-            .where(F.col("latest_arrival") == F.col("date_uploaded"))
+            .where(F.col("latest_arrival") == F.col("latest_day"))
         )
+        is_current = F.col("organization").eqNullSafe(F.col("owner")) & (day == F.col("latest_day"))
         (
-            rows.join(changed, ["organization", "date_uploaded"], "left_semi")
+            rows.join(changed, is_current, "left_semi")
             .select(*batch.columns)
             .distinct()
             .write.mode("overwrite")
@@ -234,8 +238,9 @@ def stream_totals_findings(
         .start()
         .awaitTermination()
     )
+    report = ["organization", "fiscal_year"]
+    stored = upserted_rows(spark, table_dir, TOTALS_FINDINGS_SCHEMA, report)
     # A row without a status withdraws the finding.
-    stored = upserted_rows(spark, table_dir, TOTALS_FINDINGS_SCHEMA, ["organization", "fiscal_year"])
     return stored.where(F.col("check_status").isNotNull()).drop("version")
 
 
@@ -298,9 +303,10 @@ def stream_api_daily_activity(
     )
     unusable = F.col("report_id").isNull() | F.col("last_modified").isNull()
     parsed = (
-        parse_pulls(pulls)
+        parse_pulls(pulls, report_schema())
         .select("pull_id", *header_columns(), "report_json")
-        .withColumns({"report_json": F.when(unusable, F.col("report_json")), "quarantined": unusable})
+        .withColumn("report_json", F.when(unusable, F.col("report_json")))
+        .withColumn("quarantined", unusable)
     )
     (
         parsed.writeStream.format("parquet")
