@@ -1,6 +1,6 @@
 """Working with tables that keep every upload: the latest one, and what an upload changed."""
 
-import re
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,11 @@ def compare_submissions(
     return per_key.select(*keys, "n_incoming", "n_stored", verdict.alias("verdict"))
 
 
-def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """The numbers, ascending, of the ``version=<n>`` folders whose write ran to its end."""
+def finished_versions(spark: SparkSession, table_dir: str, before: float = math.inf) -> list[str]:
+    """The ``version=<n>`` folders whose write ran to its end, if wanted only those below some n."""
     markers = matching_paths(spark, f"{table_dir}/version=*/_SUCCESS")
-    return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+    return [folder for folder in folders if int(folder.rpartition("=")[2]) < before]
 
 
 def upserted_rows(
@@ -80,7 +81,7 @@ def upserted_rows(
     changed to the folder ``version=<n>``, and a key's highest version counts. The cost of a write
     follows the change instead of the table, and a write that stops midway is never seen.
     """
-    folders = [f"{table_dir}/version={n}" for n in finished_versions(spark, table_dir)]
+    folders = finished_versions(spark, table_dir)
     reader = spark.read.schema(f"{schema}, version bigint")
     if not folders:
         return reader.parquet()

@@ -11,7 +11,10 @@ active AS (FROM held WHERE vehicle_status = 'Active')
 FLEET_CHECK_REPORT = f"""{_FLEETS}
 SELECT *,
     CASE WHEN n_a30_vehicles > n_active_inventory THEN 'warning'
-        WHEN n_rr20_voms > n_a30_vehicles THEN 'fail' ELSE 'pass' END AS check_result
+        WHEN n_rr20_voms > n_a30_vehicles THEN 'fail' ELSE 'pass' END AS check_result,
+    CASE check_result WHEN 'warning' THEN 'The A-30 form lists more vehicles than are active.'
+        WHEN 'fail' THEN 'More vehicles run at peak than the A-30 form lists.'
+        ELSE 'The three counts are consistent.' END AS description
 FROM (
     SELECT organization, n_a30_vehicles, n_rr20_voms, coalesce(n_active, 0) AS n_active_inventory
     FROM (SELECT organization, count(vin) AS n_a30_vehicles FROM form GROUP BY ALL)
@@ -27,10 +30,13 @@ FROM (
 """
 
 VIN_CHECKLIST = f"""{_FLEETS}
-SELECT organization, vin,
-    if(EXISTS (FROM active a WHERE a.organization = f.organization AND a.vin = f.vin), 'Y', 'N')
-        AS check_status
-FROM form f
+SELECT organization, vin, if(count(active.vin) > 0, 'Y', 'N') AS check_status,
+    CASE WHEN count(active.vin) > 0 THEN 'Active in the inventory.'
+        WHEN vin IS NULL THEN 'Reported without a VIN.'
+        WHEN count(held.vin) > 0 THEN 'In the inventory, but not active.'
+        ELSE 'Not in this organization''s inventory.' END AS description
+FROM form LEFT JOIN held USING (organization, vin) LEFT JOIN active USING (organization, vin)
+GROUP BY organization, vin
 """
 
 VIN_MISMATCHES = f"SELECT * FROM ({VIN_CHECKLIST}) WHERE check_status = 'N'"

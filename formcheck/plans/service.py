@@ -73,7 +73,7 @@ def service_check_report(
 def current_sheets(
     spark: SparkSession, data_dir: str, years: list[int], open_year: int | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The latest service, expense and financial rows of the listed organizations.
+    """The latest service rows of listed organizations, and the latest expense and financial rows.
 
     Rows of different sheets belong together only if they share a ``name_key``. In the open year
     that means the same common name. Closed years were keyed in sheet by sheet, with common names
@@ -90,8 +90,8 @@ def current_sheets(
             .withColumnRenamed("organization_legal_name", "organization")
             .withColumnRenamed("common_name_acronym_dba", "common_name")
         )
-        current = latest_upload(uploads, REPORT, among=listed).distinct()
-        sheets.append(current.withColumn("name_key", name_key))
+        current = latest_upload(uploads, REPORT, among=listed if table == "service_data" else None)
+        sheets.append(current.distinct().withColumn("name_key", name_key))
     service, expenses, financials = sheets
 
     names = ["name_key", "common_name"]
@@ -140,10 +140,12 @@ def service_ratios(
     Miles are totaled over the rows of a mode and fares over the rows of all modes, each per common
     name. The organization's fares stand on every row, so they count once for each.
     """
+    ensure_checkpoint_dir(spark)
     operating = (
         service_base(spark, data_dir, this_year, last_year)
         .where(F.col("operating_capital") == "Operating")
         .fillna(0, [*SERVICE_MEASURES, "expenses", "fare_revenues"])
+        .checkpoint()
         .withColumn("line", F.struct(*LINE, "common_name"))
     )
     all_modes = Window.partitionBy("line.organization", "line.fiscal_year", "line.common_name")
@@ -339,7 +341,7 @@ def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> D
             F.format_string(
                 "%s moved by %.1f%% since last year; %.0f%% or more needs an explanation.",
                 check,
-                change * 100,
+                F.rint(change * 1000) / 10,
                 F.col("threshold") * 100,
             ),
         )

@@ -54,7 +54,8 @@ figures AS (
 compared AS (
     SELECT this.organization, this.check_name, this.mode_name,
         this.figure AS t, coalesce(earlier.figure, 0) AS l,
-        CASE WHEN l = 0 THEN abs(t) ELSE abs((l - t) / l) END AS change
+        CASE WHEN l = 0 THEN abs(t) ELSE abs((l - t) / l) END AS change,
+        check_name IN ('annual_vrm', 'vomx') AND (abs(t) <= 0.5) <> (abs(l) <= 0.5) AS crossed_zero
     FROM figures this
     LEFT JOIN (FROM figures WHERE fiscal_year < {this_year}) earlier
         USING (organization, mode_name, check_name)
@@ -62,9 +63,15 @@ compared AS (
         AND this.organization IN (SELECT organization FROM figures WHERE fiscal_year < {this_year})
 )
 SELECT organization, check_name, mode_name, t AS value_this, l AS value_last,
-    CASE WHEN NOT isnan(change) AND change >= threshold::DOUBLE THEN 'fail'
-        WHEN check_name IN ('annual_vrm', 'vomx') AND (abs(t) <= 0.5) <> (abs(l) <= 0.5) THEN 'fail'
-        ELSE 'pass' END AS check_status
+    CASE WHEN crossed_zero OR (NOT isnan(change) AND change >= threshold::DOUBLE) THEN 'fail'
+        ELSE 'pass' END AS check_status,
+    CASE WHEN check_status = 'pass' THEN ''
+        WHEN crossed_zero OR l = 0
+            THEN check_name || ' is zero in only one of the two years. Explain why.'
+        WHEN isinf(change)
+            THEN check_name || ' divides by zero this year. Correct the figures or explain.'
+        ELSE printf('%s moved by %.1f%% since last year; %.0f%% or more needs an explanation.',
+            check_name, round_even(change * 1000, 0) / 10, threshold * 100) END AS description
 FROM compared
 LEFT JOIN (
     VALUES ('cost_per_hr', 0.30), ('miles_per_veh', 0.20), ('fare_rev_per_trip', 0.25),
@@ -72,7 +79,9 @@ LEFT JOIN (
 ) thresholds(check_name, threshold) USING (check_name)
 UNION ALL
 SELECT organization, 'RR20F-179', '', NULL, NULL,
-    if(bool_or(annual_vrm + annual_vrh + annual_upt + vomx IS NULL), 'fail', 'pass')
+    if(bool_or(annual_vrm + annual_vrh + annual_upt + vomx IS NULL), 'fail', 'pass') AS status,
+    if(status = 'pass', '',
+        'Miles, hours, trips or peak vehicles are blank for a mode. Fill them in and resubmit.')
 FROM base GROUP BY organization
 """
 

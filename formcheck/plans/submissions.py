@@ -184,14 +184,15 @@ def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame
         uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
         line = [name for name in sheet.columns if name in (*ANNUAL_REPORT_KEY, *FORM_LINE)]
         figures = [name for name, data_type in sheet.columns.items() if data_type == "double"]
-        current = latest_upload(uploads, ANNUAL_REPORT_KEY)
 
         # Few lines have more than one row, and only those are split into cells.
-        repeated = current.groupBy(*line).count().where(F.col("count") > 1)
-        same_line = [F.col(f"current.{key}").eqNullSafe(F.col(f"repeated.{key}")) for key in line]
+        upload = [*line, "date_uploaded"]
+        sizes = latest_upload(uploads.groupBy(*upload).count(), ANNUAL_REPORT_KEY)
+        repeated = sizes.where(F.col("count") > 1).alias("repeated")
+        same_line = [F.col(f"rows.{key}").eqNullSafe(F.col(f"repeated.{key}")) for key in upload]
         cells.append(
-            current.alias("current")
-            .join(repeated.alias("repeated"), same_line, "left_semi")
+            uploads.alias("rows")
+            .join(repeated, same_line, "left_semi")
             .unpivot(line, figures, "column_name", "value")
             .withColumnRenamed(sheet.organization_column, "organization")
             .withColumn("table_name", F.lit(sheet.table))

@@ -299,13 +299,12 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
     """
     spark = pulls.sparkSession
     table_dir, log_dir = f"{warehouse_dir}/newest_reports", f"{warehouse_dir}/pull_log"
-    earlier = finished_versions(spark, table_dir)
-    version = f"version={len(earlier)}"
+    version = len(finished_versions(spark, table_dir))
 
     # The text is kept only for the quarantine. A left join, unlike an anti join, is not pushed
     # below that projection, so the documents stay out of the shuffle.
     is_usable = F.col("report_id").isNotNull()
-    seen = spark.read.schema("pull_id bigint").parquet(*[f"{log_dir}/version={n}" for n in earlier])
+    seen = spark.read.schema("pull_id bigint").parquet(*finished_versions(spark, log_dir, version))
     unseen = (
         parse_pulls(pulls, report_schema())
         .select("pull_id", "pulled_at", *header_columns(), "report_json")
@@ -314,13 +313,13 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
         .where(F.col("seen").isNull())
         .drop("seen")
     )
-    unseen.write.mode("overwrite").parquet(f"{log_dir}/{version}")
-    load = spark.read.schema(unseen.schema).parquet(f"{log_dir}/{version}")
+    unseen.write.mode("overwrite").parquet(f"{log_dir}/version={version}")
+    load = spark.read.schema(unseen.schema).parquet(f"{log_dir}/version={version}")
     (
         load.where(~is_usable)
         .select("pull_id", "pulled_at", "report_json")
         .write.mode("overwrite")
-        .parquet(f"{warehouse_dir}/quarantine/unusable_pulls/{version}")
+        .parquet(f"{warehouse_dir}/quarantine/unusable_pulls/version={version}")
     )
 
     usable = load.where(is_usable).withColumn("n_pulls", F.lit(1))
@@ -335,5 +334,5 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
         .agg(winner.alias("winner"), F.sum("n_pulls").alias("n_pulls"))
         .select("report_id", "winner.*", "n_pulls")
         .write.mode("overwrite")
-        .parquet(f"{table_dir}/{version}")
+        .parquet(f"{table_dir}/version={version}")
     )

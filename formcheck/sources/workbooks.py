@@ -64,14 +64,15 @@ def locate_cells(sheets: DataFrame, rows: DataFrame, declared: Iterable[Sheet])
     names = {sheet.name: F.lit(list(sheet.columns)) for sheet in declared}
     sheet_name = F.col("sheet_name")
     wanted = F.coalesce(*[F.when(sheet_name == name, columns) for name, columns in names.items()])
-    positions = F.transform(wanted, lambda name: (F.array_position("found", name) - 1).cast("int"))
-    layouts = (
-        sheets.where(sheet_name.isin(*names))
-        .withColumn("found", sheet_columns())
-        .withColumn("positions", positions)
-        .drop("headings", "found")
+    # The headings are passed as an argument, since inside the lambda they would be cleaned anew
+    # for every column.
+    positions = F.zip_with(
+        F.array_repeat(sheet_columns(), F.size(wanted)),
+        wanted,
+        lambda found, name: (F.array_position(found, name) - 1).cast("int"),
     )
-    return rows.where(F.exists("cells", F.isnotnull)).join(layouts, "sheet_id")
+    layouts = sheets.where(sheet_name.isin(*names)).withColumn("positions", positions)
+    return rows.where(F.exists("cells", F.isnotnull)).join(layouts.drop("headings"), "sheet_id")
 
 
 def _declared_cells(sheet: Sheet) -> dict[str, Column]:

@@ -3,8 +3,8 @@
 Each job takes in the files that have arrived since its last run, ``files_per_batch`` at a time,
 then stops and returns its table. Nothing is dropped for being late: uploads carry their own date,
 so the results depend neither on the order of arrival nor on where batches are cut, and there are
-no watermarks. A batch writes only to its own ``version=<batch id>`` folder or to a file sink, so
-replaying it after a failure changes nothing.
+no watermarks. A batch writes only to its own ``version=<batch id>`` folders, so replaying it after
+a failure changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from formcheck.operators.uploads import (
     upserted_rows,
 )
 from formcheck.plans.fleet import ACTIVE, VEHICLE
-from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
+from formcheck.sources.folders import ensure_checkpoint_dir
 from formcheck.sources.forms import A30_VEHICLES, FINANCIALS, FORMS, INVENTORY, OPEN_YEAR, SERVICE
 from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls, report_schema
 from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_columns
@@ -28,6 +28,9 @@ LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
 PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
 SERVICE_RECEIVED_SCHEMA = f"{SERVICE.table_schema}, version bigint"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
+ALERTS_SCHEMA = "organization string, date_uploaded date, vin string, alert string"
+VERSIONS_SCHEMA = "local_day date, report_status string, report_id bigint, modified timestamp_ntz"
+ACTIVITY_SCHEMA = "local_day date, report_status string, n_versions bigint, n_reports bigint"
 TOTALS_FINDINGS_SCHEMA = (
     "organization string, fiscal_year bigint, date_uploaded date, revenues bigint, "
     "expenses bigint, check_status string"
@@ -142,10 +145,9 @@ def stream_current_inventory(
     def upsert_fleets(batch: DataFrame, batch_id: int) -> None:
         # Stored rows older than the whole batch lose anyway; Parquet statistics skip their files.
         (first_day,) = batch.agg(F.min("date_uploaded")).first()
-        earlier = [n for n in finished_versions(spark, table_dir) if n < batch_id]
         stored = (
             spark.read.schema(INVENTORY.table_schema)
-            .parquet(*[f"{table_dir}/version={n}" for n in earlier])
+            .parquet(*finished_versions(spark, table_dir, before=batch_id))
             .where(F.col("date_uploaded") >= first_day)
         )
         rows = stored.withColumn("arrived", F.lit(False)).unionByName(
@@ -252,6 +254,7 @@ def stream_vin_check(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert per upload for each arriving A-30 vehicle that is not in the active fleet."""
+    ensure_checkpoint_dir(spark)
     alerts_dir = f"{warehouse_dir}/vin_alerts"
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
     vehicles = (
@@ -260,27 +263,38 @@ def stream_vin_check(
         .parquet(arrivals_dir)
     )
 
-    # Written once, so that the batches do not each work out the latest inventory again.
-    active_dir = new_run_folder(spark, "active_vehicles")
-    active = latest_upload(inventory, ["organization"]).where(F.col("vehicle_status") == ACTIVE)
-    active.select(*VEHICLE).distinct().write.parquet(active_dir)
-    active = spark.read.schema("organization string, vin string").parquet(active_dir)
-
-    # Repeats are dropped after the join, so the state holds only the alerts.
-    alerts = (
-        vehicles.join(active, VEHICLE, "left_anti")
-        .select("organization", "date_uploaded", "vin")
-        .dropDuplicates()
-        .withColumn("alert", F.when(F.col("vin").isNull(), "missing_vin").otherwise("not_active"))
+    active = (
+        latest_upload(inventory, ["organization"])
+        .where(F.col("vehicle_status") == ACTIVE)
+        .select(*VEHICLE)
+        .distinct()
+        .checkpoint()
     )
+
+    def append_alerts(batch: DataFrame, batch_id: int) -> None:
+        # The table itself remembers what was raised, and older uploads need not be read from it.
+        (first_day,) = batch.agg(F.min("date_uploaded")).first()
+        earlier = finished_versions(spark, alerts_dir, before=batch_id)
+        raised = spark.read.schema(ALERTS_SCHEMA).parquet(*earlier)
+        alert = F.when(F.col("vin").isNull(), "missing_vin").otherwise("not_active")
+        (
+            batch.select("organization", "date_uploaded", "vin")
+            .distinct()
+            .join(active, VEHICLE, "left_anti")
+            .select("organization", "date_uploaded", "vin", alert.alias("alert"))
+            .subtract(raised.where(F.col("date_uploaded") >= first_day))
+            .write.mode("overwrite")
+            .parquet(f"{alerts_dir}/version={batch_id}")
+        )
+
     (
-        alerts.writeStream.format("parquet")
+        vehicles.writeStream.foreachBatch(append_alerts)
         .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
         .trigger(availableNow=True)
-        .start(alerts_dir)
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(alerts.schema).parquet(alerts_dir)
+    return spark.read.schema(ALERTS_SCHEMA).parquet(*finished_versions(spark, alerts_dir))
 
 
 def stream_api_daily_activity(
@@ -291,48 +305,63 @@ def stream_api_daily_activity(
 ) -> DataFrame:
     """Count report versions per local day and status, however often or late each is pulled.
 
-    A first stream parses every pull once, into ``parsed_pulls``. Those without a report id or a
-    modified time go to its partition ``quarantined=true``, with their text. A second stream counts
-    the others.
+    A first stream parses the pulls, quarantines those without a report id or a modified time, and
+    folds the repeats within each batch. A second one counts what is left, keeping the versions that
+    it has seen as its state.
     """
-    parsed_dir, table_dir = f"{warehouse_dir}/parsed_pulls", f"{warehouse_dir}/daily_activity"
+    versions_dir, table_dir = f"{warehouse_dir}/report_versions", f"{warehouse_dir}/daily_activity"
     pulls = (
         spark.readStream.schema(PULLS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(arrivals_dir)
     )
-    unusable = F.col("report_id").isNull() | F.col("last_modified").isNull()
-    parsed = (
-        parse_pulls(pulls, report_schema())
-        .select("pull_id", *header_columns(), "report_json")
-        .withColumn("report_json", F.when(unusable, F.col("report_json")))
-        .withColumn("quarantined", unusable)
-    )
+
+    def extract_versions(batch: DataFrame, batch_id: int) -> None:
+        is_usable = F.col("report_id").isNotNull() & F.col("last_modified").isNotNull()
+        parsed = (
+            parse_pulls(batch, report_schema())
+            .select("pull_id", *header_columns(), "report_json")
+            .withColumn("report_json", F.when(~is_usable, F.col("report_json")))
+            .persist()
+        )
+        (
+            parsed.where(~is_usable)
+            .select("pull_id", "report_json")
+            .write.mode("overwrite")
+            .parquet(f"{warehouse_dir}/quarantine/streamed_pulls/version={batch_id}")
+        )
+        local_time = F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), "last_modified")
+        (
+            parsed.where(is_usable)
+            .withColumns({"local_day": local_time.cast("date"), "modified": F.col("last_modified")})
+            .select("local_day", "report_status", "report_id", "modified")
+            .distinct()
+            .write.mode("overwrite")
+            .parquet(f"{versions_dir}/version={batch_id}")
+        )
+        parsed.unpersist()
+
     (
-        parsed.writeStream.format("parquet")
-        .partitionBy("quarantined")
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/parsed_pulls")
+        pulls.writeStream.foreachBatch(extract_versions)
+        .option("checkpointLocation", f"{warehouse_dir}/stream_state/report_versions")
         .trigger(availableNow=True)
-        .start(parsed_dir)
+        .start()
         .awaitTermination()
     )
 
-    # Streams cannot count distinct values. So each pull gives two rows, one for its version and one
+    # Streams cannot count distinct values. So each version gives two rows, one for itself and one
     # without the time for its report, and what is left after dropping repeats is counted.
     group = ["local_day", "report_status"]
-    local_time = F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), "last_modified")
     counts = (
-        spark.readStream.schema(parsed.schema)
-        .option("maxFilesPerTrigger", 2 * files_per_batch)
-        .parquet(parsed_dir)
-        .where(~F.col("quarantined"))
-        .withColumn("local_day", local_time.cast("date"))
-        .select(*group, "report_id", F.explode(F.array("last_modified", F.lit(None))).alias("time"))
-        .dropDuplicates()
+        spark.readStream.schema(VERSIONS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{versions_dir}/version=*")
+        .withColumn("modified", F.explode(F.array("modified", F.lit(None))))
+        .dropDuplicates([*group, "report_id", "modified"])
         .groupBy(*group)
         .agg(
-            F.count("time").alias("n_versions"),
-            F.count_if(F.col("time").isNull()).alias("n_reports"),
+            F.count("modified").alias("n_versions"),
+            F.count_if(F.col("modified").isNull()).alias("n_reports"),
         )
     )
 
@@ -347,5 +376,4 @@ def stream_api_daily_activity(
         .start()
         .awaitTermination()
     )
-    schema = "local_day date, report_status string, n_versions bigint, n_reports bigint"
-    return upserted_rows(spark, table_dir, schema, group).drop("version")
+    return upserted_rows(spark, table_dir, ACTIVITY_SCHEMA, group).drop("version")

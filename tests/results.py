@@ -21,9 +21,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Both give the same rows equally often. The wording of descriptions is not compared."""
+    """Both have the same columns and give the same rows equally often."""
     columns, expected = run_sql(sql, data_dir)
-    result = result.drop("description")
     assert result.columns == columns
     assert bag(result.collect()) == bag(expected)
 

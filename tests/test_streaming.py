@@ -3,8 +3,6 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from formcheck.operators.uploads import upserted_rows
 from formcheck.streaming import arrivals
 from tests.tables import (
@@ -144,6 +142,15 @@ def test_repeated_pulls_count_once_and_unusable_ones_are_quarantined(spark, stop
     with stop_at("daily_activity/version=1"):
         counts()
     assert counts() == [(date(2023, 11, 6), None, 2, 1)]
-    quarantine = spark.read.parquet(f"{tmp_path}/out/parsed_pulls")
-    quarantine = quarantine.where(F.col("quarantined") == "true")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/streamed_pulls")
     assert sorted(row.pull_id for row in quarantine.collect()) == [2, 5]
+
+
+def test_a_run_before_any_file_has_arrived_gives_empty_tables(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    (tmp_path / "in").mkdir()
+    assert run(arrivals.stream_intake, spark, tmp_path, data_dir=data_dir) == []
+    assert run(arrivals.stream_vin_check, spark, tmp_path, data_dir=data_dir) == []
+    assert run(arrivals.stream_current_inventory, spark, tmp_path) == []
+    assert run(arrivals.stream_totals_findings, spark, tmp_path) == []
+    assert run(arrivals.stream_api_daily_activity, spark, tmp_path) == []
