@@ -17,6 +17,7 @@ from formcheck.sources.forms import (
     ANNUAL_REPORT_KEY,
     CLOSED_YEAR,
     FUNDING_SOURCES,
+    INVENTORY,
     OPEN_YEAR,
     RESPONSE_COLUMNS,
     SEASON_END,
@@ -77,7 +78,8 @@ def financial_check_report(
 def count_new_vehicles(inventory: DataFrame, year: int) -> DataFrame:
     """Count per organization the distinct rows, of any upload, of owned vehicles new in a year."""
     bought = F.col("ownership_type").contains(OWNED_OUTRIGHT) & (F.year("in_service_date") == year)
-    new = inventory.where(bought).distinct().select("organization", F.lit(1).alias("n"))
+    new = inventory.where(bought).select(*INVENTORY.columns, "date_uploaded").distinct()
+    new = new.select("organization", F.lit(1).alias("n"))
     everyone = inventory.select("organization", F.lit(0).alias("n"))
     return new.unionByName(everyone).groupBy("organization").agg(F.sum("n").alias("new_vehicles"))
 

@@ -15,7 +15,13 @@ from formcheck.functions.arithmetic import EXACT
 from formcheck.operators.matching import within_one_edit
 from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
-from formcheck.sources.forms import ANNUAL_REPORT_KEY, OPEN_YEAR, RESPONSE_COLUMNS, SEASON_END
+from formcheck.sources.forms import (
+    ANNUAL_REPORT_KEY,
+    OPEN_YEAR,
+    RESPONSE_COLUMNS,
+    SEASON_END,
+    SERVICE,
+)
 
 ACTIVE = "Active"
 VEHICLE = ["organization", "vin"]
@@ -115,6 +121,7 @@ def fleet_findings(vehicles: DataFrame, service: DataFrame, year: int) -> DataFr
     peak_vehicles = F.sum(F.coalesce("vomx", F.lit(0.0)).cast(EXACT))
     peaks = (
         latest_upload(service.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
+        .select(*SERVICE.columns)
         .distinct()
         .groupBy(F.col("organization_legal_name").alias("organization"))
         .agg(F.bround(peak_vehicles).cast("bigint").alias("n_rr20_voms"))

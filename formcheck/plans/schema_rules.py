@@ -152,7 +152,7 @@ def validate_a30_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blanks, implausible numbers and shared identifiers on the latest A-30 forms."""
     uploads = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
     failures = broken_rules(uploads, A30_SCHEMA)
-    vehicles = latest_upload(uploads, ["organization"]).distinct()
+    vehicles = latest_upload(uploads, ["organization"]).select(*A30_SCHEMA.types).distinct()
     vehicle = [F.col("organization").cast("string"), F.col("vin").cast("string")]
 
     rule, value = F.col("rule_name"), F.col("value")

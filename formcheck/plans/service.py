@@ -6,8 +6,6 @@ because the regulator asks for an explanation of every large change.
 """
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +15,12 @@ from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import (
     CLOSED_YEAR,
+    EXPENSES,
+    FINANCIALS,
     OPEN_YEAR,
-    REQUIRED_MEASURES,
     RESPONSE_COLUMNS,
     SEASON_END,
+    SERVICE,
     SERVICE_MEASURES,
 )
 
@@ -38,6 +38,7 @@ MISSING_DATA_CHECK = "RR20F-179"
 
 REPORT = ["organization", "fiscal_year"]
 LINE = [*REPORT, "mode_name"]
+SHORT_NAMES = {"organization_legal_name": "organization", "common_name_acronym_dba": "common_name"}
 
 
 def service_check_report(
@@ -50,8 +51,8 @@ def service_check_report(
 ) -> DataFrame:
     """Check service data for blanks and for large changes since last year, and write the report.
 
-    Every listed organization gets a missing-data finding. Those that ran service in both years
-    also get a finding for each of this year's modes on five ratios, miles and peak vehicles.
+    Every organization of ``service_base`` gets a missing-data finding. Those that ran service in
+    both years also get a finding for each of this year's modes on five ratios, miles and vehicles.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_folder(spark, "service_check_report")
@@ -80,21 +81,20 @@ def current_sheets(
     that often disagree, so there all rows have the same key.
     """
     listed = spark.read.parquet(f"{data_dir}/organizations.parquet").select("organization")
+    service, expenses, financials = (
+        spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+        .where(F.col("fiscal_year").isin(years))
+        .select(*sheet.columns, "date_uploaded")
+        .withColumnsRenamed(SHORT_NAMES)
+        for sheet in (SERVICE, EXPENSES, FINANCIALS)
+    )
+    service = latest_upload(service, REPORT, among=listed).distinct()
+    expenses = latest_upload(expenses, REPORT).distinct()
+    financials = latest_upload(financials, REPORT).distinct()
+
     # Inside a struct, a null name equals a null name.
     name_key = F.struct(F.when(F.col("fiscal_year") == open_year, F.col("common_name")))
-    sheets = []
-    for table in ("service_data", "expenses_by_mode", "financials"):
-        uploads = (
-            spark.read.parquet(f"{data_dir}/{table}.parquet")
-            .where(F.col("fiscal_year").isin(years))
-            .withColumnRenamed("organization_legal_name", "organization")
-            .withColumnRenamed("common_name_acronym_dba", "common_name")
-        )
-        current = latest_upload(uploads, REPORT, among=listed if table == "service_data" else None)
-        sheets.append(current.distinct().withColumn("name_key", name_key))
-    service, expenses, financials = sheets
-
-    names = ["name_key", "common_name"]
+    names = [name_key.alias("name_key"), "common_name"]
     amount = F.col("total_annual_expenses_by_mode").alias("expenses")
     return (
         service.select(*LINE, *names, *SERVICE_MEASURES),
@@ -178,48 +178,62 @@ def least_figures(service: DataFrame, expenses: DataFrame, financials: DataFrame
     least outcome. So each sheet is reduced to counts, sums and extremes first, and the join works
     on those: its size grows with the rows of an organization instead of with their cube.
     """
-    miles, hours, trips, vehicles = (F.coalesce(name, F.lit(0.0)) for name in REQUIRED_MEASURES)
-    has_blank = reduce(or_, [F.col(name).isNull() for name in REQUIRED_MEASURES])
-    lines = service.groupBy(*LINE, "name_key", "common_name").agg(
-        F.count("*").alias("n_service"),
-        F.bool_or(has_blank).alias("has_blank"),
-        F.sum(miles.cast(EXACT)).cast(EXACT).alias("miles"),
-        F.min(divide(miles, hours)).alias("rev_speed"),
-        F.min(divide(trips, hours)).alias("trips_per_hr"),
-        _extreme_divisors(hours).alias("hours"),
-        _extreme_divisors(trips).alias("trips"),
-        _extreme_divisors(vehicles).alias("vehicles"),
-        F.min(miles).alias("annual_vrm"),
-        F.min(vehicles).alias("vomx"),
+    miles, hours = F.col("annual_vrm"), F.col("annual_vrh")
+    trips, vehicles = F.col("annual_upt"), F.col("vomx")
+    has_blank = miles.isNull() | hours.isNull() | trips.isNull() | vehicles.isNull()
+    lines = (
+        service.withColumn("has_blank", has_blank)
+        .fillna(0)
+        .groupBy(*LINE, "name_key", "common_name")
+        .agg(
+            F.count("*").alias("n_service"),
+            F.bool_or("has_blank").alias("has_blank"),
+            F.sum(miles.cast(EXACT)).alias("miles"),
+            F.min(divide(miles, hours)).alias("rev_speed"),
+            F.min(divide(trips, hours)).alias("trips_per_hr"),
+            _extreme_divisors(hours).alias("hours"),
+            _extreme_divisors(trips).alias("trips"),
+            _extreme_divisors(vehicles).alias("vehicles"),
+            F.min(miles).alias("annual_vrm"),
+            F.min(vehicles).alias("vomx"),
+        )
     )
 
-    # A line that has a common name keeps it and meets the other sheet's rows as one pool. A line
-    # without one takes theirs, so it meets them name by name.
+    # A line that has a common name keeps it, so it can meet the other sheet's rows as one pool. A
+    # line without one takes theirs, so it must meet them name by name. Both summaries are made.
     is_pool = (F.grouping("common_name") == 1).alias("pooled")
-    expense_keys = [*LINE, "operating_capital", "name_key"]
-    costs = expenses.groupingSets(
-        [expense_keys, [*expense_keys, "common_name"]], *expense_keys, "common_name"
-    ).agg(
-        is_pool,
-        F.count("*").alias("n_expenses"),
-        F.min(F.coalesce("expenses", F.lit(0.0))).alias("least_cost"),
-        F.max(F.coalesce("expenses", F.lit(0.0))).alias("greatest_cost"),
+    cost_keys = [*LINE, "operating_capital", "name_key"]
+    costs = (
+        expenses.fillna(0)
+        .groupingSets([cost_keys, [*cost_keys, "common_name"]], *cost_keys, "common_name")
+        .agg(
+            is_pool,
+            F.count("*").alias("n_expenses"),
+            F.min("expenses").alias("least_cost"),
+            F.max("expenses").alias("greatest_cost"),
+        )
+        .withColumnRenamed("common_name", "expenses_name")
     )
     fare_keys = [*REPORT, "operating_capital", "name_key"]
-    fares = financials.groupingSets(
-        [fare_keys, [*fare_keys, "common_name"]], *fare_keys, "common_name"
-    ).agg(
-        is_pool,
-        F.count("*").alias("n_financials"),
-        F.sum(F.coalesce("fare_revenues", F.lit(0.0)).cast(EXACT)).cast(EXACT).alias("fares"),
-    )
-    for sheet, keys in ((costs, [*LINE, "name_key"]), (fares, fare_keys)):
-        lines = (
-            lines.withColumn("pooled", F.col("common_name").isNotNull())
-            .join(sheet.withColumnRenamed("common_name", "their_name"), [*keys, "pooled"])
-            .withColumn("common_name", F.coalesce("common_name", "their_name"))
-            .drop("their_name")
+    fares = (
+        financials.fillna(0)
+        .groupingSets([fare_keys, [*fare_keys, "common_name"]], *fare_keys, "common_name")
+        .agg(
+            is_pool,
+            F.count("*").alias("n_financials"),
+            F.sum(F.col("fare_revenues").cast(EXACT)).alias("fares"),
         )
+        .withColumnRenamed("common_name", "financials_name")
+    )
+    has_name = F.col("common_name").isNotNull()
+    lines = (
+        lines.withColumn("pooled", has_name)
+        .join(costs, [*LINE, "name_key", "pooled"])
+        .withColumn("common_name", F.coalesce("common_name", "expenses_name"))
+        .withColumn("pooled", has_name)
+        .join(fares, [*fare_keys, "pooled"])
+        .withColumn("common_name", F.coalesce("common_name", "financials_name"))
+    )
 
     # At most three rows per mode share a common name, one for each sheet it can come from.
     all_modes = Window.partitionBy(*REPORT, "operating_capital", "common_name")
@@ -250,17 +264,22 @@ def least_figures(service: DataFrame, expenses: DataFrame, financials: DataFrame
 
 
 def _extreme_divisors(divisor: Column) -> Column:
-    """The two values of a group between whose quotients all others lie, whatever is divided."""
+    """Aggregate to the two divisors with the least and the greatest reciprocal.
+
+    Dividing is multiplying by the reciprocal, so one of the two gives the least quotient of any
+    numerator, whatever the signs are.
+    """
     reciprocal = divide(F.lit(1.0), divisor)
     return F.array(F.min_by(divisor, reciprocal), F.max_by(divisor, reciprocal))
 
 
 def _least_quotient(numerator: str, divisors: str) -> Column:
+    """The lesser quotient of a column and the two ``_extreme_divisors``; NaN is the greatest."""
     return F.least(*[divide(F.col(numerator), F.col(divisors)[i]) for i in (0, 1)])
 
 
-def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> DataFrame:
-    """Turn ``least_figures`` into findings, for each pair of a report year and its earlier year."""
+def compare_years(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> DataFrame:
+    """One row per check to make, with its two rounded values, for each (report year, last year)."""
     thresholds = {**RATIO_THRESHOLDS, **MEASURE_THRESHOLDS}
     pairs = [
         F.struct(F.lit(this).cast("bigint").alias("report_year"), F.lit(last).alias("last_year"))
@@ -315,10 +334,13 @@ def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> D
         )
         for name, threshold in thresholds.items()
     ]
-    checks = modes.select(
-        "organization", "report_year", "has_blank", F.inline(F.array(missing_data, *comparisons))
-    ).where(F.col("applies"))
+    checks = F.inline(F.array(missing_data, *comparisons))
+    return modes.select("organization", "report_year", "has_blank", checks).where(F.col("applies"))
+
 
+def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> DataFrame:
+    """Judge ``least_figures`` for each (report year, last year), and explain every failure."""
+    checks = compare_years(figures, year_pairs)
     check, this, last = F.col("check_name"), F.col("value_this"), F.col("value_last")
     change = yearly_change(this, last)
     too_large = change >= F.col("threshold")
@@ -385,10 +407,10 @@ def service_join_dropouts(spark: SparkSession, data_dir: str, year: int = OPEN_Y
         uploads = (
             spark.read.parquet(f"{data_dir}/{table}.parquet")
             .where(F.col("fiscal_year") == year)
-            .withColumnRenamed("organization_legal_name", "organization")
-            .withColumn("name_key", F.struct("common_name_acronym_dba"))
+            .withColumnsRenamed(SHORT_NAMES)
+            .withColumns({"name_key": F.struct("common_name"), "source": F.lit(table)})
         )
-        sheets.append(latest_upload(uploads, ["organization"]).withColumn("source", F.lit(table)))
+        sheets.append(latest_upload(uploads, ["organization"]))
     service, expenses, financials = sheets
     expenses = expenses.where(F.col("operating_capital") == "Operating")
     financials = financials.where(F.col("operating_capital") == "Operating")
@@ -461,8 +483,8 @@ def custom_ratio(
     if unknown := {numerator, denominator} - {*SERVICE_MEASURES, amount}:
         raise ValueError(f"Not a figure of the service or expense sheet: {sorted(unknown)}")
 
-    service = service.withColumnRenamed("organization_legal_name", "organization")
-    expenses = expenses.withColumnRenamed("organization_legal_name", "organization")
+    service = service.select(*SERVICE.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
+    expenses = expenses.select(*EXPENSES.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
     mean_service = (
         latest_upload(service, REPORT)
         .distinct()

@@ -220,6 +220,7 @@ def expense_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = F.coalesce("total_annual_expenses_by_mode", F.lit(0.0))
     by_mode = (
         latest_upload(expenses, ANNUAL_REPORT_KEY)
+        .select(*EXPENSES.columns)
         .distinct()
         .groupBy(*side)
         .agg(F.sum(amount.cast(EXACT)).cast("double").alias("mode_sum"))

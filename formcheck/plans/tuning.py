@@ -20,6 +20,7 @@ from formcheck.plans.service import (
     least_figures,
     service_findings,
 )
+from formcheck.sources.folders import ensure_checkpoint_dir
 from formcheck.sources.forms import ANNUAL_REPORT_KEY, CLOSED_YEAR, OPEN_YEAR, REQUIRED_MEASURES
 
 # The regulator's issues that the service checks anticipate.
@@ -233,16 +234,18 @@ def approx_frequent_issue_sources(
     counts hash buckets. A frequent pair lies in a frequent bucket, so the second pass can ignore
     all others, and its counts are exact.
     """
+    ensure_checkpoint_dir(spark)
     source = ["reporter", "issue_check_id"]
     issues = (
         spark.read.parquet(f"{data_dir}/issue_log.parquet")
         .dropna(subset=source)
         .withColumn("bucket", F.pmod(F.xxhash64(*source), F.lit(SOURCE_BUCKETS)))
     )
-    n_total = issues.count()
+    buckets = issues.groupBy("bucket").count().checkpoint()
+    (n_total,) = buckets.agg(F.sum("count")).first()
     is_frequent = F.col("count") * one_in >= n_total
     # No more than one_in buckets can each hold that share.
-    frequent_buckets = F.broadcast(issues.groupBy("bucket").count().where(is_frequent))
+    frequent_buckets = F.broadcast(buckets.where(is_frequent))
     return (
         issues.join(frequent_buckets, "bucket", "left_semi")
         .groupBy(*source)

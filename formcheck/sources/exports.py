@@ -113,6 +113,7 @@ def load_issue_exports(
 
     The CSV files of a year lie in ``<exports_dir>/<year>``. Each has a title line above its header
     line. Columns may stand in another order each year, but all years must have the same ones.
+    Quoted line breaks keep Spark from splitting a file, so a large year should come as many files.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     exports = []

@@ -1,10 +1,13 @@
 """Where jobs keep their files, and the CSV dialect that they write."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 # Standard CSV that spreadsheets open. Outer spaces are kept, since they tell names apart.
 CSV_OPTIONS = {
     "header": True,
@@ -36,7 +39,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder, for staged data or for output that was given no place."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -19,11 +19,22 @@ LOCAL_ZONE = "America/Los_Angeles"
 
 RR20_VARIANTS = ("ReportingRR20_Rural", "ReportingRR20_Intercity", "ReportingRR20_Urban_Tribal")
 _CHOICE = "struct<Id: bigint, Text: string>"
-_RR20_ROW = (
-    f"Id: bigint, Mode: {_CHOICE}, AnnualVRM: double, AnnualVRH: double, AnnualUPT: double, "
-    "VOMX: double, SponsoredUPT: double"
-)
-_P50_ROW = f"Id: bigint, Mode: {_CHOICE}, Type: {_CHOICE}, FeedName: string, Notes: string"
+_RR20_ROW = {
+    "Id": "bigint",
+    "Mode": _CHOICE,
+    "AnnualVRM": "double",
+    "AnnualVRH": "double",
+    "AnnualUPT": "double",
+    "VOMX": "double",
+    "SponsoredUPT": "double",
+}
+_P50_ROW = {
+    "Id": "bigint",
+    "Mode": _CHOICE,
+    "Type": _CHOICE,
+    "FeedName": "string",
+    "Notes": "string",
+}
 DECLARED_TABLES = {**dict.fromkeys(RR20_VARIANTS, _RR20_ROW), "ReportingP50": _P50_ROW}
 HEADER_FIELDS = """
     ReportId: bigint,
@@ -49,8 +60,11 @@ NEWEST_REPORTS_SCHEMA = (
 
 def report_schema(*tables: str) -> str:
     """The declared schema of a document's header and of the named tables; the rest is skipped."""
-    fields = [f"{name}: struct<Data: array<struct<{DECLARED_TABLES[name]}>>>" for name in tables]
-    return f"struct<{', '.join([HEADER_FIELDS, *fields])}>"
+    fields = [HEADER_FIELDS]
+    for table in tables:
+        row = ", ".join(f"{key}: {data_type}" for key, data_type in DECLARED_TABLES[table].items())
+        fields.append(f"{table}: struct<Data: array<struct<{row}>>>")
+    return f"struct<{', '.join(fields)}>"
 
 
 def parse_pulls(pulls: DataFrame, schema: str) -> DataFrame:
@@ -233,8 +247,8 @@ def api_schema_drift(
 ) -> DataFrame:
     """Find the nested tables and columns that came or went between two reporting periods.
 
-    What was seen is merged into the table ``report_schema``, which only ever gains entries, since
-    older reports must stay readable.
+    The declared columns and those that were seen are merged into the table ``report_schema``. It
+    only ever gains entries, since older reports must stay readable.
     """
     ensure_checkpoint_dir(spark)
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
@@ -255,11 +269,18 @@ def api_schema_drift(
         .checkpoint()
     )
 
-    schema_dir, entry = f"{warehouse_dir}/report_schema", ["table_name", "column_name"]
-    known = upserted_rows(spark, schema_dir, "table_name string, column_name string", entry)
-    version = len(finished_versions(spark, schema_dir))
-    unknown = drift.select(*entry).join(known, entry, "left_anti")
-    unknown.write.mode("overwrite").parquet(f"{schema_dir}/version={version}")
+    declared = [
+        [f"{table.lower()}_data", key] for table, row in DECLARED_TABLES.items() for key in row
+    ]
+    schema_dir, entry = f"{warehouse_dir}/report_schema", "table_name string, column_name string"
+    earlier = finished_versions(spark, schema_dir)
+    (
+        drift.select("table_name", "column_name")
+        .union(spark.createDataFrame(declared, entry))
+        .subtract(spark.read.schema(entry).parquet(*earlier))
+        .write.mode("overwrite")
+        .parquet(f"{schema_dir}/version={len(earlier)}")
+    )
     return drift
 
 

@@ -5,8 +5,13 @@ then stops and returns its table. Nothing is dropped for being late: uploads car
 so the results depend neither on the order of arrival nor on where batches are cut, and there are
 no watermarks. A batch writes only to its own ``version=<batch id>`` folders, so replaying it after
 a failure changes nothing.
+
+The keys that a batch touches are cached and counted before they are joined. Spark then knows their
+size and, if they are few, broadcasts them instead of shuffling the stored rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +22,12 @@ from formcheck.operators.uploads import (
     upserted_rows,
 )
 from formcheck.plans.fleet import ACTIVE, VEHICLE
-from formcheck.sources.folders import ensure_checkpoint_dir
 from formcheck.sources.forms import A30_VEHICLES, FINANCIALS, FORMS, INVENTORY, OPEN_YEAR, SERVICE
 from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls, report_schema
 from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_columns
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 
 LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
@@ -51,7 +57,6 @@ def stream_intake(
     stamped with the date of their file. All are kept in ``service_received``, because a late file
     can turn a submission that changed nothing into one that did.
     """
-    ensure_checkpoint_dir(spark)
     received_dir = f"{warehouse_dir}/service_received"
     versions_dir = f"{warehouse_dir}/service_versions"
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
@@ -85,7 +90,7 @@ def stream_intake(
             .withColumn("previous_day", F.lag(day).over(by_date))
             .withColumn("previous_got_rows", F.lag("got_rows").over(by_date))
             .where(F.col("got_rows") | F.col("previous_got_rows"))
-            .checkpoint()
+            .persist()
         )
         (first_day,) = affected.agg(F.min(F.least(day, "previous_day"))).first()
         recent = received.where(day >= first_day).drop("version")
@@ -98,16 +103,22 @@ def stream_intake(
             *SERVICE.columns, F.col("next_day").alias("date_uploaded")
         )
         verdicts = compare_submissions(incoming, previous, submission, count_stored_repeats=True)
-        verdicts = verdicts.select(*submission, "verdict").checkpoint()
+        verdicts = verdicts.select(*submission, "verdict").persist()
+        logger.info("Batch %d compares %d submissions", batch_id, verdicts.count())
 
         # An unchanged submission is stored as one empty row, which withdraws an earlier version.
         is_version = F.col("verdict") != "unchanged"
+        same_submission = [F.col(f"rows.{k}").eqNullSafe(F.col(f"judged.{k}")) for k in submission]
         (
-            recent.join(verdicts.where(is_version), submission)
+            recent.alias("rows")
+            .join(verdicts.where(is_version).alias("judged"), same_submission)
+            .select("rows.*", "verdict")
             .unionByName(verdicts.where(~is_version), allowMissingColumns=True)
             .write.mode("overwrite")
             .parquet(f"{versions_dir}/version={batch_id}")
         )
+        verdicts.unpersist()
+        affected.unpersist()
 
     (
         landed_rows.writeStream.foreachBatch(store_versions)
@@ -164,7 +175,9 @@ def stream_current_inventory(
                 F.max(F.when(F.col("arrived"), day)).alias("latest_arrival"),
             )
             .where(F.col("latest_arrival") == F.col("latest_day"))
+            .persist()
         )
+        logger.info("Batch %d changes %d fleets", batch_id, changed.count())
         is_current = F.col("organization").eqNullSafe(F.col("owner")) & (day == F.col("latest_day"))
         (
             rows.join(changed, is_current, "left_semi")
@@ -173,6 +186,7 @@ def stream_current_inventory(
             .write.mode("overwrite")
             .parquet(f"{table_dir}/version={batch_id}")
         )
+        changed.unpersist()
 
     (
         uploads.writeStream.foreachBatch(upsert_fleets)
@@ -254,7 +268,6 @@ def stream_vin_check(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert per upload for each arriving A-30 vehicle that is not in the active fleet."""
-    ensure_checkpoint_dir(spark)
     alerts_dir = f"{warehouse_dir}/vin_alerts"
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
     vehicles = (
@@ -263,13 +276,16 @@ def stream_vin_check(
         .parquet(arrivals_dir)
     )
 
+    # Cached in the partitioning and order of the join, so that only the batches are shuffled.
     active = (
         latest_upload(inventory, ["organization"])
         .where(F.col("vehicle_status") == ACTIVE)
         .select(*VEHICLE)
         .distinct()
-        .checkpoint()
+        .sortWithinPartitions(*VEHICLE)
+        .persist()
     )
+    logger.info("Checking against %d active vehicles", active.count())
 
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
         # The table itself remembers what was raised, and older uploads need not be read from it.
@@ -287,13 +303,16 @@ def stream_vin_check(
             .parquet(f"{alerts_dir}/version={batch_id}")
         )
 
-    (
-        vehicles.writeStream.foreachBatch(append_alerts)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    try:
+        (
+            vehicles.writeStream.foreachBatch(append_alerts)
+            .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    finally:
+        active.unpersist()
     return spark.read.schema(ALERTS_SCHEMA).parquet(*finished_versions(spark, alerts_dir))
 
 

@@ -19,6 +19,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These trim the fixed cost of the many tiny queries.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # A zone with daylight saving time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

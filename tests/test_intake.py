@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from formcheck.plans.service import service_base
 from formcheck.plans.submissions import latest_submission
 from formcheck.sources import intake, intake_sql
 from formcheck.sources.forms import MODES, SEASON_END, SERVICE
@@ -100,6 +101,16 @@ def test_a_full_load_replaces_everything_that_the_table_held(spark, messy_dir, t
     assert_matches_sql(table, intake_sql.LOAD_INVENTORY_TABLE, messy_dir)
 
 
+def test_the_same_rows_in_two_loads_count_once(spark, tmp_path):
+    data_dir = tmp_path / "warehouse"
+    write_rows(data_dir / "organizations.parquet", "organizations", listed("a"))
+    for table in ("service_data", "expenses_by_mode", "financials"):
+        for load in ("initial", SEASON_END):
+            path = data_dir / f"{table}.parquet/load={load}/part-0.parquet"
+            write_rows(path, table, [report_row("a", date_uploaded=SEASON_END)])
+    assert service_base(spark, str(data_dir)).count() == 1
+
+
 def test_closed_year_tables_get_the_narrowest_type_that_fits_all_cells(spark, tmp_path):
     name = "Annual_Report_Rural_2022.xlsx"
     headings = ["Count #", "Gap", "Day", "1st", "?", "GAP"]

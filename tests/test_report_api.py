@@ -60,11 +60,9 @@ def test_the_merged_schema_never_loses_a_column(spark, tmp_path):
         data_dir = write_tables(tmp_path / folder, api_reports=pulls)
         report_api.api_schema_drift(spark, data_dir, str(tmp_path))
     schema = spark.read.parquet(f"{tmp_path}/report_schema")
-    assert sorted(row[:2] for row in schema.collect()) == [
-        ("ss60_data", "Id"),
-        ("ss60_data", "New"),
-        ("ss60_data", "Old"),
-    ]
+    entries = sorted(row[:2] for row in schema.collect())
+    assert entries[-3:] == [("ss60_data", "Id"), ("ss60_data", "New"), ("ss60_data", "Old")]
+    assert entries.count(("reportingp50_data", "Notes")) == 1
 
 
 def test_other_cuts_and_repeated_loads_give_the_same_table(spark, messy_dir, tmp_path):
