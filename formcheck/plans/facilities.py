@@ -157,51 +157,54 @@ def facility_check_report(
 def facility_findings(cleaned: DataFrame, this_year: int, last_year: int) -> DataFrame:
     """Three findings for every agency of either year, and a fourth for those of both years."""
     is_this, is_last = F.col("report_year") == this_year, F.col("report_year") == last_year
-    total = F.col("total_facilities").cast(EXACT)
-    general = sum(F.col(name).cast(EXACT) for name in SIZE_COLUMNS)
+    all_kinds = F.col("total_facilities").cast(EXACT)
+    by_size = sum(F.col(name).cast(EXACT) for name in SIZE_COLUMNS)
     agencies = (
         cleaned.where(F.col("agency").isNotNull() & (is_this | is_last))
         .fillna(0, list(FACILITY_COUNTS))
         .groupBy(F.col("agency").alias("organization"))
         .agg(
-            F.bround(F.sum(F.when(is_this, total).otherwise(0))).alias("total"),
-            F.bround(F.sum(F.when(is_this, general).otherwise(0))).alias("general"),
-            F.bround(F.sum(F.when(is_last, general).otherwise(0))).alias("general_last"),
+            F.bround(F.sum(F.when(is_this, all_kinds).otherwise(0))).alias("total"),
+            F.bround(F.sum(F.when(is_this, by_size).otherwise(0))).alias("general"),
+            F.bround(F.sum(F.when(is_last, by_size).otherwise(0))).alias("general_last"),
             (F.bool_or(is_this) & F.bool_or(is_last)).alias("in_both_years"),
         )
     )
 
+    def finding(name, value_this, problem=None, value_last=None) -> Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            value_this.cast("bigint").alias("value_this"),
+            F.lit(value_last).cast("bigint").alias("value_last"),
+            F.lit(problem).cast("string").alias("problem"),
+        )
+
     total, general, general_last = F.col("total"), F.col("general"), F.col("general_last")
-    always, nothing = F.lit(True), F.lit(None)
-    general_check = (
+    whole = finding("Whole Number Facilities", total)
+    non_zero = finding(
+        "Non-zero Facilities",
+        total,
+        F.when(total == 0, "No facility is reported. Explain where vehicles are kept up."),
+    )
+    general_purpose = finding(
         F.when(general > 1, "Multiple Gen Purpose Facilities")
         .when(general == 0, "Non-zero Gen Purpose Facilities")
-        .otherwise("Gen Purpose Facilities")
+        .otherwise("Gen Purpose Facilities"),
+        general,
+        F.when(
+            (general > 1) | (general == 0),
+            "One general-purpose facility is usual. Confirm the number.",
+        ),
     )
-    no_facility = F.when(total == 0, "No facility is reported. Explain where vehicles are kept up.")
-    unusual_count = F.when(
-        (general > 1) | (general == 0), "One general-purpose facility is usual. Confirm the number."
+    comparison = finding(
+        "Comparison to last yr: Gen Purpose Facilities",
+        general,
+        F.when(general != general_last, "The number is not last year's. Explain why."),
+        general_last,
     )
-    new_count = F.when(general != general_last, "The number is not last year's. Explain why.")
-    comparison = "Comparison to last yr: Gen Purpose Facilities"
-    checks = [
-        F.struct(
-            applies.alias("applies"),
-            F.lit(name).alias("check_name"),
-            value_this.cast("bigint").alias("value_this"),
-            value_last.cast("bigint").alias("value_last"),
-            problem.cast("string").alias("problem"),
-        )
-        for applies, name, value_this, value_last, problem in (
-            (always, "Whole Number Facilities", total, nothing, nothing),
-            (always, "Non-zero Facilities", total, nothing, no_facility),
-            (always, general_check, general, nothing, unusual_count),
-            (F.col("in_both_years"), comparison, general, general_last, new_count),
-        )
-    ]
+    checks = F.array(whole, non_zero, general_purpose, F.when(F.col("in_both_years"), comparison))
     return (
-        agencies.select("organization", F.inline(F.array(*checks)))
-        .where(F.col("applies"))
+        agencies.select("organization", F.inline(F.array_compact(checks)))
         .select(
             "organization",
             "check_name",

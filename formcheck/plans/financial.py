@@ -110,14 +110,37 @@ def financial_findings(
     """The outcome of every financial check: 'pass', 'fail', 'warning' or 'skipped'."""
     year = F.col("fiscal_year")
     current = latest_upload(financials.where(year.isin(this_year, last_year)), ANNUAL_REPORT_KEY)
-    check, a, b = F.col("check_name"), F.col("value_a"), F.col("value_b")
-
-    funding = (
-        funding_totals(current, WATCHED_FUNDS, value_a=this_year, value_b=last_year)
-        .withColumnRenamed("column_name", "check_name")
-        .where(a.isNotNull() & b.isNotNull())
+    funding = _funding_findings(current, this_year, last_year)
+    totals = _totals_findings(current.where(year == this_year), new_vehicles)
+    return totals.unionByName(funding)
+
+
+def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> DataFrame:
+    """Compare each watched fund with last year, for organizations that reported in both years."""
+    fund, this, last = F.col("column_name"), F.col("this"), F.col("last")
+    problem = F.when(
+        (fund != OCCASIONAL_FUNDS) & ((this == 0) != (last == 0)),
+        "The amount went from or to zero since last year. Explain why.",
+    ).when(
+        (this != 0) & (F.abs(this) == F.abs(last)),
+        "The amount is unchanged since last year. Confirm that it was not copied over.",
     )
+    return (
+        funding_totals(current, WATCHED_FUNDS, this=this_year, last=last_year)
+        .where(this.isNotNull() & last.isNotNull())
+        .select(
+            "organization",
+            fund.alias("check_name"),
+            this.cast("double").alias("value_a"),
+            last.cast("double").alias("value_b"),
+            F.when(problem.isNull(), "pass").otherwise("fail").alias("check_status"),
+            F.coalesce(problem, F.lit("")).alias("description"),
+        )
+    )
+
 
+def _totals_findings(current: DataFrame, new_vehicles: DataFrame) -> DataFrame:
+    """Check one year's Operating and Capital totals, and its capital expenses for new vehicles."""
     # Where a side has several rows, the least amount counts. A missing side leaves nulls.
     operating = F.col("operating_capital") == "Operating"
     capital = F.col("operating_capital") == "Capital"
@@ -125,8 +148,7 @@ def financial_findings(
     expenses = F.coalesce("total_annual_expenses_by_mode", F.lit(0.0))
     sources = sum(F.coalesce(name, F.lit(0.0)).cast(EXACT) for name in FUNDING_SOURCES)
     sides = (
-        current.where(year == this_year)
-        .groupBy(F.col("organization_legal_name").alias("organization"))
+        current.groupBy(F.col("organization_legal_name").alias("organization"))
         .agg(
             F.min(F.when(operating, revenues)).alias("operating_revenues"),
             F.min(F.when(operating, expenses)).alias("operating_expenses"),
@@ -144,21 +166,11 @@ def financial_findings(
         F.struct(F.lit(name).alias("check_name"), left.alias("value_a"), right.alias("value_b"))
         for name, (left, right) in compared.items()
     ]
-    on_vehicles = check == NEW_VEHICLES_CHECK
-    totals = sides.select("organization", F.inline(F.array(*rows)))
-    totals = totals.where(~on_vehicles | a.isNotNull())
 
-    on_funding = check.isin(*WATCHED_FUNDS)
+    check, a, b = F.col("check_name"), F.col("value_a"), F.col("value_b")
+    on_vehicles = check == NEW_VEHICLES_CHECK
     problem = (
         F.when(
-            on_funding & (check != OCCASIONAL_FUNDS) & ((a == 0) != (b == 0)),
-            "The amount went from or to zero since last year. Explain why.",
-        )
-        .when(
-            on_funding & (a != 0) & (F.abs(a) == F.abs(b)),
-            "The amount is unchanged since last year. Confirm that it was not copied over.",
-        )
-        .when(
             (check == OPERATING_TOTALS_CHECK) & (a != b),
             "Operating revenues expended differ from the operating expenses of all modes.",
         )
@@ -178,13 +190,15 @@ def financial_findings(
         .when(problem.isNotNull(), "fail")
         .otherwise("pass")
     )
-    return funding.unionByName(totals).withColumns(
-        {"check_status": status, "description": F.coalesce(problem, F.lit(""))}
+    return (
+        sides.select("organization", F.inline(F.array(*rows)))
+        .where(~on_vehicles | a.isNotNull())
+        .withColumns({"check_status": status, "description": F.coalesce(problem, F.lit(""))})
     )
 
 
 def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
-    """Flag organizations that list no rural formula grant (RR20F-070), which they report for."""
+    """Flag organizations that list no rural formula grant among their funds (RR20F-070)."""
     financials = spark.read.parquet(f"{data_dir}/financials.parquet")
     current = latest_upload(financials.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
     return funding_totals(current, [RURAL_GRANT], grant_amount=year).select(

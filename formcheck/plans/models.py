@@ -33,8 +33,11 @@ REPORTER_PRIOR_PRECISION = 1.5
 PLAUSIBLE_SPEED_FACTOR = 3
 SPEED_PRIOR_YEARS = 0.1
 
-BRACED_VALUE = r"\{[^{}]*\}?"
+# One braced value, or the start of one in a message that was cut short.
+BRACED_VALUE = r"\{[^{}]*\}|\{[\w ,.-]{0,12}\z"
 WORD = r"\p{L}+"
+# A wording's id, its check, and its standing among others: more issues first, then the earlier one.
+WORDING = ["node", "issue_check_id", "standing"]
 # A sentence that follows this many different openings is a stock phrase, like "Please explain."
 STOCK_PHRASE_OPENINGS = 3
 SAME_CHECK_OVERLAP = 0.5
@@ -261,7 +264,7 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``group_issues`` the tally that rewording had split.
 
     A wording is compared by its rare words, stock phrases aside. It is linked to its check's most
-    frequent wording if the two overlap at all well, and across checks only if nearly the same.
+    frequent wording if half of them overlap, and across checks only if nearly all do.
     """
     ensure_checkpoint_dir(spark)
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
@@ -278,7 +281,31 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("standing", F.struct("n_issues", (-F.col("node")).alias("seniority")))
         .checkpoint()
     )
+    words = _question_words(wordings).checkpoint()
+    links = _similar_wordings(words, wordings.count())
 
+    grouped = wordings.join(connected_components(links), "node", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("root", "node"))
+    groups = grouped.groupBy(F.col("group_id").alias("group")).agg(
+        F.max_by("template", "standing").alias("group_message"),
+        F.count("*").alias("group_wordings"),
+        F.sum("n_issues").alias("group_issues"),
+    )
+    return grouped.join(groups, F.col("group_id").eqNullSafe(F.col("group"))).select(
+        "group_id",
+        "group_message",
+        "group_wordings",
+        "group_issues",
+        "issue_check_id",
+        "template",
+        "n_issues",
+        "first_year",
+        "last_year",
+    )
+
+
+def _question_words(wordings: DataFrame) -> DataFrame:
+    """The distinct words of each wording, without those of its stock phrases."""
     # A message that was cut short is completed from its check's most frequent wording.
     usual = (
         wordings.where(F.col("issue_check_id").isNotNull())
@@ -287,12 +314,11 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     template = F.col("template")
     completed = F.when(F.col("usual").startswith(template), F.col("usual")).otherwise(template)
-    wording = ["node", "issue_check_id", "standing"]
     sentences = (
         wordings.join(usual, F.col("issue_check_id").eqNullSafe(F.col("check")), "left")
         .withColumn("sentences", F.split(F.lower(completed), r"(?<=[.?!])\s+"))
         .withColumn("opening", F.get("sentences", 0))
-        .select(*wording, "opening", F.explode("sentences").alias("text"))
+        .select(*WORDING, "opening", F.explode("sentences").alias("text"))
     )
     is_later = F.col("text") != F.col("opening")
     stock_phrases = (
@@ -302,18 +328,24 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_openings") >= STOCK_PHRASE_OPENINGS)
     )
     is_stock = F.col("text").eqNullSafe(F.col("phrase")) & is_later
-    words = (
+    return (
         sentences.join(stock_phrases, is_stock, "left_anti")
-        .select(*wording, F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
+        .select(*WORDING, F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
         .distinct()
-        .checkpoint()
     )
+
+
+def _similar_wordings(words: DataFrame, n_wordings: int) -> DataFrame:
+    """Links between wordings that share their rare words.
+
+    A wording is compared only with the most frequent one in each of its blocks, so the work stays
+    linear however large a block is.
+    """
     weights = words.groupBy(F.col("word").alias("term")).agg(
-        F.pow(F.log1p(wordings.count() / F.count("*")), 2).alias("weight")
+        F.pow(F.log1p(n_wordings / F.count("*")), 2).alias("weight")
     )
 
-    # Each wording is compared only with the most frequent one in each of its blocks, so the work
-    # stays linear however large a block is. Block 0 is its check; the others are MinHash bands.
+    # Block 0 of a wording is its check, and the others are MinHash bands.
     check_block = F.when(F.col("issue_check_id").isNotNull(), F.xxhash64("issue_check_id"))
     bands = [
         F.xxhash64(*[_weighted_min_hash(band, row) for row in range(HASHES_PER_BAND)])
@@ -321,7 +353,7 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     members = (
         words.join(weights, F.col("word").eqNullSafe(F.col("term")))
-        .groupBy(*wording)
+        .groupBy(*WORDING)
         .agg(
             F.collect_list(F.struct("word", "weight")).alias("words"),
             F.sum("weight").alias("mass"),
@@ -341,32 +373,13 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     same_question = (similarity >= OTHER_CHECK_SIMILARITY) | (
         (F.col("kind") == 0) & (overlap >= SAME_CHECK_OVERLAP)
     )
-    links = (
+    return (
         members.join(leaders, F.col("block").eqNullSafe(F.col("led_block")))
         .withColumn("shared", shared)
         .where(same_question)
         .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
     )
 
-    grouped = wordings.join(connected_components(links), "node", "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("root", "node"))
-    groups = grouped.groupBy(F.col("group_id").alias("group")).agg(
-        F.max_by("template", "standing").alias("group_message"),
-        F.count("*").alias("group_wordings"),
-        F.sum("n_issues").alias("group_issues"),
-    )
-    return grouped.join(groups, F.col("group_id").eqNullSafe(F.col("group"))).select(
-        "group_id",
-        "group_message",
-        "group_wordings",
-        "group_issues",
-        "issue_check_id",
-        "template",
-        "n_issues",
-        "first_year",
-        "last_year",
-    )
-
 
 def _weighted_min_hash(band: int, row: int) -> Column:
     """Pick a wording's word in a race that heavy words tend to win, the same for all wordings.

@@ -15,15 +15,26 @@ from formcheck.plans.fleet import fleet_findings, match_vehicles
 from formcheck.plans.service import current_sheets, least_figures, service_findings
 from formcheck.sources.folders import new_run_folder
 from formcheck.sources.forms import FINANCIALS, OPEN_YEAR, REQUIRED_MEASURES, SEASON_END
-from formcheck.sources.intake import ingest_form
+from formcheck.sources.intake import ingest_forms
 
 DAILY_FINDINGS_SCHEMA = (
     "organization string, check_name string, verdict string, value_a double, value_b double, "
     "check_status string, previous_status string, description string"
 )
+# A run in mid-season, and one that sees every upload.
+LEDGER_RUNS = (date(2023, 9, 25), date.max)
 LEDGER_SCHEMA = (
     "organization string, checked_upload date, check_status string, previous_status string"
 )
+# What the columns of the four reports are called in the table that holds them all.
+UNIFORM_NAMES = {
+    "value_this": "value",
+    "value_a": "value",
+    "n_a30_vehicles": "value",
+    "value_last": "compared_with",
+    "value_b": "compared_with",
+    "check_result": "check_status",
+}
 UNIFORM_FINDING = {
     "organization": "string",
     "check_name": "string",
@@ -51,33 +62,39 @@ def findings_scorecard(
     a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
     facilities = spark.read.parquet(f"{data_dir}/a10_facilities.parquet")
 
-    years, facility_years = (year, year - 1), (facility_year, facility_year - 1)
-    service_figures = least_figures(*current_sheets(spark, data_dir, list(years), open_year=year))
-    by_year = {"value_this": "value", "value_last": "compared_with"}
-    no_mode = F.lit("")
+    cleaned = label_ownership(facilities, facility_year, facility_year - 1)
+    facility_checks = facility_findings(cleaned, facility_year, facility_year - 1)
+
+    new_vehicles = count_new_vehicles(inventory, year)
+    financial_checks = financial_findings(financials, new_vehicles, year, year - 1)
+    financial_checks = financial_checks.where(F.col("check_status") != "skipped")
+
+    # The A-30 count is shown against the peak vehicles if it fails, else against the inventory.
+    fleet_checks = fleet_findings(match_vehicles(a30, inventory), service, year)
+    peak_if_failed = F.when(F.col("check_result") == "fail", F.col("n_rr20_voms"))
+    fleet_checks = fleet_checks.withColumns(
+        {
+            "check_name": F.lit("fleet_totals"),
+            "compared_with": peak_if_failed.otherwise(F.col("n_active_inventory")),
+        }
+    )
+
+    sheets = current_sheets(spark, data_dir, [year, year - 1], open_year=year)
+    service_checks = service_findings(least_figures(*sheets), [(year, year - 1)])
+
     reports = {
-        "facility": facility_findings(label_ownership(facilities, *facility_years), *facility_years)
-        .withColumnsRenamed(by_year)
-        .withColumn("mode_name", no_mode),
-        "financial": financial_findings(financials, count_new_vehicles(inventory, year), *years)
-        .where(F.col("check_status") != "skipped")
-        .withColumnsRenamed({"value_a": "value", "value_b": "compared_with"})
-        .withColumn("mode_name", no_mode),
-        "fleet": fleet_findings(match_vehicles(a30, inventory), service, year)
-        .withColumnsRenamed({"check_result": "check_status", "n_a30_vehicles": "value"})
-        .withColumns({"check_name": F.lit("fleet_totals"), "mode_name": no_mode})
-        .withColumn(
-            "compared_with",
-            F.when(F.col("check_status") == "fail", F.col("n_rr20_voms")).otherwise(
-                F.col("n_active_inventory")
-            ),
-        ),
-        "service": service_findings(service_figures, [years]).withColumnsRenamed(by_year),
+        "facility": facility_checks.withColumn("mode_name", F.lit("")),
+        "financial": financial_checks.withColumn("mode_name", F.lit("")),
+        "fleet": fleet_checks.withColumn("mode_name", F.lit("")),
+        "service": service_checks,
     }
     uniform = [F.col(name).cast(data_type) for name, data_type in UNIFORM_FINDING.items()]
     findings = reduce(
         DataFrame.unionByName,
-        [rows.select(*uniform, F.lit(label).alias("report")) for label, rows in reports.items()],
+        [
+            checks.withColumnsRenamed(UNIFORM_NAMES).select(*uniform, F.lit(label).alias("report"))
+            for label, checks in reports.items()
+        ],
     )
     run_path = f"{output_dir}/findings/run_date={run_date}"
     (
@@ -115,11 +132,11 @@ def daily_intake_and_check(
     """Take in the newest financial sheets, then check only the organizations that sent news.
 
     Their findings replace their earlier ones in the table ``financial_findings``, and are returned
-    with the status from before the intake. A restart reaches the same verdicts, so a run that
-    stopped after the intake still checks the same organizations.
+    with the status from before the intake. A restart with the same run date reaches the same
+    verdicts, so a run that stopped after the intake still checks the same organizations.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
-    verdicts = ingest_form(spark, data_dir, warehouse_dir, "RR-20", year, run_date, [FINANCIALS])
+    verdicts = ingest_forms(spark, data_dir, warehouse_dir, ["RR-20"], year, run_date, FINANCIALS)
     senders = verdicts.where(F.col("verdict").isin("new", "changed"))
     senders = senders.select("organization", "verdict")
 
@@ -163,7 +180,7 @@ def check_ledger_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     year: int = OPEN_YEAR,
-    run_dates: Sequence[date] = (date(2023, 9, 25), date.max),
+    run_dates: Sequence[date] = LEDGER_RUNS,
 ) -> DataFrame:
     """Check only new and revised service submissions for blanks, and note each in a ledger.
 

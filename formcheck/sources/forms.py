@@ -35,11 +35,16 @@ class Sheet:
 
 @dataclass(frozen=True)
 class Form:
-    """A workbook. An organization has sent the form if it occurs in the first of the sheets."""
+    """A workbook: how its file name starts, and its worksheets."""
 
     file_prefix: str
     sheets: tuple[Sheet, ...]
 
+    @property
+    def roster(self) -> Sheet:
+        """The sheet in which an organization must occur to count as having sent the form."""
+        return self.sheets[0]
+
 
 # What one upload of an RR-20 sheet replaces.
 ANNUAL_REPORT_KEY = ["organization_legal_name", "fiscal_year"]

@@ -290,7 +290,11 @@ def api_report_upsert(
     warehouse_dir: str | None = None,
     cut_dates: Sequence[date] = (date(2023, 11, 5),),
 ) -> DataFrame:
-    """Keep the newest version of each report, merging the pulls in loads cut at the given dates."""
+    """Keep the newest version of each report, however often and in whatever order it is pulled.
+
+    A backlog is merged in several loads, cut at ``cut_dates``, so that a failure costs only one of
+    them. The table comes out the same wherever the cuts are.
+    """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     remaining = spark.read.parquet(f"{data_dir}/api_reports.parquet")
     for cut_date in sorted(cut_dates):

@@ -41,7 +41,7 @@ def season_dir(tmp_path):
 
 
 def ingest(spark, data_dir, warehouse, upload_date=SEASON_END, sheet=SERVICE):
-    rows = intake.ingest_form(spark, data_dir, str(warehouse), "RR-20", 2023, upload_date, [sheet])
+    rows = intake.ingest_forms(spark, data_dir, str(warehouse), ["RR-20"], 2023, upload_date, sheet)
     return {row.organization: row.verdict for row in rows.collect()}
 
 
