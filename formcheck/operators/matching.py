@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcheck.sources.folders import new_run_folder
+from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
 
 
 def within_one_edit(texts: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
@@ -14,7 +14,9 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame, keys: list[str]) ->
     Two such texts become equal when at most one character is deleted from each. Joining on those
     shortened forms therefore misses no pair, and never compares a whole fleet with itself: the
     number of distinct texts that share a form is bounded by their length times the alphabet.
+    Neither table may have repeated rows; their other columns are kept.
     """
+    ensure_checkpoint_dir(texts.sparkSession)
     text, candidate = F.col("text"), F.col("candidate")
 
     # One edit leaves one half of a candidate intact. Most candidates share no half with any text,
@@ -26,14 +28,25 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame, keys: list[str]) ->
         .join(wanted, F.col("half").eqNullSafe(F.col("wanted_half")), "left_semi")
         .drop("half")
         .distinct()
+        .checkpoint()
     )
+
+    # Only hashes are expanded and shuffled; the texts are joined back to confirm each pair. Spark
+    # sizes both sides before their expansion, so it must be told not to broadcast one.
+    pairs = (
+        _shortened_forms(texts, "text", keys)
+        .join(_shortened_forms(near, "candidate", keys).hint("merge"), "form_hash")
+        .select("text_hash", "candidate_hash")
+        .distinct()
+    )
+    near = near.withColumn("candidate_hash", F.xxhash64(*keys, candidate))
     return (
-        _shortened_forms(texts, "text")
-        .join(_shortened_forms(near, "candidate"), [*keys, "form_hash"])
+        texts.withColumn("text_hash", F.xxhash64(*keys, text))
+        .join(pairs, "text_hash")
+        .join(near, [*keys, "candidate_hash"])
         .withColumn("distance", F.levenshtein(text, candidate, threshold=1))
         .where(F.col("distance") >= 0)
-        .drop("form_hash")
-        .distinct()
+        .drop("text_hash", "candidate_hash")
     )
 
 
@@ -46,16 +59,20 @@ def _halves(text: Column, length: Column, keys: list[str]) -> Column:
     )
 
 
-def _shortened_forms(rows: DataFrame, column: str) -> DataFrame:
-    """One row, with a ``form_hash``, for the text itself and for each way to delete a character."""
+def _shortened_forms(rows: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """A text's hash with a ``form_hash`` for itself and for each way to delete a character."""
     text, position = F.col(column), F.col("position")
     past_the_end = F.length(text) + 1
     ends_a_run = text.substr(position, F.lit(1)) != text.substr(position + 1, F.lit(1))
+    # With a fixed number of partitions, the rows are not merged into few tasks before they grow.
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.withColumn("position", F.explode(F.sequence(F.lit(1), past_the_end)))
+        rows.withColumn(f"{column}_hash", F.xxhash64(*keys, text))
+        .repartition(n_partitions, f"{column}_hash")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), past_the_end)))
         .where(ends_a_run | (position == past_the_end))
-        .withColumn("form_hash", F.xxhash64(F.overlay(text, F.lit(""), position, 1)))
-        .drop("position")
+        .withColumn("form_hash", F.xxhash64(*keys, F.overlay(text, F.lit(""), position, 1)))
+        .select(f"{column}_hash", "form_hash")
     )
 
 
