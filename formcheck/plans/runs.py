@@ -15,7 +15,7 @@ from formcheck.plans.fleet import fleet_findings, match_vehicles
 from formcheck.plans.service import current_sheets, least_figures, service_findings
 from formcheck.sources.folders import new_run_folder
 from formcheck.sources.forms import FINANCIALS, OPEN_YEAR, REQUIRED_MEASURES, SEASON_END
-from formcheck.sources.intake import ingest_forms
+from formcheck.sources.intake import VERDICTS_SCHEMA, ingest_forms
 
 DAILY_FINDINGS_SCHEMA = (
     "organization string, check_name string, verdict string, value_a double, value_b double, "
@@ -132,13 +132,24 @@ def daily_intake_and_check(
     """Take in the newest financial sheets, then check only the organizations that sent news.
 
     Their findings replace their earlier ones in the table ``financial_findings``, and are returned
-    with the status from before the intake. A restart with the same run date reaches the same
-    verdicts, so a run that stopped after the intake still checks the same organizations.
+    with the status from before the intake. Every intake since the last finished run counts, so what
+    a stopped run took in is still checked, whether by its restart or on a later day.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
-    verdicts = ingest_forms(spark, data_dir, warehouse_dir, ["RR-20"], year, run_date, FINANCIALS)
-    senders = verdicts.where(F.col("verdict").isin("new", "changed"))
-    senders = senders.select("organization", "verdict")
+    ingest_forms(spark, data_dir, warehouse_dir, ["RR-20"], year, run_date, FINANCIALS)
+
+    # Versions of the findings are run dates without their hyphens.
+    findings_dir, version = f"{warehouse_dir}/financial_findings", int(f"{run_date:%Y%m%d}")
+    earlier_runs = finished_versions(spark, findings_dir, before=version)
+    last_run = max((int(folder.rpartition("=")[2]) for folder in earlier_runs), default=0)
+    load_day = F.coalesce(F.translate("load", "-", "").try_cast("int"), F.lit(0))
+    senders = (
+        spark.read.schema(f"{VERDICTS_SCHEMA}, load string")
+        .parquet(f"{warehouse_dir}/intake_log/financials")
+        .where((load_day > last_run) & F.col("verdict").isin("new", "changed"))
+        .groupBy("organization")
+        .agg(F.min_by("verdict", "load").alias("verdict"))
+    )
 
     is_sender = F.col("organization_legal_name").eqNullSafe(F.col("organization"))
     financials = (
@@ -152,7 +163,7 @@ def daily_intake_and_check(
     new_vehicles = count_new_vehicles(inventory, year).checkpoint()
 
     was_checked = F.col("check_status") != "skipped"
-    before = financials.where(F.col("load") != str(run_date))
+    before = financials.where(load_day <= last_run)
     previous = (
         financial_findings(before, new_vehicles, year, year - 1)
         .where(was_checked)
@@ -165,7 +176,7 @@ def daily_intake_and_check(
     )
 
     # A sender without findings gets a row with a null check_name, which withdraws its old ones.
-    version_path = f"{warehouse_dir}/financial_findings/version={run_date:%Y%m%d}"
+    version_path = f"{findings_dir}/version={version}"
     senders.join(findings, "organization", "left").write.mode("overwrite").parquet(version_path)
     return (
         spark.read.schema(DAILY_FINDINGS_SCHEMA)

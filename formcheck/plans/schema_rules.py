@@ -45,6 +45,7 @@ _A10_LABELS = (
     "mode_code",
     "tos",
 )
+# Facility rows must be filled in, of the home state and of a published year.
 A10_SCHEMA = Schema(
     types={
         "row_id": "bigint",
@@ -57,6 +58,7 @@ A10_SCHEMA = Schema(
     equals={"state_code": HOME_STATE},
     ranges={"report_year": (PREVIOUS_YEAR, PUBLISHED_YEAR)},
 )
+# What an A-30 row must state, and the plausible service years, ages and seats of a vehicle.
 A30_SCHEMA = Schema(
     types={**A30_VEHICLES.columns, "date_uploaded": "date"},
     allow_extra_columns=True,
@@ -78,6 +80,7 @@ A30_SCHEMA = Schema(
         "seating_capacity": (4, 49),
     },
 )
+# No two vehicles, of whichever organization, may share one of these.
 A30_IDENTIFIERS = ("vin", "rvi_id")
 
 BOUNDS_SCHEMA = "column_name string, lower_bound double, upper_bound double"

@@ -153,6 +153,7 @@ OPERATED_FACILITIES = Sheet(
     "DirectlyOperatedFacOwnTypes", "{year}_a10_directlyoperatedfacowntypes", _FACILITY_COUNTS
 )
 
+# Each form with the start of its workbooks' file names and its sheets, the roster first.
 FORMS = {
     "RR-20": Form(
         "Annual_Report_Rural_{year}", (MODES, CONTACTS, SAFETY, SERVICE, EXPENSES, FINANCIALS)

@@ -34,7 +34,8 @@ def test_a_scorecard_rerun_replaces_only_its_own_date(spark, messy_dir, tmp_path
     ]
 
 
-def test_the_daily_run_resumes_and_replaces_only_the_senders_findings(spark, stop_at, tmp_path):
+@pytest.mark.parametrize("next_run", [date(2023, 11, 28), date(2023, 11, 29)], ids=str)
+def test_the_daily_run_catches_up_on_only_what_changed(spark, stop_at, tmp_path, next_run):
     def land(day, lines):
         name = f"Annual_Report_Rural_2023_{day}.xlsx"
         headings = [
@@ -53,7 +54,7 @@ def test_the_daily_run_resumes_and_replaces_only_the_senders_findings(spark, sto
     second = land(tuesday, [("a", "Operating", "5"), ("b", "Operating", "0"), ("c", "Other", "5")])
     with stop_at("financial_findings/version=20231128"):
         runs.daily_intake_and_check(spark, second, warehouse, run_date=tuesday)
-    checked = runs.daily_intake_and_check(spark, second, warehouse, run_date=tuesday)
+    checked = runs.daily_intake_and_check(spark, second, warehouse, run_date=next_run)
 
     assert checked.collect() == [("b", "RR20F-001OA", "changed", 0.0, 0.0, "pass", "fail")]
     assert spark.read.parquet(f"{warehouse}/financials.parquet").count() == 5
