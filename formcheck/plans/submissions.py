@@ -27,7 +27,8 @@ from formcheck.sources.forms import (
 from formcheck.sources.report_api import RR20_VARIANTS, parse_pulls, report_schema
 
 ANNUAL_SHEETS = (SERVICE, EXPENSES, FINANCIALS)
-FORM_LINE = ["table_name", "organization", "fiscal_year", "mode_name", "operating_capital"]
+# What tells the lines of one report apart, on the sheets that have these columns.
+LINE_LABELS = ["mode_name", "operating_capital"]
 # The reporting service's name for each measure of the service sheet.
 API_MEASURES = {
     "annual_vrm": "AnnualVRM",
@@ -182,7 +183,7 @@ def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame
     cells = []
     for sheet in ANNUAL_SHEETS:
         uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
-        line = [name for name in sheet.columns if name in (*ANNUAL_REPORT_KEY, *FORM_LINE)]
+        line = ANNUAL_REPORT_KEY + [name for name in LINE_LABELS if name in sheet.columns]
         figures = [name for name, data_type in sheet.columns.items() if data_type == "double"]
 
         # Few lines have more than one row, and only those are split into cells.
@@ -199,9 +200,9 @@ def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame
         )
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cells)
-        .fillna("", ["mode_name", "operating_capital"])
+        .fillna("", LINE_LABELS)
         .distinct()
-        .groupBy(*FORM_LINE, "column_name")
+        .groupBy("table_name", "organization", "fiscal_year", *LINE_LABELS, "column_name")
         .agg(
             F.count("*").alias("n_values"),
             F.min("value").alias("min_value"),

@@ -119,7 +119,8 @@ def load_issue_exports(
     exports = []
     for year in years:
         path = f"{exports_dir}/{year}"
-        _title, header = spark.read.text(path).head(2)
+        file_starts = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+        _title, header = file_starts.head(2)
         headings = next(csv.reader([header.value]))
         names = [re.sub(r"\W+", "_", heading.strip()).lower() for heading in headings]
         if sorted(names) != sorted(ISSUE_COLUMNS):

@@ -120,11 +120,12 @@ def load_api_reports(
         *[F.col(f"report.{name}.Data").alias(f"{name.lower()}_data") for name in DECLARED_TABLES],
     )
     table_path = f"{warehouse_dir}/flat_reports.parquet"
-    table.write.mode("overwrite").parquet(table_path)
-    parsed.where(~is_readable).drop("report").write.mode("overwrite").parquet(
-        f"{warehouse_dir}/quarantine/flat_reports"
-    )
-    parsed.unpersist()
+    quarantine = parsed.where(~is_readable).drop("report")
+    try:
+        table.write.mode("overwrite").parquet(table_path)
+        quarantine.write.mode("overwrite").parquet(f"{warehouse_dir}/quarantine/flat_reports")
+    finally:
+        parsed.unpersist()
 
     lists = [f"{name.lower()}_data" for name in DECLARED_TABLES]
     return spark.read.schema(table.schema).parquet(table_path).drop(*lists)

@@ -35,7 +35,9 @@ PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
 SERVICE_RECEIVED_SCHEMA = f"{SERVICE.table_schema}, version bigint"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
 ALERTS_SCHEMA = "organization string, date_uploaded date, vin string, alert string"
-VERSIONS_SCHEMA = "local_day date, report_status string, report_id bigint, modified timestamp_ntz"
+REPORT_VERSIONS_SCHEMA = (
+    "local_day date, report_status string, report_id bigint, modified timestamp_ntz"
+)
 ACTIVITY_SCHEMA = "local_day date, report_status string, n_versions bigint, n_reports bigint"
 TOTALS_FINDINGS_SCHEMA = (
     "organization string, fiscal_year bigint, date_uploaded date, revenues bigint, "
@@ -372,7 +374,7 @@ def stream_api_daily_activity(
     # without the time for its report, and what is left after dropping repeats is counted.
     group = ["local_day", "report_status"]
     counts = (
-        spark.readStream.schema(VERSIONS_SCHEMA)
+        spark.readStream.schema(REPORT_VERSIONS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{versions_dir}/version=*")
         .withColumn("modified", F.explode(F.array("modified", F.lit(None))))
