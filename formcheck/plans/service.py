@@ -77,8 +77,8 @@ def current_sheets(
     """The latest service rows of listed organizations, and the latest expense and financial rows.
 
     Rows of different sheets belong together only if they share a ``name_key``. In the open year
-    that means the same common name. Closed years were keyed in sheet by sheet, with common names
-    that often disagree, so there all rows have the same key.
+    that means the same common name. In closed years the sheets often disagree on that name, so
+    there all rows have the same key.
     """
     listed = spark.read.parquet(f"{data_dir}/organizations.parquet").select("organization")
     service, expenses, financials = (

@@ -34,6 +34,7 @@ LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
 PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
 SERVICE_RECEIVED_SCHEMA = f"{SERVICE.table_schema}, version bigint"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
+LATEST_UPLOADS_SCHEMA = "owner string, latest_day date"
 ALERTS_SCHEMA = "organization string, date_uploaded date, vin string, alert string"
 REPORT_VERSIONS_SCHEMA = (
     "local_day date, report_status string, report_id bigint, modified timestamp_ntz"
@@ -143,12 +144,15 @@ def stream_current_inventory(
     warehouse_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each organization's latest inventory in ``current_inventory``, and count its vehicles.
+    """Keep each organization's latest inventory stored, and count its rows and active vehicles.
 
     A newer upload replaces a fleet, more rows of the same day join it, and an older upload that
-    arrives late is ignored.
+    arrives late is ignored. The table has two parts, which ``current_inventory`` reads together:
+    ``uploads`` is upserted by organization and names the day that counts, and ``rows`` gets each
+    distinct row once. So a fleet that takes many batches to arrive is not rewritten by each.
     """
-    table_dir = f"{warehouse_dir}/current_inventory"
+    rows_dir = f"{warehouse_dir}/current_inventory/rows"
+    uploads_dir = f"{warehouse_dir}/current_inventory/uploads"
     uploads = (
         spark.readStream.schema(INVENTORY.table_schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -160,15 +164,14 @@ def stream_current_inventory(
         (first_day,) = batch.agg(F.min("date_uploaded")).first()
         stored = (
             spark.read.schema(INVENTORY.table_schema)
-            .parquet(*finished_versions(spark, table_dir, before=batch_id))
+            .parquet(*finished_versions(spark, rows_dir, before=batch_id))
             .where(F.col("date_uploaded") >= first_day)
         )
         rows = stored.withColumn("arrived", F.lit(False)).unionByName(
             batch.withColumn("arrived", F.lit(True))
         )
 
-        # A fleet is rewritten only if the batch has rows of its latest upload. The null-safe key
-        # lets adaptive execution split the largest one.
+        # A fleet changes only if the batch has rows of its latest upload.
         day = F.col("date_uploaded")
         changed = (
             rows.groupBy(F.col("organization").alias("owner"))
@@ -177,17 +180,22 @@ def stream_current_inventory(
                 F.max(F.when(F.col("arrived"), day)).alias("latest_arrival"),
             )
             .where(F.col("latest_arrival") == F.col("latest_day"))
+            .drop("latest_arrival")
             .persist()
         )
         logger.info("Batch %d changes %d fleets", batch_id, changed.count())
+        # The null-safe key lets adaptive execution split the largest fleet.
         is_current = F.col("organization").eqNullSafe(F.col("owner")) & (day == F.col("latest_day"))
         (
             rows.join(changed, is_current, "left_semi")
-            .select(*batch.columns)
-            .distinct()
+            .groupBy(*batch.columns)
+            .agg(F.bool_and("arrived").alias("is_new"))
+            .where(F.col("is_new"))
+            .drop("is_new")
             .write.mode("overwrite")
-            .parquet(f"{table_dir}/version={batch_id}")
+            .parquet(f"{rows_dir}/version={batch_id}")
         )
+        changed.write.mode("overwrite").parquet(f"{uploads_dir}/version={batch_id}")
         changed.unpersist()
 
     (
@@ -199,12 +207,24 @@ def stream_current_inventory(
     )
     active_vin = F.when(F.col("vehicle_status") == ACTIVE, F.col("vin"))
     return (
-        upserted_rows(spark, table_dir, INVENTORY.table_schema, ["organization"])
+        current_inventory(spark, warehouse_dir)
         .groupBy("organization", "date_uploaded")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(active_vin).alias("n_active"))
     )
 
 
+def current_inventory(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The distinct rows of each latest upload, as ``stream_current_inventory`` has stored them."""
+    table_dir = f"{warehouse_dir}/current_inventory"
+    latest = upserted_rows(spark, f"{table_dir}/uploads", LATEST_UPLOADS_SCHEMA, ["owner"])
+    same_owner = F.col("organization").eqNullSafe(F.col("owner"))
+    return (
+        spark.read.schema(INVENTORY.table_schema)
+        .parquet(*finished_versions(spark, f"{table_dir}/rows"))
+        .join(latest, same_owner & (F.col("date_uploaded") == F.col("latest_day")), "left_semi")
+    )
+
+
 def stream_totals_findings(
     spark: SparkSession,
     arrivals_dir: str,

@@ -88,8 +88,9 @@ def test_the_latest_fleet_wins_whatever_the_order(spark, stop_at, tmp_path):
 
     newer = vehicle("b", "NEW", None, date_uploaded=OCT_9)
     arrive(tmp_path, "vehicle_inventory", [bus, van, newer])
-    with stop_at("current_inventory/version=1"):
-        fleets()
+    for part in ("rows", "uploads"):
+        with stop_at(f"current_inventory/{part}/version=1"):
+            fleets()
     expected = [("a", SEP_25, 2, 1), ("b", OCT_9, 1, 0)]
     assert fleets() == expected
 
@@ -97,6 +98,9 @@ def test_the_latest_fleet_wins_whatever_the_order(spark, stop_at, tmp_path):
     arrive(tmp_path, "vehicle_inventory", [vehicle("a", "LATE")])
     arrive(tmp_path, "vehicle_inventory", [])
     assert fleets() == expected
+    current = arrivals.current_inventory(spark, f"{tmp_path}/out")
+    assert {row.vin for row in current.collect()} == {"BUS", None, "NEW"}
+    assert spark.read.parquet(f"{tmp_path}/out/current_inventory/rows").count() == 4
 
 
 def test_a_finding_is_inserted_replaced_and_withdrawn(spark, stop_at, tmp_path):
