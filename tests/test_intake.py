@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -7,7 +8,16 @@ from formcheck.plans.submissions import latest_submission
 from formcheck.sources import intake, intake_sql
 from formcheck.sources.forms import MODES, SEASON_END, SERVICE
 from tests.results import assert_matches_sql, bag, read_csv
-from tests.tables import OCT_9, SEP_1, landing, listed, report_row, write_rows, write_tables
+from tests.tables import (
+    OCT_9,
+    SEP_1,
+    landing,
+    listed,
+    report_row,
+    vehicle,
+    write_rows,
+    write_tables,
+)
 
 STATEMENTS = {
     intake.ingest_annual_report: intake_sql.INGEST_ANNUAL_REPORT,
@@ -101,6 +111,32 @@ def test_a_full_load_replaces_everything_that_the_table_held(spark, messy_dir, t
     assert_matches_sql(table, intake_sql.LOAD_INVENTORY_TABLE, messy_dir)
 
 
+def test_an_intake_builds_on_a_full_load(spark, tmp_path):
+    name, headings = "RevenueVehicles_2023-11-20.xlsx", ["Organization", "VIN"]
+    data_dir = write_tables(
+        tmp_path / "given",
+        organizations=listed("a"),
+        vehicle_inventory=[vehicle("a", "REPLACED")],
+        **landing(("f", name, "Revenue Vehicles", headings, [["a", "LOADED"]])),
+    )
+    intake.load_inventory_table(spark, data_dir, str(tmp_path))
+    verdicts = intake.ingest_fleet_forms(spark, data_dir, str(tmp_path), ["Inventory"])
+    assert verdicts.collect() == [("Inventory", "a", 1, 1, "unchanged", 1)]
+
+
+def test_a_half_written_first_load_is_not_taken_for_a_given_table(spark, season_dir):
+    table = Path(season_dir, "2023_rr20_modes.parquet")
+    write_rows(table / f"load={SEASON_END}/part-0.parquet", "service_data", [report_row("same")])
+    assert set(ingest(spark, season_dir, season_dir, sheet=MODES).values()) == {"new"}
+    assert spark.read.parquet(str(table)).count() == 4
+
+
+def test_a_table_without_load_folders_is_not_appended_to(spark, season_dir, tmp_path):
+    write_rows(tmp_path / "service_data.parquet/part-0.parquet", "service_data", [report_row("a")])
+    with pytest.raises(ValueError, match="another warehouse"):
+        ingest(spark, season_dir, tmp_path)
+
+
 def test_the_same_rows_in_two_loads_count_once(spark, tmp_path):
     data_dir = tmp_path / "warehouse"
     write_rows(data_dir / "organizations.parquet", "organizations", listed("a"))
