@@ -193,7 +193,7 @@ def validate_a30_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_a30_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the A-30 table, as a start for a schema: type, blanks and range."""
-    return profile_columns(spark.read.parquet(f"{data_dir}/a30_vehicles.parquet"))
+    return profile_columns(spark.read.parquet(f"{data_dir}/a30_vehicles.parquet").drop("load"))
 
 
 def profile_a10_columns(spark: SparkSession, data_dir: str) -> DataFrame:
