@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.llm.groups import with_group_aggregates
-from formcheck.llm.words import hash_runs, scramble, small_slices, sorted_sets, split_words
+from formcheck.llm.words import expand, hash_runs, scramble, small_slices, sorted_sets, split_words
 from formcheck.operators.matching import connected_components
 from formcheck.sources.folders import ensure_checkpoint_dir
 
-# Each further pass over an unsettled bucket tries this many times more centers.
-CENTER_GROWTH = 32
+# About how many shingles the centers of a tile have, and how many its members.
+TILE_SHINGLES = 500_000
 PROBES_AT_ONCE = 8
 
 
@@ -77,34 +77,47 @@ def group_near_duplicates(
     one_text = ["node", "digest"]
     originals = linkable.dropDuplicates(one_text).join(copies, one_text, "left_anti")
 
-    # A bucket's first center is its smallest set, which has the least that the others could lack.
     members = with_group_aggregates(
-        originals.select(F.explode("buckets").alias("bucket"), "node", "n_shingles"),
+        originals.select(F.explode("buckets").alias("bucket"), "node"),
         "bucket",
         spread_by=node,
-        aggregates=[F.min(F.struct(n_shingles, node)).alias("center"), F.count("*").alias("n")],
+        aggregates=[F.min(node).alias("center"), F.count("*").alias("n")],
         having=F.col("n") > 1,
-    )
-    members = members.withColumn("center", F.col("center.node")).drop("n").checkpoint()
-
-    @F.arrow_udf("array<long>")
-    def shingles_of(texts: pa.Array) -> pa.Array:
-        slices = small_slices(texts)
-        return pa.concat_arrays([shingle_sets(texts[rows], shingle_words) for rows in slices])
-
-    sets = (
-        texts.join(members.select("node").distinct(), "node", "left_semi")
+    ).checkpoint()
+    candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
+    candidates = candidates.distinct().checkpoint()
+
+    @F.arrow_udf("boolean")
+    def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
+        verdicts = []
+        for pair in zip(shingle_sets(texts, shingle_words), shingle_sets(others, shingle_words)):
+            a, b = (own.values.to_numpy() for own in pair)
+            overlap = len(np.intersect1d(a, b, assume_unique=True))
+            verdicts.append(100 * overlap >= min_percent * max(1, len(a) + len(b) - overlap))
+        return pa.array(verdicts, pa.bool_())
+
+    # Texts travel instead of their sets, which are twice as large. The center is joined last: by
+    # then the rows of a large star have their true weight, and adaptive execution splits them.
+    rays = members.where(node != F.col("center"))
+    links = (
+        rays.select("node", "center")
         .distinct()
-        .select("node", shingles_of("text").alias("shingles"))
-        .checkpoint()
+        .join(candidates.hint("merge"), "node")
+        .join(candidates.toDF("center", "center_text").hint("merge"), "center")
+        .where(are_similar("text", "center_text"))
+        .select("node", "center")
+        .union(copies.select("node", "first"))
     )
+    components = connected_components(links.toDF("a", "b"))
 
-    rays = members.where(node != F.col("center"))
-    stars = rays.select(node.alias("a"), F.col("center").alias("b")).distinct()
-    links = _confirmed(stars, sets, min_percent).union(copies.select("node", "first"))
-    components = connected_components(links)
-    components = _settle_buckets(rays.drop("center"), components, sets, min_percent)
-
+    component = F.coalesce("root", "node").alias("component")
+    placed = rays.join(components, "node", "left").select("bucket", "node", component)
+    merges = connected_components(_missed_links(placed, candidates, shingle_words, min_percent))
+    components = (
+        components.join(merges.toDF("root", "new_root"), "root", "left")
+        .select("node", F.coalesce("new_root", "root").alias("root"))
+        .unionByName(merges)
+    )
     return sketches.join(components, "node", "left").select(
         node.alias("doc_id"),
         "n_shingles",
@@ -113,123 +126,109 @@ def group_near_duplicates(
     )
 
 
-def _settle_buckets(
-    members: DataFrame, components: DataFrame, sets: DataFrame, min_percent: int
+def _missed_links(
+    members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int
 ) -> DataFrame:
-    """Add the links that the first stars missed, between members that are unlike their center.
+    """Links between components whose members share a bucket but are unlike its center.
 
-    In a bucket that still spans several components, every member gets its turn as a center. Its
-    star reaches only the members outside the bucket's largest component, its *home*. Turns come in
-    growing batches, so most members have been taken in by the time that the batches are large.
+    Each member outside a bucket's largest component becomes a center itself. That work grows with
+    the product of outsiders and members, so it is first pruned and then cut into bounded tiles,
+    which return only links that join two components.
     """
-    node, n_shingles, n_shared = F.col("node"), F.col("n_shingles"), F.col("n_shared")
-    component = F.coalesce("root", "node").alias("component")
-
-    unsettled = with_group_aggregates(
-        members.join(components, "node", "left").select(*members.columns, component),
-        "bucket",
-        spread_by=node,
-        aggregates=[(F.min("component") < F.max("component")).alias("is_mixed")],
-        having=F.col("is_mixed"),
-    ).checkpoint()
-    if unsettled.isEmpty():
-        return components
+    node = F.col("node")
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    unsettled = with_group_aggregates(members, "bucket", node, [is_mixed], F.col("is_mixed"))
+    unsettled = unsettled.checkpoint()
 
     # A passage that many documents quote fills buckets with unrelated ones. Counting the shingles
     # that a document shares with any other component rules them out without a comparison.
-    shingles = sets.join(unsettled.select("node", "component").distinct(), "node").select(
-        F.explode("shingles").alias("shingle"), "node", "component"
-    )
-    shared = with_group_aggregates(
-        shingles,
-        "shingle",
-        spread_by=node,
-        aggregates=[(F.min("component") < F.max("component")).alias("is_shared")],
-        having=F.col("is_shared"),
+    shingles_of = F.arrow_udf(lambda texts: shingle_sets(texts, shingle_words), "array<long>")
+    shingles = (
+        texts.join(unsettled.select("node", "component").distinct(), "node")
+        .withColumn("set", shingles_of("text"))
+        .select("node", "component", F.size("set").alias("size"), "set")
+        .select(F.explode_outer("set").alias("shingle"), "node", "component", "size")
     )
     hopeful = (
-        unsettled.join(shared.groupBy("node").agg(F.count("*").alias("n_shared")), "node")
-        .where(100 * n_shared >= min_percent * n_shingles)
+        with_group_aggregates(shingles, "shingle", node, [is_mixed], F.col("is_mixed"))
+        .groupBy("node")
+        .agg(F.count("*").alias("n_shared"), F.min("size").cast("long").alias("size"))
+        .where(100 * F.col("n_shared") >= min_percent * F.col("size"))
+        .join(unsettled, "node")
+        .select("bucket", "node", "component", "size")
         .checkpoint()
     )
-    buckets = (
+
+    total, at_home = F.sum("size"), F.max("size")
+    grids = (
         hopeful.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), F.min(n_shingles).alias("smallest"))
+        .agg(F.sum("size").alias("size"))
         .groupBy("bucket")
         .agg(
-            F.sum("n").alias("size"),
-            F.min("smallest").alias("smallest"),
-            F.max(F.struct("n", "component")).alias("largest"),
+            F.max(F.struct("size", "component"))["component"].alias("home"),
+            F.ceil((total - at_home) / TILE_SHINGLES).alias("n_rows"),
+            F.ceil(total / TILE_SHINGLES).alias("n_columns"),
         )
-        .where(F.col("largest.n") < F.col("size"))
-        .select("bucket", "size", "smallest", F.col("largest.component").alias("home"))
+        .where(F.col("n_rows") > 0)
         .checkpoint()
     )
-    n_turns = buckets.agg(F.max("size")).first()[0] or 0
-    # The same draw in every band makes the stars of overlapping buckets coincide.
-    turn = F.pmod(F.xxhash64(node), F.lit(2**40)) / 2**40 * F.col("size")
-    seated = hopeful.drop("component").join(buckets, "bucket").withColumn("turn", turn)
-
-    first_turn, next_turn = 0, CENTER_GROWTH
-    while first_turn < n_turns:
-        homes = components.select(node.alias("home"), F.col("root").alias("home_root"))
-        placed = seated.join(components, "node", "left").select(*seated.columns, component)
-        outsiders = (
-            placed.where(_is_similar(n_shared, n_shingles, F.col("smallest"), min_percent))
-            .join(homes, "home", "left")
-            .where(F.col("component") != F.coalesce("home_root", "home"))
-        )
-        centers = placed.where((F.col("turn") >= first_turn) & (F.col("turn") < next_turn))
-        could_link = (F.col("a.component") != F.col("b.component")) & _is_similar(
-            F.least("a.n_shared", "b.n_shared"),
-            F.col("a.n_shingles"),
-            F.col("b.n_shingles"),
-            min_percent,
-        )
-        stars = (
-            outsiders.alias("a")
-            .join(centers.alias("b"), "bucket")
-            .where(could_link)
-            .select(
-                F.col("a.node").alias("a"),
-                F.col("b.node").alias("b"),
-                F.col("a.component").alias("a_component"),
-                F.col("b.component").alias("b_component"),
-            )
-            .distinct()
-        )
-        links = _confirmed(stars, sets, min_percent)
-        merges = connected_components(links.select("a_component", "b_component").toDF("a", "b"))
-        if not merges.isEmpty():
-            components = (
-                components.join(merges.toDF("root", "new_root"), "root", "left")
-                .select("node", F.coalesce("new_root", "root").alias("root"))
-                .unionByName(merges)
-                .checkpoint()
-            )
-        first_turn, next_turn = next_turn, next_turn * CENTER_GROWTH
-    return components
 
+    # A member goes to one column of its bucket's grid, and an outsider to one row as well.
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
 
-def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The edges from ``a`` to the center ``b`` whose full sets are similar enough.
+    row, column = (F.pmod(F.xxhash64(node), name) for name in ("n_rows", "n_columns"))
+    down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda n: tile(n, column))
+    across = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda n: tile(row, n))
+    is_outsider = F.col("component") != F.col("home")
+    tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
+
+    def search_tile(members: pa.Table) -> pa.Table:
+        sets = shingle_sets(members["text"].combine_chunks(), shingle_words)
+        centers = np.flatnonzero(members["is_center"])
+        links = _stars_in_tile(sets, members["component"].to_numpy(), centers, min_percent)
+        a, b = np.array(list(links), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
-    The center is joined last. By then the rows of a large star carry their sets, so adaptive
-    execution sees their true weight and splits them.
-    """
-    overlap = F.size(F.array_intersect("a_set", "b_set")).cast("long")
-    sizes = F.size("a_set").cast("long"), F.size("b_set").cast("long")
     return (
-        edges.join(sets.toDF("a", "a_set").hint("merge"), "a")
-        .join(sets.toDF("b", "b_set").hint("merge"), "b")
-        .where(_is_similar(overlap, *sizes, min_percent))
-        .select(edges.columns)
+        hopeful.join(grids, "bucket")
+        .join(texts.hint("merge"), "node")
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_center", is_outsider & (F.col("tile.row") == row))
+        .select("bucket", "tile.*", "component", "is_center", "text")
+        .groupBy("bucket", "row", "column")
+        .applyInArrow(search_tile, "a long, b long")
     )
 
 
-def _is_similar(overlap: Column, a_size: Column, b_size: Column, min_percent: int) -> Column:
-    """overlap / (a_size + b_size - overlap) >= min_percent / 100, in whole numbers."""
-    return (100 + min_percent) * overlap >= min_percent * (a_size + b_size)
+def _stars_in_tile(
+    sets: pa.ListArray, components: np.ndarray, centers: np.ndarray, min_percent: int
+) -> Iterator[tuple[int, int]]:
+    """Compare each center with all sets exactly, and yield a link whenever components merge.
+
+    The sets are much alike, so each is reduced to how it deviates from the majority. Two sets
+    differ in their deviations, less twice those that they have in common.
+    """
+    sizes, owner = sets.value_lengths().to_numpy(), sets.value_parent_indices().to_numpy()
+    shingle = sets.values.dictionary_encode().indices.to_numpy().astype(np.int64)
+    usual = np.flatnonzero(2 * np.bincount(shingle) > len(sets))
+    expected = (usual[:, None] * len(sets) + np.arange(len(sets))).ravel()
+    deviations = np.setxor1d(shingle * len(sets) + owner, expected, assume_unique=True)
+
+    shingle, owner = np.divmod(deviations, len(sets))
+    n_deviations, n_owners = np.bincount(owner, minlength=len(sets)), np.bincount(shingle)
+    first_owner = np.cumsum(n_owners) - n_owners
+    by_owner = np.split(shingle[np.argsort(owner)], np.cumsum(n_deviations))
+    for center in centers:
+        _, at = expand(first_owner[by_owner[center]], n_owners[by_owner[center]])
+        in_common = np.bincount(owner[at], minlength=len(sets))
+        n_different = n_deviations + n_deviations[center] - 2 * in_common
+        union = (n_different + sizes + sizes[center]) // 2
+        is_similar = 100 * (union - n_different) >= min_percent * union.clip(min=1)
+        joined = set(components[is_similar & (components != components[center])])
+        if joined:
+            yield from ((components[center], other) for other in joined)
+            components = np.where(np.isin(components, list(joined)), components[center], components)
 
 
 def _sketch(
@@ -257,11 +256,15 @@ def _sketch(
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
     """The distinct 64-bit hashes of each text's shingles."""
-    words = split_words(pc.ascii_lower(texts))
-    word_no = np.arange(len(words.starts))
-    is_first = word_no == words.bounds[words.text_no]
-    starts = np.flatnonzero(is_first | (word_no + shingle_words <= words.bounds[words.text_no + 1]))
-    return sorted_sets(hash_runs(words, starts, shingle_words), words.text_no[starts], len(texts))
+    sets = []
+    for rows in small_slices(texts):
+        words = split_words(pc.ascii_lower(texts[rows]))
+        word_no = np.arange(len(words.starts))
+        fits = word_no + shingle_words <= words.bounds[words.text_no + 1]
+        starts = np.flatnonzero(fits | (word_no == words.bounds[words.text_no]))
+        hashes = hash_runs(words, starts, shingle_words)
+        sets.append(sorted_sets(hashes, words.text_no[starts], len(words.bounds) - 1))
+    return pa.concat_arrays(sets)
 
 
 def minhash_signatures(sets: pa.ListArray, n_bins: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from formcheck.llm import near_dedup
 from formcheck.llm.near_dedup import (
     group_near_duplicates,
     minhash_signatures,
@@ -35,10 +36,12 @@ def test_report_equals_brute_force(spark, sample_dir):
     assert sorted(near_duplicate_report(spark, sample_dir).collect()) == expected
 
 
-def test_links_between_members_unlike_their_center_are_found(spark):
+@pytest.mark.parametrize("tile_shingles", [4_000, 10**6])
+def test_links_between_members_unlike_their_center_are_found(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile_shingles)
     rng = random.Random(1)
     passage = prose(0, 100)
-    # The bare passage is the center wherever it is a member, and is too small for any of the pairs.
+    # Pairs that share large buckets through a passage, but are like nothing else in them.
     texts = [passage]
     for pair in range(1, 150):
         texts += [f"{passage} {prose(pair, 14)} {prose(1000 * side + pair, 14)}" for side in (1, 2)]
