@@ -134,10 +134,9 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
             results.append(pa.record_batch(columns).to_struct_array())
         return pa.concat_arrays(results)
 
-    result = identify(F.make_valid_utf8("text"))
-    return documents.withColumns(
-        {name: result[name] for name in ("lang_pred", "score", "bits_per_byte")}
-    )
+    # A filter is not pushed below a generator, so filtering on the result does not score twice.
+    result = F.inline(F.array(identify(F.make_valid_utf8("text"))))
+    return documents.drop("lang_pred", "score", "bits_per_byte").select("*", result)
 
 
 def build_tree(longest_grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:

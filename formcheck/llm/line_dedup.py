@@ -77,10 +77,12 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
         F.xxhash64(text) == deletions["text_hash"]
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_numbers")
+    # The generator keeps a later filter from splitting the text anew for every line that is kept.
+    lines = F.explode(F.array(F.when(text != "", F.split(text, "\n")).otherwise(F.array())))
     cleaned = (
         documents.select(F.struct("*").alias("doc"))
         .join(deletions.hint("merge"), same_document, "left")
-        .withColumn("lines", F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
+        .withColumn("lines", lines)
         .withColumn("kept", kept)
     )
     kept_text = F.array_join(F.transform("kept", lambda line_no: F.get("lines", line_no)), "\n")

@@ -56,7 +56,8 @@ def test_odd_rows(spark):
         (6, "p\nq\nr"),
         (6, "p\nq\nr "),
     ]
-    result = remove_repeated_lines(with_clashing_columns(documents(spark, rows))).collect()
+    cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
+    result = cleaned.where(~cleaned["text"].eqNullSafe("a filter on the new text")).collect()
     assert Counter((r.doc_id, r.text and r.text.strip(" "), r.n_removed) for r in result) == {
         (1, None, 0): 1,
         (2, "", 0): 1,
