@@ -7,11 +7,9 @@ model is fitted: an iterative solver never passes over the full tables.
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcheck.operators.matching import connected_components
@@ -34,7 +32,7 @@ PLAUSIBLE_SPEED_FACTOR = 3
 SPEED_PRIOR_YEARS = 0.1
 
 # One braced value, or the start of one in a message that was cut short.
-BRACED_VALUE = r"\{[^{}]*\}|\{[\w ,.-]{0,12}\z"
+BRACED_VALUE = r"\{[^{}]*+(?:\}|\z)"
 WORD = r"\p{L}+"
 # A wording's id, its check, and its standing among others: more issues first, then the earlier one.
 WORDING = ["node", "issue_check_id", "standing"]
@@ -42,8 +40,6 @@ WORDING = ["node", "issue_check_id", "standing"]
 STOCK_PHRASE_OPENINGS = 3
 SAME_CHECK_OVERLAP = 0.5
 OTHER_CHECK_SIMILARITY = 0.8
-# Wordings of similarity 0.8 share at least one of 6 bands of 3 hashes in 98.6% of cases.
-BANDS, HASHES_PER_BAND = 6, 3
 
 
 def predict_flagged_organizations(
@@ -206,6 +202,8 @@ def classify_unlabelled_issues(
     Naive Bayes learns the words and word pairs of each check from the two years before. Terms are
     weighted by how few messages use them, so that a new closing phrase does not outweigh the topic,
     and every check has the same total weight, so that frequent checks do not swallow rare ones.
+    The model is a table of checks and terms, so it keeps every term however many there are. A
+    message without any known term gets the most frequent check.
     """
     ensure_checkpoint_dir(spark)
     wording = F.lower(F.regexp_replace("description", BRACED_VALUE, " "))
@@ -219,7 +217,7 @@ def classify_unlabelled_issues(
         F.array_append("words", "$"),
         lambda first, second: F.concat_ws(" ", first, second),
     )
-    terms = F.concat("words", word_pairs)
+    term = F.explode(F.array_union("words", word_pairs)).alias("term")
 
     training = (
         issues.where(F.col("report_year").between(year - 2, year - 1))
@@ -232,28 +230,58 @@ def classify_unlabelled_issues(
     )
     training = (
         training.join(totals, F.col("issue_check_id").eqNullSafe(F.col("check")))
-        .withColumns({"terms": terms, "share": F.col("count") / F.col("check_total")})
-        .select("issue_check_id", "terms", "share")
+        .select("check", "check_total", "words", "count")
         .checkpoint()
     )
-    wanted = issues.where((F.col("report_year") == year) | F.col("issue_check_id").isNull()).select(
-        "issue_id", terms.alias("terms"), F.col("issue_check_id").alias("actual_check_id")
+    most_frequent = F.max(F.struct("check_total", "check"))["check"]
+    n_wordings, fallback = training.agg(F.count("*"), most_frequent).first()
+
+    usage = (
+        training.select("check", (F.col("count") / F.col("check_total")).alias("share"), term)
+        .groupBy("check", F.col("term").alias("learned"))
+        .agg(F.sum("share").alias("share"), F.count("*").alias("n_wordings"))
+        .checkpoint()
+    )
+    vocabulary = usage.groupBy(F.col("learned").alias("term")).agg(
+        F.log((n_wordings + 1) / (F.sum("n_wordings") + 1)).alias("idf")
+    )
+    # Null-safe keys let adaptive execution split the terms that nearly every message has.
+    same_term = F.col("term").eqNullSafe(F.col("learned"))
+    model = usage.join(vocabulary, same_term).select(
+        "check", "learned", "idf", (F.col("share") * F.col("idf")).alias("mass")
+    )
+    smoothed_totals = model.groupBy(F.col("check").alias("owner")).agg(
+        (F.sum("mass") + vocabulary.count()).alias("total")
     )
 
-    if training.isEmpty():
-        predicted = wanted.withColumn("predicted_check_id", F.lit(None).cast("string"))
-    else:
-        indexer = StringIndexer(inputCol="issue_check_id", outputCol="label").fit(training)
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=2**15, binary=True),
-            IDF(inputCol="counts", outputCol="features"),
-            NaiveBayes(weightCol="share"),
-            IndexToString(
-                inputCol="prediction", outputCol="predicted_check_id", labels=indexer.labels
-            ),
-        ]
-        predicted = Pipeline(stages=stages).fit(indexer.transform(training)).transform(wanted)
-    return predicted.select("issue_id", "predicted_check_id", "actual_check_id")
+    wanted = (
+        issues.where((F.col("report_year") == year) | F.col("issue_check_id").isNull())
+        .select("issue_id", "issue_check_id", "words")
+        .withColumn("wording", F.sha1(F.array_join("words", " ")))
+        .checkpoint()
+    )
+    # Each distinct wording is scored once, against the checks that share a term with it.
+    terms = wanted.dropDuplicates(["wording"]).select(F.col("wording").alias("scored"), term)
+    lengths = (
+        terms.join(vocabulary.withColumnRenamed("term", "learned"), same_term)
+        .groupBy("scored")
+        .agg(F.sum("idf").alias("length"))
+    )
+    log_likelihood = F.round(F.col("evidence") - F.col("length") * F.log("total"), 9)
+    best = (
+        terms.join(model, same_term)
+        .groupBy("scored", "check")
+        .agg(F.sum(F.col("idf") * F.log1p("mass")).alias("evidence"))
+        .join(smoothed_totals, F.col("check").eqNullSafe(F.col("owner")))
+        .join(lengths, "scored")
+        .groupBy("scored")
+        .agg(F.max_by("check", F.struct(log_likelihood, "check")).alias("check"))
+    )
+    return wanted.join(best, F.col("wording").eqNullSafe(F.col("scored")), "left").select(
+        "issue_id",
+        F.coalesce("check", F.lit(fallback)).alias("predicted_check_id"),
+        F.col("issue_check_id").alias("actual_check_id"),
+    )
 
 
 def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +291,8 @@ def group_reworded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``group_id`` is the group's earliest issue id, ``group_message`` its most frequent wording, and
     ``group_issues`` the tally that rewording had split.
 
-    A wording is compared by its rare words, stock phrases aside. It is linked to its check's most
-    frequent wording if half of them overlap, and across checks only if nearly all do.
+    A wording is compared by its rare words, stock phrases aside. It is linked to any wording of
+    its check if half of them overlap, and across checks only if nearly all do.
     """
     ensure_checkpoint_dir(spark)
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
@@ -336,55 +364,68 @@ def _question_words(wordings: DataFrame) -> DataFrame:
 
 
 def _similar_wordings(words: DataFrame, n_wordings: int) -> DataFrame:
-    """Links between wordings that share their rare words.
+    """Links that connect every two wordings that ask the same question.
 
-    A wording is compared only with the most frequent one in each of its blocks, so the work stays
-    linear however large a block is.
+    Put each wording's words in order, rarest first. If two wordings share a given part of the
+    weight of one, that much is left of it from their first common word on. So wordings meet in a
+    block per word, and are compared only if the word comes that early. Those that match the block's
+    most frequent wording are connected through it; only the others are compared further.
     """
     weights = words.groupBy(F.col("word").alias("term")).agg(
         F.pow(F.log1p(n_wordings / F.count("*")), 2).alias("weight")
     )
-
-    # Block 0 of a wording is its check, and the others are MinHash bands.
-    check_block = F.when(F.col("issue_check_id").isNotNull(), F.xxhash64("issue_check_id"))
-    bands = [
-        F.xxhash64(*[_weighted_min_hash(band, row) for row in range(HASHES_PER_BAND)])
-        for band in range(BANDS)
-    ]
-    members = (
+    own_words = Window.partitionBy("node")
+    weight_left = F.sum("weight").over(own_words.orderBy("weight", "word"))
+    weighted = (
         words.join(weights, F.col("word").eqNullSafe(F.col("term")))
-        .groupBy(*WORDING)
-        .agg(
-            F.collect_list(F.struct("word", "weight")).alias("words"),
-            F.sum("weight").alias("mass"),
-            F.array(check_block, *bands).alias("blocks"),
-        )
+        .withColumn("part_left", weight_left / F.sum("weight").over(own_words) + 1e-9)
         .checkpoint()
-        .select("node", "standing", "words", "mass", F.posexplode("blocks").alias("kind", "block"))
-        .where(F.col("block").isNotNull())
     )
-    leaders = members.groupBy(F.col("block").alias("led_block")).agg(
-        F.max_by(F.struct("node", "words", "mass"), "standing").alias("leader")
+    bags = weighted.groupBy("node", "issue_check_id").agg(
+        F.collect_list(F.struct("word", "weight")).alias("words"), F.sum("weight").alias("mass")
     )
-    shared_words = F.array_intersect("words", "leader.words")
-    shared = F.aggregate(shared_words, F.lit(0.0), lambda total, word: total + word["weight"])
-    overlap = F.col("shared") / F.least("mass", "leader.mass")
-    similarity = F.col("shared") / (F.col("mass") + F.col("leader.mass") - F.col("shared"))
-    same_question = (similarity >= OTHER_CHECK_SIMILARITY) | (
-        (F.col("kind") == 0) & (overlap >= SAME_CHECK_OVERLAP)
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        shared_words = F.array_intersect("a_words", "b_words")
+        shared = F.aggregate(shared_words, F.lit(0.0), lambda total, word: total + word["weight"])
+        overlap = shared / F.least("a_mass", "b_mass")
+        similarity = shared / (F.col("a_mass") + F.col("b_mass") - shared)
+        same_question = (similarity >= OTHER_CHECK_SIMILARITY) | (
+            (F.col("a_check") == F.col("b_check")) & (overlap >= SAME_CHECK_OVERLAP)
+        )
+        compared = pairs
+        for end in "ab":
+            bag = bags.toDF(*(f"{end}_{name}" for name in ("node", "check", "words", "mass")))
+            compared = compared.join(bag, F.col(end).eqNullSafe(F.col(f"{end}_node")))
+        return compared.select(*pairs.columns, same_question.eqNullSafe(True).alias("is_linked"))
+
+    check, part_left = F.col("issue_check_id"), F.col("part_left")
+    blocks = F.array(
+        F.when(part_left >= OTHER_CHECK_SIMILARITY, F.xxhash64("word")),
+        F.when(check.isNotNull(), F.xxhash64("word", check, F.lit("within a check"))),
     )
-    return (
-        members.join(leaders, F.col("block").eqNullSafe(F.col("led_block")))
-        .withColumn("shared", shared)
-        .where(same_question)
-        .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+    members = weighted.select(
+        F.explode(F.array_compact(blocks)).alias("block"),
+        F.col("node").alias("a"),
+        (part_left >= SAME_CHECK_OVERLAP).alias("is_early"),
+        "standing",
     )
-
-
-def _weighted_min_hash(band: int, row: int) -> Column:
-    """Pick a wording's word in a race that heavy words tend to win, the same for all wordings.
-
-    Two wordings pick the same word with a probability equal to their weighted Jaccard similarity.
-    """
-    uniform = (F.pmod(F.xxhash64("word", F.lit(band), F.lit(row)), F.lit(2**32)) + 0.5) / 2**32
-    return F.min(-F.log(uniform) / F.col("weight"))
+    leaders = (
+        members.groupBy(F.col("block").alias("led_block"))
+        .agg(F.max_by("a", "standing").alias("b"), F.bool_or("is_early").alias("matters"))
+        .where(F.col("matters"))
+    )
+    led = members.join(leaders, F.col("block").eqNullSafe(F.col("led_block")))
+    led = compare(led.select("block", "a", "is_early", "b")).checkpoint()
+
+    others = led.select("block", F.col("a").alias("b"), F.col("is_early").alias("b_is_early"))
+    further = (
+        led.where(~F.col("is_linked"))
+        .drop("b")
+        .join(others, "block")
+        .where((F.col("is_early") | F.col("b_is_early")) & (F.col("a") != F.col("b")))
+        .select("a", "b")
+        .distinct()
+    )
+    links = led.select("a", "b", "is_linked").unionByName(compare(further))
+    return links.where(F.col("is_linked")).select("a", "b")

@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from itertools import product
 from statistics import median
 
 import pyarrow.parquet as pq
@@ -150,3 +151,33 @@ def test_message_groups_account_for_every_described_issue(spark, data_dir):
     wordings = models.group_reworded_messages(spark, data_dir).collect()
     assert sum(wording.n_issues for wording in wordings) == n_described
     assert sum({w.group_id: w.group_issues for w in wordings}.values()) == n_described
+
+
+def test_rare_checks_are_recognized_beside_a_huge_vocabulary(spark, tmp_path):
+    filler = " ".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    topics = ["fuel", "depots", "injuries", "seats", "ferries", "tolls"]
+    issues = [{"issue_check_id": "long", "description": f"{filler} {end}"} for end in "yz"]
+    issues += [
+        {"issue_check_id": topic, "description": f"Explain {topic} {{7}}.", "report_year": year}
+        for topic in topics
+        for year in (2021, 2022)
+    ]
+    data_dir = write_tables(tmp_path, issue_log=issue_rows(*issues))
+    predicted = models.classify_unlabelled_issues(spark, data_dir).collect()
+    assert {row[1:] for row in predicted} == {(topic, topic) for topic in topics}
+
+
+def test_rewordings_stay_together_beside_a_more_frequent_message(spark, tmp_path):
+    messages = ["No injuries were entered."] * 3 + [
+        "Diesel fuel cost per gallon moved by {1} percent.",
+        "Diesel fuel cost per gallon rose by {2} percent.",
+        "Tolls came to {1,204,000,000.55",
+        "Tolls came to {3}",
+    ]
+    data_dir = write_tables(tmp_path, issue_log=issue_rows(*[{"description": m} for m in messages]))
+    wordings = models.group_reworded_messages(spark, data_dir).collect()
+    assert {(w.group_id, w.group_wordings, w.group_issues) for w in wordings} == {
+        (1, 1, 3),
+        (4, 2, 2),
+        (6, 1, 2),
+    }
