@@ -17,8 +17,11 @@ from formcheck.sources.forms import ISSUE_YEARS
 
 # A braced value without spaces, such as {81.25}. Modes such as {DR - DO} do not match.
 BRACED_TOKEN = r"\{(\S*)\}"
-# Everything from the first to the last brace of a line.
-BRACED_SPAN = r"\{[^\n]*\}"
+# The braces around such a value, and the first and last brace of a line. A brace that is never
+# closed matches as group 3 with all that follows, or each later one would search that text again.
+TOKEN_BRACES = r"(\{)\S*(\})|(\{\S*+)"
+LINE_BRACES = r"(\{)[^\n]*(\})|(\{[^\n]*+)"
+CLOSED_OR_NOT = r"(\{\S*\})|\{\S*+"
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 REPORTER_CODE = r"[0-9]{5} - "
 # Every comment starts with a time in GMT.
@@ -73,11 +76,12 @@ def issue_analysis_report(
 
 def with_message_forms(issues: DataFrame) -> DataFrame:
     """Add the two generic forms of the description, its braced values and the comment count."""
+    only_closed = F.regexp_replace("description", CLOSED_OR_NOT, "$1")
     return issues.withColumns(
         {
-            "descr_novalue": F.regexp_replace("description", BRACED_TOKEN, "{}"),
-            "descr_stripped": F.regexp_replace("description", BRACED_SPAN, "{}"),
-            "tokens": F.regexp_extract_all("description", F.lit(BRACED_TOKEN), 1),
+            "descr_novalue": F.regexp_replace("description", TOKEN_BRACES, "$1$2$3"),
+            "descr_stripped": F.regexp_replace("description", LINE_BRACES, "$1$2$3"),
+            "tokens": F.regexp_extract_all(only_closed, F.lit(BRACED_TOKEN), 1),
             "n_comments": F.regexp_count("comment_history", F.lit(COMMENT_MARK)).cast("bigint"),
         }
     )

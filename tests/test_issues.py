@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 
 import pytest
@@ -81,3 +82,12 @@ def test_yearly_tables_are_written_greatest_total_first(spark, settings, sample_
     totals = sorted((row.total for row in job(spark, sample_dir, str(tmp_path)).collect()))
     _, records = read_csv(tmp_path / job.__name__)
     assert [int(record["total"]) for record in records] == totals[::-1]
+
+
+def test_unclosed_braces_take_linear_time(spark, tmp_path):
+    braces = "{" * 200_000
+    data_dir = write_tables(tmp_path, issue_log=issue_rows({"description": f"{{1}}{braces}"}))
+    start = time.monotonic()
+    (row,) = issues.condense_issue_descriptions(spark, data_dir).collect()
+    assert time.monotonic() - start < 30
+    assert row[1:4] == (f"{{}}{braces}", f"{{}}{braces}", ["1"])
