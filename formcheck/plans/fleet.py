@@ -48,7 +48,8 @@ def fleet_check_report(
     inventory = spark.read.parquet(inventory_path or f"{data_dir}/vehicle_inventory.parquet")
     service = spark.read.parquet(service_path or f"{data_dir}/service_data.parquet")
 
-    vehicles = match_vehicles(a30, inventory).checkpoint()
+    is_needed = F.col("on_form") | F.col("is_active")
+    vehicles = match_vehicles(a30, inventory).where(is_needed).checkpoint()
     checklist = vin_findings(vehicles)
     totals = fleet_findings(vehicles, service, year).checkpoint()
 
