@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from formcheck.sources.folders import matching_paths
 
+VERSIONS_PER_SNAPSHOT = 8
+MAX_BROADCAST_BYTES = 8 << 20
+SALTS = 64
+
 
 def latest_upload(
     rows: DataFrame, keys: list[str], stamp: str = "date_uploaded", among: DataFrame | None = None
@@ -31,6 +35,25 @@ def latest_upload(
     return rows.alias("uploaded").join(latest.alias("latest"), is_latest, "left_semi")
 
 
+def rows_of(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Keep the rows whose ``column`` is among ``names``, a stored table of one text column.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a hot name whose rows are nearly
+    alike. Few names are broadcast, which moves no row. Otherwise every name's rows are dealt out
+    over ``SALTS`` tasks.
+    """
+    names = names.toDF(column)
+    (n_bytes,) = names.agg(F.sum(F.octet_length(column) + 16)).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(names), column, "left_semi").select(rows.columns)
+    salted_names = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (
+        rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        .join(salted_names.hint("merge"), [column, "salt"], "left_semi")
+        .select(rows.columns)
+    )
+
+
 def compare_submissions(
     incoming: DataFrame, stored: DataFrame, keys: list[str], count_stored_repeats: bool
 ) -> DataFrame:
@@ -68,22 +91,48 @@ def finished_versions(spark: SparkSession, table_dir: str, before: float = math.
     return [folder for folder in folders if int(folder.rpartition("=")[2]) < before]
 
 
+def read_versions(spark: SparkSession, table_dir: str, schema: str, folders: list[str]) -> DataFrame:
+    """The rows in some version folders of a table, possibly none, with their ``version``."""
+    reader = spark.read.schema(f"{schema}, version bigint")
+    return reader.option("basePath", table_dir).parquet(*folders) if folders else reader.parquet()
+
+
 def upserted_rows(
     spark: SparkSession,
     table_dir: str,
     schema: str,
     keys: list[str],
     among: DataFrame | None = None,
+    before: float = math.inf,
 ) -> DataFrame:
     """The present rows of an upserted table, or of some keys, with the ``version`` that wrote them.
 
     Parquet files cannot be updated, so a job upserts by writing the new rows of just the keys it
     changed to the folder ``version=<n>``, and a key's highest version counts. The cost of a write
-    follows the change instead of the table, and a write that stops midway is never seen.
+    follows the change instead of the table, and a write that stops midway is never seen. Versions
+    that ``compact_upserts`` has folded into a snapshot are not read again.
     """
-    folders = finished_versions(spark, table_dir)
-    reader = spark.read.schema(f"{schema}, version bigint")
-    if not folders:
-        return reader.parquet()
-    written = reader.option("basePath", table_dir).parquet(*folders)
+    snapshot, folders = _snapshot_and_later_versions(spark, table_dir, before)
+    written = read_versions(spark, table_dir, schema, folders)
+    if snapshot:
+        written = written.unionByName(spark.read.schema(written.schema).parquet(snapshot))
     return latest_upload(written, keys, "version", among)
+
+
+def compact_upserts(
+    spark: SparkSession, table_dir: str, schema: str, keys: list[str], before: int
+) -> None:
+    """Once enough versions have piled up, write the rows that count ``before`` one as a snapshot."""
+    _, folders = _snapshot_and_later_versions(spark, table_dir, before)
+    if len(folders) >= VERSIONS_PER_SNAPSHOT:
+        present = upserted_rows(spark, table_dir, schema, keys, before=before)
+        present.write.mode("overwrite").parquet(f"{table_dir}_snapshots/version={before - 1}")
+
+
+def _snapshot_and_later_versions(
+    spark: SparkSession, table_dir: str, before: float
+) -> tuple[str | None, list[str]]:
+    snapshots = finished_versions(spark, f"{table_dir}_snapshots", before)
+    folded, snapshot = max(((int(s.rpartition("=")[2]), s) for s in snapshots), default=(-1, None))
+    folders = finished_versions(spark, table_dir, before)
+    return snapshot, [folder for folder in folders if int(folder.rpartition("=")[2]) > folded]

@@ -7,18 +7,22 @@ no watermarks. A batch writes only to its own ``version=<batch id>`` folders, so
 a failure changes nothing.
 
 The keys that a batch touches are cached and counted before they are joined. Spark then knows their
-size and, if they are few, broadcasts them instead of shuffling the stored rows.
+size and, if they are few, broadcasts them instead of shuffling the stored rows. Stored rows are
+partitioned by upload day and found through small, compacted index tables, so a batch reads the days
+that it touches and not the history.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.operators.uploads import (
+    compact_upserts,
     compare_submissions,
     finished_versions,
     latest_upload,
+    read_versions,
     upserted_rows,
 )
 from formcheck.plans.fleet import ACTIVE, VEHICLE
@@ -30,9 +34,13 @@ logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
 
+# State is kept for good, so unless the session names a store it goes to disk instead of the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
 PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
-SERVICE_RECEIVED_SCHEMA = f"{SERVICE.table_schema}, version bigint"
+SUBMISSION_DAYS_SCHEMA = f"{SERVICE.organization_column} string, days array<date>"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
 LATEST_UPLOADS_SCHEMA = "owner string, latest_day date"
 ALERTS_SCHEMA = "organization string, date_uploaded date, vin string, alert string"
@@ -58,8 +66,10 @@ def stream_intake(
 
     Worksheet rows stream in; the worksheets and the allow-list are read from ``data_dir``. Rows are
     stamped with the date of their file. All are kept in ``service_received``, because a late file
-    can turn a submission that changed nothing into one that did.
+    can turn a submission that changed nothing into one that did. ``service_days`` tells on which
+    days each organization has rows there.
     """
+    days_dir = f"{warehouse_dir}/service_days"
     received_dir = f"{warehouse_dir}/service_received"
     versions_dir = f"{warehouse_dir}/service_versions"
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
@@ -74,6 +84,8 @@ def stream_intake(
     submission = [organization, "date_uploaded"]
     workbooks = dated_workbooks(sheets, FORMS["RR-20"].file_prefix.format(year=year))
     listed = organizations.select(F.trim("organization").alias("listed_name")).distinct()
+    workbooks = workbooks.where(F.col("sheet_name") == SERVICE.name).persist()
+    listed.persist()
 
     def store_versions(batch: DataFrame, batch_id: int) -> None:
         (
@@ -81,22 +93,36 @@ def stream_intake(
             .select(*typed_columns(SERVICE), F.col("file_date").alias("date_uploaded"))
             .join(listed, F.col(organization).eqNullSafe(F.col("listed_name")), "left_semi")
             .write.mode("overwrite")
+            .partitionBy("date_uploaded")
+            .option("partitionOverwriteMode", "static")
             .parquet(f"{received_dir}/version={batch_id}")
         )
-        received = spark.read.schema(SERVICE_RECEIVED_SCHEMA).parquet(received_dir)
+        folders = finished_versions(spark, received_dir)
+        received = read_versions(spark, received_dir, SERVICE.table_schema, folders)
+
+        index = (spark, days_dir, SUBMISSION_DAYS_SCHEMA, [organization])
+        compact_upserts(*index, before=batch_id)
+        all_days = F.sort_array(F.array_union(F.coalesce("days", F.array()), "new_days"))
+        senders = (
+            received.where(F.col("version") == batch_id)
+            .groupBy(organization)
+            .agg(F.collect_set(day).alias("new_days"))
+            .join(upserted_rows(*index, before=batch_id), organization, "left")
+            .select(organization, "new_days", all_days.alias("days"))
+            .persist()
+        )
+        senders.drop("new_days").write.mode("overwrite").parquet(f"{days_dir}/version={batch_id}")
 
         # Only a submission that got rows, and the one after it, can have a new verdict.
-        by_date = Window.partitionBy(organization).orderBy(day)
+        both_days = F.array_compact(F.array(day, "previous_day"))
         affected = (
-            received.groupBy(*submission)
-            .agg(F.bool_or(F.col("version") == batch_id).alias("got_rows"))
-            .withColumn("previous_day", F.lag(day).over(by_date))
-            .withColumn("previous_got_rows", F.lag("got_rows").over(by_date))
-            .where(F.col("got_rows") | F.col("previous_got_rows"))
-            .persist()
+            senders.select("*", F.posexplode("days").alias("position", "date_uploaded"))
+            .withColumn("previous_day", F.get("days", F.col("position") - 1))
+            .where(F.arrays_overlap("new_days", both_days))
+            .select(*submission, "previous_day")
         )
-        (first_day,) = affected.agg(F.min(F.least(day, "previous_day"))).first()
-        recent = received.where(day >= first_day).drop("version")
+        days = [row[0] for row in affected.select(F.explode(both_days)).distinct().collect()]
+        recent = received.where(day.isin(days)).drop("version")
 
         incoming = recent.join(affected, submission, "left_semi")
         successors = affected.select(
@@ -121,20 +147,31 @@ def stream_intake(
             .parquet(f"{versions_dir}/version={batch_id}")
         )
         verdicts.unpersist()
-        affected.unpersist()
+        senders.unpersist()
 
-    (
-        landed_rows.writeStream.foreachBatch(store_versions)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/service_versions")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
+    try:
+        (
+            landed_rows.writeStream.foreachBatch(store_versions)
+            .option("checkpointLocation", f"{warehouse_dir}/stream_state/service_versions")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    finally:
+        workbooks.unpersist()
+        listed.unpersist()
+
+    # Rows are counted before the latest version is picked, so a large submission is never joined.
+    folders = finished_versions(spark, versions_dir)
+    sizes = (
+        read_versions(spark, versions_dir, SERVICE_VERSIONS_SCHEMA, folders)
+        .groupBy(*submission, "version", "verdict")
+        .agg(F.count("*").alias("n_rows"))
     )
     return (
-        upserted_rows(spark, versions_dir, SERVICE_VERSIONS_SCHEMA, submission)
+        sizes.groupBy(F.col(organization).alias("organization"), day.alias("file_date"))
+        .agg(*[F.max_by(name, "version").alias(name) for name in ("verdict", "n_rows")])
         .where(F.col("verdict") != "unchanged")
-        .groupBy(F.col(organization).alias("organization"), day.alias("file_date"), "verdict")
-        .agg(F.count("*").alias("n_rows"))
     )
 
 
@@ -160,30 +197,30 @@ def stream_current_inventory(
     )
 
     def upsert_fleets(batch: DataFrame, batch_id: int) -> None:
-        # Stored rows older than the whole batch lose anyway; Parquet statistics skip their files.
-        (first_day,) = batch.agg(F.min("date_uploaded")).first()
-        stored = (
-            spark.read.schema(INVENTORY.table_schema)
-            .parquet(*finished_versions(spark, rows_dir, before=batch_id))
-            .where(F.col("date_uploaded") >= first_day)
-        )
-        rows = stored.withColumn("arrived", F.lit(False)).unionByName(
-            batch.withColumn("arrived", F.lit(True))
-        )
+        index = (spark, uploads_dir, LATEST_UPLOADS_SCHEMA, ["owner"])
+        compact_upserts(*index, before=batch_id)
+        known = upserted_rows(*index, before=batch_id).withColumnRenamed("latest_day", "known_day")
 
         # A fleet changes only if the batch has rows of its latest upload.
-        day = F.col("date_uploaded")
+        day, known_day = F.col("date_uploaded"), F.col("known_day")
         changed = (
-            rows.groupBy(F.col("organization").alias("owner"))
-            .agg(
-                F.max(day).alias("latest_day"),
-                F.max(F.when(F.col("arrived"), day)).alias("latest_arrival"),
-            )
-            .where(F.col("latest_arrival") == F.col("latest_day"))
-            .drop("latest_arrival")
+            batch.groupBy(F.col("organization").alias("owner"))
+            .agg(F.max(day).alias("latest_day"))
+            .join(known.drop("version"), "owner", "left")
+            .where(known_day.isNull() | (F.col("latest_day") >= known_day))
             .persist()
         )
-        logger.info("Batch %d changes %d fleets", batch_id, changed.count())
+
+        # Stored rows matter only where the batch continues an upload that had begun to arrive.
+        continued = changed.where(F.col("latest_day") == known_day)
+        days = [row.known_day for row in continued.select(known_day).distinct().collect()]
+        folders = finished_versions(spark, rows_dir, before=batch_id) if days else []
+        stored = read_versions(spark, rows_dir, INVENTORY.table_schema, folders).drop("version")
+        rows = (
+            stored.where(day.isin(days))
+            .withColumn("arrived", F.lit(False))
+            .unionByName(batch.withColumn("arrived", F.lit(True)))
+        )
         # The null-safe key lets adaptive execution split the largest fleet.
         is_current = F.col("organization").eqNullSafe(F.col("owner")) & (day == F.col("latest_day"))
         (
@@ -193,9 +230,12 @@ def stream_current_inventory(
             .where(F.col("is_new"))
             .drop("is_new")
             .write.mode("overwrite")
+            .partitionBy("date_uploaded")
+            .option("partitionOverwriteMode", "static")
             .parquet(f"{rows_dir}/version={batch_id}")
         )
-        changed.write.mode("overwrite").parquet(f"{uploads_dir}/version={batch_id}")
+        latest_days = changed.select("owner", "latest_day")
+        latest_days.write.mode("overwrite").parquet(f"{uploads_dir}/version={batch_id}")
         changed.unpersist()
 
     (
@@ -218,9 +258,10 @@ def current_inventory(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     table_dir = f"{warehouse_dir}/current_inventory"
     latest = upserted_rows(spark, f"{table_dir}/uploads", LATEST_UPLOADS_SCHEMA, ["owner"])
     same_owner = F.col("organization").eqNullSafe(F.col("owner"))
+    folders = finished_versions(spark, f"{table_dir}/rows")
     return (
-        spark.read.schema(INVENTORY.table_schema)
-        .parquet(*finished_versions(spark, f"{table_dir}/rows"))
+        read_versions(spark, f"{table_dir}/rows", INVENTORY.table_schema, folders)
+        .drop("version")
         .join(latest, same_owner & (F.col("date_uploaded") == F.col("latest_day")), "left_semi")
     )
 
@@ -232,7 +273,8 @@ def stream_totals_findings(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the equal-totals finding (RR20F-001OA) of every report current as revisions arrive."""
-    table_dir = f"{warehouse_dir}/totals_findings"
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
+    table_dir, report = f"{warehouse_dir}/totals_findings", ["organization", "fiscal_year"]
     financials = (
         spark.readStream.schema(FINANCIALS.table_schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -266,6 +308,7 @@ def stream_totals_findings(
     )
 
     def upsert_findings(changed: DataFrame, batch_id: int) -> None:
+        compact_upserts(spark, table_dir, TOTALS_FINDINGS_SCHEMA, report, before=batch_id)
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
     (
@@ -276,7 +319,6 @@ def stream_totals_findings(
         .start()
         .awaitTermination()
     )
-    report = ["organization", "fiscal_year"]
     stored = upserted_rows(spark, table_dir, TOTALS_FINDINGS_SCHEMA, report)
     # A row without a status withdraws the finding.
     return stored.where(F.col("check_status").isNotNull()).drop("version")
@@ -290,6 +332,7 @@ def stream_vin_check(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert per upload for each arriving A-30 vehicle that is not in the active fleet."""
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     alerts_dir = f"{warehouse_dir}/vin_alerts"
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
     vehicles = (
@@ -309,25 +352,20 @@ def stream_vin_check(
     )
     logger.info("Checking against %d active vehicles", active.count())
 
+    # Repeats are dropped after the check, so the state holds only the alerts that were raised.
+    alerts = (
+        vehicles.join(active, VEHICLE, "left_anti")
+        .select("organization", "date_uploaded", "vin")
+        .dropDuplicates()
+        .withColumn("alert", F.when(F.col("vin").isNull(), "missing_vin").otherwise("not_active"))
+    )
+
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        # The table itself remembers what was raised, and older uploads need not be read from it.
-        (first_day,) = batch.agg(F.min("date_uploaded")).first()
-        earlier = finished_versions(spark, alerts_dir, before=batch_id)
-        raised = spark.read.schema(ALERTS_SCHEMA).parquet(*earlier)
-        alert = F.when(F.col("vin").isNull(), "missing_vin").otherwise("not_active")
-        (
-            batch.select("organization", "date_uploaded", "vin")
-            .distinct()
-            .join(active, VEHICLE, "left_anti")
-            .select("organization", "date_uploaded", "vin", alert.alias("alert"))
-            .subtract(raised.where(F.col("date_uploaded") >= first_day))
-            .write.mode("overwrite")
-            .parquet(f"{alerts_dir}/version={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{alerts_dir}/version={batch_id}")
 
     try:
         (
-            vehicles.writeStream.foreachBatch(append_alerts)
+            alerts.writeStream.foreachBatch(append_alerts)
             .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
             .trigger(availableNow=True)
             .start()
@@ -350,6 +388,7 @@ def stream_api_daily_activity(
     folds the repeats within each batch. A second one counts what is left, keeping the versions that
     it has seen as its state.
     """
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     versions_dir, table_dir = f"{warehouse_dir}/report_versions", f"{warehouse_dir}/daily_activity"
     pulls = (
         spark.readStream.schema(PULLS_SCHEMA)
@@ -407,6 +446,7 @@ def stream_api_daily_activity(
     )
 
     def upsert_counts(changed: DataFrame, batch_id: int) -> None:
+        compact_upserts(spark, table_dir, ACTIVITY_SCHEMA, group, before=batch_id)
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
     (

@@ -4,6 +4,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
+from formcheck.operators import uploads
 from formcheck.operators.matching import connected_components, within_one_edit
 from formcheck.operators.ranking import rank_with_totals
 from formcheck.operators.uploads import compare_submissions, latest_upload, upserted_rows
@@ -97,3 +98,26 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     groups.append(list(range(500, 600)))
     expected = {(node, min(group)) for group in groups for node in group if node > min(group)}
     assert bag(roots) == bag(expected)
+
+
+def test_compaction_keeps_the_rows_and_spares_reading_old_versions(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(uploads, "VERSIONS_PER_SNAPSHOT", 2)
+    table = (spark, f"{tmp_path}/table", "k bigint, x int", ["k"])
+    for version in range(5):
+        uploads.compact_upserts(*table, before=version)
+        rows = spark.range(version, 5, numPartitions=1).select("id", F.lit(version)).toDF("k", "x")
+        rows.write.parquet(f"{tmp_path}/table/version={version}")
+    present = upserted_rows(*table)
+    assert sorted(present.collect()) == [(n, n, n) for n in range(5)]
+    assert {path.split("/")[-2] for path in present.inputFiles()} == {"version=3", "version=4"}
+    assert sorted(row.x for row in upserted_rows(*table, before=3).collect()) == [0, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_rows_of_a_hot_name_stay_spread_out(spark, settings, monkeypatch, broadcast_bytes):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(9000, numPartitions=8).withColumn("name", (F.col("id") % 3).cast("string"))
+    kept = uploads.rows_of(rows, "name", spark.createDataFrame([("0",), ("0",), ("7",)]))
+    assert sorted(kept.collect()) == [(n, "0") for n in range(0, 9000, 3)]
+    assert max(row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()) < 900
