@@ -125,6 +125,8 @@ OPTION_TYPES = {
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*"},
 }
+# These stamp what is stored, so a scheduled run must never fall back on the default.
+REQUIRED_DATES = ("upload_date", "run_date")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation in OPTION_TYPES:
-                is_required = parameter.default is parameter.empty
+                is_required = parameter.default is parameter.empty or name in REQUIRED_DATES
                 command.add_argument(
                     f"--{name.replace('_', '-')}",
                     required=is_required,

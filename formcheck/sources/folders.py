@@ -49,3 +49,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
     return [match.getPath().toString() for match in matches or []]
+
+
+def swap_in(spark: SparkSession, new: str, target: str, archive: str) -> None:
+    """Put a finished folder in the place of ``target``, which is kept as ``archive`` if it exists."""
+    new, target, archive = map(spark._jvm.org.apache.hadoop.fs.Path, (new, target, archive))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.rename(target, archive):
+        raise OSError(f"Could not move {target} to {archive}.")
+    if not files.rename(new, target):
+        files.rename(archive, target)
+        raise OSError(f"Could not move {new} to {target}.")

@@ -85,11 +85,11 @@ def typed_columns(sheet: Sheet) -> list[Column]:
     return [typed_cell(cell, sheet.columns[name]).alias(name) for name, cell in cells.items()]
 
 
-def misfit_cells(sheet: Sheet) -> Column:
-    """An array of the cells in a located row that hold text which does not fit their type."""
+def misfit_cells(sheet: Sheet, typed: Column) -> Column:
+    """An array of a located row's cells that hold text, yet are null in the struct ``typed``."""
     misfits = [
         F.when(
-            cell.isNotNull() & typed_cell(cell, sheet.columns[name]).isNull(),
+            cell.isNotNull() & typed[name].isNull(),
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(sheet.columns[name].removesuffix("_ntz")).alias("declared_type"),
@@ -210,7 +210,10 @@ def cell_cast_failures(
     sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
     rows = spark.read.parquet(f"{data_dir}/landed_rows.parquet")
 
-    misfits = [F.when(F.col("sheet_name") == s.name, misfit_cells(s)) for s in SHEETS.values()]
+    misfits = [
+        F.when(F.col("sheet_name") == name, misfit_cells(sheet, F.struct(*typed_columns(sheet))))
+        for name, sheet in SHEETS.items()
+    ]
     quarantine = (
         locate_cells(sheets, rows, SHEETS.values())
         .withColumn("misfits", F.coalesce(*misfits))

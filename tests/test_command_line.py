@@ -25,3 +25,9 @@ def test_a_job_runs_and_saves_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, issue_log=issue_rows({}, {}))
     main(["issues_per_year", "--data-dir", data_dir, "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").collect() == [(2021, 2)]
+
+
+def test_an_intake_needs_its_upload_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["ingest_annual_report", "--data-dir", "tables"])
+    assert "required: --upload-date" in capsys.readouterr().err

@@ -172,3 +172,37 @@ def test_closed_year_tables_get_the_narrowest_type_that_fits_all_cells(spark, tm
         (None, "n/a", -4, None, None),
     }
     assert spark.read.parquet(f"{tmp_path}/2022_rr20_safety.parquet").columns == ["incidents"]
+
+
+def test_no_later_intake_touches_a_finished_load(spark, tmp_path):
+    def landed(day):
+        name, rows = f"Annual_Report_Rural_2023_2023-11-{day}.xlsx", [["a", "2023", "Bus", str(day)]]
+        sheets = [("f", name, s, HEADINGS, rows) for s in ("Modes", "Service Data", "Other Funds")]
+        return write_tables(tmp_path / str(day), organizations=listed("a"), **landing(*sheets))
+
+    early, late = date(2023, 11, 10), date(2023, 11, 20)
+    assert ingest(spark, landed(10), tmp_path, early) == {"a": "new"}
+    assert ingest(spark, landed(19), tmp_path, late) == {"a": "changed"}
+    assert ingest(spark, landed(10), tmp_path, early) == {"a": "new"}
+    assert ingest(spark, landed(19), tmp_path, early) == {"a": "unchanged"}
+    for _ in range(2):
+        assert ingest(spark, landed(20), tmp_path, late) == {"a": "changed"}
+    kept = [("a", 10.0, early), ("a", 19.0, late), ("a", 20.0, late)]
+    assert stored_service(spark, tmp_path) == bag(kept)
+
+    _, (skipped,) = read_csv(tmp_path / "skipped_sheets/upload_date=2023-11-20/form=RR-20")
+    assert skipped["sheet_name"] == "Other Funds"
+
+
+def test_a_stopped_or_empty_full_load_leaves_the_table(spark, stop_at, messy_dir, tmp_path):
+    loaded = intake.load_inventory_table(spark, messy_dir, str(tmp_path)).collect()
+    with stop_at("load=initial"):
+        intake.load_inventory_table(spark, messy_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="the table is kept"):
+        intake.load_inventory_table(spark, messy_dir, str(tmp_path), file_prefix="Mistyped")
+
+    table = spark.read.parquet(f"{tmp_path}/vehicle_inventory.parquet").drop("load")
+    assert bag(table.collect()) == bag(loaded)
+    (summary,) = tmp_path.glob("full_loads/vehicle_inventory/*/summary")
+    expected = {"table_name": "vehicle_inventory", "n_rows": str(len(loaded)), "n_columns": "11"}
+    assert read_csv(summary)[1] == [expected]
