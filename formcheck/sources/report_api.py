@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.operators.uploads import finished_versions, upserted_rows
+from formcheck.operators.uploads import compact_upserts, finished_versions, upserted_rows
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import CLOSED_YEAR, OPEN_YEAR
 
@@ -45,6 +45,9 @@ HEADER_FIELDS = """
     Submitter: struct<Desk: string, Office: struct<City: string, District: bigint>>
 """
 ANY_OBJECT = "map<string, variant>"
+# An object without the two liberties that Spark's reader takes: single quotes, and control
+# characters inside a string.
+STRICT_OBJECT = r"""^\s*+\{(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\[^'])*+")*+\z"""
 
 # Month/day/year and a 12-hour clock, as in 11/6/2023 5:36:09 PM.
 MODIFIED_TIME = (
@@ -67,14 +70,14 @@ def report_schema(*tables: str) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def parse_pulls(pulls: DataFrame, schema: str) -> DataFrame:
+def parse_pulls(pulls: DataFrame, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Add ``report``, the document in the given schema; null unless it is one whole JSON object."""
     # from_json alone would keep the start of a cut document and ignore text behind a whole one.
     # As the first of two list elements, a document has to be complete and nothing more.
     text = F.col("report_json")
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",null]"))) == 2
-    is_object = text.rlike(r'^\s*\{\s*["}]')
-    report = F.when(is_one_value & is_object, F.from_json(text, schema))
+    is_readable = is_one_value & text.rlike(STRICT_OBJECT)
+    report = F.when(is_readable, F.from_json(text, schema, {"mode": mode}))
     # Filters are not pushed below a generator, so later ones do not parse the text once more.
     return pulls.withColumn("report", F.explode(F.array(report)))
 
@@ -191,9 +194,14 @@ def api_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_cells(pulls: DataFrame) -> DataFrame:
-    """One row per cell of every nested table, declared or not, with its ``value`` as a variant."""
+    """One row per cell of every nested table, declared or not, with its ``value`` as a variant.
+
+    Of a repeated key the last value counts, as it does with a declared schema. A readable document
+    that a variant cannot hold stops the job instead of being left out.
+    """
+    pulls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        parse_pulls(pulls, ANY_OBJECT)
+        parse_pulls(pulls, ANY_OBJECT, mode="FAILFAST")
         .withColumn("report_period", F.col("report")["ReportPeriod"].cast("string"))
         .select("pull_id", "report_period", F.explode("report").alias("table_name", "table"))
         .withColumn("lines", F.try_variant_get("table", "$.Data", f"array<{ANY_OBJECT}>"))
@@ -326,6 +334,7 @@ def merge_pulls(pulls: DataFrame, warehouse_dir: str) -> None:
     spark = pulls.sparkSession
     table_dir, log_dir = f"{warehouse_dir}/newest_reports", f"{warehouse_dir}/pull_log"
     version = len(finished_versions(spark, table_dir))
+    compact_upserts(spark, table_dir, NEWEST_REPORTS_SCHEMA, ["report_id"], before=version)
 
     # The text is kept only for the quarantine. A left join, unlike an anti join, is not pushed
     # below that projection, so the documents stay out of the shuffle.

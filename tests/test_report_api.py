@@ -85,3 +85,16 @@ def test_a_stopped_load_is_merged_again_and_an_old_version_never_wins(spark, sto
     assert (row.pull_id, row.last_modified, row.n_pulls) == (1, datetime(2023, 5, 9, 1), 2)
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/unusable_pulls")
     assert [row.pull_id for row in quarantine.collect()] == [3]
+
+
+def test_every_job_agrees_on_what_is_readable(spark, tmp_path):
+    # Made-up documents: one with a repeated key and an apostrophe, and two that are not JSON.
+    table = '"ReportingP50": {"Data": [{"Id": 1, "Id": 2}]}'
+    extras = ['"Organization": "O\'Dell"', "'Organization': 'a'", '"Organization": "a\tb"']
+    extras[0] += ', "Padding": [' + '"x", ' * 50_000 + "0]"
+    pulls = pull_rows(*[f"{{{table}, {extra}}}" for extra in extras])
+    data_dir = write_tables(tmp_path, api_reports=pulls)
+    assert [row.pull_id for row in report_api.load_api_reports(spark, data_dir).collect()] == [1]
+    assert [row.line_id for row in report_api.api_feed_rows(spark, data_dir).collect()] == [2]
+    cells = report_api.api_unnest_all_tables(spark, data_dir).collect()
+    assert cells == [(1, "ReportingP50", 1, "Id", 2.0, None)]
