@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from formcheck.sources.folders import CSV_READ_OPTIONS, new_run_folder
 from formcheck.sources.forms import ISSUE_YEARS, SEASON_END
 
+UNFIT_FOR_PATHS = r"[/:\\\x00-\x1F]"
+GLOB_CHARACTERS = r"[*?\[\]{}]"
+
 ISSUE_COLUMNS = {
     "issue_id": "bigint",
     "reporter": "string",
@@ -33,7 +35,8 @@ def export_record_extracts(
     """Save the registry extracts as gzip JSON lines, and return what was written.
 
     Each extract goes to ``<base>__<table>/dt=<date>/ts=<time>`` and replaces only that folder. The
-    warehouse that loads the files rejects null list elements, so they are filled in.
+    warehouse that loads the files rejects null list elements, so they are filled in. Slashes,
+    colons and control characters in a name are percent-encoded in the path.
     """
     output_dir = output_dir or new_run_folder(spark, "export_record_extracts")
     extracts = spark.read.parquet(f"{data_dir}/extract_records.parquet")
@@ -64,14 +67,15 @@ def export_record_extracts(
 
     written = []
     for name, times in catalog:
-        path = f"{output_dir}/{quote(name, safe='')}"
+        folder = re.sub(UNFIT_FOR_PATHS, lambda found: f"%{ord(found[0]):02X}", name)
         lines = staged.where(F.col("registry_table") == name).drop("registry_table")
         (
             lines.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt", "ts")
-            .json(path, compression="gzip", ignoreNullFields=False)
+            .json(f"{output_dir}/{folder}", compression="gzip", ignoreNullFields=False)
         )
+        path = f"{output_dir}/" + re.sub(GLOB_CHARACTERS, r"\\\g<0>", folder)
         saved = spark.read.schema(lines.schema).json(path).where(F.col("ts").isin(times))
         written.append(saved.withColumn("folder", F.concat(F.lit(f"{name}/dt="), "dt")))
 
@@ -112,32 +116,32 @@ def load_issue_exports(
     """Combine the regulator's yearly exports into the table ``issue_log``, and count its issues.
 
     The CSV files of a year lie in ``<exports_dir>/<year>``. Each has a title line above its header
-    line. Columns may stand in another order each year, but all years must have the same ones.
+    line. Columns may stand in another order in each file, but all files must have the same ones.
     Quoted line breaks keep Spark from splitting a file, so a large year should come as many files.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     exports = []
     for year in years:
         path = f"{exports_dir}/{year}"
-        file_starts = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-        _title, header = file_starts.head(2)
-        headings = next(csv.reader([header.value]))
-        names = [re.sub(r"\W+", "_", heading.strip()).lower() for heading in headings]
-        if sorted(names) != sorted(ISSUE_COLUMNS):
-            raise ValueError(f"The export of {year} has {names}, not {list(ISSUE_COLUMNS)}.")
-
-        # Spark takes the title line for the header and skips it, so the real one is filtered out.
-        is_header = reduce(and_, [F.col(n).eqNullSafe(h) for n, h in zip(names, headings)])
-        exports.append(
-            spark.read.schema(", ".join(f"{name} string" for name in names))
-            .options(**CSV_READ_OPTIONS)
-            .csv(path)
-            .where(~is_header)
-            .select(
-                F.lit(year).cast("bigint").alias("report_year"),
-                *[F.col(name).cast(data_type) for name, data_type in ISSUE_COLUMNS.items()],
+        for header, files in _files_by_header(spark, path):
+            headings = next(csv.reader([header]))
+            names = [re.sub(r"\W+", "_", heading.strip()).lower() for heading in headings]
+            if sorted(names) != sorted(ISSUE_COLUMNS):
+                raise ValueError(f"The export of {year} has the columns {names} in {files[0]}.")
+
+            # Spark takes the title line for the header, so the real one is filtered out. Unless it
+            # is told how lines end, it also rewrites the line ends inside quotes.
+            is_header = reduce(and_, [F.col(n).eqNullSafe(h) for n, h in zip(names, headings)])
+            exports.append(
+                spark.read.schema(", ".join(f"{name} string" for name in names))
+                .options(**CSV_READ_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n")
+                .csv(path)
+                .where(F.col("_metadata.file_path").isin(files) & ~is_header)
+                .select(
+                    F.lit(year).cast("bigint").alias("report_year"),
+                    *[F.col(name).cast(data_type) for name, data_type in ISSUE_COLUMNS.items()],
+                )
             )
-        )
     issues = reduce(DataFrame.unionByName, exports)
     table_path = f"{warehouse_dir}/issue_log.parquet"
     issues.write.mode("overwrite").parquet(table_path)
@@ -156,6 +160,25 @@ def load_issue_exports(
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """The distinct second lines of a folder's files, any carriage return included, and their files."""
+    from_the_top = Window.partitionBy("file").orderBy("position")
+    layouts = (
+        spark.read.text(path, lineSep="\n")
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", F.col("_metadata.file_path").alias("file"))
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("line_no", F.row_number().over(from_the_top))
+        .where(F.col("line_no") == 2)
+        .groupBy("value")
+        .agg(F.collect_list("file"))
+        .collect()
+    )
+    if not layouts:
+        raise ValueError(f"No file in {path} has a header line.")
+    return layouts
+
+
 def load_allow_list(
     spark: SparkSession,
     csv_path: str,
