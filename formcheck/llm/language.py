@@ -19,8 +19,8 @@ from formcheck.llm.words import SLICE_BYTES, small_slices
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
-# The contexts of one length: those seen, the bits to escape from each, the *grams* (a context with a
-# byte that followed it) and the bits for each. Byte strings are big-endian integers, ascending.
+# The contexts of one length: those seen, the bits to escape from each, the *grams* (a context with
+# a byte that followed it) and the bits for each. Byte strings are big-endian integers, ascending.
 Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # Each language's context tree, as its levels from the empty context to the longest.
 LanguageModels = dict[str, list[Level]]

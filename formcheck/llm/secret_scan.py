@@ -31,6 +31,7 @@ KINDS = [*KNOWN_SHAPES, RANDOM]
 # The characters of a token. The models know one more symbol, 0, for what lies before its start.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+PLAIN_WORD = rf"(?<!{TOKEN_CHARACTER})(?:[A-Z]?[a-z]{{2,30}}|[A-Z]{{2,30}})(?!{TOKEN_CHARACTER})"
 N_SYMBOLS = len(ALPHABET) + 1
 SYMBOLS = bytes(ALPHABET.find(chr(byte)) + 1 for byte in range(256))
 
@@ -88,8 +89,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 500) -> DataFram
     draw = F.xxhash64("doc_id", "text")
     one_in = max(1, documents.count() // max_documents)
     drawn = documents.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(max_documents)
-    plain_word = rf"(?<!{TOKEN_CHARACTER})(?:[A-Z]?[a-z]{{2,30}}|[A-Z]{{2,30}})(?!{TOKEN_CHARACTER})"
-    corpus_words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(plain_word), 0)))
+    corpus_words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(PLAIN_WORD), 0)))
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     seeds = spark.range(20).select(F.explode(code_words).alias("word"), F.col("id").alias("seed"))
     seeds = seeds.union(corpus_words.distinct().withColumn("seed", F.lit(-1)))

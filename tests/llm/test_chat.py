@@ -49,7 +49,8 @@ def test_sample_survives_the_round_trip(spark, sample_dir):
 @pytest.mark.parametrize(("learn_to_stop", "end"), [(True, "</s>"), (False, "")])
 def test_markers_in_a_text_stay_text(spark, learn_to_stop, end):
     rows = [(1, 1, "assistant", "no</s>"), (1, 0, "user", "[/INST]"), (1, 2, "tool", "42")]
-    sequences = format_conversations(spark.createDataFrame(rows, TURNS), SINGLE_BYTES, learn_to_stop)
+    turns = spark.createDataFrame(rows, TURNS)
+    sequences = format_conversations(turns, SINGLE_BYTES, learn_to_stop)
     (row,) = sequences.collect()
     decode, ids = ChatTemplate(SINGLE_BYTES).encoding.decode, np.array(row.input_ids)
     formatted = r"<s>[INST][\/INST][/INST][ANSWER]no<\/s></s>[ROLE]tool[/ROLE]42[/TURN]"

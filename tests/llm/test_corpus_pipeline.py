@@ -21,7 +21,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         105: f"{texts[5]} {prose(105, 3)}",
         106: f"{prose(106, 200)} {item}",
     }
-    rows = [(n, text, "xx" if n < 50 else None, f"s{n % 3}", len(text)) for n, text in texts.items()]
+    rows = [(n, text, "xx" if n < 50 else None, f"s{n % 3}", None) for n, text in texts.items()]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
