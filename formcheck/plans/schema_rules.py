@@ -5,10 +5,12 @@ Every job lists all failures in one pass instead of stopping at the first.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType, NumericType, TimestampNTZType
 
 from formcheck.functions.arithmetic import EXACT
 from formcheck.operators.uploads import latest_upload
@@ -19,8 +21,8 @@ from formcheck.plans.facilities import (
     PUBLISHED_YEAR,
     SIZE_COLUMNS,
 )
-from formcheck.sources.folders import CSV_OPTIONS, new_run_folder
-from formcheck.sources.forms import A30_VEHICLES
+from formcheck.sources.folders import CSV_OPTIONS, CSV_READ_OPTIONS, new_run_folder
+from formcheck.sources.forms import A30_VEHICLES, EXPENSES, FINANCIALS, INVENTORY, SERVICE
 
 HOME_STATE = "CA"
 
@@ -34,6 +36,8 @@ class Schema:
     not_null: tuple[str, ...] = ()
     equals: dict[str, str] = field(default_factory=dict)
     ranges: dict[str, tuple[float, float]] = field(default_factory=dict)
+    at_least: dict[str, str] = field(default_factory=dict)
+    at_most: dict[str, str] = field(default_factory=dict)
 
 
 _A10_LABELS = (
@@ -85,6 +89,14 @@ A30_IDENTIFIERS = ("vin", "rvi_id")
 
 BOUNDS_SCHEMA = "column_name string, lower_bound double, upper_bound double"
 
+FORM_TABLES = tuple(s.table for s in (SERVICE, EXPENSES, FINANCIALS, INVENTORY, A30_VEHICLES))
+BASELINE_END = date(2023, 9, 15)
+# A saved schema has its bounds as text, so that times are readable and large integers exact.
+SAVED_SCHEMA = (
+    "column_name string, data_type string, is_nullable boolean, lower_bound string, "
+    "upper_bound string"
+)
+
 
 def broken_rules(table: DataFrame, schema: Schema) -> Column:
     """A generator of one row for every rule that a row of the table breaks.
@@ -112,6 +124,12 @@ def broken_rules(table: DataFrame, schema: Schema) -> Column:
             tests.append((name, "equals", value, value != schema.equals[name]))
         if name in schema.ranges:
             tests.append((name, "range", value, ~value.between(*schema.ranges[name])))
+        if name in schema.at_least:
+            least = F.lit(schema.at_least[name]).cast(data_type)
+            tests.append((name, "at_least", value, value < least))
+        if name in schema.at_most:
+            most = F.lit(schema.at_most[name]).cast(data_type)
+            tests.append((name, "at_most", value, value > most))
 
     failures = [
         F.when(
@@ -122,7 +140,7 @@ def broken_rules(table: DataFrame, schema: Schema) -> Column:
                 value.cast("string").alias("value"),
             ),
         )
-        for name, rule, value, is_broken in tests
+        for name, rule, value, is_broken in tests or [("", "", F.lit(None), F.lit(False))]
     ]
     return F.inline(F.array_compact(F.array(*failures)))
 
@@ -292,14 +310,114 @@ def check_against_inferred_schema(
     )
 
 
+def infer_and_enforce_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = FORM_TABLES,
+    baseline_end: date = BASELINE_END,
+    schema_dir: str | None = None,
+) -> DataFrame:
+    """Infer each form table's schema from its early uploads, and validate the later ones by it.
+
+    Schemas are saved as CSV in ``schemas/<table>``, where staff can edit them. A later run that is
+    given that ``schema_dir`` uses them as they are. Every failure goes to ``schema_failures``, and
+    the result has each column's rules with the number of rows and organizations that broke them.
+    """
+    output_dir = output_dir or new_run_folder(spark, "infer_and_enforce_schemas")
+    day, rule = F.col("date_uploaded"), F.col("rule_name")
+
+    def as_number(bound: str) -> Column:
+        since_1970 = F.col(bound).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+        seconds = since_1970.cast("decimal(20, 6)").cast("double")
+        is_time = F.col("data_type") == "timestamp_ntz"
+        return F.when(is_time, seconds).otherwise(F.col(bound).try_cast("double")).alias(bound)
+
+    summaries = []
+    for name in tables:
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet").drop("load")
+        schema_path = f"{schema_dir or f'{output_dir}/schemas'}/{name}"
+        if schema_dir is None:
+            baseline = table.where(day.isNull() | (day < baseline_end)).drop(day)
+            infer_schema(baseline).write.mode("overwrite").options(**CSV_OPTIONS).csv(schema_path)
+        schema = spark.read.schema(SAVED_SCHEMA).options(**CSV_READ_OPTIONS, enforceSchema=False)
+        schema = schema.csv(schema_path)
+
+        checked = table.where(day >= baseline_end)
+        failures = enforce_schema(checked, schema).select(F.lit(name).alias("table_name"), "*")
+        failures_path = f"{output_dir}/schema_failures/{name}"
+        failures.write.mode("overwrite").parquet(failures_path)
+        counts = (
+            spark.read.schema(failures.schema)
+            .parquet(failures_path)
+            .groupBy("column_name")
+            .agg(
+                F.count_if(rule == "not_null").alias("n_null_failures"),
+                F.count_if(rule == "at_least").alias("n_below"),
+                F.count_if(rule == "at_most").alias("n_above"),
+                F.count_distinct("organization").alias("n_organizations"),
+            )
+        )
+        summaries.append(
+            schema.join(counts, "column_name", "left").select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                "is_nullable",
+                as_number("lower_bound"),
+                as_number("upper_bound"),
+                F.lit(checked.count()).cast("bigint").alias("n_checked"),
+                *[F.coalesce(count, F.lit(0)).alias(count) for count in counts.columns[1:]],
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def infer_schema(baseline: DataFrame) -> DataFrame:
+    """A row per column of any table: its type, whether it may be null, and its bounds, if any."""
+    columns = []
+    for column in baseline.schema:
+        has_bounds = isinstance(column.dataType, NumericType | TimestampNTZType)
+        bounded = F.col(column.name) if has_bounds else F.lit(None).cast("double")
+        is_nullable = F.count(column.name) < F.greatest(F.count("*"), F.lit(1))
+        columns.append(
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
+                is_nullable.alias("is_nullable"),
+                F.min(bounded).cast("string").alias("lower_bound"),
+                F.max(bounded).cast("string").alias("upper_bound"),
+            )
+        )
+    return baseline.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def enforce_schema(table: DataFrame, saved_schema: DataFrame) -> DataFrame:
+    """Every cell that breaks a saved schema. The table's first column names the organization."""
+    columns = saved_schema.collect()
+    schema = Schema(
+        types={column.column_name: column.data_type for column in columns},
+        allow_extra_columns=True,
+        not_null=tuple(column.column_name for column in columns if not column.is_nullable),
+        at_least={c.column_name: c.lower_bound for c in columns if c.lower_bound},
+        at_most={c.column_name: c.upper_bound for c in columns if c.upper_bound},
+    )
+    return table.select(table[0].alias("organization"), broken_rules(table, schema))
+
+
 def custom_rule_check(
-    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, Column]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[tuple[str, Column | str]] | None = None,
+    sql_rules: Sequence[str] = (),
 ) -> DataFrame:
     """Count, per year, the A-10 rows and agencies that break each of a user's own rules.
 
-    A rule is a name and the condition that a good row meets. Where a blank makes the condition
-    null, the outcome is unknown. Without ``rules``, four standard ones are applied.
+    A rule is a name and the condition that a good row meets, as a column or as SQL text. In
+    ``sql_rules`` it is one text, such as "has_city: length(city) > 0". The outcome is unknown for
+    a row in which any column that the rule names is null. Without rules, four standard ones apply.
     """
+    if sql_rules:
+        rules = [*(rules or ()), *(rule.partition(":")[::2] for rule in sql_rules)]
     if rules is None:
         rules = [
             ("general_below_one", sum(F.col(name).cast(EXACT) for name in SIZE_COLUMNS) < 1),
@@ -311,10 +429,15 @@ def custom_rule_check(
         raise ValueError("Give at least one rule, and each rule its own name.")
 
     facilities = spark.read.parquet(f"{data_dir}/a10_facilities.parquet")
-    outcomes = [
-        F.struct(F.lit(name).alias("rule_name"), condition.alias("holds"))
-        for name, condition in rules
-    ]
+    outcomes = []
+    for name, condition in rules:
+        condition = F.expr(condition) if isinstance(condition, str) else condition
+        # With AND and OR a null need not make the condition null, so its columns are looked up.
+        analyzed = facilities.select(condition)._jdf.queryExecution().analyzed()
+        named = analyzed.references().iterator()
+        while named.hasNext():
+            condition = F.when(F.col(named.next().name()).isNotNull(), condition)
+        outcomes.append(F.struct(F.lit(name).alias("rule_name"), condition.alias("holds")))
     holds = F.col("holds")
     return (
         facilities.select("report_year", "agency", F.inline(F.array(*outcomes)))

@@ -2,7 +2,7 @@
 
 from formcheck.operators.uploads_sql import CURRENT_A30
 from formcheck.plans.schema_rules import A10_SCHEMA, A30_SCHEMA
-from formcheck.sources.forms import A30_VEHICLES
+from formcheck.sources.forms import A30_VEHICLES, EXPENSES, FINANCIALS, INVENTORY, SERVICE, Sheet
 
 _FACILITY_COUNTS = """under_200_vehicles, from_200_to_300_vehicles, over_300_vehicles,
     heavy_maintenance_facilities, total_facilities"""
@@ -95,3 +95,31 @@ FROM (
     holds FOR rule_name IN (general_below_one, total_is_whole, total_positive, state_is_ca))
 GROUP BY ALL
 """
+
+
+def _inferred_rules(sheet: Sheet, name: str, data_type: str) -> str:
+    value = {"string": "NULL", "timestamp_ntz": f"epoch({name})"}.get(data_type, name) + "::DOUBLE"
+    return f"""(
+    WITH rules AS (
+        SELECT coalesce(bool_or({name} IS NULL), true) AS is_nullable,
+            min({value}) AS lower_bound, max({value}) AS upper_bound
+        FROM {sheet.table} WHERE coalesce(date_uploaded < DATE '2023-09-15', true)
+    ), cells AS (
+        SELECT {sheet.organization_column} AS sender, {name} IS NULL AND NOT is_nullable AS blank,
+            {value} < lower_bound AS below, {value} > upper_bound AS above
+        FROM {sheet.table}, rules WHERE date_uploaded >= DATE '2023-09-15'
+    )
+    SELECT '{sheet.table}' AS table_name, '{name}' AS column_name, * FROM rules, (
+        SELECT count(*) AS n_checked, count(*) FILTER (blank) AS n_null_failures,
+            count(*) FILTER (below) AS n_below, count(*) FILTER (above) AS n_above,
+            count(DISTINCT sender) FILTER (blank OR below OR above) AS n_organizations
+        FROM cells
+    )
+)"""
+
+
+INFER_AND_ENFORCE_SCHEMAS = " UNION ALL ".join(
+    _inferred_rules(sheet, name, data_type)
+    for sheet in (SERVICE, EXPENSES, FINANCIALS, INVENTORY, A30_VEHICLES)
+    for name, data_type in sheet.columns.items()
+)

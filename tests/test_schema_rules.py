@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from formcheck.plans import schema_rules, schema_rules_sql
 from formcheck.plans.schema_rules import Schema, broken_rules
 from tests.results import assert_matches_sql, bag, read_csv
-from tests.tables import write_tables
+from tests.tables import OCT_9, vehicle, write_tables
 
 STATEMENTS = {
     schema_rules.validate_a10_schema: schema_rules_sql.VALIDATE_A10_SCHEMA,
@@ -12,6 +12,7 @@ STATEMENTS = {
     schema_rules.profile_a10_columns: schema_rules_sql.PROFILE_A10_COLUMNS,
     schema_rules.profile_a30_columns: schema_rules_sql.PROFILE_A30_COLUMNS,
     schema_rules.check_against_inferred_schema: schema_rules_sql.CHECK_AGAINST_INFERRED_SCHEMA,
+    schema_rules.infer_and_enforce_schemas: schema_rules_sql.INFER_AND_ENFORCE_SCHEMAS,
     schema_rules.custom_rule_check: schema_rules_sql.CUSTOM_RULE_CHECK,
 }
 
@@ -71,3 +72,42 @@ def test_users_bring_their_own_rules(spark, tmp_path):
     assert result.collect() == [(2021, "has_city", 1, 3, 1, 1)]
     with pytest.raises(ValueError, match="its own name"):
         schema_rules.custom_rule_check(spark, data_dir, [rule, rule])
+
+
+def test_a_rule_is_unknown_if_any_column_that_it_names_is_null(spark, tmp_path):
+    data_dir = write_tables(tmp_path, a10_facilities=[{"report_year": 2021, "do_owned": 1.0}])
+    either = ("either", (F.col("pt_owned") > 0) | (F.col("do_owned") > 0))
+    as_text = ["both: pt_owned > 0 AND do_owned > 5", "one: do_owned > length('city')"]
+    result = schema_rules.custom_rule_check(spark, data_dir, [either], as_text)
+    assert sorted(row[1:5] for row in result.collect()) == [
+        ("both", 0, 0, 1),
+        ("either", 0, 0, 1),
+        ("one", 0, 1, 0),
+    ]
+
+
+def test_an_edited_schema_is_enforced_in_a_later_run(spark, tmp_path):
+    rows = [
+        vehicle("a", "V", seating_capacity=8.0),
+        vehicle("b", None, seating_capacity=8.0, date_uploaded=OCT_9),
+        vehicle("c", "V", seating_capacity=20.0, date_uploaded=OCT_9),
+    ]
+    data_dir = write_tables(tmp_path, a30_vehicles=rows)
+
+    def failures(schema_dir=None):
+        arguments = (spark, data_dir, data_dir, ["a30_vehicles"])
+        schema_rules.infer_and_enforce_schemas(*arguments, schema_dir=schema_dir)
+        return sorted(spark.read.parquet(f"{data_dir}/schema_failures/a30_vehicles").collect())
+
+    blank = ("a30_vehicles", "b", "vin", "not_null", None)
+    assert failures() == [blank, ("a30_vehicles", "c", "seating_capacity", "at_most", "20.0")]
+
+    (saved,) = tmp_path.glob("schemas/a30_vehicles/*.csv")
+    edited = tmp_path / "edited/a30_vehicles/schema.csv"
+    edited.parent.mkdir(parents=True)
+    edited.write_text(saved.read_text().replace("8.0,8.0", "8.0,49"))
+    assert failures(f"{tmp_path}/edited") == [blank]
+
+    edited.write_text(f"{saved.read_text()}color,string,true,,\n")
+    with pytest.raises(ValueError, match="lacks.*color"):
+        failures(f"{tmp_path}/edited")
