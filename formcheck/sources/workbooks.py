@@ -7,11 +7,12 @@ order, so the position of each declared column is found once per worksheet and j
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcheck.sources.folders import new_run_folder
+from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import CLOSED_YEAR, FORMS, OPEN_YEAR, SHEETS, Sheet
 
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -227,3 +228,89 @@ def cell_cast_failures(
         .parquet(quarantine_path)
         .select("sheet_id", "row_no", F.inline("misfits"))
     )
+
+
+def landing_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = OPEN_YEAR
+) -> DataFrame:
+    """Account for every landed worksheet and row: what the intake takes, what it skips, and why.
+
+    Rows of a taken sheet are blank, of an organization that is not on the allow-list, of one that
+    is missing from the form's roster sheet, or accepted. Skipped worksheets are written to a list.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_run_folder(spark, "landing_audit")
+    landed_sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
+    rows = spark.read.parquet(f"{data_dir}/landed_rows.parquet")
+    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
+
+    sheet_name = F.col("sheet_name")
+    dated = reduce(
+        DataFrame.unionByName,
+        [
+            dated_workbooks(landed_sheets, form.file_prefix.format(year=year)).select(
+                "sheet_id",
+                F.struct("folder", F.lit(name).alias("form")).alias("series"),
+                "file_date",
+                sheet_name.isin([sheet.name for sheet in form.sheets]).alias("is_declared"),
+                (sheet_name == form.roster.name).alias("is_roster"),
+            )
+            for name, form in FORMS.items()
+        ],
+    )
+    newest = dated.groupBy(F.col("series").alias("own")).agg(F.max("file_date").alias("newest"))
+    dated = dated.join(newest, F.col("series").eqNullSafe(F.col("own")))
+    closed_file = f"{FORMS['RR-20'].file_prefix.format(year=year - 1)}.xlsx"
+    outcome = (
+        F.when(F.col("file_name") == closed_file, "closed_year")
+        .when(F.col("series").isNull(), "unknown_file")
+        .when(F.col("file_date") < F.col("newest"), "superseded")
+        .when(~F.col("is_declared"), "undeclared_sheet")
+        .otherwise("taken")
+    )
+    described = ["sheet_id", "folder", "file_name", "sheet_name", "form", "outcome"]
+    sheets = (
+        landed_sheets.join(dated, "sheet_id", "left")
+        .withColumns({"form": F.col("series.form"), "outcome": outcome})
+        .select(*described, "is_roster", "headings")
+        .checkpoint()
+    )
+    is_taken = F.col("outcome") == "taken"
+    (
+        sheets.where(~is_taken)
+        .select(described)
+        .orderBy("folder", "file_name", "sheet_name")
+        .write.mode("overwrite")
+        .options(**CSV_OPTIONS)
+        .csv(f"{output_dir}/skipped_worksheets")
+    )
+
+    # Every sheet declares the organization first. Rows are counted by it before they are judged.
+    sender = F.get("cells", F.get("positions", 0)).alias("organization")
+    senders = (
+        locate_cells(sheets.where(is_taken), rows, SHEETS.values())
+        .groupBy("sheet_id", "form", "is_roster", sender)
+        .count()
+        .checkpoint()
+    )
+    listed = organizations.select(F.trim("organization").alias("organization"))
+    listed = listed.withColumn("listed", F.lit(True))
+    rosters = senders.groupBy("form", "organization").agg(F.bool_or("is_roster").alias("submits"))
+    fates = ["n_unlisted", "n_not_submitting", "n_accepted"]
+    fate = F.when(F.col("listed").isNull(), fates[0]).when(~F.col("submits"), fates[1])
+    verdicts = (
+        senders.join(listed.distinct(), "organization", "left")
+        .join(rosters, ["form", "organization"], "left")
+        .withColumn("fate", fate.otherwise(fates[2]))
+        .groupBy("sheet_id")
+        .agg(*[F.sum(F.when(F.col("fate") == name, F.col("count"))).alias(name) for name in fates])
+    )
+    sizes = rows.groupBy("sheet_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(~F.exists("cells", F.isnotnull)).alias("n_blank")
+    )
+    return (
+        sheets.select(described)
+        .join(sizes, "sheet_id", "left")
+        .join(verdicts, "sheet_id", "left")
+        .fillna(0)
+    )

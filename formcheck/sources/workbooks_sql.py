@@ -1,6 +1,6 @@
 """What the workbook jobs return, stated as plainly as possible in DuckDB SQL for the tests."""
 
-from formcheck.sources.forms import SHEETS, Sheet
+from formcheck.sources.forms import FORMS, SHEETS, Sheet
 
 # The type that a cell fits, the narrowest first.
 CELL_FIT = r"""CASE
@@ -118,3 +118,32 @@ CELL_CAST_FAILURES = f"""
 SELECT sheet_id, row_no, column_name, declared_type, cell AS cell_text
 FROM {_DECLARED_CELLS} WHERE NOT fits
 """
+
+_FORM_SHEETS = " UNION ALL ".join(
+    f"""SELECT sheet_id, '{name}' AS form, sheet_name = '{form.roster.name}' AS is_roster,
+        list_contains({[sheet.name for sheet in form.sheets]}, sheet_name) AS is_declared,
+        file_date < max(file_date) OVER (PARTITION BY folder) AS is_old
+    FROM {dated_sheets(form.file_prefix.format(year=2023), newest_only=False)}"""
+    for name, form in FORMS.items()
+)
+
+LANDING_AUDIT = f"""
+WITH sheets AS (
+    SELECT *, CASE WHEN file_name = 'Annual_Report_Rural_2022.xlsx' THEN 'closed_year'
+        WHEN form IS NULL THEN 'unknown_file' WHEN is_old THEN 'superseded'
+        WHEN is_declared THEN 'taken' ELSE 'undeclared_sheet' END AS outcome
+    FROM landed_sheets LEFT JOIN ({_FORM_SHEETS}) USING (sheet_id)
+), senders AS (
+    SELECT DISTINCT sheet_id, row_no, bool_or(is_roster) OVER (PARTITION BY form, cell) AS submits,
+        coalesce(cell IN (SELECT trim(organization, ' ') FROM organizations), false) AS is_listed
+    FROM {_DECLARED_CELLS} JOIN sheets USING (sheet_id)
+    WHERE outcome = 'taken' AND column_name IN ('organization', 'organization_legal_name')
+)
+SELECT sheet_id, folder, file_name, sheet_name, form, outcome, count(row_no) AS n_rows,
+    count(*) FILTER (list_count(cells) = 0) AS n_blank,
+    count(*) FILTER (NOT is_listed) AS n_unlisted,
+    count(*) FILTER (is_listed AND NOT submits) AS n_not_submitting,
+    count(*) FILTER (is_listed AND submits) AS n_accepted
+FROM sheets LEFT JOIN landed_rows USING (sheet_id) LEFT JOIN senders USING (sheet_id, row_no)
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from tests.tables import landing, write_tables
 STATEMENTS = {
     workbooks.latest_file_per_form: workbooks_sql.LATEST_FILE_PER_FORM,
     workbooks.sanitize_sheet_headings: workbooks_sql.SANITIZE_SHEET_HEADINGS,
+    workbooks.landing_audit: workbooks_sql.LANDING_AUDIT,
     workbooks.sheet_column_check: workbooks_sql.SHEET_COLUMN_CHECK,
     workbooks.sheet_schema_drift: workbooks_sql.SHEET_SCHEMA_DRIFT,
     workbooks.cell_cast_failures: workbooks_sql.CELL_CAST_FAILURES,
