@@ -12,6 +12,7 @@ from formcheck.plans import (
     facilities,
     financial,
     fleet,
+    follow_up,
     issues,
     models,
     runs,
@@ -29,6 +30,7 @@ JOBS = (
     workbooks.sheet_column_check,
     workbooks.sheet_schema_drift,
     workbooks.cell_cast_failures,
+    workbooks.landing_audit,
     intake.ingest_annual_report,
     intake.ingest_fleet_forms,
     intake.ingest_facility_form,
@@ -68,6 +70,7 @@ JOBS = (
     schema_rules.profile_a10_columns,
     schema_rules.profile_a30_columns,
     schema_rules.check_against_inferred_schema,
+    schema_rules.infer_and_enforce_schemas,
     schema_rules.custom_rule_check,
     submissions.latest_submission,
     submissions.submission_coverage,
@@ -80,7 +83,11 @@ JOBS = (
     submissions.organization_alias_groups,
     runs.findings_scorecard,
     runs.daily_intake_and_check,
+    runs.api_intake_and_check,
     runs.check_ledger_upsert,
+    follow_up.findings_with_figures,
+    follow_up.carry_over_agency_responses,
+    follow_up.finding_follow_up,
     issues.issue_analysis_report,
     issues.issues_per_year,
     issues.issue_share_by_year,
@@ -126,7 +133,7 @@ OPTION_TYPES = {
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*"},
 }
 # These stamp what is stored, so a scheduled run must never fall back on the default.
-REQUIRED_DATES = ("upload_date", "run_date")
+REQUIRED_DATES = ("upload_date", "run_date", "today")
 
 
 def build_parser() -> argparse.ArgumentParser:

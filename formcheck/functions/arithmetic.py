@@ -35,3 +35,14 @@ def percentage(part: Column, whole: Column, decimals: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, rounded half-even; null if ``whole`` is 0."""
     scale = 10**decimals
     return F.rint(F.try_divide(part, whole) * 100 * scale) / scale
+
+
+def figure_text(value: Column, is_whole: bool = False) -> Column:
+    """A figure as reports show it: plain digits, and unless it is whole, one decimal or two."""
+    digits = value.try_cast(DecimalType(38, 0 if is_whole else 2)).cast("string")
+    return (
+        F.when(F.isnan(value), "nan")
+        .when(value == float("inf"), "inf")
+        .when(value == float("-inf"), "-inf")
+        .otherwise(digits if is_whole else F.regexp_replace(digits, r"0\z", ""))
+    )

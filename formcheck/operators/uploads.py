@@ -91,7 +91,9 @@ def finished_versions(spark: SparkSession, table_dir: str, before: float = math.
     return [folder for folder in folders if int(folder.rpartition("=")[2]) < before]
 
 
-def read_versions(spark: SparkSession, table_dir: str, schema: str, folders: list[str]) -> DataFrame:
+def read_versions(
+    spark: SparkSession, table_dir: str, schema: str, folders: list[str]
+) -> DataFrame:
     """The rows in some version folders of a table, possibly none, with their ``version``."""
     reader = spark.read.schema(f"{schema}, version bigint")
     return reader.option("basePath", table_dir).parquet(*folders) if folders else reader.parquet()
@@ -122,7 +124,7 @@ def upserted_rows(
 def compact_upserts(
     spark: SparkSession, table_dir: str, schema: str, keys: list[str], before: int
 ) -> None:
-    """Once enough versions have piled up, write the rows that count ``before`` one as a snapshot."""
+    """Once enough versions have piled up, fold those ``before`` a number into a snapshot."""
     _, folders = _snapshot_and_later_versions(spark, table_dir, before)
     if len(folders) >= VERSIONS_PER_SNAPSHOT:
         present = upserted_rows(spark, table_dir, schema, keys, before=before)

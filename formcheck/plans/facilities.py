@@ -151,7 +151,7 @@ def facility_check_report(
     )
     readme = spark.range(1, numPartitions=1).select(F.lit(REPORT_README))
     readme.write.mode("overwrite").text(f"{output_dir}/facility_check_report/readme")
-    return findings
+    return findings.drop("value_checked")
 
 
 def facility_findings(cleaned: DataFrame, this_year: int, last_year: int) -> DataFrame:
@@ -171,35 +171,38 @@ def facility_findings(cleaned: DataFrame, this_year: int, last_year: int) -> Dat
         )
     )
 
-    def finding(name, value_this, problem=None, value_last=None) -> Column:
+    def finding(name, value_this, value_checked, problem=None, value_last=None) -> Column:
         return F.struct(
             F.lit(name).alias("check_name"),
             value_this.cast("bigint").alias("value_this"),
             F.lit(value_last).cast("bigint").alias("value_last"),
-            F.lit(problem).cast("string").alias("problem"),
+            value_checked.alias("value_checked"),
+            F.concat(value_checked, F.lit(". "), F.lit(problem).cast("string")).alias("problem"),
         )
 
     total, general, general_last = F.col("total"), F.col("general"), F.col("general_last")
-    whole = finding("Whole Number Facilities", total)
+    total_text = F.format_string("Total Facilities: %s", total)
+    whole = finding("Whole Number Facilities", total, total_text)
     non_zero = finding(
         "Non-zero Facilities",
         total,
-        F.when(total == 0, "No facility is reported. Explain where vehicles are kept up."),
+        total_text,
+        F.when(total == 0, "Explain where vehicles are kept up."),
     )
     general_purpose = finding(
         F.when(general > 1, "Multiple Gen Purpose Facilities")
         .when(general == 0, "Non-zero Gen Purpose Facilities")
         .otherwise("Gen Purpose Facilities"),
         general,
-        F.when(
-            (general > 1) | (general == 0),
-            "One general-purpose facility is usual. Confirm the number.",
-        ),
+        F.format_string("Gen Purpose Facilities: %s", general),
+        F.when((general > 1) | (general == 0), "One is usual. Confirm the number."),
     )
+    both_years = f"%s in {this_year}, %s in {last_year} (Gen Purpose Facilities)"
     comparison = finding(
         "Comparison to last yr: Gen Purpose Facilities",
         general,
-        F.when(general != general_last, "The number is not last year's. Explain why."),
+        F.format_string(both_years, general, general_last),
+        F.when(general != general_last, "Explain why the number changed."),
         general_last,
     )
     checks = F.array(whole, non_zero, general_purpose, F.when(F.col("in_both_years"), comparison))
@@ -211,6 +214,7 @@ def facility_findings(cleaned: DataFrame, this_year: int, last_year: int) -> Dat
             "value_this",
             "value_last",
             F.when(F.col("problem").isNull(), "pass").otherwise("fail").alias("check_status"),
+            "value_checked",
             F.coalesce("problem", F.lit("")).alias("description"),
         )
     )

@@ -41,18 +41,19 @@ SELECT organization, 'Whole Number Facilities' AS check_name, t AS value_this,
 FROM agencies
 UNION ALL
 SELECT organization, 'Non-zero Facilities', t, NULL, if(t = 0, 'fail', 'pass'),
-    if(t = 0, 'No facility is reported. Explain where vehicles are kept up.', '')
+    if(t = 0, 'Total Facilities: 0. Explain where vehicles are kept up.', '')
 FROM agencies
 UNION ALL
 SELECT organization,
     CASE WHEN g > 1 THEN 'Multiple ' WHEN g = 0 THEN 'Non-zero ' ELSE '' END
         || 'Gen Purpose Facilities',
     g, NULL, if(g > 1 OR g = 0, 'fail', 'pass'),
-    if(g > 1 OR g = 0, 'One general-purpose facility is usual. Confirm the number.', '')
+    if(g > 1 OR g = 0, 'Gen Purpose Facilities: ' || g || '. One is usual. Confirm the number.', '')
 FROM agencies
 UNION ALL
 SELECT organization, 'Comparison to last yr: Gen Purpose Facilities', g, l,
-    if(g = l, 'pass', 'fail'), if(g = l, '', 'The number is not last year''s. Explain why.')
+    if(g = l, 'pass', 'fail'), if(g = l, '', printf(
+        '%d in 2021, %d in 2020 (Gen Purpose Facilities). Explain why the number changed.', g, l))
 FROM agencies WHERE in_both_years
 """
 

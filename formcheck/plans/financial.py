@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.functions.arithmetic import EXACT
+from formcheck.functions.arithmetic import EXACT, figure_text
 from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import (
@@ -31,6 +31,14 @@ WATCHED_FUNDS = (RURAL_GRANT, OCCASIONAL_FUNDS, "fare_revenues")
 OPERATING_TOTALS_CHECK = "RR20F-001OA"
 CAPITAL_TOTALS_CHECK = "RR20F-001C"
 NEW_VEHICLES_CHECK = "RR20F-182"
+# How a report says what each of them compared, in the names of the form's fields.
+COMPARED = {
+    OPERATING_TOTALS_CHECK: (
+        "Total_Annual_Revenues_Expended = $%s,Total_Annual_Expenses_by_Mode = $%s"
+    ),
+    CAPITAL_TOTALS_CHECK: "Total_Annual_Expenses_by_Mode = %s,by funding source = %s",
+    NEW_VEHICLES_CHECK: "New fleet OOPA=%s, Total_Annual_Expenses_by_Mode = $%s",
+}
 # The ownership code of vehicles that a public agency owns outright.
 OWNED_OUTRIGHT = "OOPA"
 
@@ -72,12 +80,15 @@ def financial_check_report(
     skipped.write.mode("overwrite").options(**CSV_OPTIONS).csv(
         f"{output_dir}/financial_check_skips/run_date={run_date}"
     )
-    return findings
+    return findings.drop("value_checked")
 
 
 def count_new_vehicles(inventory: DataFrame, year: int) -> DataFrame:
     """Count per organization the distinct rows, of any upload, of owned vehicles new in a year."""
-    bought = F.col("ownership_type").contains(OWNED_OUTRIGHT) & (F.year("in_service_date") == year)
+    # A range reaches the scan, which the year of a timestamp does not.
+    start, end = (F.lit(f"{y:04}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+    is_new = (F.col("in_service_date") >= start) & (F.col("in_service_date") < end)
+    bought = F.col("ownership_type").contains(OWNED_OUTRIGHT) & is_new
     new = inventory.where(bought).select(*INVENTORY.columns, "date_uploaded").distinct()
     new = new.select("organization", F.lit(1).alias("n"))
     everyone = inventory.select("organization", F.lit(0).alias("n"))
@@ -118,12 +129,13 @@ def financial_findings(
 def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> DataFrame:
     """Compare each watched fund with last year, for organizations that reported in both years."""
     fund, this, last = F.col("column_name"), F.col("this"), F.col("last")
+    compared = F.format_string(f"{this_year} = %d, {last_year} = %d", this, last)
     problem = F.when(
         (fund != OCCASIONAL_FUNDS) & ((this == 0) != (last == 0)),
-        "The amount went from or to zero since last year. Explain why.",
+        F.format_string("The amount went from or to zero (%s). Explain why.", compared),
     ).when(
         (this != 0) & (F.abs(this) == F.abs(last)),
-        "The amount is unchanged since last year. Confirm that it was not copied over.",
+        F.format_string("The amount is unchanged (%s). Confirm that it is no copy.", compared),
     )
     return (
         funding_totals(current, WATCHED_FUNDS, this=this_year, last=last_year)
@@ -134,6 +146,7 @@ def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> Dat
             this.cast("double").alias("value_a"),
             last.cast("double").alias("value_b"),
             F.when(problem.isNull(), "pass").otherwise("fail").alias("check_status"),
+            compared.alias("value_checked"),
             F.coalesce(problem, F.lit("")).alias("description"),
         )
     )
@@ -169,20 +182,31 @@ def _totals_findings(current: DataFrame, new_vehicles: DataFrame) -> DataFrame:
 
     check, a, b = F.col("check_name"), F.col("value_a"), F.col("value_b")
     on_vehicles = check == NEW_VEHICLES_CHECK
+    texts = figure_text(a, is_whole=True), figure_text(b, is_whole=True)
+    vehicle_texts = texts[0], figure_text(b)
+    value_checked = F.coalesce(
+        *[
+            F.when(check == name, F.format_string(wording, *own_texts))
+            for (name, wording), own_texts in zip(COMPARED.items(), (texts, texts, vehicle_texts))
+        ]
+    )
     problem = (
         F.when(
             (check == OPERATING_TOTALS_CHECK) & (a != b),
-            "Operating revenues expended differ from the operating expenses of all modes.",
+            F.format_string("Operating revenues expended are $%s, but expenses are $%s.", *texts),
         )
         .when(
             (check == CAPITAL_TOTALS_CHECK) & (a != b),
-            "The capital expenses of all modes differ from the sum of their funding sources.",
+            F.format_string("Capital expenses are $%s, but their sources add up to $%s.", *texts),
         )
         .when(
             on_vehicles & (a == 0),
-            "The inventory has no newly owned vehicle to hold against capital expenses.",
+            F.format_string("%s vehicles were bought, with $%s of capital spent.", *vehicle_texts),
+        )
+        .when(
+            on_vehicles & (b == 0),
+            F.format_string("Vehicles bought: %s, but capital expenses are $%s.", *vehicle_texts),
         )
-        .when(on_vehicles & (b == 0), "Vehicles were bought, but capital expenses are zero.")
     )
     status = (
         F.when(b.isNull(), "skipped")
@@ -193,7 +217,8 @@ def _totals_findings(current: DataFrame, new_vehicles: DataFrame) -> DataFrame:
     return (
         sides.select("organization", F.inline(F.array(*rows)))
         .where(~on_vehicles | a.isNotNull())
-        .withColumns({"check_status": status, "description": F.coalesce(problem, F.lit(""))})
+        .withColumns({"check_status": status, "value_checked": value_checked})
+        .withColumn("description", F.coalesce(problem, F.lit("")))
     )
 
 

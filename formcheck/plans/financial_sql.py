@@ -30,29 +30,31 @@ SELECT organization, column_name AS check_name,
         WHEN column_name <> 'other_directly_generated_funds' AND (value_a = 0) <> (value_b = 0)
             THEN 'fail'
         ELSE 'pass' END AS check_status,
-    CASE WHEN check_status = 'pass' THEN ''
+    printf(CASE WHEN check_status = 'pass' THEN ''
         WHEN 0 IN (value_a, value_b)
-            THEN 'The amount went from or to zero since last year. Explain why.'
-        ELSE 'The amount is unchanged since last year. Confirm that it was not copied over.'
-    END AS description
+            THEN 'The amount went from or to zero (2023 = %d, 2022 = %d). Explain why.'
+        ELSE 'The amount is unchanged (2023 = %d, 2022 = %d). Confirm that it is no copy.'
+    END, a.amount, b.amount) AS description
 FROM {_FUNDING_TOTALS} a JOIN {_FUNDING_TOTALS} b USING (organization, column_name)
 WHERE a.fiscal_year = 2023 AND b.fiscal_year = 2022
 UNION ALL
 SELECT organization, 'RR20F-001OA', round_even(revenues, 0) AS a, round_even(expenses, 0) AS b,
     if(a = b, 'pass', 'fail'),
-    if(a = b, '', 'Operating revenues expended differ from the operating expenses of all modes.')
+    if(a = b, '', printf(
+        'Operating revenues expended are $%d, but expenses are $%d.', a::BIGINT, b::BIGINT))
 FROM sides WHERE side = 'Operating'
 UNION ALL
 SELECT organization, 'RR20F-001C', round_even(expenses, 0) AS a, round_even(sources, 0) AS b,
     if(a = b, 'pass', 'fail'),
-    if(a = b, '', 'The capital expenses of all modes differ from the sum of their funding sources.')
+    if(a = b, '', printf(
+        'Capital expenses are $%d, but their sources add up to $%d.', a::BIGINT, b::BIGINT))
 FROM sides WHERE side = 'Capital'
 UNION ALL
 SELECT organization, 'RR20F-182', n_new, expenses,
     CASE WHEN n_new = 0 THEN 'warning' WHEN expenses = 0 THEN 'fail' ELSE 'pass' END,
-    CASE WHEN n_new = 0
-            THEN 'The inventory has no newly owned vehicle to hold against capital expenses.'
-        WHEN expenses = 0 THEN 'Vehicles were bought, but capital expenses are zero.' ELSE '' END
+    CASE WHEN n_new = 0 THEN '0 vehicles were bought, with $' || expenses || ' of capital spent.'
+        WHEN expenses = 0 THEN 'Vehicles bought: ' || n_new || ', but capital expenses are $0.0.'
+        ELSE '' END
 FROM sides JOIN fleets USING (organization) WHERE side = 'Capital'
 """
 

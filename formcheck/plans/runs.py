@@ -5,22 +5,42 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.operators.uploads import finished_versions, upserted_rows
+from formcheck.operators.uploads import (
+    compact_upserts,
+    compare_submissions,
+    finished_versions,
+    latest_upload,
+    rows_of,
+    upserted_rows,
+)
 from formcheck.plans.facilities import PUBLISHED_YEAR, facility_findings, label_ownership
 from formcheck.plans.financial import count_new_vehicles, financial_findings
 from formcheck.plans.fleet import fleet_findings, match_vehicles
 from formcheck.plans.service import current_sheets, least_figures, service_findings
-from formcheck.sources.folders import new_run_folder
-from formcheck.sources.forms import FINANCIALS, OPEN_YEAR, REQUIRED_MEASURES, SEASON_END
-from formcheck.sources.intake import VERDICTS_SCHEMA, ingest_forms
+from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
+from formcheck.sources.forms import FINANCIALS, OPEN_YEAR, REQUIRED_MEASURES, SEASON_END, SERVICE
+from formcheck.sources.intake import VERDICTS_SCHEMA, ingest_forms, open_load
+from formcheck.sources.report_api import RR20_VARIANTS, header_columns, parse_pulls, report_schema
 
 DAILY_FINDINGS_SCHEMA = (
     "organization string, check_name string, verdict string, value_a double, value_b double, "
-    "check_status string, previous_status string, description string"
+    "check_status string, previous_status string, value_checked string, description string"
+)
+API_FINDINGS_SCHEMA = (
+    "organization string, check_name string, mode_name string, pull_id bigint, verdict string, "
+    "value_this double, value_last double, check_status string"
 )
+# The service measures, and what the reporting service calls them.
+API_MEASURES = {
+    "annual_vrm": "AnnualVRM",
+    "annual_vrh": "AnnualVRH",
+    "annual_upt": "AnnualUPT",
+    "sponsored_upt": "SponsoredUPT",
+    "vomx": "VOMX",
+}
 # A run in mid-season, and one that sees every upload.
 LEDGER_RUNS = (date(2023, 9, 25), date.max)
 LEDGER_SCHEMA = (
@@ -138,32 +158,28 @@ def daily_intake_and_check(
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     ingest_forms(spark, data_dir, warehouse_dir, ["RR-20"], year, run_date, FINANCIALS)
 
-    # Versions of the findings are run dates without their hyphens.
-    findings_dir, version = f"{warehouse_dir}/financial_findings", int(f"{run_date:%Y%m%d}")
-    earlier_runs = finished_versions(spark, findings_dir, before=version)
-    last_run = max((int(folder.rpartition("=")[2]) for folder in earlier_runs), default=0)
-    load_day = F.coalesce(F.translate("load", "-", "").try_cast("int"), F.lit(0))
+    version_path, is_unchecked = _next_run(spark, f"{warehouse_dir}/financial_findings", run_date)
     senders = (
         spark.read.schema(f"{VERDICTS_SCHEMA}, load string")
         .parquet(f"{warehouse_dir}/intake_log/financials")
-        .where((load_day > last_run) & F.col("verdict").isin("new", "changed"))
+        .where(is_unchecked & F.col("verdict").isin("new", "changed"))
         .groupBy("organization")
         .agg(F.min_by("verdict", "load").alias("verdict"))
+        .checkpoint()
     )
 
-    is_sender = F.col("organization_legal_name").eqNullSafe(F.col("organization"))
     financials = (
         spark.read.schema(f"{FINANCIALS.table_schema}, load string")
         .parquet(f"{warehouse_dir}/financials.parquet")
         .where(F.col("fiscal_year").isin(year, year - 1))
-        .join(senders, is_sender, "left_semi")
-        .checkpoint()
     )
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
-    new_vehicles = count_new_vehicles(inventory, year).checkpoint()
+    names = senders.select("organization")
+    financials = rows_of(financials, "organization_legal_name", names).checkpoint()
+    new_vehicles = count_new_vehicles(rows_of(inventory, "organization", names), year).checkpoint()
 
     was_checked = F.col("check_status") != "skipped"
-    before = financials.where(load_day <= last_run)
+    before = financials.where(~is_unchecked)
     previous = (
         financial_findings(before, new_vehicles, year, year - 1)
         .where(was_checked)
@@ -176,14 +192,142 @@ def daily_intake_and_check(
     )
 
     # A sender without findings gets a row with a null check_name, which withdraws its old ones.
-    version_path = f"{findings_dir}/version={version}"
     senders.join(findings, "organization", "left").write.mode("overwrite").parquet(version_path)
     return (
         spark.read.schema(DAILY_FINDINGS_SCHEMA)
         .parquet(version_path)
         .where(F.col("check_name").isNotNull())
-        .drop("description")
+        .drop("value_checked", "description")
+    )
+
+
+def api_intake_and_check(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    year: int = OPEN_YEAR,
+    run_date: date = SEASON_END,
+) -> DataFrame:
+    """Take service figures from pulled report documents, then check those who sent news.
+
+    An organization's newest document counts. If its lines differ from the stored ones, they are
+    appended to ``service_data`` as a load, just like a workbook's. The senders' findings replace
+    their earlier ones in ``service_findings``; what a stopped run took in is checked by the next.
+    """
+    ensure_checkpoint_dir(spark)
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    _ingest_pulled_service(spark, data_dir, warehouse_dir, year, run_date)
+
+    version_path, is_unchecked = _next_run(spark, f"{warehouse_dir}/service_findings", run_date)
+    senders = (
+        spark.read.schema(f"{VERDICTS_SCHEMA}, pull_id bigint, load string")
+        .parquet(f"{warehouse_dir}/intake_log/service_data")
+        .where(is_unchecked & (F.col("verdict") != "unchanged") & F.col("pull_id").isNotNull())
+        .groupBy("organization")
+        .agg(
+            F.max_by("pull_id", "load").alias("pull_id"),
+            F.min_by("verdict", "load").alias("verdict"),
+        )
     )
+    sheets = current_sheets(spark, data_dir, [year, year - 1], year, warehouse_dir, among=senders)
+    findings = service_findings(least_figures(*sheets), [(year, year - 1)])
+
+    # A sender without findings gets a row with a null check_name, which withdraws its old ones.
+    senders.join(findings, "organization", "left").write.mode("overwrite").parquet(version_path)
+    written = spark.read.schema(API_FINDINGS_SCHEMA).parquet(version_path)
+    return written.where(F.col("check_name").isNotNull())
+
+
+def _ingest_pulled_service(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, year: int, run_date: date
+) -> None:
+    """Quarantine unreadable pulls, log a verdict per listed sender, and append what is news."""
+    pulls = spark.read.parquet(f"{data_dir}/api_reports.parquet")
+    organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
+    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
+
+    is_readable = F.col("report").isNotNull()
+    tables = F.array_compact(F.array(*[f"report.{variant}.Data" for variant in RR20_VARIANTS]))
+    lines = F.filter(F.flatten(tables), lambda line: line["Mode"]["Text"].isNotNull())
+    parsed = (
+        parse_pulls(pulls, report_schema(*RR20_VARIANTS))
+        .withColumns({"lines": lines, "report_json": F.when(~is_readable, F.col("report_json"))})
+        .select("pull_id", "pulled_at", *header_columns(), "lines", "report_json")
+        .checkpoint()
+    )
+    (
+        parsed.where(F.col("report_json").isNotNull())
+        .select("pull_id", "pulled_at", "report_json")
+        .write.mode("overwrite")
+        .parquet(f"{warehouse_dir}/quarantine/service_pulls/run_date={run_date}")
+    )
+
+    listed = organizations.select(F.trim("organization").alias("organization"))
+    newest = (
+        parsed.where(F.col("report_period") == str(year))
+        .groupBy("organization")
+        .agg(F.max(F.struct("last_modified", "pulled_at", "pull_id", "lines")).alias("pull"))
+        .join(listed, "organization", "left_semi")
+        .select("organization", "pull.pull_id", "pull.lines")
+        .where(F.size("lines") > 0)
+        .checkpoint()
+    )
+    (sources,) = newest.agg(F.xxhash64(F.bit_xor(F.xxhash64("pull_id")))).first()
+    load, finished = open_load(spark, SERVICE, data_dir, warehouse_dir, year, run_date, sources)
+    if load in finished:
+        return
+
+    incoming = newest.select("organization", F.inline("lines")).select(
+        "organization",
+        F.col("Mode.Text").alias("mode_name"),
+        *[F.col(key).alias(name) for name, key in API_MEASURES.items()],
+    )
+    table_path = f"{warehouse_dir}/{SERVICE.table}.parquet"
+    loads = [f"{table_path}/{name}" for name in finished]
+    stored, financials = (
+        latest_upload(
+            rows.where(F.col("fiscal_year") == year).withColumnRenamed(
+                "organization_legal_name", "organization"
+            ),
+            ["organization"],
+            among=newest.select("organization"),
+        )
+        for rows in (spark.read.schema(SERVICE.table_schema).parquet(*loads), financials)
+    )
+    comparison = compare_submissions(
+        incoming.distinct(), stored.select(incoming.columns), ["organization"], False
+    )
+    verdicts = comparison.join(newest.drop("lines"), "organization").checkpoint()
+    (
+        verdicts.withColumns({"sheet_name": F.lit(SERVICE.name), "sources": F.lit(sources)})
+        .write.mode("overwrite")
+        .partitionBy("sources")
+        .option("partitionOverwriteMode", "static")
+        .parquet(f"{warehouse_dir}/intake_log/{SERVICE.table}/{load}")
+    )
+
+    # The checks match sheets by common name. Documents have none, so they borrow one.
+    common_name = "common_name_acronym_dba"
+    names = financials.groupBy("organization").agg(F.min(common_name).alias(common_name))
+    accepted = verdicts.where(F.col("verdict") != "unchanged").join(names, "organization", "left")
+    (
+        incoming.join(accepted, "organization")
+        .withColumnRenamed("organization", "organization_legal_name")
+        .withColumns({"fiscal_year": F.lit(year).cast("bigint"), "date_uploaded": F.lit(run_date)})
+        .select(*SERVICE.columns, "date_uploaded")
+        .write.mode("overwrite")
+        .parquet(f"{table_path}/{load}")
+    )
+
+
+def _next_run(spark: SparkSession, findings_dir: str, run_date: date) -> tuple[str, Column]:
+    """Where a run writes its findings, and whether a ``load`` came after the run before it."""
+    # Versions of the findings are run dates without their hyphens.
+    version = int(f"{run_date:%Y%m%d}")
+    earlier_runs = finished_versions(spark, findings_dir, before=version)
+    last_run = max((int(folder.rpartition("=")[2]) for folder in earlier_runs), default=0)
+    load_day = F.translate(F.substring("load", 1, 10), "-", "").try_cast("int")
+    return f"{findings_dir}/version={version}", F.coalesce(load_day, F.lit(0)) > last_run
 
 
 def check_ledger_upsert(
@@ -208,6 +352,8 @@ def check_ledger_upsert(
     )
 
     for run_date in run_dates:
+        version = len(finished_versions(spark, ledger_dir))
+        compact_upserts(spark, ledger_dir, LEDGER_SCHEMA, ["organization"], before=version)
         ledger = upserted_rows(spark, ledger_dir, LEDGER_SCHEMA, ["organization"])
         visible = service.where(F.col("date_uploaded") <= run_date)
         uploaded, checked = F.col("date_uploaded"), F.col("checked_upload")
@@ -226,7 +372,6 @@ def check_ledger_upsert(
                 F.when(F.bool_or(has_blank), "fail").otherwise("pass").alias("check_status"),
             )
         )
-        version = len(finished_versions(spark, ledger_dir))
         entries.write.mode("overwrite").parquet(f"{ledger_dir}/version={version}")
 
     in_last_run = F.col("version") == len(finished_versions(spark, ledger_dir)) - 1

@@ -1,11 +1,13 @@
 """What the recurring runs return, stated as plainly as possible in DuckDB SQL for the tests."""
 
+from formcheck.operators.uploads_sql import CURRENT_FINANCIALS, CURRENT_SERVICE
 from formcheck.plans.facilities_sql import FACILITY_CHECK_REPORT
 from formcheck.plans.financial_sql import FINANCIAL_CHECK_REPORT
 from formcheck.plans.fleet_sql import FLEET_CHECK_REPORT
 from formcheck.plans.service_sql import SERVICE_CHECK_REPORT
-from formcheck.sources.forms import FINANCIALS
-from formcheck.sources.intake_sql import incoming_rows, verdicts
+from formcheck.sources.forms import FINANCIALS, SERVICE_MEASURES
+from formcheck.sources.intake_sql import LISTED_NAMES, incoming_rows, verdicts
+from formcheck.sources.report_api_sql import READABLE_PULLS
 
 FINDINGS_SCORECARD = f"""
 WITH findings(organization, report, status) AS (
@@ -38,6 +40,46 @@ JOIN senders USING (organization)
 LEFT JOIN ({FINANCIAL_CHECK_REPORT}) was USING (organization, check_name)
 """
 
+_CONTENT = f"list_sort(list(DISTINCT (mode_name, {', '.join(SERVICE_MEASURES)})))"
+
+API_INTAKE_AND_CHECK = f"""
+WITH newest AS (
+    FROM {READABLE_PULLS} WHERE report_period = '2023' AND organization IN {LISTED_NAMES}
+    QUALIFY row_number() OVER (
+        PARTITION BY organization
+        ORDER BY last_modified DESC NULLS LAST, pulled_at DESC, pull_id DESC
+    ) = 1
+), incoming AS (
+    SELECT organization AS organization_legal_name, pull_id, line ->> '$.Mode.Text' AS mode_name,
+        (line ->> 'AnnualVRM')::DOUBLE AS annual_vrm, (line ->> 'AnnualVRH')::DOUBLE AS annual_vrh,
+        (line ->> 'AnnualUPT')::DOUBLE AS annual_upt, (line ->> 'VOMX')::DOUBLE AS vomx,
+        (line ->> 'SponsoredUPT')::DOUBLE AS sponsored_upt
+    FROM newest, unnest(['Rural', 'Intercity', 'Urban_Tribal']) variants(kind),
+        unnest(json_extract(doc -> ('ReportingRR20_' || kind), '$.Data[*]')) lines(line)
+    WHERE mode_name IS NOT NULL
+), senders AS (
+    SELECT organization_legal_name, pull_id, if(held IS NULL, 'new', 'changed') AS verdict
+    FROM (SELECT organization_legal_name, pull_id, {_CONTENT} AS sent FROM incoming GROUP BY ALL)
+    LEFT JOIN (
+        SELECT organization_legal_name, {_CONTENT} AS held FROM {CURRENT_SERVICE}
+        WHERE fiscal_year = 2023 GROUP BY ALL
+    ) USING (organization_legal_name)
+    WHERE sent IS DISTINCT FROM held
+), enlarged AS (
+    FROM service_data
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (pull_id), 2023 AS fiscal_year, DATE '2023-11-30' AS date_uploaded
+    FROM incoming SEMI JOIN senders USING (organization_legal_name)
+    LEFT JOIN (
+        SELECT organization_legal_name, min(common_name_acronym_dba) AS common_name_acronym_dba
+        FROM {CURRENT_FINANCIALS} WHERE fiscal_year = 2023 GROUP BY ALL
+    ) USING (organization_legal_name)
+)
+SELECT organization, check_name, mode_name, pull_id, verdict, value_this, value_last, check_status
+FROM (WITH service_data AS (FROM enlarged) FROM ({SERVICE_CHECK_REPORT}))
+JOIN senders ON organization = organization_legal_name
+"""
+
 CHECK_LEDGER_UPSERT = """
 WITH uploads AS (
     SELECT organization_legal_name AS organization, date_uploaded,

@@ -6,17 +6,19 @@ because the regulator asks for an explanation of every large change.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcheck.functions.arithmetic import EXACT, divide, yearly_change
+from formcheck.functions.arithmetic import EXACT, divide, figure_text, yearly_change
 from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import (
     CLOSED_YEAR,
     EXPENSES,
     FINANCIALS,
+    FUNDING_SOURCES,
     OPEN_YEAR,
     RESPONSE_COLUMNS,
     SEASON_END,
@@ -68,29 +70,53 @@ def service_check_report(
         .options(**CSV_OPTIONS)
         .csv(f"{output_dir}/service_check_report/run_date={run_date}")
     )
-    return findings
+    return findings.drop("value_checked")
 
 
 def current_sheets(
-    spark: SparkSession, data_dir: str, years: list[int], open_year: int | None
+    spark: SparkSession,
+    data_dir: str,
+    years: list[int],
+    open_year: int | None,
+    service_dir: str | None = None,
+    among: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The latest service rows of listed organizations, and the latest expense and financial rows.
+    """The latest service, expense and financial rows of listed organizations, or of some of them.
 
     Rows of different sheets belong together only if they share a ``name_key``. In the open year
     that means the same common name. In closed years the sheets often disagree on that name, so
     there all rows have the same key.
     """
+    ensure_checkpoint_dir(spark)
     listed = spark.read.parquet(f"{data_dir}/organizations.parquet").select("organization")
-    service, expenses, financials = (
-        spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+    if among is not None:
+        listed = listed.join(among, "organization", "left_semi")
+    folders = (service_dir or data_dir, data_dir, data_dir)
+    uploads = {
+        sheet.table: spark.read.parquet(f"{folder}/{sheet.table}.parquet")
         .where(F.col("fiscal_year").isin(years))
         .select(*sheet.columns, "date_uploaded")
         .withColumnsRenamed(SHORT_NAMES)
-        for sheet in (SERVICE, EXPENSES, FINANCIALS)
+        for sheet, folder in zip((SERVICE, EXPENSES, FINANCIALS), folders)
+    }
+
+    # One aggregate finds the latest upload of all three sheets.
+    day = F.col("date_uploaded")
+    days = [rows.select(*REPORT, day, F.lit(name).alias("sheet")) for name, rows in uploads.items()]
+    latest = (
+        reduce(DataFrame.unionByName, days)
+        .groupBy(F.col("organization").alias("filer"), F.col("fiscal_year").alias("year"))
+        .agg(*[F.max(F.when(F.col("sheet") == name, day)).alias(name) for name in uploads])
+        .join(listed, F.col("filer") == F.col("organization"), "left_semi")
+        .checkpoint()
+    )
+    # The null-safe key gives each join a shuffle of its own, which adaptive execution can split.
+    same_filer = F.col("organization").eqNullSafe(F.col("filer"))
+    same_report = same_filer & (F.col("fiscal_year") == F.col("year"))
+    service, expenses, financials = (
+        rows.join(latest, same_report & day.eqNullSafe(F.col(name)), "left_semi").distinct()
+        for name, rows in uploads.items()
     )
-    service = latest_upload(service, REPORT, among=listed).distinct()
-    expenses = latest_upload(expenses, REPORT).distinct()
-    financials = latest_upload(financials, REPORT).distinct()
 
     # Inside a struct, a null name equals a null name.
     name_key = F.struct(F.when(F.col("fiscal_year") == open_year, F.col("common_name")))
@@ -235,7 +261,9 @@ def least_figures(service: DataFrame, expenses: DataFrame, financials: DataFrame
         .withColumn("common_name", F.coalesce("common_name", "financials_name"))
     )
 
-    # At most three rows per mode share a common name, one for each sheet it can come from.
+    # At most three rows per mode share a common name, one for each sheet it can come from. So few
+    # are left of an organization that all later windows and aggregates can share one shuffle.
+    lines = lines.repartition("organization")
     all_modes = Window.partitionBy(*REPORT, "operating_capital", "common_name")
     same_mode = all_modes.orderBy("mode_name").rangeBetween(Window.currentRow, Window.currentRow)
     total_miles = F.sum(F.col("miles") * F.col("n_expenses") * F.col("n_financials"))
@@ -345,29 +373,33 @@ def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> D
     change = yearly_change(this, last)
     too_large = change >= F.col("threshold")
     crossed_zero = check.isin(*MEASURE_THRESHOLDS) & ((F.rint(this) == 0) != (F.rint(last) == 0))
-    problem = (
-        F.when(
-            (check == MISSING_DATA_CHECK) & F.col("has_blank"),
-            "Miles, hours, trips or peak vehicles are blank for a mode. Fill them in and resubmit.",
-        )
-        .when(
-            crossed_zero | (too_large & (last == 0)),
-            F.format_string("%s is zero in only one of the two years. Explain why.", check),
-        )
-        .when(
-            change == float("inf"),
-            F.format_string("%s divides by zero this year. Correct the figures or explain.", check),
-        )
+    year = F.col("report_year")
+    year_before = F.coalesce(*[F.when(year == later, earlier) for later, earlier in year_pairs])
+    compared = F.format_string(
+        "%d = %s, %d = %s", year, figure_text(this), year_before, figure_text(last)
+    )
+    complaint = (
+        F.when(crossed_zero | (too_large & (last == 0)), "is zero in only one year. Explain why.")
+        .when(change == float("inf"), "divides by zero this year. Correct the figures or explain.")
         .when(
             too_large,
             F.format_string(
-                "%s moved by %.1f%% since last year; %.0f%% or more needs an explanation.",
-                check,
+                "moved by %.1f%%; %.0f%% or more needs an explanation.",
                 F.rint(change * 1000) / 10,
                 F.col("threshold") * 100,
             ),
         )
     )
+    on_blanks = check == MISSING_DATA_CHECK
+    problem = F.when(
+        on_blanks & F.col("has_blank"),
+        "Miles, hours, trips or peak vehicles are blank for a mode. Fill them in and resubmit.",
+    ).when(
+        F.col("complaint").isNotNull(),
+        F.format_string("%s of %s (%s) %s", check, "mode_name", "value_checked", "complaint"),
+    )
+    value_checked = F.when(on_blanks, "Service data columns").otherwise(compared)
+    checks = checks.withColumns({"value_checked": value_checked, "complaint": complaint})
     return checks.withColumn("problem", problem).select(
         "organization",
         "report_year",
@@ -376,6 +408,7 @@ def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> D
         "value_this",
         "value_last",
         F.when(F.col("problem").isNull(), "pass").otherwise("fail").alias("check_status"),
+        "value_checked",
         F.coalesce("problem", F.lit("")).alias("description"),
     )
 
@@ -468,45 +501,49 @@ def custom_ratio(
     numerator: str = "total_annual_expenses_by_mode",
     denominator: str = "annual_upt",
     result_name: str = "cost_per_trip",
+    operation: str = "mean",
 ) -> DataFrame:
-    """Divide the mean of one form column by that of another, per organization, year and mode.
+    """Divide one form column by another, per organization, year and mode.
 
-    Either column may be a service measure or the mode's operating expenses. Pairing every service
-    row with every expense row would leave both means as they are, so each sheet is averaged first.
+    Either column may be a service measure, the mode's operating expenses, or an amount on the
+    Operating row of the financial sheet, such as the fares. The operation 'mean' divides the two
+    means. 'sum' divides the numerator's total by each value that the denominator has. Each sheet is
+    aggregated on its own, so a row counts once however many rows the other sheets have.
     """
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
-    expenses = spark.read.parquet(f"{data_dir}/expenses_by_mode.parquet")
-    taken = {*service.columns, *expenses.columns, "organization", "numerator", "denominator"}
-    if result_name.lower() in taken:
+    figures = {
+        SERVICE.table: set(SERVICE_MEASURES),
+        EXPENSES.table: {"total_annual_expenses_by_mode"},
+        FINANCIALS.table: {"total_annual_revenues_expended", "fare_revenues", *FUNDING_SOURCES},
+    }
+    taken = {*SERVICE.columns, *FINANCIALS.columns, *REPORT, "numerator", "denominator"}
+    if result_name.lower() in taken | {"date_uploaded"}:
         raise ValueError(f"There already is a column named {result_name!r}.")
-    amount = "total_annual_expenses_by_mode"
-    if unknown := {numerator, denominator} - {*SERVICE_MEASURES, amount}:
-        raise ValueError(f"Not a figure of the service or expense sheet: {sorted(unknown)}")
-
-    service = service.select(*SERVICE.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
-    expenses = expenses.select(*EXPENSES.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
-    mean_service = (
-        latest_upload(service, REPORT)
-        .distinct()
-        .groupBy(*LINE)
-        .agg(*[_exact_mean(name) for name in SERVICE_MEASURES])
-    )
-    mean_expenses = (
-        latest_upload(expenses, REPORT)
-        .where(F.col("operating_capital") == "Operating")
-        .distinct()
-        .groupBy(*LINE)
-        .agg(_exact_mean(amount))
-    )
-    return mean_service.join(mean_expenses, LINE).select(
-        *LINE,
-        F.col(numerator).alias("numerator"),
-        F.col(denominator).alias("denominator"),
-        divide(F.col(numerator), F.col(denominator)).alias(result_name),
-    )
-
+    if unknown := {numerator, denominator}.difference(*figures.values()):
+        raise ValueError(f"Not a figure of form RR-20: {sorted(unknown)}")
+    if operation not in ("mean", "sum"):
+        raise ValueError("The operation is either 'mean' or 'sum'.")
+
+    # Unlike avg over doubles, these are exactly 0 when the values cancel out.
+    total, divisor = (F.sum(F.col(n).cast(EXACT)).cast("double") for n in (numerator, denominator))
+    divisors = F.collect_set(denominator)
+    if operation == "mean":
+        total = F.try_divide(total, F.count(numerator))
+        divisors = F.array(F.try_divide(divisor, F.count(denominator)))
+    aggregates = [(numerator, total.alias("numerator")), (denominator, divisors.alias("divisors"))]
+
+    lines = None
+    for sheet, keys in ((SERVICE, LINE), (EXPENSES, LINE), (FINANCIALS, REPORT)):
+        own = [aggregate for name, aggregate in aggregates if name in figures[sheet.table]]
+        if sheet is FINANCIALS and not own:
+            continue
+        uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+        uploads = uploads.select(*sheet.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
+        rows = latest_upload(uploads, REPORT)
+        if sheet is not SERVICE:
+            rows = rows.where(F.col("operating_capital") == "Operating")
+        summary = rows.distinct().groupBy(*keys).agg(*own) if own else rows.select(keys).distinct()
+        lines = summary if lines is None else lines.join(summary, keys)
 
-def _exact_mean(column: str) -> Column:
-    """A mean that is exactly 0 when the values cancel out, which ``avg`` over doubles is not."""
-    total = F.sum(F.col(column).cast(EXACT)).cast("double")
-    return F.try_divide(total, F.count(column)).alias(column)
+    return lines.select(
+        *LINE, "numerator", F.explode_outer("divisors").alias("denominator")
+    ).withColumn(result_name, divide(F.col("numerator"), F.col("denominator")))

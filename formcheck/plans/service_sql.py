@@ -65,13 +65,14 @@ compared AS (
 SELECT organization, check_name, mode_name, t AS value_this, l AS value_last,
     CASE WHEN crossed_zero OR (NOT isnan(change) AND change >= threshold::DOUBLE) THEN 'fail'
         ELSE 'pass' END AS check_status,
-    CASE WHEN check_status = 'pass' THEN ''
-        WHEN crossed_zero OR l = 0
-            THEN check_name || ' is zero in only one of the two years. Explain why.'
-        WHEN isinf(change)
-            THEN check_name || ' divides by zero this year. Correct the figures or explain.'
-        ELSE printf('%s moved by %.1f%% since last year; %.0f%% or more needs an explanation.',
-            check_name, round_even(change * 1000, 0) / 10, threshold * 100) END AS description
+    if(check_status = 'pass', '', printf(
+        '%s of %s ({this_year} = %s, {this_year - 1} = %s) %s', check_name, mode_name,
+        if(isnan(t) OR t = 0, abs(t), t)::TEXT, if(isnan(l) OR l = 0, abs(l), l)::TEXT,
+        CASE WHEN crossed_zero OR l = 0 THEN 'is zero in only one year. Explain why.'
+            WHEN isinf(change) THEN 'divides by zero this year. Correct the figures or explain.'
+            ELSE printf('moved by %.1f%%; %.0f%% or more needs an explanation.',
+                round_even(change * 1000, 0) / 10, threshold * 100) END
+    )) AS description
 FROM compared
 LEFT JOIN (
     VALUES ('cost_per_hr', 0.30), ('miles_per_veh', 0.20), ('fare_rev_per_trip', 0.25),

@@ -161,7 +161,7 @@ def load_issue_exports(
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """The distinct second lines of a folder's files, any carriage return included, and their files."""
+    """A folder's files, grouped by their second line with any carriage return that ends it."""
     from_the_top = Window.partitionBy("file").orderBy("position")
     layouts = (
         spark.read.text(path, lineSep="\n")

@@ -52,7 +52,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def swap_in(spark: SparkSession, new: str, target: str, archive: str) -> None:
-    """Put a finished folder in the place of ``target``, which is kept as ``archive`` if it exists."""
+    """Put a finished folder in the place of ``target``, keeping any old one as ``archive``."""
     new, target, archive = map(spark._jvm.org.apache.hadoop.fs.Path, (new, target, archive))
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.exists(target) and not files.rename(target, archive):

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from formcheck.plans.facilities import OWNERSHIP_COLUMNS
+from formcheck.plans.follow_up import FINDING
 from formcheck.plans.schema_rules import A10_SCHEMA
 from formcheck.sources.exports import ISSUE_COLUMNS
 from formcheck.sources.forms import (
@@ -46,6 +47,12 @@ SCHEMAS = {
     },
     "landed_rows": {"sheet_id": "bigint", "row_no": "bigint", "cells": TEXTS},
     "api_reports": {"pull_id": "bigint", "pulled_at": "timestamp_ntz", "report_json": "string"},
+    "filled_reports": {
+        "line_id": "bigint",
+        "run_date": "date",
+        **dict.fromkeys([*FINDING, "check_status", "agency_response"], "string"),
+        "response_date": "date",
+    },
     "extract_records": {
         "record_id": "string",
         "base_name": "string",
@@ -220,7 +227,31 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         for pull in pull_rows(*[_messy_document(rng) for _ in range(120)])
     ]
     tables["extract_records"] = 2 * [_messy_record(rng) for _ in range(40)]
-    return write_tables(folder, **tables, **landing(*_messy_worksheets(rng, tables)))
+    tables |= landing(*_messy_worksheets(rng, tables))
+    tables["filled_reports"] = [{**_messy_report_line(rng), "line_id": n} for n in range(400)]
+    return write_tables(folder, **tables)
+
+
+def _messy_report_line(rng: random.Random) -> dict:
+    report_name, check_name, subjects = rng.choice(
+        [
+            ("service", "rev_speed", [None, "Bus", "bus"]),
+            ("financial", "RR20F-001OA", [None, ""]),
+            ("facility", "Non-zero Facilities", [None]),
+            ("fleet", "totals_check", [""]),
+            ("fleet", "vin_check", VINS[:4]),
+        ]
+    )
+    return {
+        "report_name": report_name,
+        "run_date": SEP_1 + timedelta(days=len(report_name) * rng.randrange(5)),
+        "organization": rng.choice(NAMES),
+        "check_name": check_name,
+        "mode_or_vin": rng.choice(subjects),
+        "check_status": rng.choice([None, "pass", "pass", "fail", "Fail", "warning", "N"]),
+        "agency_response": rng.choice([None, None, "", " \v\n", "\xa0", 'Sold, "as is"\nin May']),
+        "response_date": rng.choice([None] * 5 + [SEP_1, OCT_9]),
+    }
 
 
 def _messy_row(rng: random.Random, columns: dict[str, str]) -> dict:

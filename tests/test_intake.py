@@ -176,7 +176,8 @@ def test_closed_year_tables_get_the_narrowest_type_that_fits_all_cells(spark, tm
 
 def test_no_later_intake_touches_a_finished_load(spark, tmp_path):
     def landed(day):
-        name, rows = f"Annual_Report_Rural_2023_2023-11-{day}.xlsx", [["a", "2023", "Bus", str(day)]]
+        name = f"Annual_Report_Rural_2023_2023-11-{day}.xlsx"
+        rows = [["a", "2023", "Bus", str(day)]]
         sheets = [("f", name, s, HEADINGS, rows) for s in ("Modes", "Service Data", "Other Funds")]
         return write_tables(tmp_path / str(day), organizations=listed("a"), **landing(*sheets))
 

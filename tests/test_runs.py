@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from formcheck.operators.uploads import upserted_rows
 from formcheck.plans import runs, runs_sql
 from tests.results import assert_matches_sql
-from tests.tables import OCT_9, SEP_1, SEP_25, landing, listed, report_row, write_tables
+from tests.tables import OCT_9, SEP_1, SEP_25, landing, listed, pull_rows, report_row, write_tables
 
 STATEMENTS = {
     runs.findings_scorecard: runs_sql.FINDINGS_SCORECARD,
     runs.daily_intake_and_check: runs_sql.DAILY_INTAKE_AND_CHECK,
+    runs.api_intake_and_check: runs_sql.API_INTAKE_AND_CHECK,
     runs.check_ledger_upsert: runs_sql.CHECK_LEDGER_UPSERT,
 }
 
@@ -87,3 +88,25 @@ def test_the_ledger_survives_a_stop_and_a_repeated_run(spark, stop_at, tmp_path)
     repeated = runs.check_ledger_upsert(spark, data_dir, warehouse).collect()
     assert sorted(repeated) == [(*entry[:3], "kept", None) for entry in ledger]
     assert spark.read.parquet(f"{warehouse}/check_ledger").count() == 4
+
+
+def test_pulled_figures_are_stored_once_and_checked_after_a_stop(spark, stop_at, tmp_path):
+    table = {"Data": [{"Mode": {"Text": "Bus"}, "VOMX": 2}]}
+    header = {"ReportPeriod": "2023", "ReportingRR20_Rural": table}
+    rows = [report_row(name, common_name_acronym_dba="Go", vomx=2.0) for name in ("same", "first")]
+    data_dir = write_tables(
+        tmp_path / "given",
+        api_reports=pull_rows(*[header | {"Organization": n} for n in ("same", "first")], "{"),
+        organizations=listed("same", "first"),
+        service_data=rows[:1],
+        expenses_by_mode=rows,
+        financials=rows,
+    )
+    for path in ("service_data.parquet/load=2023-11-30", "service_findings/version=20231130"):
+        with stop_at(path):
+            runs.api_intake_and_check(spark, data_dir, str(tmp_path))
+    checked = runs.api_intake_and_check(spark, data_dir, str(tmp_path))
+
+    assert checked.collect() == [("first", "RR20F-179", "", 2, "new", None, None, "fail")]
+    assert spark.read.parquet(f"{tmp_path}/service_data.parquet").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/quarantine/service_pulls").first().pull_id == 3

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcheck.plans import fleet, issues, schema_rules, service, submissions
+from formcheck.plans import financial, fleet, issues, schema_rules, service, submissions
 from formcheck.sources import report_api
 from tests.tables import OCT_9, SEP_1, listed, report_row, write_tables
 
@@ -86,3 +86,24 @@ def test_documents_are_parsed_once(spark, sample_dir, job):
 
 def test_ranking_needs_no_single_partition(spark, sample_dir):
     assert "SinglePartition" not in executed_plan(issues.comment_trail(spark, sample_dir))
+
+
+def test_the_year_of_new_vehicles_reaches_the_scan(spark, settings, sample_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    inventory = spark.read.parquet(f"{sample_dir}/vehicle_inventory.parquet")
+    plan = executed_plan(financial.count_new_vehicles(inventory, 2023))
+    assert "GreaterThanOrEqual(in_service_date,2023-01-01T00:00)" in plan
+
+
+def test_the_service_checks_need_at_most_twenty_shuffles(spark, settings, monkeypatch, sample_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def note_plan(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", note_plan)
+    service.service_check_report(spark, sample_dir)
+    assert 0 < "".join(plans).count("Exchange hashpartitioning") <= 20

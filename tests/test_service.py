@@ -100,3 +100,11 @@ def test_custom_ratio_takes_other_columns_and_refuses_bad_names(spark, tmp_path)
         service.custom_ratio(spark, data_dir, result_name="VOMX")
     with pytest.raises(ValueError, match="Not a figure"):
         service.custom_ratio(spark, data_dir, numerator="mode_name")
+
+
+def test_custom_ratio_can_sum_and_use_the_financial_sheet(spark, tmp_path):
+    data_dir = write_reports(tmp_path, [line("a"), line("a", annual_vrm=2000.0, vomx=3.0)], [])
+    summed = service.custom_ratio(spark, data_dir, "annual_vrm", "vomx", "each", operation="sum")
+    assert sorted(row[3:] for row in summed.collect()) == [(3000, 2, 1500), (3000, 3, 1000)]
+    fares = service.custom_ratio(spark, data_dir, "fare_revenues", result_name="fare_per_trip")
+    assert fares.collect() == [("a", 2023, "Bus", 250, 500, 0.5)]
