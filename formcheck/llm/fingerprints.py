@@ -19,20 +19,13 @@ from formcheck.llm.groups import with_group_aggregates
 from formcheck.llm.words import scramble, small_slices, sorted_sets, split_terms
 from formcheck.sources.folders import ensure_checkpoint_dir
 
-# Articles and auxiliary verbs of English, German, French and Spanish, one language to a line.
+# The most common function words of English, German, French and Spanish, in that order.
 ANCHOR_WORDS = """
     a an the is are was were be has have had can will do does
-    der die das den dem ein eine ist sind war hat wird
-    le la les un une des est sont ont
-    el los las una es son fue
-""".split()
-
-# Their other function words, which a chain steps over as it does over anchors.
-FILLER_WORDS = """
     and or but not of to in on at by for from with as that this it
-    und oder nicht von zu im mit auf für sich
-    et ou pas de du en dans pour sur que qui
-    y o no del al con por para se lo
+    der die das den dem ein eine ist sind war hat wird und oder nicht von zu im mit auf für sich
+    le la les un une des est sont ont et ou pas de du en dans pour sur que qui
+    el los las una es son fue y o no del al con por para se lo
 """.split()
 
 
@@ -41,18 +34,16 @@ def spot_signatures(
     chain_length: int = 3,
     spot_distance: int = 1,
     anchor_words: Sequence[str] = ANCHOR_WORDS,
-    filler_words: Sequence[str] = FILLER_WORDS,
 ) -> Column:
     """A struct of a whole text's sorted 64-bit ``signatures`` and their base64 ``fingerprint``.
 
-    A chain takes every ``spot_distance``-th content word after an anchor, up to ``chain_length`` of
-    them; the end of the text cuts it short. Case and punctuation are ignored. In a text without any
-    anchor, such as a list or another language, every word starts a chain. A null text or one
+    A chain takes every ``spot_distance``-th non-anchor word after its start, up to ``chain_length``
+    of them; the end of the text cuts it short. Case and punctuation are ignored. In a text without
+    any anchor, such as a list or another language, every word starts a chain. A null text or one
     without words has no signatures and the empty fingerprint. Nothing but the text matters, so
     equal texts have equal fingerprints in every table and run.
     """
     anchors = split_terms(pa.array(anchor_words, pa.string())).hashes
-    function_words = split_terms(pa.array([*anchor_words, *filler_words], pa.string())).hashes
 
     def signature_sets(texts: pa.Array) -> pa.ListArray:
         words = split_terms(texts)
@@ -61,8 +52,7 @@ def spot_signatures(
         spots = np.flatnonzero(is_anchor | ~has_anchor[words.text_no])
         text_no = words.text_no[spots]
 
-        is_content = pc.invert(pc.is_in(words.hashes, pa.array(function_words)))
-        content = np.r_[np.flatnonzero(is_content), len(words.hashes)]
+        content = np.r_[np.flatnonzero(~is_anchor), len(words.hashes)]
         next_content = np.searchsorted(content, spots, side="right")
         signatures = words.hashes[spots]
         for link in range(1, chain_length + 1):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from formcheck.llm.fingerprints import (
     ANCHOR_WORDS,
-    FILLER_WORDS,
     match_fingerprints,
     pruned_jaccard,
     spot_signatures,
@@ -19,7 +18,7 @@ def chains(text, length=3, distance=1):
     spots = [n for n, word in enumerate(words) if word in ANCHOR_WORDS] or range(len(words))
     result = set()
     for spot in spots:
-        content = [word for word in words[spot + 1 :] if word not in ANCHOR_WORDS + FILLER_WORDS]
+        content = [word for word in words[spot + 1 :] if word not in ANCHOR_WORDS]
         result.add((words[spot], *content[distance - 1 :: distance][:length]))
     return frozenset(result)
 
