@@ -52,8 +52,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(documents, items).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").cast("long").alias("n_items"),
-        F.col("leaks.item_id").alias("item_ids"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("leaked_items"),
         *strongest,
     )
 

@@ -53,6 +53,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     Returns every row with the columns ``n_words`` and ``n_removed`` added or replaced; other
     columns pass through. A null text stays null and has no words, and a text shorter than a window
     stays whole. Every row is a document, whatever its id, so repeated rows erase each other.
+    ``documents`` must be a stored table, which a retried task reads in the same batches as before.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")

@@ -59,9 +59,11 @@ def test_retrieval_equals_exhaustive_scoring(spark, shard_words):
 def test_sample_leaks_equal_a_plain_search(spark, sample_dir):
     items = [(n, plain(own)) for n, own in sample_rows(sample_dir, "benchmark", "item_id", "text")]
     texts = [(n, plain(text)) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
-    expected = {doc_id: [n for n, item in items if item in text] for doc_id, text in texts}
+    expected = {
+        doc_id: ",".join(str(n) for n, item in items if item in text) for doc_id, text in texts
+    }
     result = benchmark_contamination(spark, sample_dir).collect()
-    assert {row.doc_id: row.item_ids for row in result} == expected
+    assert {row.doc_id: row.leaked_items for row in result} == expected
     assert sum(row.contaminated for row in result) == sum(map(bool, expected.values())) > 0
 
 
