@@ -175,7 +175,9 @@ def daily_intake_and_check(
     )
     inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
     names = senders.select("organization")
-    financials = rows_of(financials, "organization_legal_name", names).checkpoint()
+    # The checks ignore repeats and common names. Folding both away first spreads a large sender.
+    financials = rows_of(financials, "organization_legal_name", names)
+    financials = financials.drop("common_name_acronym_dba").distinct().checkpoint()
     new_vehicles = count_new_vehicles(rows_of(inventory, "organization", names), year).checkpoint()
 
     was_checked = F.col("check_status") != "skipped"

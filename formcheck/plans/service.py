@@ -100,14 +100,20 @@ def current_sheets(
         for sheet, folder in zip((SERVICE, EXPENSES, FINANCIALS), folders)
     }
 
-    # One aggregate finds the latest upload of all three sheets.
-    day = F.col("date_uploaded")
+    # One aggregate finds the latest upload of all three sheets. The allow-list takes part in it as
+    # rows without a sheet, which saves a join.
+    day, sheet_name = F.col("date_uploaded"), F.col("sheet")
+    entries = listed.withColumn("fiscal_year", F.explode(F.lit(list(years))))
     days = [rows.select(*REPORT, day, F.lit(name).alias("sheet")) for name, rows in uploads.items()]
     latest = (
         reduce(DataFrame.unionByName, days)
+        .unionByName(entries, allowMissingColumns=True)
         .groupBy(F.col("organization").alias("filer"), F.col("fiscal_year").alias("year"))
-        .agg(*[F.max(F.when(F.col("sheet") == name, day)).alias(name) for name in uploads])
-        .join(listed, F.col("filer") == F.col("organization"), "left_semi")
+        .agg(
+            F.bool_or(sheet_name.isNull()).alias("is_listed"),
+            *[F.max(F.when(sheet_name == name, day)).alias(name) for name in uploads],
+        )
+        .where(F.col("is_listed"))
         .checkpoint()
     )
     # The null-safe key gives each join a shuffle of its own, which adaptive execution can split.
@@ -261,9 +267,7 @@ def least_figures(service: DataFrame, expenses: DataFrame, financials: DataFrame
         .withColumn("common_name", F.coalesce("common_name", "financials_name"))
     )
 
-    # At most three rows per mode share a common name, one for each sheet it can come from. So few
-    # are left of an organization that all later windows and aggregates can share one shuffle.
-    lines = lines.repartition("organization")
+    # At most three rows per mode share a common name, one for each sheet it can come from.
     all_modes = Window.partitionBy(*REPORT, "operating_capital", "common_name")
     same_mode = all_modes.orderBy("mode_name").rangeBetween(Window.currentRow, Window.currentRow)
     total_miles = F.sum(F.col("miles") * F.col("n_expenses") * F.col("n_financials"))

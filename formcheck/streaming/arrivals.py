@@ -33,6 +33,7 @@ from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_col
 logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
+MAX_BROADCAST_SUBMISSIONS = 200_000
 
 # State is kept for good, so unless the session names a store it goes to disk instead of the heap.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -121,14 +122,15 @@ def stream_intake(
             .where(F.arrays_overlap("new_days", both_days))
             .select(*submission, "previous_day")
         )
-        days = [row[0] for row in affected.select(F.explode(both_days)).distinct().collect()]
-        recent = received.where(day.isin(days)).drop("version")
+        per_day = dict(affected.select(F.explode(both_days)).groupBy("col").count().collect())
+        recent = received.where(day.isin(list(per_day))).drop("version")
+        strategy = "broadcast" if sum(per_day.values()) <= MAX_BROADCAST_SUBMISSIONS else "merge"
 
-        incoming = recent.join(affected, submission, "left_semi")
+        incoming = recent.join(affected.hint(strategy), submission, "left_semi")
         successors = affected.select(
             organization, F.col("previous_day").alias("date_uploaded"), day.alias("next_day")
         )
-        previous = recent.join(successors, submission).select(
+        previous = recent.join(successors.hint(strategy), submission).select(
             *SERVICE.columns, F.col("next_day").alias("date_uploaded")
         )
         verdicts = compare_submissions(incoming, previous, submission, count_stored_repeats=True)
@@ -140,7 +142,7 @@ def stream_intake(
         same_submission = [F.col(f"rows.{k}").eqNullSafe(F.col(f"judged.{k}")) for k in submission]
         (
             recent.alias("rows")
-            .join(verdicts.where(is_version).alias("judged"), same_submission)
+            .join(verdicts.where(is_version).hint(strategy).alias("judged"), same_submission)
             .select("rows.*", "verdict")
             .unionByName(verdicts.where(~is_version), allowMissingColumns=True)
             .write.mode("overwrite")
