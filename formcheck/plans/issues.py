@@ -6,7 +6,9 @@ with the offending values in braces, so blanking the braces gives its generic fo
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,32 +47,45 @@ def issue_analysis_report(
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
     issues = issues.where(F.col("report_year").isin(*years))
 
-    # The texts are by far the largest columns. They are read once, for all three message tables.
-    messages = (
-        with_message_forms(issues)
-        .groupBy("issue_check_id", "descr_novalue", "descr_stripped", "n_comments")
-        .agg(F.count("*").alias("n"))
-        .checkpoint()
-    )
-    is_chosen = F.col("rank_no").isin(*prioritized_ranks)
-    tally = rank_messages(messages, "descr_stripped").checkpoint()
-    marked = tally.withColumn("prioritized", F.when(is_chosen, "yes").otherwise("no"))
-
-    per_year = issues.groupBy("report_year").agg(F.count("*").alias("n"))
-    per_check = yearly_counts(issues, "issue_check_id", years)
-    tables = {
-        "issues_per_year": per_year.orderBy("report_year"),
-        "issues_by_check_and_year": per_check.orderBy(F.desc("total"), "issue_check_id"),
-        "issues_by_reporter": rank_reporters(issues, years).orderBy("rank_no").drop("rank_no"),
-        "messages_with_modes": rank_messages(messages, "descr_novalue").orderBy("rank_no"),
-        "messages": tally.orderBy("rank_no"),
-        "comment_trail": rank_comment_trails(messages).orderBy("rank_no"),
-        "prioritized": marked.where(is_chosen).orderBy("rank_no"),
-    }
-    for name, table in tables.items():
+    def write(name: str, table: DataFrame) -> None:
         table.write.mode("overwrite").options(**CSV_OPTIONS).csv(
             f"{output_dir}/issue_analysis_report/{name}"
         )
+
+    def write_counts() -> None:
+        counts = issues.groupBy("report_year", "issue_check_id", "reporter").count().checkpoint()
+        n = F.col("count")
+        per_year = counts.groupBy("report_year").agg(F.sum(n).alias("n"))
+        per_check = yearly_counts(counts, "issue_check_id", years, n)
+        per_reporter = rank_reporters(counts, years, n)
+        write("issues_per_year", per_year.orderBy("report_year"))
+        write("issues_by_check_and_year", per_check.orderBy(F.desc("total"), "issue_check_id"))
+        write("issues_by_reporter", per_reporter.orderBy("rank_no").drop("rank_no"))
+
+    def write_details(messages: DataFrame) -> None:
+        write("messages_with_modes", rank_messages(messages, "descr_novalue").orderBy("rank_no"))
+        write("comment_trail", rank_comment_trails(messages).orderBy("rank_no"))
+
+    # The log is scanned twice, for its keys and for its texts. What follows from these aggregates
+    # is too small to fill a cluster, so the tables are made side by side.
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        counted = pool.submit(in_thread(write_counts))
+        messages = (
+            with_message_forms(issues)
+            .groupBy("issue_check_id", "descr_novalue", "descr_stripped", "n_comments")
+            .agg(F.count("*").alias("n"))
+            .checkpoint()
+        )
+        detailed = pool.submit(in_thread(write_details), messages)
+
+        is_chosen = F.col("rank_no").isin(*prioritized_ranks)
+        tally = rank_messages(messages, "descr_stripped").checkpoint()
+        marked = tally.withColumn("prioritized", F.when(is_chosen, "yes").otherwise("no"))
+        write("messages", tally.orderBy("rank_no"))
+        write("prioritized", marked.where(is_chosen).orderBy("rank_no"))
+        counted.result()
+        detailed.result()
     return marked
 
 
@@ -87,22 +102,27 @@ def with_message_forms(issues: DataFrame) -> DataFrame:
     )
 
 
-def yearly_counts(issues: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
-    """Count the issues with a check id per key: a column per year, null for none, and a total."""
+def yearly_counts(
+    issues: DataFrame, key: str, years: Sequence[int], n: Column | int = 1
+) -> DataFrame:
+    """Count the issues with a check id per key: a column per year, null for none, and a total.
+
+    Each row stands for ``n`` issues.
+    """
     year = F.col("report_year")
     return (
         issues.where(F.col("issue_check_id").isNotNull() & year.isin(*years))
         .groupBy(key)
         .agg(
-            *[F.sum(F.when(year == wanted, 1)).alias(f"n_{wanted}") for wanted in years],
-            F.count("*").alias("total"),
+            *[F.sum(F.when(year == wanted, n)).alias(f"n_{wanted}") for wanted in years],
+            F.sum(F.lit(n)).alias("total"),
         )
     )
 
 
-def rank_reporters(issues: DataFrame, years: Sequence[int]) -> DataFrame:
+def rank_reporters(issues: DataFrame, years: Sequence[int], n: Column | int = 1) -> DataFrame:
     """The yearly counts per reporter, ranked by total, with the cumulative share of all issues."""
-    counts = yearly_counts(issues, "reporter", years)
+    counts = yearly_counts(issues, "reporter", years, n)
     ranked = rank_with_totals(counts, [F.desc("total"), F.asc_nulls_last("reporter")], ["total"])
     cumulative_pct = percentage(F.col("running_total"), F.col("overall_total"), decimals=1)
     return ranked.select(*counts.columns, cumulative_pct.alias("cumulative_pct"), "rank_no")
