@@ -120,10 +120,16 @@ def financial_findings(
 ) -> DataFrame:
     """The outcome of every financial check: 'pass', 'fail', 'warning' or 'skipped'."""
     year = F.col("fiscal_year")
-    current = latest_upload(financials.where(year.isin(this_year, last_year)), ANNUAL_REPORT_KEY)
-    funding = _funding_findings(current, this_year, last_year)
-    totals = _totals_findings(current.where(year == this_year), new_vehicles)
-    return totals.unionByName(funding)
+    # In these few columns a large sender's rows are mostly equal. They would compress too well for
+    # adaptive execution to notice and split them, so they are folded before the join.
+    funds = (
+        financials.where(year.isin(this_year, last_year))
+        .select(*ANNUAL_REPORT_KEY, "date_uploaded", *WATCHED_FUNDS)
+        .distinct()
+    )
+    funding = _funding_findings(latest_upload(funds, ANNUAL_REPORT_KEY), this_year, last_year)
+    current = latest_upload(financials.where(year == this_year), ANNUAL_REPORT_KEY)
+    return _totals_findings(current, new_vehicles).unionByName(funding)
 
 
 def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> DataFrame:
