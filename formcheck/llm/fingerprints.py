@@ -3,6 +3,9 @@
 Common words such as articles mark running prose and are rare in menus and advertising. Each one is
 an *anchor*, and together with the next content words it forms a signature. A text's fingerprint is
 its set of signatures, so two pages with the same article match whatever frame they are in.
+
+To match a corpus, sets are partitioned by length and indexed under their rarest signatures. Only
+sets that meet there are compared, and the result is a class per document instead of a row per pair.
 """
 
 import base64
@@ -12,10 +15,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.llm.groups import with_group_aggregates
+from formcheck.llm.groups import complete_components, with_group_aggregates
 from formcheck.llm.words import scramble, small_slices, sorted_sets, split_terms
 from formcheck.sources.folders import ensure_checkpoint_dir
 
@@ -29,6 +32,12 @@ ANCHOR_WORDS = """
 """.split()
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
+    """Per document, the class of documents that carry the same prose."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return match_fingerprints(documents, min_percent)
+
+
 def spot_signatures(
     text: Column,
     chain_length: int = 3,
@@ -84,74 +93,101 @@ def pruned_jaccard(a: Column, b: Column, threshold: float = 0.0) -> Column:
     return F.when(longer == 0, 1.0).when(shorter / longer < threshold, 0.0).otherwise(similarity)
 
 
-def match_fingerprints(documents: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Find all documents whose fingerprints have a similarity of ``threshold`` or more.
+def match_fingerprints(documents: DataFrame, min_percent: int = 80) -> DataFrame:
+    """A row per input row: ``doc_id``, ``n_signatures`` and ``class_id``.
+
+    Two documents match if their signatures have a Jaccard similarity of ``min_percent`` or more.
+    ``class_id`` is the least id that matches lead to. The search is exact: no match is lost.
 
-    Returns the members (``doc_id``, ``class_id``), where a class holds the documents with one
-    fingerprint under their least id, and all links between classes (``a`` < ``b``, ``likeness``).
-    Only ``doc_id`` and ``text`` are read. Rows without an id or without words are in neither
-    result, and repeated rows are repeated members.
+    A null text or one without words matches nothing. Rows that share an id are one document,
+    matched through any of its texts. A row without an id cannot be referred to and has a null
+    class. Only ``doc_id`` and ``text`` are read.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("The threshold must lie between 0 and 1.")
+    if not 0 < min_percent < 100:
+        raise ValueError("The least similarity must lie between 0 and 100 percent.")
     ensure_checkpoint_dir(documents.sparkSession)
+    node, length, threshold = F.col("node"), F.col("length"), min_percent / 100
+    spots = spot_signatures(F.col("text")).alias("spots")
     prints = (
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", spot_signatures(F.col("text")).alias("spots"))
-        .select("doc_id", "spots.signatures", F.sha2("spots.fingerprint", 256).alias("digest"))
+        documents.select(F.col("doc_id").cast("long").alias("node"), spots)
+        .select("node", "spots.signatures", F.unhex(F.md5("spots.fingerprint")).alias("digest"))
+        .withColumn("length", F.size("signatures").cast("long"))
         .checkpoint()
-        .where(F.size("signatures") > 0)
     )
-    members = with_group_aggregates(
-        prints,
-        "digest",
-        spread_by=F.col("doc_id"),
-        aggregates=[F.min("doc_id").alias("class_id")],
-        having=F.lit(True),
-    ).checkpoint()
-    classes = members.where(F.col("doc_id") == F.col("class_id")).dropDuplicates(["digest"])
+    matchable = prints.where(node.isNotNull() & (length > 0))
+
+    # Equal fingerprints match outright, and only the first of them is searched for.
+    copies = (
+        with_group_aggregates(
+            matchable.select("digest", "node"),
+            "digest",
+            spread_by=node,
+            aggregates=[F.min(node).alias("first"), F.max(node).alias("last")],
+            having=F.col("first") < F.col("last"),
+        )
+        .where(node != F.col("first"))
+        .select("node", "digest", "first")
+        .checkpoint()
+    )
+    one_text = ["node", "digest"]
+    originals = matchable.join(copies, one_text, "left_anti")
 
     # Put each set in order, rarest signature first. Two similar sets then have a signature in
-    # common among their first few. Signatures of one class alone lead that order and match nothing.
-    length = F.col("length")
+    # common among their first few. Signatures of one set alone lead that order and match nothing.
     shared = with_group_aggregates(
-        classes.withColumn("length", F.size("signatures")).select(
-            "class_id", "digest", "length", F.explode("signatures").alias("signature")
-        ),
+        originals.select(*one_text, "length", F.explode("signatures").alias("signature")),
         "signature",
-        spread_by=F.col("class_id"),
-        aggregates=[F.count("*").alias("n_classes")],
-        having=F.col("n_classes") > 1,
+        spread_by=node,
+        aggregates=[F.count("*").alias("n_sets")],
+        having=F.col("n_sets") > 1,
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_classes", "signature")))["signature"]
-    n_first = F.size("by_rarity") - F.ceil(threshold * length - 1e-9).cast("int") + 1
-    # Lengths within a factor of the threshold fall into the same partition or into neighbors.
+    by_rarity = F.sort_array(F.collect_set(F.struct("n_sets", "signature")))["signature"]
+    n_first = F.size("by_rarity") - F.ceil(min_percent * length / 100).cast("int") + 1
+    # Lengths within a factor of the threshold fall into the same partition or into neighbors, so
+    # a set is entered in its own partition and in the next.
     partition = F.floor(F.log(length) / (1e-9 - math.log(threshold)))
-    index = (
-        shared.groupBy("class_id", "digest", "length")
+    entries = (
+        shared.groupBy(*one_text, "length")
         .agg(by_rarity.alias("by_rarity"))
-        .select(
-            "class_id",
-            partition.alias("partition"),
-            F.explode(F.slice("by_rarity", 1, F.greatest(n_first, F.lit(0)))).alias("signature"),
-        )
+        .withColumn("signature", F.explode(F.slice("by_rarity", 1, F.greatest(n_first, F.lit(0)))))
+        .withColumn("partition", F.explode(F.array(partition, partition + 1)))
+        .select(F.xxhash64("partition", "signature").alias("entry"), "node")
         .checkpoint()
     )
-    probes = index.select(
-        F.col("class_id").alias("probe_id"),
-        F.explode(F.array("partition", F.col("partition") + 1)).alias("partition"),
-        "signature",
+
+    # Two long texts meet under thousands of signatures. Naming a bucket by a hash of its members
+    # makes one bucket of all those.
+    bucket = F.xxhash64(F.sum(F.xxhash64(node).cast("decimal(38, 0)"))).alias("bucket")
+    members = (
+        with_group_aggregates(
+            entries,
+            "entry",
+            spread_by=node,
+            aggregates=[bucket, F.min(node).alias("center"), F.max(node).alias("last")],
+            having=F.col("center") < F.col("last"),
+        )
+        .select("bucket", "node", "center")
+        .distinct()
+        .checkpoint()
     )
-    ids = "class_id", "probe_id"
-    sets = classes.select("class_id", "signatures")
+    sets = originals.join(members.select("node").distinct(), "node", "left_semi")
+    sets = sets.select("node", "signatures").distinct().checkpoint()
+
+    # One comparison per set, with the least id that it meets, holds most families together.
+    likeness = pruned_jaccard(F.col("signatures"), F.col("center_signatures"), threshold)
     links = (
-        index.join(probes.hint("merge"), ["partition", "signature"])
-        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
-        .where(F.col("a") < F.col("b"))
-        .distinct()
-        .join(sets.toDF("a", "a_set"), "a")
-        .join(sets.toDF("b", "b_set"), "b")
-        .withColumn("likeness", pruned_jaccard(F.col("a_set"), F.col("b_set"), threshold))
-        .where(F.col("likeness") > 0)
+        members.where(node != F.col("center"))
+        .groupBy("node")
+        .agg(F.min("center").alias("center"))
+        .join(sets.hint("merge"), "node")
+        .join(sets.toDF("center", "center_signatures").hint("merge"), "center")
+        .where(likeness > 0)
+        .select("node", "center")
+        .union(copies.select("node", "first"))
+    )
+    classes = complete_components(links, members, sets, lambda own: own, min_percent)
+    return (
+        prints.select("node", length.alias("n_signatures"))
+        .join(classes, "node", "left")
+        .select(node.alias("doc_id"), "n_signatures", F.coalesce("root", "node").alias("class_id"))
     )
-    return members.select("doc_id", "class_id"), links.select("a", "b", "likeness")

@@ -1,9 +1,21 @@
-"""Group-wide aggregates on every row, for groups that are too large for a window."""
+"""Working on groups that are too large for one task: their aggregates, and their similar sets."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcheck.llm.words import expand
+from formcheck.operators.matching import connected_components
+
 SALTS = 4096
+# About how many hashes the centers of a tile have, and how many its members.
+TILE_HASHES = 500_000
+
+# Turns contents, such as texts, into the distinct 64-bit hashes of each.
+SetsOf = Callable[[pa.Array], pa.ListArray]
 
 
 def with_group_aggregates(
@@ -25,3 +37,130 @@ def with_group_aggregates(
     )
     # Spark underestimates exploded rows, so it is told not to broadcast either side.
     return salted.join(groups.hint("merge"), [key, "salt"]).drop("salt")
+
+
+def complete_components(
+    links: DataFrame, members: DataFrame, contents: DataFrame, sets_of: SetsOf, min_percent: int
+) -> DataFrame:
+    """Map each ``node`` to the least that it is connected with, its ``root``, which gets no row.
+
+    Nodes are connected by the known ``links`` (two node columns), and wherever two ``members``
+    (``bucket``, ``node``) of a bucket have sets with a Jaccard similarity of ``min_percent`` or
+    more. The sets come from ``contents`` (a node and a content column). A bucket that the known
+    links already hold together costs no comparison.
+    """
+    components = connected_components(links.toDF("a", "b"))
+    component = F.coalesce("root", "node").alias("component")
+    placed = members.join(components, "node", "left").select("bucket", "node", component)
+    missed = _missed_links(placed, contents.toDF("node", "content"), sets_of, min_percent)
+    merges = connected_components(missed)
+    return (
+        components.join(merges.toDF("root", "new_root"), "root", "left")
+        .select("node", F.coalesce("new_root", "root").alias("root"))
+        .unionByName(merges)
+    )
+
+
+def _missed_links(
+    members: DataFrame, contents: DataFrame, sets_of: SetsOf, min_percent: int
+) -> DataFrame:
+    """Links between the components whose members share a bucket and are alike.
+
+    Each member outside a bucket's largest component becomes a center itself. That work grows with
+    the product of outsiders and members, so it is first pruned and then cut into bounded tiles,
+    which return only links that join two components.
+    """
+    node = F.col("node")
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    unsettled = with_group_aggregates(members, "bucket", node, [is_mixed], F.col("is_mixed"))
+    unsettled = unsettled.checkpoint()
+
+    # A passage that many documents quote fills buckets with unrelated ones. Counting the hashes
+    # that a document shares with any other component rules them out without a comparison.
+    set_of = F.arrow_udf(lambda content: sets_of(content), "array<long>")
+    hashes = (
+        contents.join(unsettled.select("node", "component").distinct(), "node")
+        .withColumn("set", set_of("content"))
+        .select("node", "component", F.size("set").alias("size"), "set")
+        .select(F.explode_outer("set").alias("hash"), "node", "component", "size")
+    )
+    hopeful = (
+        with_group_aggregates(hashes, "hash", node, [is_mixed], F.col("is_mixed"))
+        .groupBy("node")
+        .agg(F.count("*").alias("n_shared"), F.min("size").cast("long").alias("size"))
+        .where(100 * F.col("n_shared") >= min_percent * F.col("size"))
+        .join(unsettled, "node")
+        .select("bucket", "node", "component", "size")
+        .checkpoint()
+    )
+
+    total, at_home = F.sum("size"), F.max("size")
+    grids = (
+        hopeful.groupBy("bucket", "component")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("size", "component"))["component"].alias("home"),
+            F.ceil((total - at_home) / TILE_HASHES).alias("n_rows"),
+            F.ceil(total / TILE_HASHES).alias("n_columns"),
+        )
+        .where(F.col("n_rows") > 0)
+        .checkpoint()
+    )
+
+    # A member goes to one column of its bucket's grid, and an outsider to one row as well.
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    row, column = (F.pmod(F.xxhash64(node), name) for name in ("n_rows", "n_columns"))
+    down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda n: tile(n, column))
+    across = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda n: tile(row, n))
+    is_outsider = F.col("component") != F.col("home")
+    tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
+
+    def search_tile(members: pa.Table) -> pa.Table:
+        sets = sets_of(members["content"].combine_chunks())
+        centers = np.flatnonzero(members["is_center"])
+        links = _stars_in_tile(sets, members["component"].to_numpy(), centers, min_percent)
+        a, b = np.array(list(links), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return (
+        hopeful.join(grids, "bucket")
+        .join(contents.hint("merge"), "node")
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_center", is_outsider & (F.col("tile.row") == row))
+        .select("bucket", "tile.*", "component", "is_center", "content")
+        .groupBy("bucket", "row", "column")
+        .applyInArrow(search_tile, "a long, b long")
+    )
+
+
+def _stars_in_tile(
+    sets: pa.ListArray, components: np.ndarray, centers: np.ndarray, min_percent: int
+) -> Iterator[tuple[int, int]]:
+    """Compare each center with all sets exactly, and yield a link whenever components merge.
+
+    The sets are much alike, so each is reduced to how it deviates from the majority. Two sets
+    differ in their deviations, less twice those that they have in common.
+    """
+    sizes, owner = sets.value_lengths().to_numpy(), sets.value_parent_indices().to_numpy()
+    hash_no = sets.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    usual = np.flatnonzero(2 * np.bincount(hash_no) > len(sets))
+    expected = (usual[:, None] * len(sets) + np.arange(len(sets))).ravel()
+    deviations = np.setxor1d(hash_no * len(sets) + owner, expected, assume_unique=True)
+
+    hash_no, owner = np.divmod(deviations, len(sets))
+    n_deviations, n_owners = np.bincount(owner, minlength=len(sets)), np.bincount(hash_no)
+    first_owner = np.cumsum(n_owners) - n_owners
+    by_owner = np.split(hash_no[np.argsort(owner)], np.cumsum(n_deviations))
+    for center in centers:
+        _, at = expand(first_owner[by_owner[center]], n_owners[by_owner[center]])
+        in_common = np.bincount(owner[at], minlength=len(sets))
+        n_different = n_deviations + n_deviations[center] - 2 * in_common
+        union = (n_different + sizes + sizes[center]) // 2
+        is_similar = 100 * (union - n_different) >= min_percent * union.clip(min=1)
+        joined = set(components[is_similar & (components != components[center])])
+        if joined:
+            yield from ((components[center], other) for other in joined)
+            components = np.where(np.isin(components, list(joined)), components[center], components)

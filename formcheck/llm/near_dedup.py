@@ -17,13 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.llm.groups import with_group_aggregates
-from formcheck.llm.words import expand, hash_runs, scramble, small_slices, sorted_sets, split_words
-from formcheck.operators.matching import connected_components
+from formcheck.llm.groups import complete_components, with_group_aggregates
+from formcheck.llm.words import hash_runs, scramble, small_slices, sorted_sets, split_words
 from formcheck.sources.folders import ensure_checkpoint_dir
 
-# About how many shingles the centers of a tile have, and how many its members.
-TILE_SHINGLES = 500_000
 PROBES_AT_ONCE = 8
 
 
@@ -108,16 +105,10 @@ def group_near_duplicates(
         .select("node", "center")
         .union(copies.select("node", "first"))
     )
-    components = connected_components(links.toDF("a", "b"))
 
-    component = F.coalesce("root", "node").alias("component")
-    placed = rays.join(components, "node", "left").select("bucket", "node", component)
-    merges = connected_components(_missed_links(placed, candidates, shingle_words, min_percent))
-    components = (
-        components.join(merges.toDF("root", "new_root"), "root", "left")
-        .select("node", F.coalesce("new_root", "root").alias("root"))
-        .unionByName(merges)
-    )
+    # Two members can be alike though neither is like their center.
+    sets_of = partial(shingle_sets, shingle_words=shingle_words)
+    components = complete_components(links, rays, candidates, sets_of, min_percent)
     return sketches.join(components, "node", "left").select(
         node.alias("doc_id"),
         "n_shingles",
@@ -126,111 +117,6 @@ def group_near_duplicates(
     )
 
 
-def _missed_links(
-    members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int
-) -> DataFrame:
-    """Links between components whose members share a bucket but are unlike its center.
-
-    Each member outside a bucket's largest component becomes a center itself. That work grows with
-    the product of outsiders and members, so it is first pruned and then cut into bounded tiles,
-    which return only links that join two components.
-    """
-    node = F.col("node")
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    unsettled = with_group_aggregates(members, "bucket", node, [is_mixed], F.col("is_mixed"))
-    unsettled = unsettled.checkpoint()
-
-    # A passage that many documents quote fills buckets with unrelated ones. Counting the shingles
-    # that a document shares with any other component rules them out without a comparison.
-    shingles_of = F.arrow_udf(lambda texts: shingle_sets(texts, shingle_words), "array<long>")
-    shingles = (
-        texts.join(unsettled.select("node", "component").distinct(), "node")
-        .withColumn("set", shingles_of("text"))
-        .select("node", "component", F.size("set").alias("size"), "set")
-        .select(F.explode_outer("set").alias("shingle"), "node", "component", "size")
-    )
-    hopeful = (
-        with_group_aggregates(shingles, "shingle", node, [is_mixed], F.col("is_mixed"))
-        .groupBy("node")
-        .agg(F.count("*").alias("n_shared"), F.min("size").cast("long").alias("size"))
-        .where(100 * F.col("n_shared") >= min_percent * F.col("size"))
-        .join(unsettled, "node")
-        .select("bucket", "node", "component", "size")
-        .checkpoint()
-    )
-
-    total, at_home = F.sum("size"), F.max("size")
-    grids = (
-        hopeful.groupBy("bucket", "component")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("size", "component"))["component"].alias("home"),
-            F.ceil((total - at_home) / TILE_SHINGLES).alias("n_rows"),
-            F.ceil(total / TILE_SHINGLES).alias("n_columns"),
-        )
-        .where(F.col("n_rows") > 0)
-        .checkpoint()
-    )
-
-    # A member goes to one column of its bucket's grid, and an outsider to one row as well.
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
-
-    row, column = (F.pmod(F.xxhash64(node), name) for name in ("n_rows", "n_columns"))
-    down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda n: tile(n, column))
-    across = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda n: tile(row, n))
-    is_outsider = F.col("component") != F.col("home")
-    tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
-
-    def search_tile(members: pa.Table) -> pa.Table:
-        sets = shingle_sets(members["text"].combine_chunks(), shingle_words)
-        centers = np.flatnonzero(members["is_center"])
-        links = _stars_in_tile(sets, members["component"].to_numpy(), centers, min_percent)
-        a, b = np.array(list(links), np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    return (
-        hopeful.join(grids, "bucket")
-        .join(texts.hint("merge"), "node")
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("is_center", is_outsider & (F.col("tile.row") == row))
-        .select("bucket", "tile.*", "component", "is_center", "text")
-        .groupBy("bucket", "row", "column")
-        .applyInArrow(search_tile, "a long, b long")
-    )
-
-
-def _stars_in_tile(
-    sets: pa.ListArray, components: np.ndarray, centers: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """Compare each center with all sets exactly, and yield a link whenever components merge.
-
-    The sets are much alike, so each is reduced to how it deviates from the majority. Two sets
-    differ in their deviations, less twice those that they have in common.
-    """
-    sizes, owner = sets.value_lengths().to_numpy(), sets.value_parent_indices().to_numpy()
-    shingle = sets.values.dictionary_encode().indices.to_numpy().astype(np.int64)
-    usual = np.flatnonzero(2 * np.bincount(shingle) > len(sets))
-    expected = (usual[:, None] * len(sets) + np.arange(len(sets))).ravel()
-    deviations = np.setxor1d(shingle * len(sets) + owner, expected, assume_unique=True)
-
-    shingle, owner = np.divmod(deviations, len(sets))
-    n_deviations, n_owners = np.bincount(owner, minlength=len(sets)), np.bincount(shingle)
-    first_owner = np.cumsum(n_owners) - n_owners
-    by_owner = np.split(shingle[np.argsort(owner)], np.cumsum(n_deviations))
-    for center in centers:
-        _, at = expand(first_owner[by_owner[center]], n_owners[by_owner[center]])
-        in_common = np.bincount(owner[at], minlength=len(sets))
-        n_different = n_deviations + n_deviations[center] - 2 * in_common
-        union = (n_different + sizes + sizes[center]) // 2
-        is_similar = 100 * (union - n_different) >= min_percent * union.clip(min=1)
-        joined = set(components[is_similar & (components != components[center])])
-        if joined:
-            yield from ((components[center], other) for other in joined)
-            components = np.where(np.isin(components, list(joined)), components[center], components)
-
-
 def _sketch(
     batches: Iterator[pa.RecordBatch], shingle_words: int, bands: int, band_bins: int
 ) -> Iterator[pa.RecordBatch]:

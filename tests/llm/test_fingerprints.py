@@ -1,16 +1,19 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from formcheck.llm import groups
 from formcheck.llm.fingerprints import (
     ANCHOR_WORDS,
+    fingerprint_classes,
     match_fingerprints,
     pruned_jaccard,
     spot_signatures,
 )
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
 
 def chains(text, length=3, distance=1):
@@ -27,6 +30,16 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
+def brute_force(sets, min_percent):
+    classes = {doc_id: doc_id for doc_id in sets}
+    for (a, a_set), (b, b_set) in combinations(sets.items(), 2):
+        overlap = len(a_set & b_set)
+        if overlap and 100 * overlap >= min_percent * len(a_set | b_set):
+            low, high = sorted((classes[a], classes[b]))
+            classes = {n: low if own == high else own for n, own in classes.items()}
+    return [(n, len(sets[n]), classes[n]) for n in sorted(sets)]
+
+
 def edited_articles():
     rng = random.Random(1)
     vocabulary = ["the", "the", "a", "is", "of", "and", *prose(1, 8).split()]
@@ -50,16 +63,22 @@ def test_likeness_equals_that_of_the_word_chains(spark, length, distance):
     assert [likeness for (likeness,) in result.collect()] == expected
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_matching_loses_no_pair(spark, threshold):
-    rows = list(enumerate(edited_articles()))
-    classes = {}
-    for doc_id, text in rows:
-        classes.setdefault(chains(text), doc_id)
-    pairs = [(classes[a], classes[b], jaccard(a, b)) for a, b in combinations(classes, 2)]
-    members, links = match_fingerprints(documents(spark, rows), threshold)
-    assert sorted(members.collect()) == [(doc_id, classes[chains(text)]) for doc_id, text in rows]
-    assert sorted(links.collect()) == sorted(pair for pair in pairs if pair[2] >= threshold)
+@pytest.mark.parametrize(("min_percent", "tile_hashes"), [(50, 10**6), (80, 100)])
+def test_matching_loses_no_link(spark, monkeypatch, min_percent, tile_hashes):
+    monkeypatch.setattr(groups, "TILE_HASHES", tile_hashes)
+    # In shuffled chains of edits, the least id that a text meets is often too far from it.
+    texts = edited_articles()
+    random.Random(2).shuffle(texts)
+    result = match_fingerprints(documents(spark, list(enumerate(texts))), min_percent)
+    assert sorted(result.collect()) == brute_force(dict(enumerate(map(chains, texts))), min_percent)
+
+
+def test_classes_equal_brute_force(spark, sample_dir):
+    rows = documents(spark, sample_rows(sample_dir, "documents", "doc_id", "text"))
+    prints = rows.select("doc_id", spot_signatures(F.col("text"))["signatures"]).collect()
+    expected = brute_force({doc_id: set(signatures) for doc_id, signatures in prints}, 80)
+    assert any(doc_id != class_id for doc_id, _, class_id in expected)
+    assert sorted(fingerprint_classes(spark, sample_dir).collect()) == expected
 
 
 def test_frames_case_and_punctuation_do_not_matter(spark):
@@ -79,10 +98,15 @@ def test_empty_sets_are_alike_only_among_themselves(spark):
 def test_odd_rows(spark):
     long = prose(1, 100_000).replace(" a", " the a")
     rows = [(1, None), (2, ""), (None, "x"), (3, "x"), (3, "x"), (4, long), (5, f"{long} the end")]
-    members, links = match_fingerprints(with_clashing_columns(documents(spark, rows)))
-    assert sorted(members.collect()) == [(3, 3), (3, 3), (4, 4), (5, 5)]
-    assert [(a, b, 0.99 < likeness < 1) for a, b, likeness in links.collect()] == [(4, 5, True)]
+    # Two texts under one id, and a set that has exactly four of another's five signatures.
+    four = " ".join(f"the {prose(n, 3)}" for n in range(4))
+    rows += [(6, "x"), (6, "y"), (7, "Y!"), (8, four), (9, f"{four} the fifth")]
+    result = match_fingerprints(with_clashing_columns(documents(spark, rows))).collect()
+    assert Counter((row.doc_id, row.class_id) for row in result) == Counter(
+        [(1, 1), (2, 2), (None, None), (3, 3), (3, 3), (4, 4), (5, 4)]
+        + [(6, 3), (6, 3), (7, 3), (8, 8), (9, 8)]
+    )
 
 
 def test_empty_table(spark):
-    assert [table.collect() for table in match_fingerprints(documents(spark, []))] == [[], []]
+    assert match_fingerprints(documents(spark, [])).collect() == []

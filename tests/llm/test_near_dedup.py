@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formcheck.llm import near_dedup
+from formcheck.llm import groups
 from formcheck.llm.near_dedup import (
     group_near_duplicates,
     minhash_signatures,
@@ -38,7 +38,7 @@ def test_report_equals_brute_force(spark, sample_dir):
 
 @pytest.mark.parametrize("tile_shingles", [4_000, 10**6])
 def test_links_between_members_unlike_their_center_are_found(spark, monkeypatch, tile_shingles):
-    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile_shingles)
+    monkeypatch.setattr(groups, "TILE_HASHES", tile_shingles)
     rng = random.Random(1)
     passage = prose(0, 100)
     # Pairs that share large buckets through a passage, but are like nothing else in them.
