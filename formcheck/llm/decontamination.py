@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from formcheck.llm.words import Words, expand, hash_runs, small_slices, split_terms
-from formcheck.sources.folders import ensure_checkpoint_dir
+from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
 
 # The usual BM25 settings for term saturation and length normalization.
 K1, B = 1.2, 0.75
@@ -83,8 +84,9 @@ def find_leaks(
     lie in runs of four, or in all of a shorter one, that the document also has. A retrieved item
     leaks if both overlaps reach ``min_overlap``, or the question's reaches ``min_question_alone``.
 
-    The index is collected and broadcast in shards of about ``shard_words``; BM25's statistics cover
-    all items, so the number of shards does not change the result. Documents are never shuffled.
+    No machine holds more than one shard of the index, of about ``shard_words``. With one shard,
+    documents are never shuffled. Otherwise they are read once per shard, and what was found is
+    joined back by ``doc_id`` and text. BM25's statistics cover all items, so the results agree.
 
     All rows and other columns pass through. A null or empty text has no leaks, nor has any text if
     there are no items. A missing question or answer has a null overlap and leaves the verdict to
@@ -110,35 +112,62 @@ def find_leaks(
         .where(F.size("terms") >= RUN_WORDS)
     )
     n_words, n_pieces = items.agg(F.sum(F.size("terms")), F.sum("n_pieces")).first()
+    no_leaks = F.array().cast(from_arrow_type(LEAKS))
+    documents = documents.drop("leaks").alias("doc")
     if not n_words:
-        return documents.withColumn("leaks", F.array().cast(from_arrow_type(LEAKS)))
+        return documents.withColumn("leaks", no_leaks)
 
     postings = _weighted_postings(items, n_pieces, n_words / n_pieces).checkpoint()
     n_shards = math.ceil(n_words / shard_words)
-    shards = []
-    for shard_no in range(n_shards):
-        in_shard = F.pmod("item_key", F.lit(n_shards)) == shard_no
-        texts = items.where(in_shard).select("item_key", "item_id", "question", "answer").toArrow()
-        if len(texts):
-            index = ItemIndex.build(texts, postings.where(in_shard).toArrow())
-            shards.append(spark.sparkContext.broadcast(vars(index)))
-
-    @F.arrow_udf(from_arrow_type(LEAKS))
-    def leaks_of(texts: pa.Array) -> pa.Array:
-        indexes = [ItemIndex(**shard.value) for shard in shards]
-        leaks = [[] for _ in range(len(texts))]
-        for rows in small_slices(texts):
-            words = split_terms(texts[rows])
-            for index in indexes:
+
+    def broadcast_shards() -> Iterator[Broadcast]:
+        for shard_no in range(n_shards):
+            in_shard = F.pmod("item_key", F.lit(n_shards)) == shard_no
+            own = items.where(in_shard).select("item_key", "item_id", "question", "answer")
+            if len(texts := own.toArrow()):
+                index = ItemIndex.build(texts, postings.where(in_shard).toArrow())
+                yield spark.sparkContext.broadcast(vars(index))
+
+    def leaks_in(shard: Broadcast) -> Column:
+        @F.arrow_udf(from_arrow_type(LEAKS))
+        def search(texts: pa.Array) -> pa.Array:
+            index = ItemIndex(**shard.value)
+            leaks = [[] for _ in range(len(texts))]
+            for rows in small_slices(texts):
+                words = split_terms(texts[rows])
                 for (text_no, item_no), score in index.retrieve(words, min_score).items():
                     question, answer = index.overlaps(words, text_no, item_no)
                     weaker = min(share for share in (question, answer) if share is not None)
                     if weaker >= min_overlap or (question or 0) >= min_question_alone:
                         leak = index.item_ids[item_no], round(score, 9), question, answer
                         leaks[rows.start + text_no].append(leak)
-        return pa.array(leaks, LEAKS)
-
-    return documents.withColumn("leaks", F.sort_array(leaks_of(F.make_valid_utf8("text"))))
+            return pa.array(leaks, LEAKS)
+
+        return search(F.make_valid_utf8("text"))
+
+    if n_shards == 1:
+        leaks = F.array_distinct(leaks_in(next(broadcast_shards())))
+        return documents.withColumn("leaks", F.sort_array(leaks))
+
+    found_dir = new_run_folder(spark, "leaks")
+    digest = F.sha2("doc.text", 256)
+    for pass_no, shard in enumerate(broadcast_shards()):
+        leak = F.explode(leaks_in(shard)).alias("leak")
+        found = documents.select("doc_id", digest.alias("digest"), leak)
+        found.write.parquet(f"{found_dir}/pass_no={pass_no}")
+        shard.destroy()
+    found = (
+        spark.read.schema(found.schema)
+        .parquet(found_dir)
+        .groupBy("doc_id", "digest")
+        .agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+        .alias("found")
+    )
+    same_id = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
+    same_row = same_id & (digest == F.col("found.digest"))
+    return documents.join(found.hint("merge"), same_row, "left").select(
+        "doc.*", F.coalesce("found.leaks", no_leaks).alias("leaks")
+    )
 
 
 def _weighted_postings(items: DataFrame, n_pieces: int, mean_length: float) -> DataFrame:

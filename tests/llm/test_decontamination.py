@@ -90,16 +90,19 @@ def test_hits_are_verified_on_question_and_answer(spark):
     ]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("shard_words", [10**6, 10])
+def test_odd_rows(spark, shard_words):
     item = prose(1, 20)
     items = [(1, item, None), (1, item, None), (None, None, item), (3, None, None), (4, "a b", "")]
     rows = [(1, None), (2, ""), (3, "a b"), (None, item), (5, f"{prose(2, 300_000)} {item}")] * 2
+    rows += [(None, "clean"), (5, "clean")]
     result = find_leaks(
         with_clashing_columns(documents(spark, rows)),
         with_clashing_columns(spark.createDataFrame(items, ITEMS)),
+        shard_words=shard_words,
     ).collect()
-    found = [[leak.item_id for leak in row.leaks] for row in result]
-    assert found == [[], [], [], [None, 1], [None, 1]] * 2
+    found = [((row.doc_id, row.text), tuple(leak.item_id for leak in row.leaks)) for row in result]
+    assert Counter(found) == Counter(zip(rows, [(), (), (), (None, 1), (None, 1)] * 2 + [(), ()]))
     assert_extras_pass_through(result, {"leaks"})
 
 
