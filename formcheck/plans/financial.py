@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.functions.arithmetic import EXACT, figure_text
-from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import (
-    ANNUAL_REPORT_KEY,
     CLOSED_YEAR,
     FUNDING_SOURCES,
     INVENTORY,
@@ -95,23 +93,30 @@ def count_new_vehicles(inventory: DataFrame, year: int) -> DataFrame:
     return new.unionByName(everyone).groupBy("organization").agg(F.sum("n").alias("new_vehicles"))
 
 
-def funding_totals(current: DataFrame, funds: Sequence[str], **years: int) -> DataFrame:
+def funding_totals(financials: DataFrame, funds: Sequence[str], **years: int) -> DataFrame:
     """Whole-dollar totals per organization and fund (``column_name``), a named column per year.
 
     Only distinct values are added up: an amount that stands on both the Operating and the Capital
     row is taken to be the same money, entered twice. A year without rows has a null total.
+
+    Every upload is totaled, and then the latest total is picked; a null date is the earliest. That
+    needs no join, so the rows of a large organization never meet in one task.
     """
-    totals = {
-        name: F.sum(F.when(F.col("fiscal_year") == year, F.col("value").cast(EXACT)))
-        for name, year in years.items()
+    year, upload = F.col("fiscal_year"), ["organization", "fiscal_year", "date_uploaded"]
+    latest_totals = {
+        name: F.max(F.when(year == wanted, F.struct("date_uploaded", "total")))["total"]
+        for name, wanted in years.items()
     }
     return (
-        current.withColumnRenamed("organization_legal_name", "organization")
+        financials.where(year.isin(*years.values()))
+        .withColumnRenamed("organization_legal_name", "organization")
         .fillna(0, list(funds))
-        .unpivot(["organization", "fiscal_year"], list(funds), "column_name", "value")
+        .unpivot(upload, list(funds), "column_name", "value")
         .distinct()
+        .groupBy(*upload, "column_name")
+        .agg(F.sum(F.col("value").cast(EXACT)).alias("total"))
         .groupBy("organization", "column_name")
-        .agg(*[F.bround(total).cast("bigint").alias(name) for name, total in totals.items()])
+        .agg(*[F.bround(total).cast("bigint").alias(name) for name, total in latest_totals.items()])
     )
 
 
@@ -119,20 +124,12 @@ def financial_findings(
     financials: DataFrame, new_vehicles: DataFrame, this_year: int, last_year: int
 ) -> DataFrame:
     """The outcome of every financial check: 'pass', 'fail', 'warning' or 'skipped'."""
-    year = F.col("fiscal_year")
-    # In these few columns a large sender's rows are mostly equal. They would compress too well for
-    # adaptive execution to notice and split them, so they are folded before the join.
-    funds = (
-        financials.where(year.isin(this_year, last_year))
-        .select(*ANNUAL_REPORT_KEY, "date_uploaded", *WATCHED_FUNDS)
-        .distinct()
-    )
-    funding = _funding_findings(latest_upload(funds, ANNUAL_REPORT_KEY), this_year, last_year)
-    current = latest_upload(financials.where(year == this_year), ANNUAL_REPORT_KEY)
-    return _totals_findings(current, new_vehicles).unionByName(funding)
+    funding = _funding_findings(financials, this_year, last_year)
+    totals = _totals_findings(financials.where(F.col("fiscal_year") == this_year), new_vehicles)
+    return totals.unionByName(funding)
 
 
-def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> DataFrame:
+def _funding_findings(financials: DataFrame, this_year: int, last_year: int) -> DataFrame:
     """Compare each watched fund with last year, for organizations that reported in both years."""
     fund, this, last = F.col("column_name"), F.col("this"), F.col("last")
     compared = F.format_string(f"{this_year} = %d, {last_year} = %d", this, last)
@@ -144,7 +141,7 @@ def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> Dat
         F.format_string("The amount is unchanged (%s). Confirm that it is no copy.", compared),
     )
     return (
-        funding_totals(current, WATCHED_FUNDS, this=this_year, last=last_year)
+        funding_totals(financials, WATCHED_FUNDS, this=this_year, last=last_year)
         .where(this.isNotNull() & last.isNotNull())
         .select(
             "organization",
@@ -158,22 +155,26 @@ def _funding_findings(current: DataFrame, this_year: int, last_year: int) -> Dat
     )
 
 
-def _totals_findings(current: DataFrame, new_vehicles: DataFrame) -> DataFrame:
-    """Check one year's Operating and Capital totals, and its capital expenses for new vehicles."""
+def _totals_findings(financials: DataFrame, new_vehicles: DataFrame) -> DataFrame:
+    """Check the totals of a year's latest upload, and its capital expenses for new vehicles."""
     # Where a side has several rows, the least amount counts. A missing side leaves nulls.
     operating = F.col("operating_capital") == "Operating"
     capital = F.col("operating_capital") == "Capital"
     revenues = F.coalesce("total_annual_revenues_expended", F.lit(0.0))
     expenses = F.coalesce("total_annual_expenses_by_mode", F.lit(0.0))
     sources = sum(F.coalesce(name, F.lit(0.0)).cast(EXACT) for name in FUNDING_SOURCES)
+    amounts = F.struct(
+        F.min(F.when(operating, revenues)).alias("operating_revenues"),
+        F.min(F.when(operating, expenses)).alias("operating_expenses"),
+        F.min(F.when(capital, expenses)).alias("capital_expenses"),
+        F.min(F.when(capital, sources.cast("double"))).alias("capital_sources"),
+    )
     sides = (
-        current.groupBy(F.col("organization_legal_name").alias("organization"))
-        .agg(
-            F.min(F.when(operating, revenues)).alias("operating_revenues"),
-            F.min(F.when(operating, expenses)).alias("operating_expenses"),
-            F.min(F.when(capital, expenses)).alias("capital_expenses"),
-            F.min(F.when(capital, sources.cast("double"))).alias("capital_sources"),
-        )
+        financials.groupBy(F.col("organization_legal_name").alias("organization"), "date_uploaded")
+        .agg(amounts.alias("amounts"))
+        .groupBy("organization")
+        .agg(F.max(F.struct("date_uploaded", "amounts")).alias("latest"))
+        .select("organization", "latest.amounts.*")
         .join(new_vehicles, "organization", "left")
     )
     compared = {
@@ -231,8 +232,7 @@ def _totals_findings(current: DataFrame, new_vehicles: DataFrame) -> DataFrame:
 def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Flag organizations that list no rural formula grant among their funds (RR20F-070)."""
     financials = spark.read.parquet(f"{data_dir}/financials.parquet")
-    current = latest_upload(financials.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
-    return funding_totals(current, [RURAL_GRANT], grant_amount=year).select(
+    return funding_totals(financials, [RURAL_GRANT], grant_amount=year).select(
         "organization",
         "grant_amount",
         F.when(F.col("grant_amount") == 0, "fail").otherwise("pass").alias("check_status"),
@@ -242,9 +242,8 @@ def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YE
 def rounded_thousand_check(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Flag funding amounts in whole thousands, which look estimated instead of booked."""
     financials = spark.read.parquet(f"{data_dir}/financials.parquet")
-    current = latest_upload(financials.where(F.col("fiscal_year") == year), ANNUAL_REPORT_KEY)
     looks_estimated = (F.col("amount") != 0) & (F.col("amount") % 1000 == 0)
-    return funding_totals(current, WATCHED_FUNDS, amount=year).select(
+    return funding_totals(financials, WATCHED_FUNDS, amount=year).select(
         "organization",
         "column_name",
         "amount",

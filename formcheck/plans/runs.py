@@ -262,7 +262,7 @@ def _ingest_pulled_service(
         .parquet(f"{warehouse_dir}/quarantine/service_pulls/run_date={run_date}")
     )
 
-    listed = organizations.select(F.trim("organization").alias("organization"))
+    listed = organizations.select(F.trim("organization").alias("organization")).distinct()
     newest = (
         parsed.where(F.col("report_period") == str(year))
         .groupBy("organization")
@@ -284,16 +284,13 @@ def _ingest_pulled_service(
     )
     table_path = f"{warehouse_dir}/{SERVICE.table}.parquet"
     loads = [f"{table_path}/{name}" for name in finished]
-    stored, financials = (
-        latest_upload(
-            rows.where(F.col("fiscal_year") == year).withColumnRenamed(
-                "organization_legal_name", "organization"
-            ),
-            ["organization"],
-            among=newest.select("organization"),
-        )
-        for rows in (spark.read.schema(SERVICE.table_schema).parquet(*loads), financials)
+    stored = (
+        spark.read.schema(SERVICE.table_schema)
+        .parquet(*loads)
+        .where(F.col("fiscal_year") == year)
+        .withColumnRenamed("organization_legal_name", "organization")
     )
+    stored = latest_upload(stored, ["organization"], among=newest.select("organization"))
     comparison = compare_submissions(
         incoming.distinct(), stored.select(incoming.columns), ["organization"], False
     )
@@ -306,9 +303,15 @@ def _ingest_pulled_service(
         .parquet(f"{warehouse_dir}/intake_log/{SERVICE.table}/{load}")
     )
 
-    # The checks match sheets by common name. Documents have none, so they borrow one.
+    # The checks match sheets by common name. Documents borrow that of the latest financial sheet.
     common_name = "common_name_acronym_dba"
-    names = financials.groupBy("organization").agg(F.min(common_name).alias(common_name))
+    names = (
+        financials.where(F.col("fiscal_year") == year)
+        .groupBy(F.col("organization_legal_name").alias("organization"), "date_uploaded")
+        .agg(F.min(common_name).alias("name"))
+        .groupBy("organization")
+        .agg(F.max(F.struct("date_uploaded", "name"))["name"].alias(common_name))
+    )
     accepted = verdicts.where(F.col("verdict") != "unchanged").join(names, "organization", "left")
     (
         incoming.join(accepted, "organization")

@@ -38,6 +38,12 @@ RATIO_THRESHOLDS = {
 MEASURE_THRESHOLDS = {"annual_vrm": 0.30, "vomx": None}
 MISSING_DATA_CHECK = "RR20F-179"
 
+# A report with more service rows than this is joined in slices. Only the largest are sliced, which
+# bounds their broadcast; any other holds under 1/10,000 of all rows.
+SLICE_ROWS = 256
+MAX_SLICES = 256
+MAX_SLICED_REPORTS = 10_000
+
 REPORT = ["organization", "fiscal_year"]
 LINE = [*REPORT, "mode_name"]
 SHORT_NAMES = {"organization_legal_name": "organization", "common_name_acronym_dba": "common_name"}
@@ -90,7 +96,7 @@ def current_sheets(
     ensure_checkpoint_dir(spark)
     listed = spark.read.parquet(f"{data_dir}/organizations.parquet").select("organization")
     if among is not None:
-        listed = listed.join(among, "organization", "left_semi")
+        listed = listed.distinct().join(among, "organization", "left_semi")
     folders = (service_dir or data_dir, data_dir, data_dir)
     uploads = {
         sheet.table: spark.read.parquet(f"{folder}/{sheet.table}.parquet")
@@ -142,15 +148,34 @@ def service_base(
 
     Each service row meets the expense rows of its mode, and each such pair the financial rows of
     its side, Operating or Capital. The common name is the first that one of the three gives.
+
+    Conflicting rows multiply here, which adaptive execution cannot foresee from the size of the
+    inputs. So a large report's service rows are cut into slices that meet the other sheets apart.
     """
     service, expenses, financials = current_sheets(
         spark, data_dir, [this_year, last_year], open_year=this_year
     )
-    expenses = expenses.withColumnRenamed("common_name", "expenses_name")
-    financials = financials.withColumnRenamed("common_name", "financials_name")
+    report_hash = F.xxhash64(*REPORT)
+    largest = (
+        service.groupBy(report_hash.alias("sliced_report"))
+        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("n_slices"))
+        .where(F.col("n_slices") > 1)
+        .orderBy(F.desc("n_slices"), "sliced_report")
+        .limit(MAX_SLICED_REPORTS)
+    )
+    service, expenses, financials = (
+        sheet.join(F.broadcast(largest), report_hash == F.col("sliced_report"), "left")
+        for sheet in (service, expenses, financials)
+    )
+    n_slices = F.least(F.coalesce("n_slices", F.lit(1)), F.lit(MAX_SLICES))
+    own_slice = F.pmod(F.xxhash64("mode_name", "common_name", *SERVICE_MEASURES), n_slices)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice")
+    expenses = expenses.select("*", every_slice).withColumnRenamed("common_name", "expenses_name")
+    fares = financials.select("*", every_slice).withColumnRenamed("common_name", "financials_name")
     return (
-        service.join(expenses, [*LINE, "name_key"])
-        .join(financials, [*REPORT, "operating_capital", "name_key"])
+        service.withColumn("slice", own_slice)
+        .join(expenses, [*LINE, "name_key", "slice"])
+        .join(fares, [*REPORT, "operating_capital", "name_key", "slice"])
         .select(
             "organization",
             F.coalesce("common_name", "expenses_name", "financials_name").alias("common_name"),

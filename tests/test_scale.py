@@ -1,5 +1,8 @@
 """Properties of the plans that matter only on large tables: hot keys, pruning and join sizes."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +110,32 @@ def test_the_service_checks_need_at_most_twenty_shuffles(spark, settings, monkey
     monkeypatch.setattr(frame, "checkpoint", note_plan)
     service.service_check_report(spark, sample_dir)
     assert 0 < "".join(plans).count("Exchange hashpartitioning") <= 20
+
+
+def test_a_large_report_is_joined_in_slices(spark, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr(service, "SLICE_ROWS", 4)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = [
+        report_row("a", 2023, annual_vrm=n, fare_revenues=n, total_annual_expenses_by_mode=n)
+        for n in range(400)
+    ]
+    sheets = {"service_data": rows, "expenses_by_mode": rows[:7], "financials": rows[:5]}
+    data_dir = write_tables(tmp_path, organizations=listed("a"), **sheets)
+    columns = F.spark_partition_id(), "annual_vrm", "expenses", "fare_revenues"
+    result = service.service_base(spark, data_dir).select(*columns).collect()
+    assert sorted(row[1:] for row in result) == list(product(range(400), range(7), range(5)))
+    assert max(Counter(row[0] for row in result).values()) < len(result) / 10
+
+
+def test_the_financial_checks_join_only_totals(spark, sample_dir):
+    financials = spark.read.parquet(f"{sample_dir}/financials.parquet")
+    inventory = spark.read.parquet(f"{sample_dir}/vehicle_inventory.parquet")
+    new_vehicles = financial.count_new_vehicles(inventory, 2023)
+    plan = executed_plan(financial.financial_findings(financials, new_vehicles, 2023, 2022))
+    assert plan.count("Join ") == 1
