@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
+from formcheck.operators.uploads import rows_of
 from formcheck.sources.folders import CSV_READ_OPTIONS, new_run_folder
 from formcheck.sources.forms import ISSUE_YEARS, SEASON_END
 
@@ -30,13 +31,15 @@ ISSUE_COLUMNS = {
 
 
 def export_record_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_tables: int = 1_000
 ) -> DataFrame:
     """Save the registry extracts as gzip JSON lines, and return what was written.
 
     Each extract goes to ``<base>__<table>/dt=<date>/ts=<time>`` and replaces only that folder. The
     warehouse that loads the files rejects null list elements, so they are filled in. Slashes,
     colons and control characters in a name are percent-encoded in the path.
+
+    More than ``max_tables`` registry tables point to a damaged extract, and nothing is saved.
     """
     output_dir = output_dir or new_run_folder(spark, "export_record_extracts")
     extracts = spark.read.parquet(f"{data_dir}/extract_records.parquet")
@@ -54,10 +57,11 @@ def export_record_extracts(
         F.translate(F.col("extracted_at").cast("string"), " ", "T").alias("ts"),
     )
 
-    # One row per registry table, with the few times at which it was extracted.
-    catalog = sorted(records.groupBy("registry_table").agg(F.collect_set("ts")).collect())
-    if not catalog:
+    names = records.select("registry_table").distinct().limit(max_tables + 1).collect()
+    if not names:
         raise ValueError("The extract is empty, so nothing was saved.")
+    if len(names) > max_tables:
+        raise ValueError(f"The extract has over {max_tables} tables, so nothing was saved.")
 
     # The top folders are not key=value partitions, so each registry table is a write of its own.
     # Staging by table lets each write read only its own records.
@@ -66,7 +70,7 @@ def export_record_extracts(
     staged = spark.read.schema(records.schema).parquet(staging_dir)
 
     written = []
-    for name, times in catalog:
+    for (name,) in sorted(names):
         folder = re.sub(UNFIT_FOR_PATHS, lambda found: f"%{ord(found[0]):02X}", name)
         lines = staged.where(F.col("registry_table") == name).drop("registry_table")
         (
@@ -76,11 +80,15 @@ def export_record_extracts(
             .json(f"{output_dir}/{folder}", compression="gzip", ignoreNullFields=False)
         )
         path = f"{output_dir}/" + re.sub(GLOB_CHARACTERS, r"\\\g<0>", folder)
-        saved = spark.read.schema(lines.schema).json(path).where(F.col("ts").isin(times))
-        written.append(saved.withColumn("folder", F.concat(F.lit(f"{name}/dt="), "dt")))
-
-    return reduce(DataFrame.unionByName, written).select(
-        "folder",
+        saved = spark.read.schema(lines.schema).json(path)
+        written.append(saved.withColumn("registry_table", F.lit(name)))
+
+    # The folders also hold earlier extracts. The range of times prunes them; the names settle it.
+    first, last = staged.agg(F.min("ts"), F.max("ts")).first()
+    extract = F.concat("registry_table", F.lit("/"), "ts").alias("extract")
+    saved = reduce(DataFrame.unionByName, written).where(F.col("ts").between(first, last))
+    return rows_of(saved.select("*", extract), "extract", staged.select(extract).distinct()).select(
+        F.concat("registry_table", F.lit("/dt="), "dt").alias("folder"),
         F.col("ts").cast("timestamp_ntz").alias("extracted_at"),
         "record_id",
         "organization",

@@ -174,6 +174,14 @@ def test_closed_year_tables_get_the_narrowest_type_that_fits_all_cells(spark, tm
     assert spark.read.parquet(f"{tmp_path}/2022_rr20_safety.parquet").columns == ["incidents"]
 
 
+def test_closed_year_workbooks_of_too_many_columns_are_refused(spark, tmp_path):
+    sheet = ("north", "Annual_Report_Rural_2022.xlsx", "Safety", ["a", "b", "c"], [["1"]])
+    data_dir = write_tables(tmp_path, **landing(sheet))
+    with pytest.raises(ValueError, match="over 2 columns"):
+        intake.load_closed_year_workbooks(spark, data_dir, f"{tmp_path}/out", max_columns=2)
+    assert not (tmp_path / "out").exists()
+
+
 def test_no_later_intake_touches_a_finished_load(spark, tmp_path):
     def landed(day):
         name = f"Annual_Report_Rural_2023_2023-11-{day}.xlsx"
