@@ -114,7 +114,26 @@ def match_fingerprints(documents: DataFrame, min_percent: int = 80) -> DataFrame
         .withColumn("length", F.size("signatures").cast("long"))
         .checkpoint()
     )
-    matchable = prints.where(node.isNotNull() & (length > 0))
+    filled = prints.where(node.isNotNull() & (length > 0))
+
+    # Most documents have too many signatures of their own to match anything. Counting those takes
+    # one narrow aggregate, and spares these documents all that follows.
+    own = (
+        filled.select("node", F.explode("signatures").alias("signature"))
+        .groupBy("signature")
+        .agg(F.min(node).alias("node"), F.count("*").alias("n_own"))
+        .where(F.col("n_own") == 1)
+    )
+    hopeful = (
+        filled.select("node", "length", F.lit(0).alias("n_own"))
+        .unionByName(own.drop("signature"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg((F.sum(length) - F.sum("n_own")).alias("n_shared"), F.min(length).alias("length"))
+        .where(100 * F.col("n_shared") >= min_percent * length)
+        .select("node")
+        .checkpoint()
+    )
+    matchable = filled.join(hopeful.hint("merge"), "node", "left_semi").checkpoint()
 
     # Equal fingerprints match outright, and only the first of them is searched for.
     copies = (
@@ -185,7 +204,7 @@ def match_fingerprints(documents: DataFrame, min_percent: int = 80) -> DataFrame
         .select("node", "center")
         .union(copies.select("node", "first"))
     )
-    classes = complete_components(links, members, sets, lambda own: own, min_percent)
+    classes = complete_components(links, members, sets, lambda given: given, min_percent)
     return (
         prints.select("node", length.alias("n_signatures"))
         .join(classes, "node", "left")
