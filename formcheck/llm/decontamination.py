@@ -7,8 +7,9 @@ words can match by chance, each hit is verified on runs of words of its question
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -135,8 +136,10 @@ def find_leaks(
             leaks = [[] for _ in range(len(texts))]
             for rows in small_slices(texts):
                 words = split_terms(texts[rows])
+                # A text is hashed once, even if it is a dump of the whole benchmark.
+                runs_of = cache(partial(_sorted_runs, words))
                 for (text_no, item_no), score in index.retrieve(words, min_score).items():
-                    question, answer = index.overlaps(words, text_no, item_no)
+                    question, answer = index.overlaps(item_no, partial(runs_of, text_no))
                     weaker = min(share for share in (question, answer) if share is not None)
                     if weaker >= min_overlap or (question or 0) >= min_question_alone:
                         leak = index.item_ids[item_no], round(score, 9), question, answer
@@ -197,6 +200,12 @@ def _weighted_postings(items: DataFrame, n_pieces: int, mean_length: float) -> D
     )
 
 
+def _sorted_runs(words: Words, text_no: int, length: int) -> np.ndarray:
+    """The hashes of all runs of ``length`` words in one text, ascending."""
+    starts = np.arange(words.bounds[text_no], words.bounds[text_no + 1] - length + 1)
+    return np.sort(hash_runs(words, starts, length))
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """One shard's inverted index. A posting is the integer term number * n_pieces + piece."""
@@ -314,8 +323,8 @@ class ItemIndex:
             goes_on = has_pivot[own] & (cursor < self.block_starts[block + 1])
             search, block, cursor = search[goes_on], block[goes_on], cursor[goes_on]
 
-    def overlaps(self, words: Words, text_no: int, item_no: int) -> list[float | None]:
-        """The shares of an item's question and answer that a text has in runs of words."""
+    def overlaps(self, item_no: int, text_runs: Callable[[int], np.ndarray]) -> list[float | None]:
+        """The shares of an item's question and answer that a text has, given its runs by length."""
         parts = split_terms(pa.array(self.item_parts[item_no], pa.string()))
         shares = []
         for start, stop in zip(parts.bounds, parts.bounds[1:]):
@@ -324,7 +333,7 @@ class ItemIndex:
                 continue
             length = min(RUN_WORDS, stop - start)
             runs = hash_runs(parts, np.arange(start, stop - length + 1), length)
-            places = np.arange(words.bounds[text_no], words.bounds[text_no + 1] - length + 1)
-            is_found = np.isin(runs, hash_runs(words, places, length))
+            known = text_runs(length)
+            is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
             shares.append(float(np.mean(np.convolve(is_found, np.ones(length)) > 0)))
         return shares

@@ -90,6 +90,18 @@ def test_hits_are_verified_on_question_and_answer(spark):
     ]
 
 
+def test_a_dump_of_the_benchmark_gives_away_every_item(spark):
+    items = [(n, prose(n, 15), prose(-n - 10**6, 1 + n % 5)) for n in range(1500)]
+    dump = "\n".join(f"{question}? {answer}" for _, question, answer in items)
+    rows = [(1, f"{prose(5000, 200_000)} {dump}"), (2, items[7][1]), (3, prose(5001, 50))]
+    result = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect()
+    assert [[(leak.item_id, *leak[2:]) for leak in row.leaks] for row in result] == [
+        [(n, 1.0, 1.0) for n in range(1500)],
+        [(7, 1.0, 0.0)],
+        [],
+    ]
+
+
 @pytest.mark.parametrize("shard_words", [10**6, 10])
 def test_odd_rows(spark, shard_words):
     item = prose(1, 20)
