@@ -26,7 +26,9 @@ K1, B = 1.2, 0.75
 # Longer items are indexed in pieces. Passages overlap by that much, so one of them holds a piece.
 PIECE_WORDS = 48
 PASSAGE_STRIDE = 96
-BLOCK_PIECES = 8
+BLOCK_PIECES = 4
+# A term is common if it has a block in more than this share of the ranges of pieces.
+COMMON_SHARE = 0.25
 RUN_WORDS = 4
 # The passages searched at once times the blocks of the index, which bounds a task's memory.
 SEARCH_CELLS = 1 << 15
@@ -218,9 +220,11 @@ class ItemIndex:
     weights: np.ndarray  # Those of a piece add up to 1.
     # A term's list is cut into blocks at fixed ranges of pieces, so that blocks line up.
     term_blocks: np.ndarray  # Term t has the blocks from term_blocks[t] up to term_blocks[t + 1].
-    block_ranges: np.ndarray
+    blocks: np.ndarray  # A block is the integer term number * n_ranges + range.
     block_starts: np.ndarray
     block_maxima: np.ndarray
+    is_common: np.ndarray
+    common_maxima: np.ndarray  # By range, the most that a piece scores with common terms alone.
 
     @classmethod
     def build(cls, items: pa.Table, postings: pa.Table) -> "ItemIndex":
@@ -233,8 +237,11 @@ class ItemIndex:
         piece, term_no, weights = piece[order], term_no[order], postings["weight"].to_numpy()[order]
         weights /= np.bincount(piece, weights)[piece]
 
-        range_no = piece // BLOCK_PIECES
-        starts = np.flatnonzero(np.diff(term_no * len(labels) + range_no, prepend=-1))
+        range_starts = np.arange(0, len(labels), BLOCK_PIECES)
+        blocks = term_no * len(range_starts) + piece // BLOCK_PIECES
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        is_common = np.bincount(term_no[starts]) > max(1, COMMON_SHARE * len(range_starts))
+        common_scores = np.bincount(piece, weights * is_common[term_no])
         return cls(
             item_ids=items["item_id"].to_pylist(),
             item_parts=list(zip(items["question"].to_pylist(), items["answer"].to_pylist())),
@@ -243,9 +250,11 @@ class ItemIndex:
             postings=term_no * len(labels) + piece,
             weights=weights,
             term_blocks=np.searchsorted(term_no[starts], np.arange(len(terms) + 1)),
-            block_ranges=range_no[starts],
+            blocks=blocks[starts],
             block_starts=np.r_[starts, len(piece)],
             block_maxima=np.maximum.reduceat(weights, starts),
+            is_common=is_common,
+            common_maxima=np.maximum.reduceat(common_scores, range_starts),
         )
 
     def retrieve(self, words: Words, min_score: float) -> dict[tuple[int, int], float]:
@@ -282,20 +291,40 @@ class ItemIndex:
             group = pairs[low:high]
             yield passage_texts[first:], (group >> 32) - first, group & 0xFFFFFFFF
 
+    def _promising_blocks(
+        self, query: np.ndarray, term_no: np.ndarray, min_score: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The searches whose block maxima reach ``min_score``, once for each of their blocks.
+
+        A search is one query in one range of pieces. Common terms have most of the blocks and
+        little of the weight, so they are first bounded together, which ends nearly all searches.
+        """
+        n_ranges, n_terms = len(self.common_maxima), np.bincount(query)
+        is_rare = ~self.is_common[term_no]
+        rare = term_no[is_rare]
+        first_block = self.term_blocks[rare]
+        pair_no, block = expand(first_block, self.term_blocks[rare + 1] - first_block)
+        search = query[is_rare][pair_no] * n_ranges + self.blocks[block] % n_ranges
+        bounds = np.bincount(search, self.block_maxima[block], len(n_terms) * n_ranges)
+        queries, ranges = np.nonzero(bounds.reshape(-1, n_ranges) + self.common_maxima >= min_score)
+
+        # The rest look up every term of their query in their range.
+        first_pair = np.cumsum(n_terms) - n_terms
+        own, pair_no = expand(first_pair[queries], n_terms[queries])
+        wanted = term_no[pair_no] * n_ranges + ranges[own]
+        block = np.searchsorted(self.blocks, wanted).clip(max=len(self.blocks) - 1)
+        exists = self.blocks[block] == wanted
+        is_live = exists & (np.bincount(own, exists * self.block_maxima[block]) >= min_score)[own]
+        return (queries * n_ranges + ranges)[own[is_live]], block[is_live]
+
     def _block_max_wand(
         self, query: np.ndarray, term_no: np.ndarray, min_score: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield the queries, pieces and scores of all hits. All cursors advance in step."""
         min_score -= 1e-9
         n_pieces = len(self.piece_items)
-        n_ranges = math.ceil(n_pieces / BLOCK_PIECES)
-
-        # A search is one query in one range of pieces. Nearly all end here, on the block maxima.
-        first_block = self.term_blocks[term_no]
-        pair_no, block = expand(first_block, self.term_blocks[term_no + 1] - first_block)
-        search = (query * n_ranges)[pair_no] + self.block_ranges[block]
-        is_live = (np.bincount(search, self.block_maxima[block]) >= min_score)[search]
-        search, block = search[is_live], block[is_live]
+        n_ranges = len(self.common_maxima)
+        search, block = self._promising_blocks(query, term_no, min_score)
         cursor = self.block_starts[block]
 
         while len(cursor):

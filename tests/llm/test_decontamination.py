@@ -90,6 +90,14 @@ def test_hits_are_verified_on_question_and_answer(spark):
     ]
 
 
+def test_an_item_of_common_words_alone_is_found(spark):
+    common = "which of these is the one"
+    items = [(n, f"{common} {prose(n, 10)}", None) for n in range(80)] + [(80, common, None)]
+    rows = [(1, f"{prose(100, 300)} {common}"), (2, prose(101, 300))]
+    result = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect()
+    assert [[leak.item_id for leak in row.leaks] for row in result] == [[80], []]
+
+
 def test_a_dump_of_the_benchmark_gives_away_every_item(spark):
     items = [(n, prose(n, 15), prose(-n - 10**6, 1 + n % 5)) for n in range(1500)]
     dump = "\n".join(f"{question}? {answer}" for _, question, answer in items)
