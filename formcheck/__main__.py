@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -136,11 +136,13 @@ OPTION_TYPES = {
 REQUIRED_DATES = ("upload_date", "run_date", "today")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, program: str = "formcheck"
+) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's parameters as options and its docstring as help."""
-    parser = argparse.ArgumentParser(prog="formcheck", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -158,8 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(argv))
     job, result_path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formcheck").setLevel(logging.INFO)
