@@ -8,6 +8,8 @@ empty. A null source is a source of its own, and a document without an id is tre
 except that it cannot be named as the near duplicate of another.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat both id and text, the one with the least other values stays. Null and blank
     texts resemble nothing.
     """
-    dropped = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    groups = group_near_duplicates(docs)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    # The join and the aggregate share one shuffle of the texts. Rows without an id are spread out.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
+    is_dropped = (F.col("key") == F.col("dropped_id")) & F.col("doc_id").isNotNull()
     return (
-        docs.select(DOCUMENT_COLUMNS)
-        .join(dropped, "doc_id", "left_anti")
-        .groupBy("doc_id", "text")
+        docs.select(*DOCUMENT_COLUMNS, key)
+        .join(dropped.hint("merge"), is_dropped, "left_anti")
+        .groupBy("key", "doc_id", "text")
         .agg(F.min(F.struct("lang", "source", "n_chars")).alias("rest"))
         .select("doc_id", "text", "rest.*")
     )
@@ -114,3 +120,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
         docs = spark.read.parquet(f"{output_dir}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="a new folder for the stages' tables")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, options.data_dir, options.output_dir)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
@@ -68,3 +69,13 @@ def test_odd_rows_and_empty_tables(spark, sample_dir, name, expected):
     assert result.drop("epoch").columns == DOCUMENT_COLUMNS
     assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
     assert stage(spark, spark.createDataFrame([], DOCUMENTS), sample_dir).collect() == []
+
+
+def test_near_dedup_spreads_documents_without_an_id(spark, sample_dir, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(None, prose(n, 8), "xx", "a", None) for n in range(400)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir)
+    by_task = Counter(row.task for row in kept.withColumn("task", F.spark_partition_id()).collect())
+    assert by_task.total() == 400
+    assert max(by_task.values()) < 100
