@@ -43,10 +43,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and count the characters anew.
+    """Delete lines that occurred before, and count the characters anew.
 
-    A document goes if that leaves it blank. Null and empty texts pass unchanged, and repeated rows
-    are edited alike.
+    Only repeats of one or two lines that are both short and rare stay. A document goes if it is
+    left blank. Null and empty texts pass unchanged, and repeated rows are edited alike.
     """
     return (
         remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))

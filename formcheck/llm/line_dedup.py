@@ -3,6 +3,9 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of every window of
 lines. Two equal runs of a window's length select the same line, so joining only the selected
 positions misses no run. Each match is then extended both ways to the windows around it.
+
+A line can be a whole paragraph or a piece of boilerplate, so runs shorter than a window matter too.
+All of these are fingerprinted, and a repeat stays only if it is short and rare enough to be chance.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +17,22 @@ from formcheck.sources.folders import ensure_checkpoint_dir
 PADDING = " \t\r\f\v"
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, min_lines: int = 3, min_chars: int = 30, min_count: int = 10
+) -> DataFrame:
     """Every document without the runs of lines that an earlier place already has."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_lines(documents, min_lines)
+    return remove_repeated_lines(documents, min_lines, min_chars, min_count)
+
 
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 30, min_count: int = 10
+) -> DataFrame:
+    """Delete from ``text`` the runs of one or more lines that also start earlier.
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
+    A run goes if it has ``min_lines`` lines, or ``min_chars`` characters in its lines, or occurs
+    ``min_count`` times in the corpus. So does a document that has the same lines as an earlier one,
+    however short. Other repeats, such as a rare line of one word, are taken for chance and stay.
 
     Lines end at line feeds and are compared without their outer white space. Blank lines neither
     count towards a run nor break it, and go only if they lie inside one. Earlier means in a
@@ -35,36 +46,69 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     if min_lines < 1:
         raise ValueError("A run needs at least one line.")
     ensure_checkpoint_dir(documents.sparkSession)
-    fingerprints = _winnow(documents, min_lines).checkpoint()
+
+    # Every array passes through a generator before the next step indexes into it. Spark would
+    # otherwise be free to compute it again for each of its elements.
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+    numbered = F.transform(
+        trimmed,
+        lambda line, line_no: F.struct(
+            F.xxhash64(line).alias("hash"), line_no.alias("line_no"), F.length(line).alias("length")
+        ),
+    )
+    filled = F.filter(numbered, lambda line: line["length"] > 0)
+    document = F.struct(F.xxhash64("text").alias("text_hash"), filled.alias("lines"))
+    hashed = documents.select("doc_id", F.inline(F.array(document))).distinct().checkpoint()
 
     # Join the positions that share a fingerprint.
     matches = with_group_aggregates(
-        fingerprints,
+        _winnow(hashed, min_lines),
         "fingerprint",
         spread_by=F.col("text_hash"),
         aggregates=[F.count("*").alias("n_places")],
         having=F.col("n_places") > 1,
     )
 
-    # Extend each match by every split of its context into lines before and after. Positions whose
-    # extensions agree form a group with one earliest place, so they never have to be paired.
+    # Extend each match by every split of its context into lines before and after.
     extensions = F.transform(
         F.sequence(F.lit(1), F.size("context") - min_lines + 1),
         lambda start: F.slice("context", start, min_lines),
     )
+    windows = matches.select("doc_id", "text_hash", F.explode(extensions).alias("run"))
+
+    # Winnowing sees nothing shorter than a window, so those runs and documents are listed in full.
+    ahead = F.transform("lines", lambda _, index: F.slice("lines", index + 1, min_lines - 1))
+    prefixes = F.transform("ahead", lambda _, index: F.slice("ahead", 1, index + 1))
+    short_runs = hashed.select("doc_id", "text_hash", F.explode(ahead).alias("ahead")).select(
+        "doc_id", "text_hash", F.explode(prefixes).alias("run")
+    )
+    short_documents = hashed.where(F.size("lines").between(1, min_lines - 1)).select(
+        "doc_id", "text_hash", F.col("lines").alias("run"), F.lit(True).alias("is_document")
+    )
+
+    # Equal runs form a group with one earliest place, so they never have to be paired.
     run = F.col("run")
-    runs = matches.select("doc_id", "text_hash", F.explode(extensions).alias("run")).select(
-        run["hash"].alias("hashes"),
-        F.struct("doc_id", "text_hash", run[0]["line_no"].alias("first_line")).alias("place"),
-        run[min_lines - 1]["line_no"].alias("last_line"),
+    n_chars = F.aggregate(run["length"], F.lit(0), lambda total, length: total + length)
+    is_long = (F.size(run) >= min_lines) | (n_chars >= min_chars)
+    runs = (
+        windows.unionByName(short_runs)
+        .withColumn("is_document", F.lit(False))
+        .unionByName(short_documents)
+        .select(
+            F.xxhash64(run["hash"], "is_document").alias("run_hash"),
+            F.struct("doc_id", "text_hash", run[0]["line_no"].alias("first_line")).alias("place"),
+            F.element_at(run, -1)["line_no"].alias("last_line"),
+            (is_long | F.col("is_document")).alias("is_distinctive"),
+        )
     )
-    later_runs = with_group_aggregates(
+    repeats = with_group_aggregates(
         runs,
-        "hashes",
+        "run_hash",
         spread_by=F.col("place"),
-        aggregates=[F.min("place").alias("earliest"), F.max("place").alias("latest")],
-        having=F.col("earliest") != F.col("latest"),
+        aggregates=[F.min("place").alias("earliest"), F.count("*").alias("n_places")],
+        having=F.col("n_places") > 1,
     ).where(F.col("place") != F.col("earliest"))
+    later_runs = repeats.where(F.col("is_distinctive") | (F.col("n_places") >= min_count))
 
     # A longer run is a chain of overlapping windows, and the union of their lines.
     run_lines = F.sequence("place.first_line", "last_line")
@@ -97,21 +141,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     return cleaned.select(*columns.values())
 
 
-def _winnow(documents: DataFrame, window: int) -> DataFrame:
-    """A row per selected line: its hash, and the lines that share a window with it.
-
-    Every array passes through a generator before the next step indexes into it. Spark would
-    otherwise be free to compute it again for each of its elements.
-    """
-    numbered = F.transform(
-        F.split("text", "\n"),
-        lambda line, line_no: F.struct(
-            F.xxhash64(F.btrim(line, F.lit(PADDING))).alias("hash"), line_no.alias("line_no")
-        ),
-    )
-    filled = F.filter(numbered, lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    document = F.struct(F.xxhash64("text").alias("text_hash"), filled.alias("lines"))
-    hashed = documents.select("doc_id", F.inline(F.array(document)))
+def _winnow(hashed: DataFrame, window: int) -> DataFrame:
+    """A row per selected line: its hash, and the lines that share a window with it."""
 
     def least_of_window(start):
         hashes = F.slice("lines", start, window)["hash"]

@@ -7,23 +7,34 @@ from formcheck.llm.line_dedup import deduplicated_lines, remove_repeated_lines
 from tests.llm.corpus import (
     assert_extras_pass_through,
     documents,
+    prose,
     sample_rows,
     with_clashing_columns,
 )
 
 
-def brute_force(rows, size):
-    seen = set()
-    for doc_id, text in sorted(rows):
-        lines = text.split("\n") if text else []
-        filled = [n for n, line in enumerate(lines) if line.strip()]
+def runs_of(lines, size):
+    filled = [n for n, line in enumerate(lines) if line.strip()]
+    for length in range(1, size + 1):
+        for start in range(len(filled) - length + 1):
+            numbers = filled[start : start + length]
+            yield tuple(lines[n].strip() for n in numbers), numbers, numbers == filled
+
+
+def brute_force(rows, size, min_chars=30, min_count=10):
+    split = [(doc_id, text.split("\n") if text else []) for doc_id, text in sorted(rows)]
+    counts = Counter(run for _, lines in split for run, *_ in runs_of(lines, size))
+    seen, seen_whole = set(), set()
+    for doc_id, lines in split:
         removed = set()
-        for start in range(len(filled) - size + 1):
-            numbers = filled[start : start + size]
-            run = tuple(lines[n].strip() for n in numbers)
-            if run in seen:
+        for run, numbers, is_whole in runs_of(lines, size):
+            is_long = len(run) == size or len("".join(run)) >= min_chars
+            is_copy = is_whole and run in seen_whole
+            if run in seen and (is_long or is_copy or counts[run] >= min_count):
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
+            if is_whole:
+                seen_whole.add(run)
         kept = [line for n, line in enumerate(lines) if n not in removed]
         yield doc_id, "\n".join(kept), len(lines), len(removed)
 
@@ -34,13 +45,41 @@ def test_sample_equals_brute_force(spark, sample_dir):
     assert any(n_removed for *_, n_removed in expected)
 
 
+# No line reaches the larger count, so there frequency cannot hide a run that winnowing missed.
+@pytest.mark.parametrize("min_count", [10, 10**6])
 @pytest.mark.parametrize("size", [1, 2, 5])
-def test_runs_of_very_common_lines_equal_brute_force(spark, size):
+def test_runs_of_very_common_lines_equal_brute_force(spark, size, min_count):
     rng = random.Random(size)
     lines = ["", " ", "a", " a\r", *map(str, range({1: 900, 2: 40, 5: 3}[size]))]
     rows = [(n, "\n".join(rng.choices(lines, k=rng.randrange(30)))) for n in range(60)]
-    result = remove_repeated_lines(documents(spark, rows), size)
-    assert sorted(result.collect()) == list(brute_force(rows, size))
+    result = remove_repeated_lines(documents(spark, rows), size, min_count=min_count)
+    assert sorted(result.collect()) == list(brute_force(rows, size, min_count=min_count))
+
+
+def test_repeats_of_one_or_two_lines_go_unless_they_may_be_chance(spark):
+    paragraph, pair = prose(1, 150), f"{prose(2, 3)}\n\n{prose(3, 3)}"
+    first = f"{paragraph}\nYes.\n{pair}\n{'x' * 29}\n{'y' * 30}"
+    cases = [
+        (first, first),
+        (paragraph, ""),
+        (f"a\n{paragraph}\nYes.\nb", "a\nb"),
+        (f"c\n{pair}\nd", "c\nd"),
+        (f"{'x' * 29}\nYes.\n{'y' * 30}", f"{'x' * 29}\nYes."),
+        ("Yes.", "Yes."),
+        ("Yes.", ""),
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    result = sorted(remove_repeated_lines(documents(spark, rows)).collect())
+    assert [row.text for row in result] == [cleaned for _, cleaned in cases]
+
+
+def test_a_short_line_goes_once_it_is_frequent(spark):
+    frequent = [(n, f"{prose(n, 9)}\nLog in") for n in range(10)]
+    rare = [(n, f"{prose(n, 9)}\nThanks") for n in range(10, 19)]
+    # Repeated rows are one document, and do not make their lines frequent.
+    result = remove_repeated_lines(documents(spark, frequent + rare * 2))
+    expected = frequent[:1] + [(n, prose(n, 9)) for n in range(1, 10)] + sorted(rare * 2)
+    assert sorted(result.select("doc_id", "text").collect()) == expected
 
 
 def test_odd_rows(spark):
