@@ -3,7 +3,8 @@
 The test items are put into an inverted index, and every passage of every document is a query. An
 item's BM25 score is divided by what the item would score against itself, so one threshold serves
 all items. Block-max WAND (Ding and Suel, 2011) retrieves every item at or above it. Since a bag of
-words can match by chance, each hit is verified on runs of words of its question and its answer.
+words can match by chance, each hit is verified on runs of words of its question and its answer,
+or on one long run, which gives away an item that is quoted only in part.
 """
 
 import math
@@ -80,12 +81,15 @@ def find_leaks(
     min_overlap: float = 0.5,
     min_question_alone: float = 0.8,
     shard_words: int = 2_000_000,
+    min_quote_words: int = 13,
 ) -> DataFrame:
     """Add or replace ``leaks``: the ``items`` (item_id, question, answer) that ``text`` gives away.
 
     Case and punctuation are ignored. An overlap is the share of a question's or answer's words that
     lie in runs of four, or in all of a shorter one, that the document also has. A retrieved item
     leaks if both overlaps reach ``min_overlap``, or the question's reaches ``min_question_alone``.
+    Whatever the overlaps, it also leaks if the document has ``min_quote_words`` of its words in a
+    row, which may run from the question into the answer.
 
     No machine holds more than one shard of the index, of about ``shard_words``. With one shard,
     documents are never shuffled. Otherwise they are read once per shard, and what was found is
@@ -141,9 +145,14 @@ def find_leaks(
                 # A text is hashed once, even if it is a dump of the whole benchmark.
                 runs_of = cache(partial(_sorted_runs, words))
                 for (text_no, item_no), score in index.retrieve(words, min_score).items():
-                    question, answer = index.overlaps(item_no, partial(runs_of, text_no))
+                    text_runs = partial(runs_of, text_no)
+                    question, answer = index.overlaps(item_no, text_runs)
                     weaker = min(share for share in (question, answer) if share is not None)
-                    if weaker >= min_overlap or (question or 0) >= min_question_alone:
+                    if (
+                        weaker >= min_overlap
+                        or (question or 0) >= min_question_alone
+                        or index.is_quoted(item_no, text_runs, min_quote_words)
+                    ):
                         leak = index.item_ids[item_no], round(score, 9), question, answer
                         leaks[rows.start + text_no].append(leak)
             return pa.array(leaks, LEAKS)
@@ -366,3 +375,10 @@ class ItemIndex:
             is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
             shares.append(float(np.mean(np.convolve(is_found, np.ones(length)) > 0)))
         return shares
+
+    def is_quoted(self, item_no: int, text_runs: Callable[[int], np.ndarray], length: int) -> bool:
+        """Whether a text has ``length`` words in a row of an item's question and answer as one."""
+        item = split_terms(pa.array([" ".join(part or "" for part in self.item_parts[item_no])]))
+        runs, known = _sorted_runs(item, 0, length), text_runs(length)
+        is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
+        return bool(is_found.any())

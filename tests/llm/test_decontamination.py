@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from formcheck.llm.decontamination import benchmark_contamination, find_leaks
+from formcheck.llm.decontamination import as_completion_items, benchmark_contamination, find_leaks
 from tests.llm.corpus import (
     assert_extras_pass_through,
     documents,
@@ -90,6 +90,25 @@ def test_hits_are_verified_on_question_and_answer(spark):
     ]
 
 
+@pytest.mark.parametrize("shard_words", [10**6, 40])
+def test_an_item_that_is_cut_at_either_end_leaks(spark, shard_words):
+    words = prose(1, 59).split()
+    excerpts = [
+        (words[:35], [1]),
+        (words[-36:], [1]),
+        (words[8:40], [1]),
+        # Reversed words get these two retrieved. Their runs span the question and the answer.
+        (words[37:50] + words[::-1], [1]),
+        (words[38:50] + words[::-1], []),
+    ]
+    texts = [" ".join([prose(2, 80), *excerpt, prose(3, 80)]) for excerpt, _ in excerpts]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    items = as_completion_items(benchmark)
+    result = find_leaks(documents(spark, list(enumerate(texts))), items, shard_words=shard_words)
+    found = [[leak.item_id for leak in row.leaks] for row in sorted(result.collect())]
+    assert found == [leaked for _, leaked in excerpts]
+
+
 def test_an_item_of_common_words_alone_is_found(spark):
     common = "which of these is the one"
     items = [(n, f"{common} {prose(n, 10)}", None) for n in range(80)] + [(80, common, None)]
