@@ -30,6 +30,8 @@ ANCHOR_WORDS = """
     le la les un une des est sont ont et ou pas de du en dans pour sur que qui
     el los las una es son fue y o no del al con por para se lo
 """.split()
+# Prose has an anchor about every five words. With under half as many, chains miss most of a text.
+MAX_WORDS_PER_ANCHOR = 10
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
@@ -47,8 +49,9 @@ def spot_signatures(
     """A struct of a whole text's sorted 64-bit ``signatures`` and their base64 ``fingerprint``.
 
     A chain takes every ``spot_distance``-th non-anchor word after its start, up to ``chain_length``
-    of them; the end of the text cuts it short. Case and punctuation are ignored. In a text without
-    any anchor, such as a list or another language, every word starts a chain. A null text or one
+    of them; the end of the text cuts it short. Case and punctuation are ignored. In a text with
+    fewer than one anchor in ten words, such as a list or another language, every word starts a
+    chain. Anchors in a row lead to the same words, so they count as one. A null text or one
     without words has no signatures and the empty fingerprint. Nothing but the text matters, so
     equal texts have equal fingerprints in every table and run.
     """
@@ -57,8 +60,10 @@ def spot_signatures(
     def signature_sets(texts: pa.Array) -> pa.ListArray:
         words = split_terms(texts)
         is_anchor = pc.is_in(words.hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
-        has_anchor = np.bincount(words.text_no[is_anchor], minlength=len(texts)) > 0
-        spots = np.flatnonzero(is_anchor | ~has_anchor[words.text_no])
+        follows_anchor = np.roll(is_anchor, 1) & (np.diff(words.text_no, prepend=-1) == 0)
+        n_anchors = np.bincount(words.text_no[is_anchor & ~follows_anchor], minlength=len(texts))
+        is_prose = n_anchors * MAX_WORDS_PER_ANCHOR >= np.diff(words.bounds)
+        spots = np.flatnonzero(is_anchor | ~is_prose[words.text_no])
         text_no = words.text_no[spots]
 
         content = np.r_[np.flatnonzero(~is_anchor), len(words.hashes)]

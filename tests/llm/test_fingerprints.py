@@ -18,7 +18,9 @@ from tests.llm.corpus import documents, prose, sample_rows, with_clashing_column
 
 def chains(text, length=3, distance=1):
     words = text.split()
-    spots = [n for n, word in enumerate(words) if word in ANCHOR_WORDS] or range(len(words))
+    spots = [n for n, word in enumerate(words) if word in ANCHOR_WORDS]
+    if 10 * sum(n - 1 not in spots for n in spots) < len(words):
+        spots = range(len(words))
     result = set()
     for spot in spots:
         content = [word for word in words[spot + 1 :] if word not in ANCHOR_WORDS]
@@ -90,6 +92,22 @@ def test_frames_case_and_punctuation_do_not_matter(spark):
     assert blank == ["", "", ""]
 
 
+def test_lists_are_not_matched_by_a_shared_line_of_prose(spark):
+    footer = "Subscribe to the newsletter"
+    lists = [prose(1, 60), prose(2, 60), f"{prose(1, 60)} extra"]
+    lists += [f"{prose(seed, 60)} {'the ' * 40}" for seed in (3, 4)]
+    rows = [(n, f"{entries}\n{footer}") for n, entries in enumerate(lists)]
+    result = sorted(match_fingerprints(documents(spark, rows)).collect())
+    assert [row.class_id for row in result] == [0, 1, 0, 3, 4]
+
+
+def test_every_word_starts_a_chain_below_one_anchor_in_ten_words(spark):
+    texts = [f"{prose(1, 9)} the", f"the {prose(1, 9)}", f"the {prose(1, 10)}"]
+    rows = documents(spark, list(enumerate(texts))).coalesce(1)
+    sizes = rows.select(F.size(spot_signatures(F.col("text"))["signatures"]))
+    assert sizes.collect() == [(1,), (1,), (11,)]
+
+
 def test_empty_sets_are_alike_only_among_themselves(spark):
     sets = spark.createDataFrame([([], []), ([], [1])], "a array<long>, b array<long>")
     assert sets.select(pruned_jaccard(F.col("a"), F.col("b"))).collect() == [(1.0,), (0.0,)]
