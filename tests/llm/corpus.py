@@ -3,7 +3,10 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,16 @@ def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, table: str) -> None:
+    """A result has the columns and rows that a DuckDB statement gives on one table."""
+    with duckdb.connect() as connection:
+        path = Path(data_dir, f"{table}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
 
