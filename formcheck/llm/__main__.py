@@ -3,13 +3,16 @@
 from formcheck.__main__ import build_parser, main
 from formcheck.llm import (
     chat,
+    clustering,
     decontamination,
+    divergence,
     fingerprints,
     language,
     line_dedup,
     mixing,
     near_dedup,
     secret_scan,
+    simhash,
     substring_dedup,
     url_filter,
 )
@@ -20,9 +23,12 @@ JOBS = (
     line_dedup.deduplicated_lines,
     substring_dedup.repeated_passage_report,
     near_dedup.near_duplicate_report,
+    simhash.simhash_groups,
     fingerprints.fingerprint_classes,
     secret_scan.secret_report,
     decontamination.benchmark_contamination,
+    divergence.source_divergence,
+    clustering.embedding_clusters,
     mixing.source_mix,
     chat.chat_format_report,
 )
