@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.sources.folders import matching_paths
@@ -35,16 +35,24 @@ def latest_upload(
     return rows.alias("uploaded").join(latest.alias("latest"), is_latest, "left_semi")
 
 
-def rows_of(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def broadcast_bytes(name: Column) -> Column:
+    """An aggregate: about how much room some names take when they are broadcast."""
+    return F.coalesce(F.sum(F.octet_length(name) + 16), F.lit(0))
+
+
+def rows_of(
+    rows: DataFrame, column: str, names: DataFrame, n_bytes: int | None = None
+) -> DataFrame:
     """Keep the rows whose ``column`` is among ``names``, a stored table of one text column.
 
     Adaptive execution goes by compressed bytes, and so overlooks a hot name whose rows are nearly
     alike. Few names are broadcast, which moves no row. Otherwise every name's rows are dealt out
-    over ``SALTS`` tasks.
+    over ``SALTS`` tasks. A caller that knows the names' ``broadcast_bytes`` saves a pass over them.
     """
     names = names.toDF(column)
-    (n_bytes,) = names.agg(F.sum(F.octet_length(column) + 16)).first()
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+    if n_bytes is None:
+        (n_bytes,) = names.agg(broadcast_bytes(F.col(column))).first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(names), column, "left_semi").select(rows.columns)
     salted_names = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
@@ -134,6 +142,18 @@ def compact_upserts(
 def _snapshot_and_later_versions(
     spark: SparkSession, table_dir: str, before: float
 ) -> tuple[str | None, list[str]]:
+    # A writer that numbers its versions without gaps finds the last snapshot by counting down,
+    # so what it lists does not grow with the table's history.
+    folders, version = [], before - 1
+    while 0 <= version < math.inf:
+        snapshot = f"{table_dir}_snapshots/version={version}"
+        if matching_paths(spark, f"{snapshot}/_SUCCESS"):
+            return snapshot, folders
+        if not matching_paths(spark, f"{table_dir}/version={version}/_SUCCESS"):
+            break
+        folders.append(f"{table_dir}/version={version}")
+        version -= 1
+
     snapshots = finished_versions(spark, f"{table_dir}_snapshots", before)
     folded, snapshot = max(((int(s.rpartition("=")[2]), s) for s in snapshots), default=(-1, None))
     folders = finished_versions(spark, table_dir, before)

@@ -20,6 +20,7 @@ from formcheck.sources.forms import (
     RESPONSE_COLUMNS,
     SEASON_END,
 )
+from formcheck.sources.tables import read_table
 
 RURAL_GRANT = "fta_formula_grants_for_rural_areas_5311"
 # One-off income such as a sale, which may come and go without being questioned.
@@ -56,8 +57,8 @@ def financial_check_report(
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_folder(spark, "financial_check_report")
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    financials = read_table(spark, data_dir, "financials")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     new_vehicles = count_new_vehicles(inventory, this_year)
     outcomes = financial_findings(financials, new_vehicles, this_year, last_year).checkpoint()
@@ -231,7 +232,7 @@ def _totals_findings(financials: DataFrame, new_vehicles: DataFrame) -> DataFram
 
 def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Flag organizations that list no rural formula grant among their funds (RR20F-070)."""
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
+    financials = read_table(spark, data_dir, "financials")
     return funding_totals(financials, [RURAL_GRANT], grant_amount=year).select(
         "organization",
         "grant_amount",
@@ -241,7 +242,7 @@ def no_rural_grant_check(spark: SparkSession, data_dir: str, year: int = OPEN_YE
 
 def rounded_thousand_check(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Flag funding amounts in whole thousands, which look estimated instead of booked."""
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
+    financials = read_table(spark, data_dir, "financials")
     looks_estimated = (F.col("amount") != 0) & (F.col("amount") % 1000 == 0)
     return funding_totals(financials, WATCHED_FUNDS, amount=year).select(
         "organization",

@@ -22,6 +22,7 @@ from formcheck.sources.forms import (
     SEASON_END,
     SERVICE,
 )
+from formcheck.sources.tables import read_table
 
 ACTIVE = "Active"
 VEHICLE = ["organization", "vin"]
@@ -148,8 +149,8 @@ def fleet_findings(vehicles: DataFrame, service: DataFrame, year: int) -> DataFr
 
 def vin_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every vehicle on an A-30 form whether its organization holds it as active."""
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     return vin_findings(match_vehicles(a30, inventory))
 
 
@@ -160,8 +161,8 @@ def vin_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the active vehicles that an organization left off the A-30 form it sent."""
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     reported = latest_upload(a30, ["organization"]).select(*VEHICLE).distinct()
     return (
@@ -180,8 +181,8 @@ def vin_mismatch_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     another organization, no inventory sent at all, unknown.
     """
     ensure_checkpoint_dir(spark)
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     vehicles = match_vehicles(a30, inventory).checkpoint()
     vehicles = vehicles.withColumn("plain_vin", F.upper(F.trim("vin")))
@@ -214,8 +215,8 @@ def vin_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     A suggestion that is ``already_reported`` on the same form points to a double entry.
     """
     ensure_checkpoint_dir(spark)
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     vehicles = match_vehicles(a30, inventory).where(F.col("vin").isNotNull()).checkpoint()
     unknown = vehicles.where(~F.col("in_inventory")).select(
@@ -234,7 +235,7 @@ def vin_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vehicles added, removed, activated or deactivated between the last two uploads."""
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     # The window sees one row per upload day, not the vehicles.
     newest_first = Window.partitionBy("organization").orderBy(F.desc("new_upload"))

@@ -17,6 +17,7 @@ from formcheck.plans.fleet import fleet_findings, match_vehicles, vin_findings
 from formcheck.plans.service import current_sheets, least_figures, service_findings
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import CLOSED_YEAR, OPEN_YEAR, RESPONSE_COLUMNS, SEASON_END
+from formcheck.sources.tables import read_table
 
 FINDING = ["report_name", "organization", "check_name", "mode_or_vin"]
 REPORTS_WITH_FIGURES = ("service", "financial", "facility")
@@ -71,9 +72,9 @@ def carry_over_agency_responses(
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_folder(spark, "carry_over_agency_responses")
     filled = spark.read.parquet(filled_path or f"{data_dir}/filled_reports.parquet")
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
+    service = read_table(spark, data_dir, "service_data")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
 
     is_needed = F.col("on_form") | F.col("is_active")
     vehicles = match_vehicles(a30, inventory).where(is_needed).checkpoint()
@@ -197,8 +198,8 @@ def _validate(
     spark: SparkSession, data_dir: str, this_year: int, last_year: int, facility_year: int
 ) -> DataFrame:
     """The service, financial and facility findings in one table."""
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    financials = read_table(spark, data_dir, "financials")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     facilities = spark.read.parquet(f"{data_dir}/a10_facilities.parquet")
 
     sheets = current_sheets(spark, data_dir, [this_year, last_year], open_year=this_year)

@@ -18,6 +18,7 @@ from formcheck.plans.issues import with_message_forms
 from formcheck.plans.tuning import mode_changes, raised_service_issues
 from formcheck.sources.folders import ensure_checkpoint_dir
 from formcheck.sources.forms import ANNUAL_REPORT_KEY, CLOSED_YEAR, OPEN_YEAR
+from formcheck.sources.tables import read_table
 
 # Issues are raised at thresholds, so changes enter the risk model as steps.
 CHANGE_STEPS = (0.0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.6)
@@ -52,8 +53,8 @@ def predict_flagged_organizations(
     """
     ensure_checkpoint_dir(spark)
     in_scope = F.col("fiscal_year").between(year - 2, year)
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet").where(in_scope)
-    expenses = spark.read.parquet(f"{data_dir}/expenses_by_mode.parquet").where(in_scope)
+    service = read_table(spark, data_dir, "service_data").where(in_scope)
+    expenses = read_table(spark, data_dir, "expenses_by_mode").where(in_scope)
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
 
     line, report = [*ANNUAL_REPORT_KEY, "mode_name"], ["organization", "report_year"]
@@ -162,7 +163,7 @@ def estimate_missing_hours(spark: SparkSession, data_dir: str, year: int = OPEN_
     that mode in earlier years.
     """
     ensure_checkpoint_dir(spark)
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
+    service = read_table(spark, data_dir, "service_data")
     lines = (
         latest_upload(service.where(F.col("fiscal_year") <= year), ANNUAL_REPORT_KEY)
         .where(F.col("annual_vrm") > 0)

@@ -20,10 +20,11 @@ from formcheck.plans.facilities import PUBLISHED_YEAR, facility_findings, label_
 from formcheck.plans.financial import count_new_vehicles, financial_findings
 from formcheck.plans.fleet import fleet_findings, match_vehicles
 from formcheck.plans.service import current_sheets, least_figures, service_findings
-from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
+from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder, read_note, write_note
 from formcheck.sources.forms import FINANCIALS, OPEN_YEAR, REQUIRED_MEASURES, SEASON_END, SERVICE
-from formcheck.sources.intake import VERDICTS_SCHEMA, ingest_forms, open_load
+from formcheck.sources.intake import VERDICTS_SCHEMA, ingest_forms, name_load
 from formcheck.sources.report_api import RR20_VARIANTS, header_columns, parse_pulls, report_schema
+from formcheck.sources.tables import CLOSED, INITIAL, FormTable, read_table
 
 DAILY_FINDINGS_SCHEMA = (
     "organization string, check_name string, verdict string, value_a double, value_b double, "
@@ -33,6 +34,8 @@ API_FINDINGS_SCHEMA = (
     "organization string, check_name string, mode_name string, pull_id bigint, verdict string, "
     "value_this double, value_last double, check_status string"
 )
+# Kept with each version of the findings: the loads that were finished when it was made.
+CHECKED_LOADS = "_checked_loads.json"
 # The service measures, and what the reporting service calls them.
 API_MEASURES = {
     "annual_vrm": "AnnualVRM",
@@ -76,10 +79,10 @@ def findings_scorecard(
 ) -> DataFrame:
     """Run all four validations, store their findings in one table, and score each organization."""
     output_dir = output_dir or new_run_folder(spark, "findings_scorecard")
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
-    a30 = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
+    service = read_table(spark, data_dir, "service_data")
+    financials = read_table(spark, data_dir, "financials")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
+    a30 = read_table(spark, data_dir, "a30_vehicles")
     facilities = spark.read.parquet(f"{data_dir}/a10_facilities.parquet")
 
     cleaned = label_ownership(facilities, facility_year, facility_year - 1)
@@ -158,7 +161,9 @@ def daily_intake_and_check(
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     ingest_forms(spark, data_dir, warehouse_dir, ["RR-20"], year, run_date, FINANCIALS)
 
-    version_path, is_unchecked = _next_run(spark, f"{warehouse_dir}/financial_findings", run_date)
+    table = FormTable.open(spark, FINANCIALS, year, data_dir, warehouse_dir)
+    findings_dir, loads = f"{warehouse_dir}/financial_findings", table.loads()
+    version_path, is_unchecked = _next_run(spark, findings_dir, run_date, loads)
     senders = (
         spark.read.schema(f"{VERDICTS_SCHEMA}, load string")
         .parquet(f"{warehouse_dir}/intake_log/financials")
@@ -168,12 +173,8 @@ def daily_intake_and_check(
         .checkpoint()
     )
 
-    financials = (
-        spark.read.schema(f"{FINANCIALS.table_schema}, load string")
-        .parquet(f"{warehouse_dir}/financials.parquet")
-        .where(F.col("fiscal_year").isin(year, year - 1))
-    )
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    financials = table.rows(loads).where(F.col("fiscal_year").isin(year, year - 1))
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     names = senders.select("organization")
     financials = rows_of(financials, "organization_legal_name", names).checkpoint()
     new_vehicles = count_new_vehicles(rows_of(inventory, "organization", names), year).checkpoint()
@@ -193,6 +194,7 @@ def daily_intake_and_check(
 
     # A sender without findings gets a row with a null check_name, which withdraws its old ones.
     senders.join(findings, "organization", "left").write.mode("overwrite").parquet(version_path)
+    write_note(spark, f"{version_path}/{CHECKED_LOADS}", loads)
     return (
         spark.read.schema(DAILY_FINDINGS_SCHEMA)
         .parquet(version_path)
@@ -218,7 +220,9 @@ def api_intake_and_check(
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     _ingest_pulled_service(spark, data_dir, warehouse_dir, year, run_date)
 
-    version_path, is_unchecked = _next_run(spark, f"{warehouse_dir}/service_findings", run_date)
+    table = FormTable.open(spark, SERVICE, year, data_dir, warehouse_dir)
+    findings_dir, loads = f"{warehouse_dir}/service_findings", table.loads()
+    version_path, is_unchecked = _next_run(spark, findings_dir, run_date, loads)
     senders = (
         spark.read.schema(f"{VERDICTS_SCHEMA}, pull_id bigint, load string")
         .parquet(f"{warehouse_dir}/intake_log/service_data")
@@ -234,6 +238,7 @@ def api_intake_and_check(
 
     # A sender without findings gets a row with a null check_name, which withdraws its old ones.
     senders.join(findings, "organization", "left").write.mode("overwrite").parquet(version_path)
+    write_note(spark, f"{version_path}/{CHECKED_LOADS}", loads)
     written = spark.read.schema(API_FINDINGS_SCHEMA).parquet(version_path)
     return written.where(F.col("check_name").isNotNull())
 
@@ -244,7 +249,7 @@ def _ingest_pulled_service(
     """Quarantine unreadable pulls, log a verdict per listed sender, and append what is news."""
     pulls = spark.read.parquet(f"{data_dir}/api_reports.parquet")
     organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
+    financials = read_table(spark, data_dir, "financials")
 
     is_readable = F.col("report").isNotNull()
     tables = F.array_compact(F.array(*[f"report.{variant}.Data" for variant in RR20_VARIANTS]))
@@ -273,8 +278,9 @@ def _ingest_pulled_service(
         .checkpoint()
     )
     (sources,) = newest.agg(F.xxhash64(F.bit_xor(F.xxhash64("pull_id")))).first()
-    load, finished = open_load(spark, SERVICE, data_dir, warehouse_dir, year, run_date, sources)
-    if load in finished:
+    table = FormTable.open(spark, SERVICE, year, data_dir, warehouse_dir)
+    load = name_load(table, warehouse_dir, run_date, sources)
+    if load in table.loads():
         return
 
     incoming = newest.select("organization", F.inline("lines")).select(
@@ -282,11 +288,8 @@ def _ingest_pulled_service(
         F.col("Mode.Text").alias("mode_name"),
         *[F.col(key).alias(name) for name, key in API_MEASURES.items()],
     )
-    table_path = f"{warehouse_dir}/{SERVICE.table}.parquet"
-    loads = [f"{table_path}/{name}" for name in finished]
     stored = (
-        spark.read.schema(SERVICE.table_schema)
-        .parquet(*loads)
+        table.rows()
         .where(F.col("fiscal_year") == year)
         .withColumnRenamed("organization_legal_name", "organization")
     )
@@ -300,7 +303,7 @@ def _ingest_pulled_service(
         .write.mode("overwrite")
         .partitionBy("sources")
         .option("partitionOverwriteMode", "static")
-        .parquet(f"{warehouse_dir}/intake_log/{SERVICE.table}/{load}")
+        .parquet(f"{warehouse_dir}/intake_log/{table.name}/load={load}")
     )
 
     # The checks match sheets by common name. Documents borrow that of the latest financial sheet.
@@ -313,24 +316,26 @@ def _ingest_pulled_service(
         .agg(F.max(F.struct("date_uploaded", "name"))["name"].alias(common_name))
     )
     accepted = verdicts.where(F.col("verdict") != "unchanged").join(names, "organization", "left")
-    (
+    news = (
         incoming.join(accepted, "organization")
         .withColumnRenamed("organization", "organization_legal_name")
         .withColumns({"fiscal_year": F.lit(year).cast("bigint"), "date_uploaded": F.lit(run_date)})
-        .select(*SERVICE.columns, "date_uploaded")
-        .write.mode("overwrite")
-        .parquet(f"{table_path}/{load}")
     )
+    table.write(news, load)
 
 
-def _next_run(spark: SparkSession, findings_dir: str, run_date: date) -> tuple[str, Column]:
-    """Where a run writes its findings, and whether a ``load`` came after the run before it."""
-    # Versions of the findings are run dates without their hyphens.
+def _next_run(
+    spark: SparkSession, findings_dir: str, run_date: date, loads: list[str]
+) -> tuple[str, Column]:
+    """Where a run writes its findings, and whether a ``load`` is an intake that it has to check."""
+    # Versions of the findings are run dates without their hyphens. A run replaces the version of
+    # its own day, so it covers the loads of that day's earlier runs as well.
     version = int(f"{run_date:%Y%m%d}")
-    earlier_runs = finished_versions(spark, findings_dir, before=version)
-    last_run = max((int(folder.rpartition("=")[2]) for folder in earlier_runs), default=0)
-    load_day = F.translate(F.substring("load", 1, 10), "-", "").try_cast("int")
-    return f"{findings_dir}/version={version}", F.coalesce(load_day, F.lit(0)) > last_run
+    earlier_runs = sorted(finished_versions(spark, findings_dir, before=version), reverse=True)
+    notes = (read_note(spark, f"{folder}/{CHECKED_LOADS}") for folder in earlier_runs)
+    checked = [INITIAL, *next(filter(None, notes), [])]
+    unchecked = [load for load in loads if load not in checked and CLOSED not in load]
+    return f"{findings_dir}/version={version}", F.col("load").isin(unchecked)
 
 
 def check_ledger_upsert(
@@ -349,7 +354,7 @@ def check_ledger_upsert(
     ledger_dir = f"{warehouse_dir}/check_ledger"
     has_blank = reduce(or_, [F.col(name).isNull() for name in REQUIRED_MEASURES])
     service = (
-        spark.read.parquet(f"{data_dir}/service_data.parquet")
+        read_table(spark, data_dir, "service_data")
         .where(F.col("fiscal_year") == year)
         .withColumnRenamed("organization_legal_name", "organization")
     )

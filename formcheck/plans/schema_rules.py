@@ -10,9 +10,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, TimestampNTZType
+from pyspark.sql.types import DoubleType, NumericType, TimestampNTZType, TimestampType
 
 from formcheck.functions.arithmetic import EXACT
+from formcheck.functions.names import named
 from formcheck.operators.uploads import latest_upload
 from formcheck.plans.facilities import (
     FACILITY_COUNTS,
@@ -23,6 +24,7 @@ from formcheck.plans.facilities import (
 )
 from formcheck.sources.folders import CSV_OPTIONS, CSV_READ_OPTIONS, new_run_folder
 from formcheck.sources.forms import A30_VEHICLES, EXPENSES, FINANCIALS, INVENTORY, SERVICE
+from formcheck.sources.tables import read_table
 
 HOME_STATE = "CA"
 
@@ -96,6 +98,7 @@ SAVED_SCHEMA = (
     "column_name string, data_type string, is_nullable boolean, lower_bound string, "
     "upper_bound string"
 )
+INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 
 
 def broken_rules(table: DataFrame, schema: Schema) -> Column:
@@ -115,7 +118,7 @@ def broken_rules(table: DataFrame, schema: Schema) -> Column:
     stored_types = dict(table.dtypes)
     tests = []
     for name, data_type in schema.types.items():
-        raw, value = F.col(name), F.col(name).try_cast(data_type)
+        raw, value = named(name), named(name).try_cast(data_type)
         if stored_types[name] != data_type:
             tests.append((name, "type", raw, raw.isNotNull() & value.isNull()))
         if name in schema.not_null:
@@ -171,7 +174,7 @@ def validate_a10_schema(
 
 def validate_a30_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blanks, implausible numbers and shared identifiers on the latest A-30 forms."""
-    uploads = spark.read.parquet(f"{data_dir}/a30_vehicles.parquet")
+    uploads = read_table(spark, data_dir, "a30_vehicles")
     failures = broken_rules(uploads, A30_SCHEMA)
     vehicles = latest_upload(uploads, ["organization"]).select(*A30_SCHEMA.types).distinct()
     vehicle = [F.col("organization").cast("string"), F.col("vin").cast("string")]
@@ -211,7 +214,7 @@ def validate_a30_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_a30_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the A-30 table, as a start for a schema: type, blanks and range."""
-    return profile_columns(spark.read.parquet(f"{data_dir}/a30_vehicles.parquet").drop("load"))
+    return profile_columns(read_table(spark, data_dir, "a30_vehicles"))
 
 
 def profile_a10_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,8 +229,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         name = F.lit(column.name).alias("column_name")
         columns.append(F.struct(name, F.lit(column.dataType.simpleString()).alias("data_type")))
         # Doubles are told apart by value, so that 0.0 equals -0.0, and all else by its text.
-        text = F.lit(None) if isinstance(column.dataType, DoubleType) else F.col(column.name)
-        number = F.col(column.name) if isinstance(column.dataType, NumericType) else F.lit(None)
+        text = F.lit(None) if isinstance(column.dataType, DoubleType) else named(column.name)
+        number = named(column.name) if isinstance(column.dataType, NumericType) else F.lit(None)
         cells.append(
             F.struct(name, text.cast("string").alias("text"), number.cast("double").alias("number"))
         )
@@ -317,25 +320,31 @@ def infer_and_enforce_schemas(
     tables: Sequence[str] = FORM_TABLES,
     baseline_end: date = BASELINE_END,
     schema_dir: str | None = None,
+    organization_columns: Sequence[str] = ("organization", "organization_legal_name"),
 ) -> DataFrame:
     """Infer each form table's schema from its early uploads, and validate the later ones by it.
 
     Schemas are saved as CSV in ``schemas/<table>``, where staff can edit them. A later run that is
     given that ``schema_dir`` uses them as they are. Every failure goes to ``schema_failures``, and
     the result has each column's rules with the number of rows and organizations that broke them.
+    A table's organization is in the first of ``organization_columns`` that it has, or else unknown.
     """
     output_dir = output_dir or new_run_folder(spark, "infer_and_enforce_schemas")
     day, rule = F.col("date_uploaded"), F.col("rule_name")
 
     def as_number(bound: str) -> Column:
         since_1970 = F.col(bound).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-        seconds = since_1970.cast("decimal(20, 6)").cast("double")
-        is_time = F.col("data_type") == "timestamp_ntz"
-        return F.when(is_time, seconds).otherwise(F.col(bound).try_cast("double")).alias(bound)
+        data_type = F.col("data_type")
+        return (
+            F.when(data_type == "timestamp_ntz", since_1970.cast("decimal(20, 6)").cast("double"))
+            .when(data_type == "timestamp", F.col(bound).cast("timestamp").cast("double"))
+            .otherwise(F.col(bound).try_cast("double"))
+            .alias(bound)
+        )
 
     summaries = []
     for name in tables:
-        table = spark.read.parquet(f"{data_dir}/{name}.parquet").drop("load")
+        table = read_table(spark, data_dir, name)
         schema_path = f"{schema_dir or f'{output_dir}/schemas'}/{name}"
         if schema_dir is None:
             baseline = table.where(day.isNull() | (day < baseline_end)).drop(day)
@@ -344,7 +353,9 @@ def infer_and_enforce_schemas(
         schema = schema.csv(schema_path)
 
         checked = table.where(day >= baseline_end)
-        failures = enforce_schema(checked, schema).select(F.lit(name).alias("table_name"), "*")
+        owner = next((column for column in organization_columns if column in table.columns), None)
+        failures = enforce_schema(checked, schema, owner)
+        failures = failures.select(F.lit(name).alias("table_name"), "*")
         failures_path = f"{output_dir}/schema_failures/{name}"
         failures.write.mode("overwrite").parquet(failures_path)
         counts = (
@@ -376,23 +387,31 @@ def infer_schema(baseline: DataFrame) -> DataFrame:
     """A row per column of any table: its type, whether it may be null, and its bounds, if any."""
     columns = []
     for column in baseline.schema:
-        has_bounds = isinstance(column.dataType, NumericType | TimestampNTZType)
-        bounded = F.col(column.name) if has_bounds else F.lit(None).cast("double")
-        is_nullable = F.count(column.name) < F.greatest(F.count("*"), F.lit(1))
+        has_bounds = isinstance(column.dataType, NumericType | TimestampNTZType | TimestampType)
+        bounded = named(column.name) if has_bounds else F.lit(None).cast("double")
+        is_nullable = F.count(named(column.name)) < F.greatest(F.count("*"), F.lit(1))
+        # With its offset, a saved instant means the same in every session and hour of the year.
+        is_instant = isinstance(column.dataType, TimestampType)
+        lower, upper = (
+            F.date_format(bound, INSTANT_FORMAT) if is_instant else bound.cast("string")
+            for bound in (F.min(bounded), F.max(bounded))
+        )
         columns.append(
             F.struct(
                 F.lit(column.name).alias("column_name"),
                 F.lit(column.dataType.simpleString()).alias("data_type"),
                 is_nullable.alias("is_nullable"),
-                F.min(bounded).cast("string").alias("lower_bound"),
-                F.max(bounded).cast("string").alias("upper_bound"),
+                lower.alias("lower_bound"),
+                upper.alias("upper_bound"),
             )
         )
     return baseline.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def enforce_schema(table: DataFrame, saved_schema: DataFrame) -> DataFrame:
-    """Every cell that breaks a saved schema. The table's first column names the organization."""
+def enforce_schema(
+    table: DataFrame, saved_schema: DataFrame, organization_column: str | None
+) -> DataFrame:
+    """Every cell that breaks a saved schema, with the organization of its row, if that is known."""
     columns = saved_schema.collect()
     schema = Schema(
         types={column.column_name: column.data_type for column in columns},
@@ -401,7 +420,8 @@ def enforce_schema(table: DataFrame, saved_schema: DataFrame) -> DataFrame:
         at_least={c.column_name: c.lower_bound for c in columns if c.lower_bound},
         at_most={c.column_name: c.upper_bound for c in columns if c.upper_bound},
     )
-    return table.select(table[0].alias("organization"), broken_rules(table, schema))
+    organization = named(organization_column) if organization_column else F.lit(None).cast("string")
+    return table.select(organization.alias("organization"), broken_rules(table, schema))
 
 
 def custom_rule_check(
@@ -434,9 +454,9 @@ def custom_rule_check(
         condition = F.expr(condition) if isinstance(condition, str) else condition
         # With AND and OR a null need not make the condition null, so its columns are looked up.
         analyzed = facilities.select(condition)._jdf.queryExecution().analyzed()
-        named = analyzed.references().iterator()
-        while named.hasNext():
-            condition = F.when(F.col(named.next().name()).isNotNull(), condition)
+        references = analyzed.references().iterator()
+        while references.hasNext():
+            condition = F.when(named(references.next().name()).isNotNull(), condition)
         outcomes.append(F.struct(F.lit(name).alias("rule_name"), condition.alias("holds")))
     holds = F.col("holds")
     return (

@@ -25,6 +25,7 @@ from formcheck.sources.forms import (
     SERVICE,
     SERVICE_MEASURES,
 )
+from formcheck.sources.tables import read_table
 
 # The relative change from last year at which the regulator questions a figure.
 RATIO_THRESHOLDS = {
@@ -99,7 +100,7 @@ def current_sheets(
         listed = listed.distinct().join(among, "organization", "left_semi")
     folders = (service_dir or data_dir, data_dir, data_dir)
     uploads = {
-        sheet.table: spark.read.parquet(f"{folder}/{sheet.table}.parquet")
+        sheet.table: read_table(spark, folder, sheet.table)
         .where(F.col("fiscal_year").isin(years))
         .select(*sheet.columns, "date_uploaded")
         .withColumnsRenamed(SHORT_NAMES)
@@ -445,7 +446,7 @@ def service_findings(figures: DataFrame, year_pairs: list[tuple[int, int]]) -> D
 def missing_service_by_mode(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Name the service figures that are blank for each mode, sponsored trips included."""
     service = (
-        spark.read.parquet(f"{data_dir}/service_data.parquet")
+        read_table(spark, data_dir, "service_data")
         .where(F.col("fiscal_year") == year)
         .withColumnRenamed("organization_legal_name", "organization")
     )
@@ -467,7 +468,7 @@ def service_join_dropouts(spark: SparkSession, data_dir: str, year: int = OPEN_Y
     sheets = []
     for table in ("service_data", "expenses_by_mode", "financials"):
         uploads = (
-            spark.read.parquet(f"{data_dir}/{table}.parquet")
+            read_table(spark, data_dir, table)
             .where(F.col("fiscal_year") == year)
             .withColumnsRenamed(SHORT_NAMES)
             .withColumns({"name_key": F.struct("common_name"), "source": F.lit(table)})
@@ -565,7 +566,7 @@ def custom_ratio(
         own = [aggregate for name, aggregate in aggregates if name in figures[sheet.table]]
         if sheet is FINANCIALS and not own:
             continue
-        uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+        uploads = read_table(spark, data_dir, sheet.table)
         uploads = uploads.select(*sheet.columns, "date_uploaded").withColumnsRenamed(SHORT_NAMES)
         rows = latest_upload(uploads, REPORT)
         if sheet is not SERVICE:

@@ -25,6 +25,7 @@ from formcheck.sources.forms import (
     SERVICE_MEASURES,
 )
 from formcheck.sources.report_api import RR20_VARIANTS, parse_pulls, report_schema
+from formcheck.sources.tables import read_table
 
 ANNUAL_SHEETS = (SERVICE, EXPENSES, FINANCIALS)
 # What tells the lines of one report apart, on the sheets that have these columns.
@@ -40,7 +41,7 @@ API_MEASURES = {
 
 def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the distinct service rows of each organization's latest upload for each year."""
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
+    service = read_table(spark, data_dir, "service_data")
     service = service.select(*SERVICE.columns, "date_uploaded")
     return latest_upload(service, ANNUAL_REPORT_KEY).distinct()
 
@@ -50,7 +51,7 @@ def submission_coverage(spark: SparkSession, data_dir: str, year: int = OPEN_YEA
     sheets = sorted([*ANNUAL_SHEETS, INVENTORY, A30_VEHICLES], key=lambda sheet: sheet.table)
     uploads = []
     for sheet in sheets:
-        rows = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+        rows = read_table(spark, data_dir, sheet.table)
         if "fiscal_year" in sheet.columns:
             rows = rows.where(F.col("fiscal_year") == year)
         organization = F.col(sheet.organization_column).alias("organization")
@@ -99,7 +100,7 @@ def submission_history(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR
     for sheet in ANNUAL_SHEETS:
         # Each distinct row with the days it was sent on, and for each day the one before.
         sightings.append(
-            spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+            read_table(spark, data_dir, sheet.table)
             .where((F.col("fiscal_year") == year) & F.col("date_uploaded").isNotNull())
             .groupBy(*sheet.columns)
             .agg(F.sort_array(F.collect_set("date_uploaded")).alias("days"))
@@ -139,7 +140,7 @@ def submission_history(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR
 
 def revision_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the service figures that differ between each upload and the one before it."""
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
+    service = read_table(spark, data_dir, "service_data")
     service = service.withColumnRenamed("organization_legal_name", "organization")
     report = ["organization", "fiscal_year"]
 
@@ -182,7 +183,7 @@ def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame
     """Find the cells with several values in a latest submission, where checks take the least."""
     cells = []
     for sheet in ANNUAL_SHEETS:
-        uploads = spark.read.parquet(f"{data_dir}/{sheet.table}.parquet")
+        uploads = read_table(spark, data_dir, sheet.table)
         line = ANNUAL_REPORT_KEY + [name for name in LINE_LABELS if name in sheet.columns]
         figures = [name for name, data_type in sheet.columns.items() if data_type == "double"]
 
@@ -214,8 +215,8 @@ def conflicting_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 def expense_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the expenses reported mode by mode with the total on the financial sheet."""
-    expenses = spark.read.parquet(f"{data_dir}/expenses_by_mode.parquet")
-    financials = spark.read.parquet(f"{data_dir}/financials.parquet")
+    expenses = read_table(spark, data_dir, "expenses_by_mode")
+    financials = read_table(spark, data_dir, "financials")
 
     side = [*ANNUAL_REPORT_KEY, "operating_capital"]
     amount = F.coalesce("total_annual_expenses_by_mode", F.lit(0.0))
@@ -250,7 +251,7 @@ def api_sheet_reconciliation(
     """Compare, mode by mode, the last pull from the reporting service with the service sheet."""
     pulls = spark.read.parquet(f"{data_dir}/api_reports.parquet")
     service = (
-        spark.read.parquet(f"{data_dir}/service_data.parquet")
+        read_table(spark, data_dir, "service_data")
         .where(F.col("fiscal_year") == year)
         .withColumnRenamed("organization_legal_name", "organization")
     )
@@ -314,8 +315,8 @@ def match_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     organizations = spark.read.parquet(f"{data_dir}/organizations.parquet")
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    service = read_table(spark, data_dir, "service_data")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
 
     plain_form = F.regexp_replace(F.trim(F.lower("organization")), " +", " ")
     listed = organizations.select("organization").distinct()
@@ -349,7 +350,7 @@ def match_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def organization_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names that one organization has filed under, by chains of shared reporter ids."""
     ensure_checkpoint_dir(spark)
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     filings = inventory.select("organization", "reporter_id").distinct().checkpoint()
 
     # Linking every name to the least name of its id connects as much as linking all of them.

@@ -22,6 +22,7 @@ from formcheck.plans.service import (
 )
 from formcheck.sources.folders import ensure_checkpoint_dir
 from formcheck.sources.forms import ANNUAL_REPORT_KEY, CLOSED_YEAR, OPEN_YEAR, REQUIRED_MEASURES
+from formcheck.sources.tables import read_table
 
 # The regulator's issues that the service checks anticipate.
 SERVICE_ISSUES = {
@@ -139,7 +140,7 @@ def learn_flag_thresholds(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2021, 2022)
 ) -> DataFrame:
     """Find the whole percentage that best tells flagged from unflagged reports, for two checks."""
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
+    service = read_table(spark, data_dir, "service_data")
     issues = spark.read.parquet(f"{data_dir}/issue_log.parquet")
 
     miles, vehicles = F.col("annual_vrm"), F.col("vomx")
@@ -186,7 +187,7 @@ def learn_flag_thresholds(
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the yearly change of each service figure."""
-    service = spark.read.parquet(f"{data_dir}/service_data.parquet")
+    service = read_table(spark, data_dir, "service_data")
     metrics = {name: F.col(name) for name in REQUIRED_MEASURES}
     quantiles = F.percentile_approx("change", [0.5, 0.9, 0.99], accuracy=2000)
     return (
@@ -206,7 +207,7 @@ def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only HyperLogLog sketches are shuffled, a few kilobytes per task for even the largest fleet.
     """
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     # VINs are hashed first because the sketch would ignore an empty one.
     fleets = (
         inventory.where((F.col("vehicle_status") == ACTIVE) & F.col("vin").isNotNull())

@@ -1,22 +1,22 @@
 """Files exchanged with other systems: registry extracts going out, and CSV exports coming in."""
 
-import csv
 import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from formcheck.operators.uploads import rows_of
-from formcheck.sources.folders import CSV_READ_OPTIONS, new_run_folder
+from formcheck.session import side_by_side
+from formcheck.sources.csv_records import read_csv_records
+from formcheck.sources.folders import CSV_READ_OPTIONS, escape_glob, new_run_folder
 from formcheck.sources.forms import ISSUE_YEARS, SEASON_END
+from formcheck.sources.workbooks import cell_named
 
 UNFIT_FOR_PATHS = r"[/:\\\x00-\x1F]"
-GLOB_CHARACTERS = r"[*?\[\]{}]"
 
 ISSUE_COLUMNS = {
     "issue_id": "bigint",
@@ -57,10 +57,10 @@ def export_record_extracts(
         F.translate(F.col("extracted_at").cast("string"), " ", "T").alias("ts"),
     )
 
-    names = records.select("registry_table").distinct().limit(max_tables + 1).collect()
-    if not names:
+    periods = records.groupBy("registry_table").agg(F.min("ts"), F.max("ts")).take(max_tables + 1)
+    if not periods:
         raise ValueError("The extract is empty, so nothing was saved.")
-    if len(names) > max_tables:
+    if len(periods) > max_tables:
         raise ValueError(f"The extract has over {max_tables} tables, so nothing was saved.")
 
     # The top folders are not key=value partitions, so each registry table is a write of its own.
@@ -69,8 +69,8 @@ def export_record_extracts(
     records.write.partitionBy("registry_table").parquet(staging_dir)
     staged = spark.read.schema(records.schema).parquet(staging_dir)
 
-    written = []
-    for (name,) in sorted(names):
+    def save(period: tuple[str, str, str]) -> DataFrame:
+        name, first, last = period
         folder = re.sub(UNFIT_FOR_PATHS, lambda found: f"%{ord(found[0]):02X}", name)
         lines = staged.where(F.col("registry_table") == name).drop("registry_table")
         (
@@ -79,14 +79,13 @@ def export_record_extracts(
             .partitionBy("dt", "ts")
             .json(f"{output_dir}/{folder}", compression="gzip", ignoreNullFields=False)
         )
-        path = f"{output_dir}/" + re.sub(GLOB_CHARACTERS, r"\\\g<0>", folder)
-        saved = spark.read.schema(lines.schema).json(path)
-        written.append(saved.withColumn("registry_table", F.lit(name)))
+        saved = spark.read.schema(lines.schema).json(f"{output_dir}/{escape_glob(folder)}")
+        saved = saved.where(F.col("ts").between(first, last))
+        return saved.withColumn("registry_table", F.lit(name))
 
     # The folders also hold earlier extracts. The range of times prunes them; the names settle it.
-    first, last = staged.agg(F.min("ts"), F.max("ts")).first()
     extract = F.concat("registry_table", F.lit("/"), "ts").alias("extract")
-    saved = reduce(DataFrame.unionByName, written).where(F.col("ts").between(first, last))
+    saved = reduce(DataFrame.unionByName, side_by_side(spark, save, periods))
     return rows_of(saved.select("*", extract), "extract", staged.select(extract).distinct()).select(
         F.concat("registry_table", F.lit("/dt="), "dt").alias("folder"),
         F.col("ts").cast("timestamp_ntz").alias("extracted_at"),
@@ -125,31 +124,9 @@ def load_issue_exports(
 
     The CSV files of a year lie in ``<exports_dir>/<year>``. Each has a title line above its header
     line. Columns may stand in another order in each file, but all files must have the same ones.
-    Quoted line breaks keep Spark from splitting a file, so a large year should come as many files.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
-    exports = []
-    for year in years:
-        path = f"{exports_dir}/{year}"
-        for header, files in _files_by_header(spark, path):
-            headings = next(csv.reader([header]))
-            names = [re.sub(r"\W+", "_", heading.strip()).lower() for heading in headings]
-            if sorted(names) != sorted(ISSUE_COLUMNS):
-                raise ValueError(f"The export of {year} has the columns {names} in {files[0]}.")
-
-            # Spark takes the title line for the header, so the real one is filtered out. Unless it
-            # is told how lines end, it also rewrites the line ends inside quotes.
-            is_header = reduce(and_, [F.col(n).eqNullSafe(h) for n, h in zip(names, headings)])
-            exports.append(
-                spark.read.schema(", ".join(f"{name} string" for name in names))
-                .options(**CSV_READ_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n")
-                .csv(path)
-                .where(F.col("_metadata.file_path").isin(files) & ~is_header)
-                .select(
-                    F.lit(year).cast("bigint").alias("report_year"),
-                    *[F.col(name).cast(data_type) for name, data_type in ISSUE_COLUMNS.items()],
-                )
-            )
+    exports = side_by_side(spark, lambda year: _read_export(spark, exports_dir, year), years)
     issues = reduce(DataFrame.unionByName, exports)
     table_path = f"{warehouse_dir}/issue_log.parquet"
     issues.write.mode("overwrite").parquet(table_path)
@@ -168,23 +145,37 @@ def load_issue_exports(
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """A folder's files, grouped by their second line with any carriage return that ends it."""
-    from_the_top = Window.partitionBy("file").orderBy("position")
-    layouts = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("value", F.col("_metadata.file_path").alias("file"))
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(from_the_top))
-        .where(F.col("line_no") == 2)
-        .groupBy("value")
-        .agg(F.collect_list("file"))
-        .collect()
+def _read_export(spark: SparkSession, exports_dir: str, year: int) -> DataFrame:
+    """One year's issues. Each record is joined to the header of its own file."""
+    records = read_csv_records(spark, [f"{exports_dir}/{year}"]).checkpoint()
+    names = F.transform(
+        "cells",
+        lambda heading: F.lower(F.regexp_replace(F.trim(F.concat_ws("", heading)), r"\W+", "_")),
+    )
+    record_no, n_cells = F.col("record_no"), F.size("cells")
+    is_header = record_no == 1
+    is_issue = (record_no > 1) & ((n_cells > 1) | F.isnotnull(F.get("cells", 0)))
+
+    has_other_names = is_header & (F.sort_array(names) != F.lit(sorted(ISSUE_COLUMNS)))
+    has_other_size = is_issue & (n_cells != len(ISSUE_COLUMNS))
+    n_files, header, record = records.agg(
+        F.count_if(is_header),
+        F.min(F.when(has_other_names, F.struct(names, "path"))),
+        F.min(F.when(has_other_size, F.struct(record_no, "path", n_cells))),
+    ).first()
+    if not n_files:
+        raise ValueError(f"No file in {exports_dir}/{year} has a header line.")
+    if header:
+        raise ValueError("The export of {} has the columns {} in {}.".format(year, *header))
+    if record:
+        raise ValueError("Record {} of {} has {} cells.".format(*record))
+
+    values = [cell_named(F.lit(c)).cast(kind).alias(c) for c, kind in ISSUE_COLUMNS.items()]
+    return (
+        records.where(is_issue)
+        .join(records.where(is_header).select("file_id", names.alias("columns")), "file_id")
+        .select(F.lit(year).cast("bigint").alias("report_year"), *values)
     )
-    if not layouts:
-        raise ValueError(f"No file in {path} has a header line.")
-    return layouts
 
 
 def load_allow_list(

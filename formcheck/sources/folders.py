@@ -1,10 +1,14 @@
 """Where jobs keep their files, and the CSV dialect that they write."""
 
+import json
 import logging
+import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +24,9 @@ CSV_OPTIONS = {
 # null while "" stays empty text.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"}
 
+# No file can have an empty name, so this stands for it. Percent-encoding never produces it.
+EMPTY_NAME = "%"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and let ``checkpoint()`` use it.
@@ -51,12 +58,55 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
-def swap_in(spark: SparkSession, new: str, target: str, archive: str) -> None:
-    """Put a finished folder in the place of ``target``, keeping any old one as ``archive``."""
-    new, target, archive = map(spark._jvm.org.apache.hadoop.fs.Path, (new, target, archive))
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(target) and not files.rename(target, archive):
-        raise OSError(f"Could not move {target} to {archive}.")
-    if not files.rename(new, target):
-        files.rename(archive, target)
-        raise OSError(f"Could not move {new} to {target}.")
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, for readers that take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def encode_name(name: str) -> str:
+    """Any name as one part of a path, percent-encoded, with no start that would hide it."""
+    encoded = quote(name, safe="") or EMPTY_NAME
+    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", encoded)
+
+
+def decode_name(part: Column) -> Column:
+    """The name that a part of a path stands for. One that is not encoded stands for itself."""
+    decoded = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.when(part == EMPTY_NAME, "").otherwise(F.coalesce(decoded, part))
+
+
+def file_id() -> Column:
+    """A number for the file that a row of any file source comes from, as the file is now."""
+    file = F.col("_metadata")
+    return F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+
+
+def file_time() -> Column:
+    """When the file that a row comes from was last changed, in UTC, whatever the session's zone."""
+    millis = F.unix_millis("_metadata.file_modification_time")
+    return F.timestamp_add("millisecond", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def write_note(spark: SparkSession, path: str, note: dict | list) -> None:
+    """Save a few facts about a load as one small JSON file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | list | None:
+    """A saved note, or None if there is none or its write stopped midway."""
+    source = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(source):
+        return None
+    stream = files.open(source)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()

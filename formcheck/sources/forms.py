@@ -26,6 +26,11 @@ class Sheet:
     def organization_column(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def spans_years(self) -> bool:
+        """Whether one table holds all fiscal years, instead of there being a table for each."""
+        return "fiscal_year" in self.columns and "{year}" not in self.table
+
     @property
     def table_schema(self) -> str:
         """The schema of the stored table, which adds the upload date to the sheet's columns."""
@@ -163,3 +168,4 @@ FORMS = {
     "Inventory": Form("RevenueVehicles", (INVENTORY,)),
 }
 SHEETS = {sheet.name: sheet for form in FORMS.values() for sheet in form.sheets}
+TABLES = {sheet.table: sheet for sheet in SHEETS.values()}

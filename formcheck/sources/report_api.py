@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.operators.uploads import compact_upserts, finished_versions, upserted_rows
+from formcheck.session import setting
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import CLOSED_YEAR, OPEN_YEAR
 
@@ -45,6 +46,7 @@ HEADER_FIELDS = """
     Submitter: struct<Desk: string, Office: struct<City: string, District: bigint>>
 """
 ANY_OBJECT = "map<string, variant>"
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # An object without the two liberties that Spark's reader takes: single quotes, and control
 # characters inside a string.
 STRICT_OBJECT = r"""^\s*+\{(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\[^'])*+")*+\z"""
@@ -196,10 +198,9 @@ def api_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_cells(pulls: DataFrame) -> DataFrame:
     """One row per cell of every nested table, declared or not, with its ``value`` as a variant.
 
-    Of a repeated key the last value counts, as it does with a declared schema. A readable document
-    that a variant cannot hold stops the job instead of being left out.
+    Computed under ``ALLOW_REPEATED_KEYS``, the last value of a repeated key counts, as it does with
+    a declared schema. A readable document that a variant cannot hold stops the job.
     """
-    pulls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
         parse_pulls(pulls, ANY_OBJECT, mode="FAILFAST")
         .withColumn("report_period", F.col("report")["ReportPeriod"].cast("string"))
@@ -243,7 +244,8 @@ def api_unnest_all_tables(
         )
     )
     table_path = f"{warehouse_dir}/report_cells.parquet"
-    cells.write.mode("overwrite").parquet(table_path)
+    with setting(spark, ALLOW_REPEATED_KEYS, "true"):
+        cells.write.mode("overwrite").parquet(table_path)
     return spark.read.schema(cells.schema).parquet(table_path)
 
 
@@ -275,8 +277,9 @@ def api_schema_drift(
             F.count_if(period == str(this_year)).alias(after),
         )
         .withColumn("drift", kind)
-        .checkpoint()
     )
+    with setting(spark, ALLOW_REPEATED_KEYS, "true"):
+        drift = drift.checkpoint()
 
     declared = [
         [f"{table.lower()}_data", key] for table, row in DECLARED_TABLES.items() for key in row

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from formcheck.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, new_run_folder
 from formcheck.sources.forms import CLOSED_YEAR, FORMS, OPEN_YEAR, SHEETS, Sheet
 
+LANDED_SHEETS_SCHEMA = (
+    "sheet_id bigint, folder string, file_name string, sheet_name string, "
+    "headings array<string>, landed_at timestamp_ntz"
+)
+LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
+
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # What a cell of each type must look like. A cast alone would also take ' 12', '1e3' or 'NaN'.
 CELL_PATTERNS = {
@@ -35,6 +41,11 @@ def sheet_columns(number_sign: str = "num") -> Column:
     return F.transform("headings", lambda heading: F.lower(clean_name(heading, number_sign)))
 
 
+def cell_named(column_name: Column) -> Column:
+    """A row's cell under the first of its sheet's ``columns`` that has this name, if any has."""
+    return F.get("cells", (F.array_position("columns", column_name) - 1).cast("int"))
+
+
 def typed_cell(cell: Column, data_type: str) -> Column:
     """The value of a cell in the given type, or null if its text does not fit that type."""
     if data_type == "string":

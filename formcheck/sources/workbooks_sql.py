@@ -20,7 +20,7 @@ _HEADINGS = r"""(
     )
 )"""
 
-_COLUMNS = f"""(
+SHEET_COLUMNS = f"""(
     SELECT sheet_id, lower(clean_name) AS column_name, min(heading_no) AS heading_no, count(*) AS n
     FROM {_HEADINGS} GROUP BY ALL
 )"""
@@ -30,7 +30,7 @@ _DECLARED_ROWS = ", ".join(
     for sheet in SHEETS.values()
     for name, data_type in sheet.columns.items()
 )
-_DECLARED = f"""(
+DECLARED_COLUMNS = f"""(
     SELECT sheet_id, column_name, declared_type FROM landed_sheets
     JOIN (VALUES {_DECLARED_ROWS}) declared(sheet_name, column_name, declared_type)
         USING (sheet_name)
@@ -39,8 +39,8 @@ _DECLARED = f"""(
 _DECLARED_CELLS = f"""(
     SELECT sheet_id, row_no, column_name, declared_type, cells[heading_no] AS cell,
         list_contains({CELL_FIT}, declared_type) AS fits
-    FROM landed_rows JOIN {_DECLARED} USING (sheet_id)
-    LEFT JOIN {_COLUMNS} USING (sheet_id, column_name)
+    FROM landed_rows JOIN {DECLARED_COLUMNS} USING (sheet_id)
+    LEFT JOIN {SHEET_COLUMNS} USING (sheet_id, column_name)
     WHERE list_count(cells) > 0
 )"""
 
@@ -95,7 +95,7 @@ SHEET_COLUMN_CHECK = f"""
 SELECT sheet_id, column_name, folder, file_name, sheet_name,
     CASE WHEN n IS NULL THEN 'missing' WHEN declared_type IS NULL THEN 'unexpected'
         WHEN n > 1 THEN 'repeated' END AS problem
-FROM {_DECLARED} FULL JOIN {_COLUMNS} USING (sheet_id, column_name)
+FROM {DECLARED_COLUMNS} FULL JOIN {SHEET_COLUMNS} USING (sheet_id, column_name)
 JOIN landed_sheets USING (sheet_id)
 WHERE problem IS NOT NULL AND sheet_name IN {tuple(SHEETS)}
 """
@@ -103,8 +103,8 @@ WHERE problem IS NOT NULL AND sheet_name IN {tuple(SHEETS)}
 SHEET_SCHEMA_DRIFT = f"""
 WITH newest AS {dated_sheets("Annual_Report_Rural_2023")},
 closed AS (FROM landed_sheets WHERE file_name = 'Annual_Report_Rural_2022.xlsx'),
-now AS (SELECT folder, sheet_name, column_name FROM newest JOIN {_COLUMNS} USING (sheet_id)),
-was AS (SELECT folder, sheet_name, column_name FROM closed JOIN {_COLUMNS} USING (sheet_id))
+now AS (SELECT folder, sheet_name, column_name FROM newest JOIN {SHEET_COLUMNS} USING (sheet_id)),
+was AS (SELECT folder, sheet_name, column_name FROM closed JOIN {SHEET_COLUMNS} USING (sheet_id))
 SELECT * FROM (
     SELECT *, 'added' AS drift FROM (FROM now EXCEPT FROM was)
     UNION ALL

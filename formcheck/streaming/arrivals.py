@@ -16,6 +16,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from formcheck.operators.uploads import (
     compact_upserts,
@@ -26,9 +27,17 @@ from formcheck.operators.uploads import (
     upserted_rows,
 )
 from formcheck.plans.fleet import ACTIVE, VEHICLE
+from formcheck.session import setting
 from formcheck.sources.forms import A30_VEHICLES, FINANCIALS, FORMS, INVENTORY, OPEN_YEAR, SERVICE
 from formcheck.sources.report_api import LOCAL_ZONE, header_columns, parse_pulls, report_schema
-from formcheck.sources.workbooks import dated_workbooks, locate_cells, typed_columns
+from formcheck.sources.tables import read_table
+from formcheck.sources.workbooks import (
+    LANDED_ROWS_SCHEMA,
+    dated_workbooks,
+    locate_cells,
+    typed_columns,
+)
+from formcheck.streaming.days import append_by_day
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +48,6 @@ MAX_BROADCAST_SUBMISSIONS = 200_000
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-LANDED_ROWS_SCHEMA = "sheet_id bigint, row_no bigint, cells array<string>"
 PULLS_SCHEMA = "pull_id bigint, pulled_at timestamp_ntz, report_json string"
 SUBMISSION_DAYS_SCHEMA = f"{SERVICE.organization_column} string, days array<date>"
 SERVICE_VERSIONS_SCHEMA = f"{SERVICE.table_schema}, verdict string"
@@ -89,23 +97,18 @@ def stream_intake(
     listed.persist()
 
     def store_versions(batch: DataFrame, batch_id: int) -> None:
-        (
+        arrived = (
             locate_cells(workbooks, batch, [SERVICE])
             .select(*typed_columns(SERVICE), F.col("file_date").alias("date_uploaded"))
             .join(listed, F.col(organization).eqNullSafe(F.col("listed_name")), "left_semi")
-            .write.mode("overwrite")
-            .partitionBy("date_uploaded")
-            .option("partitionOverwriteMode", "static")
-            .parquet(f"{received_dir}/version={batch_id}")
         )
-        folders = finished_versions(spark, received_dir)
-        received = read_versions(spark, received_dir, SERVICE.table_schema, folders)
+        received = append_by_day(arrived, received_dir, batch_id)
 
         index = (spark, days_dir, SUBMISSION_DAYS_SCHEMA, [organization])
         compact_upserts(*index, before=batch_id)
         all_days = F.sort_array(F.array_union(F.coalesce("days", F.array()), "new_days"))
         senders = (
-            received.where(F.col("version") == batch_id)
+            received.last_batch()
             .groupBy(organization)
             .agg(F.collect_set(day).alias("new_days"))
             .join(upserted_rows(*index, before=batch_id), organization, "left")
@@ -123,7 +126,7 @@ def stream_intake(
             .select(*submission, "previous_day")
         )
         per_day = dict(affected.select(F.explode(both_days)).groupBy("col").count().collect())
-        recent = received.where(day.isin(list(per_day))).drop("version")
+        recent = received.rows_of_days(per_day)
         strategy = "broadcast" if sum(per_day.values()) <= MAX_BROADCAST_SUBMISSIONS else "merge"
 
         incoming = recent.join(affected.hint(strategy), submission, "left_semi")
@@ -152,13 +155,8 @@ def stream_intake(
         senders.unpersist()
 
     try:
-        (
-            landed_rows.writeStream.foreachBatch(store_versions)
-            .option("checkpointLocation", f"{warehouse_dir}/stream_state/service_versions")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+        writer = landed_rows.writeStream.foreachBatch(store_versions)
+        _run(spark, writer, f"{warehouse_dir}/stream_state/service_versions")
     finally:
         workbooks.unpersist()
         listed.unpersist()
@@ -240,13 +238,8 @@ def stream_current_inventory(
         latest_days.write.mode("overwrite").parquet(f"{uploads_dir}/version={batch_id}")
         changed.unpersist()
 
-    (
-        uploads.writeStream.foreachBatch(upsert_fleets)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/current_inventory")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = uploads.writeStream.foreachBatch(upsert_fleets)
+    _run(spark, writer, f"{warehouse_dir}/stream_state/current_inventory")
     active_vin = F.when(F.col("vehicle_status") == ACTIVE, F.col("vin"))
     return (
         current_inventory(spark, warehouse_dir)
@@ -275,7 +268,6 @@ def stream_totals_findings(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the equal-totals finding (RR20F-001OA) of every report current as revisions arrive."""
-    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     table_dir, report = f"{warehouse_dir}/totals_findings", ["organization", "fiscal_year"]
     financials = (
         spark.readStream.schema(FINANCIALS.table_schema)
@@ -313,14 +305,8 @@ def stream_totals_findings(
         compact_upserts(spark, table_dir, TOTALS_FINDINGS_SCHEMA, report, before=batch_id)
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
-    (
-        findings.writeStream.outputMode("update")
-        .foreachBatch(upsert_findings)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/totals_findings")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = findings.writeStream.outputMode("update").foreachBatch(upsert_findings)
+    _run(spark, writer, f"{warehouse_dir}/stream_state/totals_findings")
     stored = upserted_rows(spark, table_dir, TOTALS_FINDINGS_SCHEMA, report)
     # A row without a status withdraws the finding.
     return stored.where(F.col("check_status").isNotNull()).drop("version")
@@ -334,9 +320,8 @@ def stream_vin_check(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert per upload for each arriving A-30 vehicle that is not in the active fleet."""
-    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     alerts_dir = f"{warehouse_dir}/vin_alerts"
-    inventory = spark.read.parquet(f"{data_dir}/vehicle_inventory.parquet")
+    inventory = read_table(spark, data_dir, "vehicle_inventory")
     vehicles = (
         spark.readStream.schema(A30_VEHICLES.table_schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -366,13 +351,8 @@ def stream_vin_check(
         batch.write.mode("overwrite").parquet(f"{alerts_dir}/version={batch_id}")
 
     try:
-        (
-            alerts.writeStream.foreachBatch(append_alerts)
-            .option("checkpointLocation", f"{warehouse_dir}/stream_state/vin_alerts")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+        writer = alerts.writeStream.foreachBatch(append_alerts)
+        _run(spark, writer, f"{warehouse_dir}/stream_state/vin_alerts")
     finally:
         active.unpersist()
     return spark.read.schema(ALERTS_SCHEMA).parquet(*finished_versions(spark, alerts_dir))
@@ -390,7 +370,6 @@ def stream_api_daily_activity(
     folds the repeats within each batch. A second one counts what is left, keeping the versions that
     it has seen as its state.
     """
-    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB))
     versions_dir, table_dir = f"{warehouse_dir}/report_versions", f"{warehouse_dir}/daily_activity"
     pulls = (
         spark.readStream.schema(PULLS_SCHEMA)
@@ -423,13 +402,8 @@ def stream_api_daily_activity(
         )
         parsed.unpersist()
 
-    (
-        pulls.writeStream.foreachBatch(extract_versions)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/report_versions")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = pulls.writeStream.foreachBatch(extract_versions)
+    _run(spark, writer, f"{warehouse_dir}/stream_state/report_versions")
 
     # Streams cannot count distinct values. So each version gives two rows, one for itself and one
     # without the time for its report, and what is left after dropping repeats is counted.
@@ -451,12 +425,13 @@ def stream_api_daily_activity(
         compact_upserts(spark, table_dir, ACTIVITY_SCHEMA, group, before=batch_id)
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
-    (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert_counts)
-        .option("checkpointLocation", f"{warehouse_dir}/stream_state/daily_activity")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_counts)
+    _run(spark, writer, f"{warehouse_dir}/stream_state/daily_activity")
     return upserted_rows(spark, table_dir, ACTIVITY_SCHEMA, group).drop("version")
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, state_dir: str) -> None:
+    """Take in all that has arrived since the last run, and stop."""
+    with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+        stream = writer.option("checkpointLocation", state_dir).trigger(availableNow=True).start()
+        stream.awaitTermination()

@@ -76,15 +76,17 @@ def stop_at(monkeypatch):
 
     @contextmanager
     def stopping(path_ending: str):
-        write = DataFrameWriter.parquet
+        def or_stop(write):
+            def write_or_stop(writer, path):
+                if path.endswith(path_ending):
+                    raise OSError("stopped by the test")
+                write(writer, path)
 
-        def write_or_stop(writer, path):
-            if path.endswith(path_ending):
-                raise OSError("stopped by the test")
-            write(writer, path)
+            return write_or_stop
 
         with monkeypatch.context() as patch:
-            patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+            patch.setattr(DataFrameWriter, "parquet", or_stop(DataFrameWriter.parquet))
+            patch.setattr(DataFrameWriter, "csv", or_stop(DataFrameWriter.csv))
             with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
                 yield
 

@@ -89,6 +89,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def damage(folder: Path) -> None:
+    """Make all Parquet files below a folder unreadable, so that a job fails if it opens one."""
+    files = list(folder.rglob("part-*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged by the test")
+
+
 def listed(*names: str) -> list[dict]:
     return [{"organization": name, "date_uploaded": SEP_1} for name in names]
 

@@ -3,14 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from formcheck.operators.digests import submission_digests
 from formcheck.plans.service import service_base
 from formcheck.plans.submissions import latest_submission
 from formcheck.sources import intake, intake_sql
 from formcheck.sources.forms import MODES, SEASON_END, SERVICE
+from formcheck.sources.tables import read_table
 from tests.results import assert_matches_sql, bag, read_csv
 from tests.tables import (
     OCT_9,
     SEP_1,
+    damage,
     landing,
     listed,
     report_row,
@@ -210,8 +213,63 @@ def test_a_stopped_or_empty_full_load_leaves_the_table(spark, stop_at, messy_dir
     with pytest.raises(ValueError, match="the table is kept"):
         intake.load_inventory_table(spark, messy_dir, str(tmp_path), file_prefix="Mistyped")
 
-    table = spark.read.parquet(f"{tmp_path}/vehicle_inventory.parquet").drop("load")
+    table = read_table(spark, str(tmp_path), "vehicle_inventory")
     assert bag(table.collect()) == bag(loaded)
     (summary,) = tmp_path.glob("full_loads/vehicle_inventory/*/summary")
     expected = {"table_name": "vehicle_inventory", "n_rows": str(len(loaded)), "n_columns": "11"}
     assert read_csv(summary)[1] == [expected]
+
+
+def test_a_stop_at_the_switch_of_a_full_load_leaves_the_old_table(spark, stop_at, tmp_path):
+    def load(vin):
+        sheet = ("f", "RevenueVehicles_2023-11-20.xlsx", "Revenue Vehicles", ["VIN"], [[vin]])
+        data_dir = write_tables(tmp_path / vin, **landing(sheet))
+        intake.load_inventory_table(spark, data_dir, str(tmp_path), database="switched")
+
+    def vins():
+        table = read_table(spark, str(tmp_path), "vehicle_inventory")
+        assert table.collect() == spark.table("switched.vehicle_inventory").collect()
+        return [row.vin for row in table.collect()]
+
+    load("OLD")
+    with stop_at("version=2/summary"):
+        load("NEW")
+    assert vins() == ["OLD"]
+    load("NEW")
+    assert vins() == ["NEW"]
+
+
+def test_stored_rows_are_read_only_to_confirm_a_verdict(spark, tmp_path):
+    def take_in(day, modes_by_name, **options):
+        name = f"Annual_Report_Rural_2023_2023-10-0{len(list(tmp_path.glob('inA*'))) + 1}.xlsx"
+        rows = [[sender, "2023", mode] for sender, modes in modes_by_name.items() for mode in modes]
+        sheets = [("f", name, sheet, HEADINGS, rows) for sheet in ("Modes", "Service Data")]
+        tables = {"organizations": listed(*"ab"), **landing(*sheets)}
+        given = write_tables(tmp_path / f"in{name}", **tables)
+        run = (given, str(tmp_path), ["RR-20"], 2023, date(2023, 11, day), SERVICE)
+        verdicts = intake.ingest_forms(spark, *run, **options).collect()
+        return {row.organization: (row.n_stored, row.verdict) for row in verdicts}
+
+    take_in(1, {"a": "x", "b": "x"})
+    assert take_in(2, {"a": "xy", "b": "y"}) == {"a": (1, "changed"), "b": (1, "changed")}
+    damage(tmp_path / "service_data.parquet/load=2023-11-01")
+    # A second load of the same day overlaps the first, and both make up the upload of a.
+    assert take_in(2, {"a": "yz", "b": "y"}) == {"a": (2, "changed"), "b": (1, "unchanged")}
+    confirmed = take_in(3, {"a": "zyx", "b": "y"}, confirm_unchanged=True)
+    assert confirmed == {"a": (3, "unchanged"), "b": (1, "unchanged")}
+    assert take_in(4, {"a": "xyz"}) == {"a": (3, "unchanged")}
+
+    damage(tmp_path / "service_data.parquet/load=2023-11-02")
+    damage(tmp_path / "service_data.parquet/load=2023-11-02.2")
+    assert take_in(5, {"b": "y"}) == {"b": (1, "unchanged")}
+
+
+def test_digests_ignore_order_add_up_and_know_where_a_null_stands(spark):
+    one, two = ("v", None, 0.0), (None, "v", 0.0)
+    sets = {"one": [one], "two": [two], "both": [one, two], "again": [two, ("v", None, -0.0), two]}
+    rows = [(name, *row) for name, own in sets.items() for row in own]
+    table = spark.createDataFrame(rows, "name string, a string, b string, c double")
+    found = {row.name: row for row in submission_digests(table, ["name"], "abc").collect()}
+    assert found["one"].digest != found["two"].digest
+    assert found["again"][1:] == (3, 2, found["both"].digest)
+    assert list(map(sum, zip(found["one"].digest, found["two"].digest))) == found["both"].digest

@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,33 @@ def test_pulled_figures_are_stored_once_and_checked_after_a_stop(spark, stop_at,
     assert checked.collect() == [("first", "RR20F-179", "", 2, "new", None, None, "fail")]
     assert spark.read.parquet(f"{tmp_path}/service_data.parquet").count() == 2
     assert spark.read.parquet(f"{tmp_path}/quarantine/service_pulls").first().pull_id == 3
+
+
+@pytest.mark.parametrize(
+    "job, findings",
+    [(runs.daily_intake_and_check, "financial"), (runs.api_intake_and_check, "service")],
+)
+def test_a_second_load_of_a_checked_day_is_not_skipped(spark, monkeypatch, tmp_path, job, findings):
+    def sent_by(names):
+        file, headings = "Annual_Report_Rural_2023_2023-11-27.xlsx", list(report_row("a"))
+        rows = [[name, "2023", "Bus", "Operating"] for name in names]
+        sheets = [(names, file, sheet, headings, rows) for sheet in ("Modes", "Financials - 2")]
+        lines = {"ReportingRR20_Rural": {"Data": [{"Mode": {"Text": "Bus"}}]}}
+        reports = [{"ReportPeriod": "2023", "Organization": name, **lines} for name in names]
+        others = [report_row(name) for name in "ab" if findings == "service"]
+        return write_tables(
+            tmp_path / names,
+            organizations=listed(*"ab"),
+            api_reports=pull_rows(*reports),
+            expenses_by_mode=others,
+            financials=others,
+            **landing(*sheets),
+        )
+
+    monday, tuesday = date(2023, 11, 27), date(2023, 11, 28)
+    job(spark, sent_by("a"), str(tmp_path), run_date=monday)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(runs, "_next_run", Mock(side_effect=OSError("stopped after the intake")))
+        job(spark, sent_by("ab"), str(tmp_path), run_date=monday)
+    checked = job(spark, sent_by("ab"), str(tmp_path), run_date=tuesday)
+    assert {(row.organization, row.verdict) for row in checked.collect()} == {("b", "new")}

@@ -111,3 +111,27 @@ def test_an_edited_schema_is_enforced_in_a_later_run(spark, tmp_path):
     edited.write_text(f"{saved.read_text()}color,string,true,,\n")
     with pytest.raises(ValueError, match="lacks.*color"):
         failures(f"{tmp_path}/edited")
+
+
+def test_a_schema_is_inferred_for_dotted_names_and_instants(spark, tmp_path):
+    # Both early times read 01:30 on the session's clock, which was put back between them.
+    early, late = 1_699_162_200, 1_699_165_800
+    spark.sql(
+        f"""
+        SELECT years AS `avg. years`, timestamp_seconds(seen) AS seen, agency,
+            to_date(day) AS date_uploaded
+        FROM VALUES (8, {early}, 'a', '2023-09-01'), (9, {late}, 'a', '2023-09-01'),
+            (7, {late}, 'a', '2023-10-01'), (7, {late + 1}, 'b', '2023-10-01')
+            AS uploads(years, seen, agency, day)
+        """
+    ).write.parquet(f"{tmp_path}/leases.parquet")
+    result = schema_rules.infer_and_enforce_schemas(
+        spark, str(tmp_path), tables=["leases"], organization_columns=["agency"]
+    )
+    assert sorted(row[1:] for row in result.collect()) == [
+        ("agency", False, None, None, 2, 0, 0, 0, 0),
+        ("avg. years", False, 8.0, 9.0, 2, 0, 2, 0, 2),
+        ("seen", False, early, late, 2, 0, 0, 1, 1),
+    ]
+    profile = schema_rules.profile_columns(spark.read.parquet(f"{tmp_path}/leases.parquet"))
+    assert ("avg. years", "int", 4, 0, False, 3, 7.0, 9.0) in profile.collect()

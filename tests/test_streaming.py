@@ -3,8 +3,10 @@
 from datetime import date
 from functools import partial
 
+from formcheck.operators import uploads
 from formcheck.operators.uploads import upserted_rows
-from formcheck.streaming import arrivals
+from formcheck.sources.folders import matching_paths
+from formcheck.streaming import arrivals, days
 from tests.tables import (
     OCT_9,
     SEP_1,
@@ -158,3 +160,35 @@ def test_a_run_before_any_file_has_arrived_gives_empty_tables(spark, tmp_path):
     assert run(arrivals.stream_current_inventory, spark, tmp_path) == []
     assert run(arrivals.stream_totals_findings, spark, tmp_path) == []
     assert run(arrivals.stream_api_daily_activity, spark, tmp_path) == []
+
+
+def test_what_a_batch_lists_stays_flat_over_twenty_batches(spark, monkeypatch, tmp_path):
+    name, headings = "Annual_Report_Rural_2023_2023-11-01.xlsx", ["Organization Legal Name", "VOMX"]
+    tables = landing(("f", name, "Service Data", headings, [["a", str(n)] for n in range(20)]))
+    data_dir = write_tables(tmp_path, organizations=listed("a"), **tables)
+    for row in tables["landed_rows"]:
+        arrive(tmp_path, "landed_rows", [row])
+
+    n_listed, n_parts = [], []
+
+    def listing(spark, pattern):
+        paths = matching_paths(spark, pattern)
+        n_listed[-1] += len(paths)
+        return paths
+
+    def appending(*arguments):
+        n_listed.append(0)
+        store = days.append_by_day(*arguments)
+        n_parts.append(sum(map(len, store.parts.values())))
+        return store
+
+    monkeypatch.setattr(arrivals, "append_by_day", appending)
+    for module in (uploads, days):
+        monkeypatch.setattr(module, "matching_paths", listing)
+    versions = run(arrivals.stream_intake, spark, tmp_path, data_dir=data_dir)
+
+    assert versions == [("a", date(2023, 11, 1), "new", 20)]
+    assert len(n_parts) == 20 and max(n_parts) == days.PARTS_PER_DAY
+    # The counts repeat with each snapshot. The last one includes the reading of the result.
+    assert n_listed[17:19] == n_listed[9:11]
+    assert spark.conf.get(arrivals.STATE_STORE, None) is None
