@@ -21,10 +21,21 @@ from formcheck.plans import (
     submissions,
     tuning,
 )
-from formcheck.sources import exports, intake, report_api, workbooks
+from formcheck.sources import (
+    audited,
+    evolving,
+    exports,
+    intake,
+    report_api,
+    responses,
+    seasons,
+    sheet_files,
+    workbooks,
+)
 from formcheck.streaming import arrivals
 
 JOBS = (
+    sheet_files.land_workbook_files,
     workbooks.latest_file_per_form,
     workbooks.sanitize_sheet_headings,
     workbooks.sheet_column_check,
@@ -36,6 +47,11 @@ JOBS = (
     intake.ingest_facility_form,
     intake.load_inventory_table,
     intake.load_closed_year_workbooks,
+    evolving.evolve_form_tables,
+    audited.audit_and_publish_loads,
+    seasons.close_reporting_year,
+    responses.flatten_api_responses,
+    responses.load_api_response_files,
     report_api.load_api_reports,
     report_api.api_report_inventory,
     report_api.api_feed_rows,
