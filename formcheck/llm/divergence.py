@@ -7,19 +7,20 @@ ties, since ordinals sort like the terms. All arithmetic is on integers, so the
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcheck.llm.vocabulary import build_vocabulary, count_terms
 
 # Shares are counted in billionths, after every kept term has been granted two more occurrences.
-WHOLE = 1_000_000_000
 SMOOTHING = 2
 # Sources are compared in tiles: this many terms, for two bands of about this many sources.
 BLOCK_TERMS = 2048
 BAND_SOURCES = 128
 
 GROUP = ["lang", "source"]
+# What a tile finds for a source: its difference from another, or the value of one of its terms.
+FINDINGS_SCHEMA = "lang string, source string, other string, ordinal long, value long"
 
 
 def source_divergence(
@@ -52,117 +53,140 @@ def audit_sources(
     filled = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in [*GROUP, "text"]}
     texts = documents.select([F.make_valid_utf8(text).alias(name) for name, text in filled.items()])
     vocabulary = build_vocabulary(texts, min_documents, shard_bytes)
-    block = F.floor(F.col("ordinal") / BLOCK_TERMS).alias("block")
-    terms = vocabulary.terms.select("*", block)
-    blocks = terms.groupBy("lang", "block").agg(F.count("*").alias("width"))
-    counts = (
-        count_terms(texts, vocabulary, max_broadcast_bytes)
-        .join(terms.drop("term"), "ordinal")
+    counts = count_terms(texts, vocabulary, max_broadcast_bytes)
+    found = (
+        _tiles(_strips(counts), texts.select(GROUP))
+        .groupBy("lang", "block", "low", "high")
+        .applyInArrow(lambda tile: _search_tile(tile, top_terms), FINDINGS_SCHEMA)
         .checkpoint()
     )
 
-    # A row per source and block of its language's terms. Joins on these split a large source.
-    sizes = (
-        counts.select(*GROUP, "n")
-        .union(texts.select(*GROUP, F.lit(0)))
-        .groupBy(GROUP)
-        .agg(F.sum("n").alias("size"))
-        .checkpoint()
-    )
-    languages = sizes.groupBy("lang").agg(
-        F.sum("size").alias("lang_size"), F.ceil(F.count("*") / BAND_SOURCES).alias("n_bands")
-    )
-    vocabularies = blocks.groupBy("lang").agg(
-        (SMOOTHING * F.sum("width")).alias("granted"),
-        F.min("block").alias("first"),
-        F.max("block").alias("last"),
+    def ranked(items: DataFrame, part: str, tie_break: str) -> DataFrame:
+        highest_first = Window.partitionBy(GROUP).orderBy(F.desc("value"), tie_break)
+        return items.withColumns({"part": F.lit(part), "rank": F.row_number().over(highest_first)})
+
+    pairs = (
+        found.where(F.isnotnull("other"))
+        .groupBy(*GROUP, F.col("other").alias("item"))
+        .agg(F.sum("value").alias("value"))
     )
-    granted = F.coalesce("granted", F.lit(SMOOTHING))
-    strips = (
-        sizes.join(languages.join(vocabularies, "lang", "left"), "lang")
-        .select(
-            *GROUP,
-            "n_bands",
-            (F.col("size") + granted).alias("total"),
-            (F.col("lang_size") + granted).alias("lang_total"),
-            F.explode_outer(F.sequence("first", "last")).alias("block"),
-        )
-        .join(blocks, ["lang", "block"], "left")
-        .fillna(0)
-        .checkpoint()
+    terms = (
+        ranked(found.where(F.isnotnull("ordinal")), "term", "ordinal")
+        .where(F.col("rank") <= top_terms)
+        .join(vocabulary.terms.select("ordinal", F.col("term").alias("item")), "ordinal")
     )
-    shares = counts.join(strips.hint("merge"), [*GROUP, "block"])
-    shares = shares.withColumn("p", _share(F.col("n"), F.col("total")))
-
-    pairs = _source_pairs(shares, strips).withColumn("part", F.lit("pair"))
-    typical = _typical_terms(shares, counts, terms, top_terms).withColumn("part", F.lit("term"))
-    return pairs.unionByName(typical).select(*GROUP, "part", "item", "value", "rank")
+    columns = [*GROUP, "part", "item", "value", "rank"]
+    return ranked(pairs, "pair", "item").select(columns).union(terms.select(columns))
 
 
-def _share(n: Column, total: Column) -> Column:
-    # Ten billion occurrences of one term would overflow a long here.
-    return F.call_function("div", (n.cast("decimal(20, 0)") + SMOOTHING) * WHOLE, total) + 1
+def smoothed_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """One more than the whole billionths that each smoothed count is of its total."""
+    # Long division, three digits at a time: a billion times a large count would overflow.
+    billionths, rest = 0, counts + SMOOTHING
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, totals)
+        billionths = billionths * 1000 + digits
+    return billionths + 1
 
 
-def _typical_terms(shares: DataFrame, counts: DataFrame, terms: DataFrame, top: int) -> DataFrame:
-    in_language = counts.groupBy("ordinal").agg(F.sum("n").alias("n_in_lang"))
-    # Spark applies the rank filter before the shuffle too, so a group's window stays small.
-    best_first = Window.partitionBy(GROUP).orderBy(F.desc("value"), "ordinal")
+def _strips(counts: DataFrame) -> DataFrame:
+    """A row per source and block, with the terms ``used``. A null source is the whole language."""
+    in_language = counts.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"))
     return (
-        shares.join(in_language, "ordinal")
-        .withColumn("q", _share(F.col("n_in_lang"), F.col("lang_total")))
-        .where(F.col("p") > F.col("q"))
-        .select(*GROUP, "ordinal", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= top)
-        .join(terms.select("ordinal", F.col("term").alias("item")), "ordinal")
-        .drop("ordinal")
+        counts.unionByName(in_language, allowMissingColumns=True)
+        .groupBy(*GROUP, F.floor(F.col("ordinal") / BLOCK_TERMS).alias("block"))
+        .agg(F.collect_list(F.struct("ordinal", "n")).alias("used"), F.sum("n").alias("size"))
+        .checkpoint()
     )
 
 
-def _source_pairs(shares: DataFrame, strips: DataFrame) -> DataFrame:
-    """Sum the differences tile by tile, so that no row exists per pair of sources and term."""
-    used = shares.groupBy(*GROUP, "block").agg(
-        F.collect_list(F.struct("ordinal", "p")).alias("used")
+def _tiles(strips: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows of each tile, with their smoothed ``total``: its language's, and its sources'.
+
+    A source has a row for every block of its language, even if it uses none of those terms.
+    """
+    is_language = F.isnull("source")
+    sizes = (
+        strips.where(~is_language)
+        .select(*GROUP, "size")
+        .union(sources.withColumn("size", F.lit(0)))
+        .groupBy(GROUP)
+        .agg(F.sum("size").alias("size"))
+        .checkpoint()
+    )
+    vocabularies = (
+        strips.where(is_language)
+        .groupBy("lang")
+        .agg(F.sum(F.size("used")), F.min("block"), F.max("block"))
+        .toDF("lang", "n_terms", "first_block", "last_block")
     )
-    band, other_band = F.col("band"), F.col("other_band")
-    sums = (
-        strips.join(used.hint("merge"), [*GROUP, "block"], "left")
-        .withColumn("p_unused", _share(F.lit(0), F.col("total")))
+    languages = (
+        sizes.groupBy("lang")
+        .agg(F.sum("size").alias("lang_size"), F.ceil(F.count("*") / BAND_SOURCES).alias("n_bands"))
+        .join(vocabularies, "lang", "left")
+        .checkpoint()
+    )
+    granted = SMOOTHING * F.coalesce("n_terms", F.lit(0))
+    band, other_band, last_band = F.col("band"), F.col("other_band"), F.col("n_bands") - 1
+    source_rows = (
+        sizes.join(languages, "lang")
+        .withColumn("total", F.col("size") + granted)
+        .withColumn("block", F.explode_outer(F.sequence("first_block", "last_block")))
+        .join(strips.drop("size").hint("merge"), [*GROUP, "block"], "left")
         .withColumn("band", F.pmod(F.xxhash64("source"), "n_bands"))
-        .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
+        .withColumn("other_band", F.explode(F.sequence(F.lit(0), last_band)))
         .withColumns({"low": F.least(band, other_band), "high": F.greatest(band, other_band)})
-        .select(*GROUP, "block", "low", "high", "band", "width", "p_unused", "used")
-        .groupBy("lang", "block", "low", "high")
-        .applyInArrow(_compare_tile, "lang string, a string, b string, value long")
-        .groupBy("lang", "a", "b")
-        .agg(F.sum("value").alias("value"))
     )
-    both_ways = [
-        F.struct(F.col(source).alias("source"), F.col(item).alias("item"))
-        for source, item in ("ab", "ba")
-    ]
-    farthest_first = Window.partitionBy(GROUP).orderBy(F.desc("value"), "item")
-    pairs = sums.select("lang", F.inline(F.array(*both_ways)), "value")
-    return pairs.withColumn("rank", F.row_number().over(farthest_first))
+    language_rows = (
+        strips.where(is_language)
+        .join(languages, "lang")
+        .withColumns({"total": F.col("lang_size") + granted, "band": F.lit(-1)})
+        .withColumn("low", F.explode(F.sequence(F.lit(0), last_band)))
+        .withColumn("high", F.explode(F.sequence("low", last_band)))
+    )
+    columns = [*GROUP, "block", "low", "high", "band", "total", "used"]
+    return source_rows.select(columns).union(language_rows.select(columns))
+
 
+def _search_tile(tile: pa.Table, top_terms: int) -> pa.Table:
+    """Compare two bands of sources on one block of terms, or one band with itself and its language.
 
-def _compare_tile(tile: pa.Table) -> pa.Table:
-    """The summed differences over one block of terms, within one band of sources or between two."""
+    No row exists per pair of sources and term: only sums and each source's best terms leave.
+    """
     tile = tile.sort_by("source")
     used = tile["used"].combine_chunks()
-    ordinals, p = used.flatten().flatten()
-    shares = np.repeat(tile["p_unused"].to_numpy()[:, None], tile["width"][0].as_py(), axis=1)
-    shares[used.value_parent_indices(), ordinals.dictionary_encode().indices] = p
-
-    bands = tile["band"].to_numpy()
-    is_one_band = tile["low"][0] == tile["high"][0]
-    a, b = np.nonzero(np.triu((bands[:, None] != bands) | is_one_band, 1))
-    values = np.zeros(len(a), np.int64)
-    for source in np.unique(a):
-        own, others = shares[source], shares[b[a == source]]
-        values[a == source] = ((own - others) ** 2 // (own + others)).sum(axis=1)
-    langs, sources = tile["lang"], tile["source"]
+    used_ordinals, n = used.flatten().flatten()
+    ordinals, columns = np.unique(used_ordinals, return_inverse=True)
+    counts = np.zeros((len(tile), len(ordinals)), np.int64)
+    counts[used.value_parent_indices(), columns] = n
+    shares = smoothed_shares(counts, tile["total"].to_numpy()[:, None])
+
+    # The language's row has no source and so comes last. It is missing only if there is no term.
+    bands, is_one_band = tile["band"].to_numpy(), tile["low"][0] == tile["high"][0]
+    sources, findings = np.flatnonzero(bands >= 0), [np.empty((0, 4), np.int64)]
+    for source in sources:
+        p = shares[source]
+        others = sources[sources != source if is_one_band else bands[sources] != bands[source]]
+        sums = _difference(p, shares[others]).sum(axis=1)
+        findings.append(np.column_stack(np.broadcast_arrays(source, others, -1, sums)))
+        if is_one_band:
+            typical = np.flatnonzero((counts[source] > 0) & (p > shares[-1]))
+            values = _difference(p, shares[-1])
+            best = typical[np.argsort(-values[typical], kind="stable")[:top_terms]]
+            terms = np.broadcast_arrays(source, -1, ordinals[best], values[best])
+            findings.append(np.column_stack(terms))
+
+    source, other, ordinal, value = np.concatenate(findings).T
     return pa.table(
-        {"lang": langs.take(a), "a": sources.take(a), "b": sources.take(b), "value": values}
+        {
+            "lang": tile["lang"].take(source),
+            "source": tile["source"].take(source),
+            "other": tile["source"].take(pa.array(other, mask=other < 0)),
+            "ordinal": pa.array(ordinal, mask=ordinal < 0),
+            "value": value,
+        }
     )
+
+
+def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TRANSDUCER_SCHEMA = "arcs array<long>, targets array<int>, outputs array<int>, finals array<boolean>"
+TRANSDUCER_SCHEMA = (
+    "arcs array<long>, targets array<int>, outputs array<int>, finals array<boolean>"
+)
 
 
 class Transducer(NamedTuple):

@@ -26,7 +26,7 @@ SEPARATOR = b"\xff"
 BUFFERED_ROWS = 500_000
 SALTS = 16
 SHARD_SCHEMA = f"first_key binary, keys array<binary>, n_bytes long, {TRANSDUCER_SCHEMA}"
-COUNTS_SCHEMA = "source string, ordinal long, n long"
+COUNTS_SCHEMA = "lang string, source string, ordinal long, n long"
 
 
 class Vocabulary(NamedTuple):
@@ -87,7 +87,7 @@ def build_vocabulary(
         .select("parts.*", (F.col("first_ordinal") + F.col("rank")).alias("ordinal"))
     )
     return Vocabulary(
-        terms.checkpoint(),
+        terms,
         shards.select("shard", *Transducer._fields),
         index["first_key"].to_numpy(),
         first_ordinals,
@@ -96,14 +96,14 @@ def build_vocabulary(
 
 
 def count_terms(texts: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: int) -> DataFrame:
-    """How often, ``n``, each ``source`` has the kept term of each ``ordinal``, if it has it at all.
+    """Per ``lang``, ``source`` and ``ordinal`` of a kept term that occurs there, its count ``n``.
 
     Transducers of up to ``max_broadcast_bytes`` in all go to the texts, and only ordinals are
     shuffled. Beyond that, the texts' terms go to their shards. The counts are the same.
     """
     fits = vocabulary.n_bytes <= max_broadcast_bytes
     counts = (_count_at_texts if fits else _count_at_shards)(texts, vocabulary)
-    return counts.groupBy("source", "ordinal").agg(F.sum("n").alias("n"))
+    return counts.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
 
 
 def _count_at_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,14 +112,13 @@ def _count_at_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         transducers = [Transducer.from_row(shards.value, n) for n in range(len(first_keys))]
-        for keys, key_no, sources, n in _source_counts(batches):
+        for keys, key_no, counts in _source_counts(batches):
             shard_of, ordinals = _shards_of(keys, first_keys), np.full(len(keys), -1)
             for shard in np.unique(shard_of[shard_of >= 0]):
                 own = np.flatnonzero(shard_of == shard)
                 ranks = transducers[shard].ordinals(keys.take(own))
                 ordinals[own[ranks >= 0]] = first_ordinals[shard] + ranks[ranks >= 0]
-            counts = pa.table({"source": sources, "ordinal": ordinals[key_no], "n": n})
-            yield counts.filter(ordinals[key_no] >= 0)
+            yield counts.add_column(2, "ordinal", [ordinals[key_no]]).filter(ordinals[key_no] >= 0)
 
     return texts.mapInArrow(lambda batches: _summed(recount(batches)), COUNTS_SCHEMA)
 
@@ -128,31 +127,31 @@ def _count_at_shards(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     first_keys, first_ordinals = vocabulary.first_keys, vocabulary.first_ordinals
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for keys, key_no, sources, n in _source_counts(batches):
+        for keys, key_no, counts in _source_counts(batches):
             shards = _shards_of(keys, first_keys)[key_no]
-            counts = pa.table({"shard": shards, "key": keys.take(key_no), "source": sources, "n": n})
+            counts = counts.add_column(0, "shard", [shards]).add_column(1, "key", keys.take(key_no))
             yield counts.filter(shards >= 0)
 
     # A shard's row has no key, so it sorts before the terms that are to run through it.
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        transducer = None
+        transducer, counted = None, ["lang", "source", "n"]
         for batch in batches:
             shards, starts = np.unique(batch["shard"], return_index=True)
             for shard, start, stop in zip(shards, starts, [*starts[1:], len(batch)]):
                 if not batch["key"][start].is_valid:
                     transducer = Transducer.from_row(batch, start)
-                terms = batch[start:stop].select(["key", "source", "n"]).drop_null()
-                ranks = transducer.ordinals(terms["key"])
-                ordinals = first_ordinals[shard] + ranks
-                counts = pa.table({"source": terms["source"], "ordinal": ordinals, "n": terms["n"]})
-                yield counts.filter(ranks >= 0)
+                terms = pa.table(batch[start:stop].select(["key", *counted])).drop_null()
+                ranks = transducer.ordinals(terms["key"].combine_chunks())
+                ordinals = [first_ordinals[shard] + ranks]
+                yield terms.select(counted).add_column(2, "ordinal", ordinals).filter(ranks >= 0)
 
     terms = texts.mapInArrow(
-        lambda batches: _summed(route(batches)), "shard long, key binary, source string, n long"
+        lambda batches: _summed(route(batches)),
+        "shard long, key binary, lang string, source string, n long",
     )
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     return (
-        terms.groupBy("shard", "key", "source")
+        terms.groupBy("shard", "key", "lang", "source")
         .agg(F.sum("n").alias("n"))
         .withColumn("salt", F.pmod(F.hash("key", "source"), F.lit(SALTS)))
         .unionByName(vocabulary.shards.withColumn("salt", salts), allowMissingColumns=True)
@@ -192,11 +191,15 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _source_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per slice of texts, its distinct keys and three columns: key number, source and count."""
+    """Per slice of texts, its distinct keys, and counts by source with the number of their key."""
     for rows, keys, key_no, text_no in _occurrences(batches):
+        text_of_key = np.zeros(len(keys), np.int64)
+        text_of_key[key_no] = text_no
         sources = rows["source"].dictionary_encode()
         key_no, source_no, n = _count_pairs(key_no, sources.indices.to_numpy()[text_no])
-        yield keys, key_no, sources.dictionary.take(source_no), n
+        langs = rows["lang"].take(text_of_key[key_no])
+        counts = pa.table({"lang": langs, "source": sources.dictionary.take(source_no), "n": n})
+        yield keys, key_no, counts
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -2,11 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from formcheck.llm import divergence
-from formcheck.llm.divergence import audit_sources, source_divergence
+from formcheck.llm.divergence import audit_sources, smoothed_shares, source_divergence
 from formcheck.llm.divergence_sql import SOURCE_DIVERGENCE
 from formcheck.llm.vocabulary import build_vocabulary, count_terms
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
@@ -105,7 +105,6 @@ def test_without_documents_or_without_a_vocabulary(spark):
     ]
 
 
-def test_shares_of_trillions_of_occurrences_are_exact(spark):
+def test_shares_of_trillions_of_occurrences_are_exact():
     n, total = 3 * 10**12 + 1, 10**13 + 7
-    (share,) = spark.range(1).select(divergence._share(F.lit(n), F.lit(total))).first()
-    assert share == 1 + 10**9 * (n + 2) // total
+    assert smoothed_shares(np.array(n), np.array(total)) == 1 + 10**9 * (n + 2) // total
