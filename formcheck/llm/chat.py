@@ -37,8 +37,8 @@ MARKERS = [BEGIN, *sum(ROLE_MARKERS.values(), ()), ROLE_START, ROLE_END, TURN_EN
 ESCAPE_PLACE = "|".join(rf"{re.escape(m[0])}(?=\\*{re.escape(m[1:])})" for m in MARKERS)
 # How byte-level BPE vocabularies of the GPT-2 family split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# BPE is quadratic in an unbroken run, so a text is encoded in stretches that end before a space.
-STRETCH = re.compile(r".{1,10000}\Z|.{1,10000}(?= )|.{10000}", re.DOTALL)
+# The same split, but a very long run of white space is read in blocks, or the stack would overflow.
+ROBUST_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{64}(?=\s\s))*+\s+(?!\S)")
 
 MAX_SPLIT_CONVERSATIONS = 10_000
 FLUSH_TOKENS = 1 << 20
@@ -86,14 +86,14 @@ class ChatTemplate:
         self.first_reserved = max(vocabulary.values()) + 1
         self.ids = {marker: self.first_reserved + n for n, marker in enumerate(MARKERS)}
         self.encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=self.ids
+            "chat",
+            pat_str=ROBUST_SPLIT_PATTERN,
+            mergeable_ranks=vocabulary,
+            special_tokens=self.ids,
         )
 
     def encode(self, text: str) -> list[int]:
-        ids = []
-        for stretch in STRETCH.findall(escape(text)):
-            ids += self.encoding.encode_ordinary(stretch)
-        return ids
+        return self.encoding.encode_ordinary(escape(text))
 
     def segments(self, role: str, text: str, learn_to_stop: bool) -> list[tuple[list[int], bool]]:
         """A turn as runs of ids, each with whether the loss is taken on it."""

@@ -1,19 +1,24 @@
 """All conversations in this file are made up for the tests."""
 
+import json
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcheck.llm.chat import (
     MARKERS,
+    SPLIT_PATTERN,
     ChatTemplate,
     chat_format_report,
     escape,
     format_conversations,
     read_back,
+    read_vocabulary,
     unescape,
 )
 from tests.llm.corpus import sample_rows, sha256, with_clashing_columns
@@ -97,3 +102,22 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     sequences = format_conversations(spark.createDataFrame([], TURNS), SINGLE_BYTES)
     assert read_back(sequences, SINGLE_BYTES).collect() == []
+
+
+def test_ids_are_the_tokenizers_own_however_long_a_text_is():
+    vocabulary = read_vocabulary()
+    template = ChatTemplate(vocabulary)
+    plain = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+    )
+    rng, pieces = random.Random(1), [" ", " ", "\n", "\n", "\t", "\xa0", "a", "'s", "7", "!"]
+    texts = [
+        json.dumps([{"identifier": n} for n in range(3000)], separators=(",", ":")),
+        "international" * 5000,
+        *("\n" * n + end for n in (*range(60, 70), 30_001) for end in ("", "b", " b  ")),
+        *("".join(rng.choices(pieces, k=12)) for _ in range(3000)),
+    ]
+    for text in texts:
+        assert template.encode(text) == plain.encode_ordinary(text)
+    blank = " " * 1_200_000
+    assert template.encoding.decode(template.encode(f"{blank}x{blank}")) == f"{blank}x{blank}"
