@@ -1,14 +1,13 @@
 """Delete runs of lines that already occurred earlier in the corpus, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of every window of
-lines. Two equal runs of a window's length select the same line, so joining only the selected
-positions misses no run. Each match is then extended both ways to the windows around it.
-
-A line can be a whole paragraph or a piece of boilerplate, so runs shorter than a window matter too.
-All of these are fingerprinted, and a repeat stays only if it is short and rare enough to be chance.
+lines. A line can be a word or a whole paragraph, so a window is the shortest run from its start
+that has enough lines or enough characters: a long line is a window of its own. Two equal runs that
+hold a window select the same line in it, so joining only the selected positions misses no run.
+Each match is then extended both ways to the runs around it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.llm.groups import with_group_aggregates
@@ -18,21 +17,32 @@ PADDING = " \t\r\f\v"
 
 
 def deduplicated_lines(
-    spark: SparkSession, data_dir: str, min_lines: int = 3, min_chars: int = 30, min_count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    min_lines: int = 3,
+    min_chars: int = 30,
+    min_count: int = 10,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Every document without the runs of lines that an earlier place already has."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_lines(documents, min_lines, min_chars, min_count)
+    return remove_repeated_lines(documents, min_lines, min_chars, min_count, min_share)
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 30, min_count: int = 10
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 30,
+    min_count: int = 10,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Delete from ``text`` the runs of one or more lines that also start earlier.
 
-    A run goes if it has ``min_lines`` lines, or ``min_chars`` characters in its lines, or occurs
-    ``min_count`` times in the corpus. So does a document that has the same lines as an earlier one,
-    however short. Other repeats, such as a rare line of one word, are taken for chance and stay.
+    A run goes if it has ``min_lines`` lines or ``min_chars`` characters in its lines. So does a
+    document that has the same lines as an earlier one, however short. A shorter line goes only if
+    it is boilerplate: in ``min_share`` of all documents, and in at least ``min_count``. Other
+    repeats are taken for chance and stay, as do runs without any letter or digit, such as the
+    closing braces of code.
 
     Lines end at line feeds and are compared without their outer white space. Blank lines neither
     count towards a run nor break it, and go only if they lie inside one. Earlier means in a
@@ -53,7 +63,10 @@ def remove_repeated_lines(
     numbered = F.transform(
         trimmed,
         lambda line, line_no: F.struct(
-            F.xxhash64(line).alias("hash"), line_no.alias("line_no"), F.length(line).alias("length")
+            F.xxhash64(line).alias("hash"),
+            line_no.alias("line_no"),
+            F.length(line).alias("length"),
+            line.rlike(r"[\p{L}\p{N}]").alias("has_word"),
         ),
     )
     filled = F.filter(numbered, lambda line: line["length"] > 0)
@@ -62,53 +75,46 @@ def remove_repeated_lines(
 
     # Join the positions that share a fingerprint.
     matches = with_group_aggregates(
-        _winnow(hashed, min_lines),
+        _winnow(hashed, min_lines, min_chars),
         "fingerprint",
         spread_by=F.col("text_hash"),
         aggregates=[F.count("*").alias("n_places")],
         having=F.col("n_places") > 1,
     )
 
-    # Extend each match by every split of its context into lines before and after.
-    extensions = F.transform(
-        F.sequence(F.lit(1), F.size("context") - min_lines + 1),
-        lambda start: F.slice("context", start, min_lines),
+    # Extend each match by every number of lines before and after it that a window can have.
+    at, run = F.col("at"), F.col("run")
+    is_document = F.size(run) == F.col("n_filled")
+    is_distinctive = _fills_window(run, min_lines, min_chars) & F.array_max(run["has_word"])
+    ends = F.sequence(at, F.least(F.col("start") + min_lines - 1, F.size("context")))
+    kinds = F.array_compact(F.array(F.when(is_distinctive, "run"), F.when(is_document, "document")))
+    runs = (
+        matches.withColumn("start", F.explode(F.sequence(F.lit(1), at)))
+        .withColumn("end", F.explode(ends))
+        .withColumn("run", F.slice("context", "start", F.col("end") - F.col("start") + 1))
+        .withColumn("kind", F.explode(kinds))
+        .select(F.xxhash64(run["hash"], "kind").alias("run_hash"), *_place_of(run))
     )
-    windows = matches.select("doc_id", "text_hash", F.explode(extensions).alias("run"))
 
-    # Winnowing sees nothing shorter than a window, so those runs and documents are listed in full.
-    ahead = F.transform("lines", lambda _, index: F.slice("lines", index + 1, min_lines - 1))
-    prefixes = F.transform("ahead", lambda _, index: F.slice("ahead", 1, index + 1))
-    short_runs = hashed.select("doc_id", "text_hash", F.explode(ahead).alias("ahead")).select(
-        "doc_id", "text_hash", F.explode(prefixes).alias("run")
-    )
-    short_documents = hashed.where(F.size("lines").between(1, min_lines - 1)).select(
-        "doc_id", "text_hash", F.col("lines").alias("run"), F.lit(True).alias("is_document")
+    # Equal runs form a group with one earliest place, so they never have to be paired.
+    place, earliest = F.col("place"), F.min("place").alias("earliest")
+    repeats = with_group_aggregates(
+        runs, "run_hash", place, [earliest, F.count("*").alias("n")], having=F.col("n") > 1
     )
 
-    # Equal runs form a group with one earliest place, so they never have to be paired.
-    run = F.col("run")
-    n_chars = F.aggregate(run["length"], F.lit(0), lambda total, length: total + length)
-    is_long = (F.size(run) >= min_lines) | (n_chars >= min_chars)
-    runs = (
-        windows.unionByName(short_runs)
-        .withColumn("is_document", F.lit(False))
-        .unionByName(short_documents)
-        .select(
-            F.xxhash64(run["hash"], "is_document").alias("run_hash"),
-            F.struct("doc_id", "text_hash", run[0]["line_no"].alias("first_line")).alias("place"),
-            F.element_at(run, -1)["line_no"].alias("last_line"),
-            (is_long | F.col("is_document")).alias("is_distinctive"),
-        )
+    # Only a count can tell that a line too short to fill a window is boilerplate.
+    line = F.array(F.col("line"))
+    short_lines = (
+        hashed.select("doc_id", "text_hash", F.explode("lines").alias("line"))
+        .where(F.col("line.has_word") & ~_fills_window(line, min_lines, min_chars))
+        .select(F.col("line.hash").alias("run_hash"), *_place_of(line))
     )
-    repeats = with_group_aggregates(
-        runs,
-        "run_hash",
-        spread_by=F.col("place"),
-        aggregates=[F.min("place").alias("earliest"), F.count("*").alias("n_places")],
-        having=F.col("n_places") > 1,
-    ).where(F.col("place") != F.col("earliest"))
-    later_runs = repeats.where(F.col("is_distinctive") | (F.col("n_places") >= min_count))
+    n_documents = F.count_distinct(F.xxhash64("place.doc_id", "place.text_hash")).alias("n")
+    is_frequent = F.col("n") >= max(min_count, min_share * hashed.count())
+    boilerplate = with_group_aggregates(
+        short_lines, "run_hash", place, [earliest, n_documents], having=is_frequent
+    )
+    later_runs = repeats.unionByName(boilerplate).where(place != F.col("earliest"))
 
     # A longer run is a chain of overlapping windows, and the union of their lines.
     run_lines = F.sequence("place.first_line", "last_line")
@@ -141,22 +147,38 @@ def remove_repeated_lines(
     return cleaned.select(*columns.values())
 
 
-def _winnow(hashed: DataFrame, window: int) -> DataFrame:
-    """A row per selected line: its hash, and the lines that share a window with it."""
+def _fills_window(run: Column, min_lines: int, min_chars: int) -> Column:
+    n_chars = F.aggregate(run["length"], F.lit(0), lambda total, length: total + length)
+    return (F.size(run) >= min_lines) | (n_chars >= min_chars)
+
+
+def _place_of(run: Column) -> list[Column]:
+    place = F.struct("doc_id", "text_hash", run[0]["line_no"].alias("first_line"))
+    return [place.alias("place"), F.element_at(run, -1)["line_no"].alias("last_line")]
 
-    def least_of_window(start):
-        hashes = F.slice("lines", start, window)["hash"]
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
-    minima = F.transform(F.sequence(F.lit(1), F.size("lines") - window + 1), least_of_window)
+def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """A row per selected line: its hash, the lines around it, and where it stands among those.
 
-    def with_context(position):
-        start = F.greatest(position - window + 1, F.lit(1))
+    The end of a document cuts a window short, so even the shortest document selects a line.
+    """
+
+    def least_of_window(start: Column) -> Column:
+        lengths = [
+            F.when(_fills_window(F.slice("lines", start, n), min_lines, min_chars), n)
+            for n in range(1, min_lines)
+        ]
+        hashes = F.slice("lines", start, F.coalesce(*lengths, F.lit(min_lines)))["hash"]
+        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+
+    def with_context(position: Column) -> Column:
+        start = F.greatest(position - min_lines + 1, F.lit(1))
         return F.struct(
             F.element_at("lines", position)["hash"].alias("fingerprint"),
-            F.slice("lines", start, position + window - start).alias("context"),
+            F.slice("lines", start, position + min_lines - start).alias("context"),
+            (position - start + 1).alias("at"),
+            F.size("lines").alias("n_filled"),
         )
 
-    return hashed.where(F.size("lines") >= window).select(
-        "doc_id", "text_hash", F.inline(F.transform(F.array_distinct(minima), with_context))
-    )
+    minima = F.array_distinct(F.transform("lines", lambda _, index: least_of_window(index + 1)))
+    return hashed.select("doc_id", "text_hash", F.inline(F.transform(minima, with_context)))

@@ -23,14 +23,16 @@ def runs_of(lines, size):
 
 def brute_force(rows, size, min_chars=30, min_count=10):
     split = [(doc_id, text.split("\n") if text else []) for doc_id, text in sorted(rows)]
-    counts = Counter(run for _, lines in split for run, *_ in runs_of(lines, size))
+    counts = Counter(run for _, lines in split for run in {run for run, *_ in runs_of(lines, 1)})
     seen, seen_whole = set(), set()
     for doc_id, lines in split:
         removed = set()
         for run, numbers, is_whole in runs_of(lines, size):
             is_long = len(run) == size or len("".join(run)) >= min_chars
             is_copy = is_whole and run in seen_whole
-            if run in seen and (is_long or is_copy or counts[run] >= min_count):
+            is_frequent = counts[run] >= max(min_count, len(rows) / 100)
+            has_word = any(character.isalnum() for character in "".join(run))
+            if run in seen and (is_copy or has_word and (is_long or is_frequent)):
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
             if is_whole:
@@ -82,6 +84,20 @@ def test_a_short_line_goes_once_it_is_frequent(spark):
     assert sorted(result.select("doc_id", "text").collect()) == expected
 
 
+def test_frequent_means_a_share_of_the_corpus(spark):
+    rows = [(n, f"{prose(n, 9)}\n{'Log in' if n < 20 else 'Thanks'}") for n in range(39)]
+    rows += [(n, prose(n, 9)) for n in range(39, 2000)]
+    result = remove_repeated_lines(documents(spark, rows)).where("n_removed > 0")
+    assert sorted(row.doc_id for row in result.collect()) == list(range(1, 20))
+
+
+def test_braces_and_rules_stay_however_often_they_occur(spark):
+    code = "/{2}/\nint f{0}(int x)\n{{\n    if (x > {0}) {{\n        return {1};\n    }}\n}}\n;"
+    rows = [(n, code.format(n, 7 * n, "*" * 40)) for n in range(30)]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert sorted(result.select("doc_id", "text").collect()) == rows
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(60_000))
     rows = [
