@@ -10,7 +10,7 @@ sets that meet there are compared, and the result is a class per document instea
 
 import base64
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.llm.groups import complete_components, with_group_aggregates
-from formcheck.llm.words import scramble, small_slices, sorted_sets, split_terms
+from formcheck.llm.words import Words, scramble, small_slices, sorted_sets, split_terms
 from formcheck.sources.folders import ensure_checkpoint_dir
 
 # The most common function words of English, German, French and Spanish, in that order.
@@ -30,8 +30,8 @@ ANCHOR_WORDS = """
     le la les un une des est sont ont et ou pas de du en dans pour sur que qui
     el los las una es son fue y o no del al con por para se lo
 """.split()
-# Prose has an anchor about every five words. With under half as many, chains miss most of a text.
-MAX_WORDS_PER_ANCHOR = 10
+# Prose has an anchor about every five words. A word with none this near is part of something else.
+ANCHOR_REACH = 8
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
@@ -49,21 +49,20 @@ def spot_signatures(
     """A struct of a whole text's sorted 64-bit ``signatures`` and their base64 ``fingerprint``.
 
     A chain takes every ``spot_distance``-th non-anchor word after its start, up to ``chain_length``
-    of them; the end of the text cuts it short. Case and punctuation are ignored. In a text with
-    fewer than one anchor in ten words, such as a list or another language, every word starts a
-    chain. Anchors in a row lead to the same words, so they count as one. A null text or one
-    without words has no signatures and the empty fingerprint. Nothing but the text matters, so
-    equal texts have equal fingerprints in every table and run.
+    of them; the end of the text cuts it short. Case and punctuation are ignored.
+
+    Lists and unknown languages have no anchors. So a word that has none within eight words starts
+    a chain too, if it is the text's first or its hash is less than both of its neighbors'. Nothing
+    else about the text matters, so an edit changes only the signatures around it, and equal texts
+    have equal fingerprints in every table and run. A null text or one without words has no
+    signatures and the empty fingerprint.
     """
     anchors = split_terms(pa.array(anchor_words, pa.string())).hashes
 
     def signature_sets(texts: pa.Array) -> pa.ListArray:
         words = split_terms(texts)
         is_anchor = pc.is_in(words.hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
-        follows_anchor = np.roll(is_anchor, 1) & (np.diff(words.text_no, prepend=-1) == 0)
-        n_anchors = np.bincount(words.text_no[is_anchor & ~follows_anchor], minlength=len(texts))
-        is_prose = n_anchors * MAX_WORDS_PER_ANCHOR >= np.diff(words.bounds)
-        spots = np.flatnonzero(is_anchor | ~is_prose[words.text_no])
+        spots = np.flatnonzero(is_anchor | _stands_in_for_anchor(words, is_anchor))
         text_no = words.text_no[spots]
 
         content = np.r_[np.flatnonzero(~is_anchor), len(words.hashes)]
@@ -85,6 +84,37 @@ def spot_signatures(
     return fingerprint(F.make_valid_utf8(text))
 
 
+def _stands_in_for_anchor(words: Words, is_anchor: np.ndarray) -> np.ndarray:
+    word_no, hashes = np.arange(len(is_anchor)), words.hashes
+    first, end = words.bounds[words.text_no], words.bounds[words.text_no + 1]
+    anchors_before = np.r_[0, np.cumsum(is_anchor)]
+    is_remote = (
+        anchors_before[np.minimum(word_no + ANCHOR_REACH + 1, end)]
+        == anchors_before[np.maximum(word_no - ANCHOR_REACH, first)]
+    )
+    is_least = (hashes < np.roll(hashes, 1)) & (hashes < np.roll(hashes, -1)) & (word_no + 1 < end)
+    return is_remote & (is_least | (word_no == first))
+
+
+def compare_fingerprints(rows: DataFrame, others: Mapping[str, str], threshold: float) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and hold it against other texts of the same row.
+
+    ``others`` maps a name to a text column. Each gives ``<name>_fingerprint``, its likeness
+    ``near_<name>``, and whether that reaches ``threshold``, ``matches_<name>``. A null text is like
+    an empty one: 1 against another without words, else 0. All rows pass through, as do the columns
+    that are not replaced.
+    """
+    # Each fingerprint's column holds its signatures too until they have been compared.
+    texts = {"fingerprint": "text"} | {f"{name}_fingerprint": text for name, text in others.items()}
+    columns = {column: F.col(column)["fingerprint"] for column in texts}
+    for name in others:
+        sets = F.col("fingerprint.signatures"), F.col(f"{name}_fingerprint.signatures")
+        columns[f"near_{name}"] = pruned_jaccard(*sets)
+        columns[f"matches_{name}"] = pruned_jaccard(*sets, threshold) >= threshold
+    spots = {column: spot_signatures(F.col(text)) for column, text in texts.items()}
+    return rows.withColumns(spots).withColumns(columns)
+
+
 def pruned_jaccard(a: Column, b: Column, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two sets of signatures, or 0 if it is below ``threshold``.
 

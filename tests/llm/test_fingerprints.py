@@ -2,25 +2,32 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from formcheck.llm import groups
 from formcheck.llm.fingerprints import (
     ANCHOR_WORDS,
+    compare_fingerprints,
     fingerprint_classes,
     match_fingerprints,
     pruned_jaccard,
     spot_signatures,
 )
+from formcheck.llm.neighbors import with_next_text
+from formcheck.llm.words import split_terms
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
 
 def chains(text, length=3, distance=1):
-    words = text.split()
-    spots = [n for n, word in enumerate(words) if word in ANCHOR_WORDS]
-    if 10 * sum(n - 1 not in spots for n in spots) < len(words):
-        spots = range(len(words))
+    words, hashes = text.split(), split_terms(pa.array([text])).hashes
+
+    def stands_in(n):
+        is_least = 0 < n < len(words) - 1 and hashes[n] < min(hashes[n - 1], hashes[n + 1])
+        return (n == 0 or is_least) and set(ANCHOR_WORDS).isdisjoint(words[max(0, n - 8) : n + 9])
+
+    spots = [n for n, word in enumerate(words) if word in ANCHOR_WORDS or stands_in(n)]
     result = set()
     for spot in spots:
         content = [word for word in words[spot + 1 :] if word not in ANCHOR_WORDS]
@@ -101,11 +108,33 @@ def test_lists_are_not_matched_by_a_shared_line_of_prose(spark):
     assert [row.class_id for row in result] == [0, 1, 0, 3, 4]
 
 
-def test_every_word_starts_a_chain_below_one_anchor_in_ten_words(spark):
-    texts = [f"{prose(1, 9)} the", f"the {prose(1, 9)}", f"the {prose(1, 10)}"]
-    rows = documents(spark, list(enumerate(texts))).coalesce(1)
-    sizes = rows.select(F.size(spot_signatures(F.col("text"))["signatures"]))
-    assert sizes.collect() == [(1,), (1,), (11,)]
+def test_one_more_word_changes_few_signatures_at_any_density_of_anchors(spark):
+    rng, pairs = random.Random(3), []
+    for words_per_anchor in (2, 5, 9, 10, 11, 17, 18, 19, 40, 1000):
+        words = prose(words_per_anchor, 500).split()
+        words[1::words_per_anchor] = ["the"] * len(words[1::words_per_anchor])
+        for place, word in ((0, "x"), (500, "x"), (rng.randrange(500), "x"), (250, "the")):
+            pairs.append((" ".join(words), " ".join([*words[:place], word, *words[place:]])))
+    table = spark.createDataFrame(pairs, "text string, longer string")
+    result = compare_fingerprints(table, {"longer": "longer"}, 0.8).collect()
+    for row, (a, b) in zip(result, (map(chains, pair) for pair in pairs)):
+        assert row.near_longer == jaccard(a, b) and len(a ^ b) <= 10 and row.matches_longer
+
+
+def test_each_document_is_held_against_the_next_even_in_odd_rows(spark):
+    rows = [*enumerate(edited_articles()), (5, "the same id"), (None, "no id"), (7, None), (7, "")]
+    neighbors = with_next_text(with_clashing_columns(documents(spark, rows)))
+    neighbors = with_clashing_columns(neighbors).withColumn("fingerprint", F.lit("extra"))
+    result = compare_fingerprints(neighbors, {"next": "next_text"}, 0.8).collect()
+
+    ordered = sorted((-1 if doc_id is None else doc_id, text or "") for doc_id, text in rows)
+    expected = [
+        (text, following, jaccard(chains(text), chains(following)) if text or following else 1.0)
+        for (_, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1])
+    ]
+    assert sorted((row.text, row.next_text, row.near_next) for row in result) == sorted(expected)
+    assert all(row.matches_next == (row.near_next >= 0.8) for row in result)
+    assert with_next_text(documents(spark, [])).collect() == []
 
 
 def test_empty_sets_are_alike_only_among_themselves(spark):
