@@ -1,10 +1,13 @@
 """Find test items in training documents: BM25 retrieval with block-max WAND, then verification.
 
-The test items are put into an inverted index, and every passage of every document is a query. An
-item's BM25 score is divided by what the item would score against itself, so one threshold serves
-all items. Block-max WAND (Ding and Suel, 2011) retrieves every item at or above it. Since a bag of
-words can match by chance, each hit is verified on runs of words of its question and its answer,
-or on one long run, which gives away an item that is quoted only in part.
+The test items are put into an inverted index in pieces, and every passage of every document is a
+query. A piece's BM25 score is divided by what it would score against itself, and block-max WAND
+(Ding and Suel, 2011) retrieves every piece that reaches its threshold. There are two kinds. Long
+pieces of the question need only a share of their score, which finds edited copies. Short pieces of
+the whole item need all of it, and any long enough quote holds one of them.
+
+Since a bag of words can match by chance, each hit is verified on runs of words of its question and
+its answer, or on one long run, which gives away an item that is quoted only in part.
 """
 
 import math
@@ -14,6 +17,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +32,15 @@ K1, B = 1.2, 0.75
 PIECE_WORDS = 48
 PASSAGE_STRIDE = 96
 BLOCK_PIECES = 4
-# A term is common if it has a block in more than this share of the ranges of pieces.
-COMMON_SHARE = 0.25
+# A piece's commonest terms, up to this share of its threshold, are not used to find it.
+MAX_REST = 0.4
 RUN_WORDS = 4
-# The passages searched at once times the blocks of the index, which bounds a task's memory.
-SEARCH_CELLS = 1 << 15
+# A shorter question could be anyone's, so it counts only together with its answer.
+MIN_QUESTION_WORDS = 8
+# How many blocks the passages that are searched at once may open, which bounds a task's memory.
+SEARCH_BLOCKS = 1 << 17
+# Scripts that are written without spaces. Each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 LEAKS = pa.list_(
     pa.struct(
@@ -87,9 +95,10 @@ def find_leaks(
 
     Case and punctuation are ignored. An overlap is the share of a question's or answer's words that
     lie in runs of four, or in all of a shorter one, that the document also has. A retrieved item
-    leaks if both overlaps reach ``min_overlap``, or the question's reaches ``min_question_alone``.
-    Whatever the overlaps, it also leaks if the document has ``min_quote_words`` of its words in a
-    row, which may run from the question into the answer.
+    leaks if both overlaps reach ``min_overlap``, or if that of a question of eight or more words
+    reaches ``min_question_alone``. Whatever the overlaps, it also leaks if the document has
+    ``min_quote_words`` of its words in a row, which may run from the question into the answer. Such
+    a quote is never missed. In scripts without spaces, every character counts as a word.
 
     No machine holds more than one shard of the index, of about ``shard_words``. With one shard,
     documents are never shuffled. Otherwise they are read once per shard, and what was found is
@@ -97,15 +106,17 @@ def find_leaks(
 
     All rows and other columns pass through. A null or empty text has no leaks, nor has any text if
     there are no items. A missing question or answer has a null overlap and leaves the verdict to
-    the other part. Items of fewer than four words identify nothing and are ignored. Repeated items
-    count once, and leaks are sorted by item id, null first.
+    the other part. An item of fewer than four words occurs by chance, so it leaks only from a text
+    that it makes up half of. Repeated items count once, and leaks are sorted by id, null first.
     """
+    if not 0 < min_score <= 1:
+        raise ValueError("The least score must be above 0, and 1 at most.")
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
 
     @F.arrow_udf("array<long>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        words = split_terms(texts)
+        words = _split_terms(texts)
         return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.view(np.int64))
 
     parts = [F.make_valid_utf8(name).alias(name) for name in ("question", "answer")]
@@ -114,23 +125,25 @@ def find_leaks(
         .distinct()
         .withColumn("terms", terms_of(F.concat_ws(" ", "question", "answer")))
         .withColumn("item_key", F.xxhash64(F.to_json(F.struct("item_id", "question", "answer"))))
-        .withColumn("n_pieces", F.ceil(F.size("terms") / PIECE_WORDS))
+        .withColumn("n_question", F.size(terms_of("question")))
+        .withColumn("n_words", F.size("terms"))
         .checkpoint()
-        .where(F.size("terms") >= RUN_WORDS)
+        .where(F.col("n_words") > 0)
     )
-    n_words, n_pieces = items.agg(F.sum(F.size("terms")), F.sum("n_pieces")).first()
+    pieces = _pieces(items, min_score, min_quote_words)
+    n_words, n_pieces = pieces.agg(F.sum("length"), F.count("*")).first()
     no_leaks = F.array().cast(from_arrow_type(LEAKS))
     documents = documents.drop("leaks").alias("doc")
     if not n_words:
         return documents.withColumn("leaks", no_leaks)
 
-    postings = _weighted_postings(items, n_pieces, n_words / n_pieces).checkpoint()
+    postings = _weighted_postings(pieces, n_pieces, n_words / n_pieces).checkpoint()
     n_shards = math.ceil(n_words / shard_words)
 
     def broadcast_shards() -> Iterator[Broadcast]:
         for shard_no in range(n_shards):
             in_shard = F.pmod("item_key", F.lit(n_shards)) == shard_no
-            own = items.where(in_shard).select("item_key", "item_id", "question", "answer")
+            own = items.where(in_shard).drop("terms")
             if len(texts := own.toArrow()):
                 index = ItemIndex.build(texts, postings.where(in_shard).toArrow())
                 yield spark.sparkContext.broadcast(vars(index))
@@ -141,16 +154,20 @@ def find_leaks(
             index = ItemIndex(**shard.value)
             leaks = [[] for _ in range(len(texts))]
             for rows in small_slices(texts):
-                words = split_terms(texts[rows])
+                words = _split_terms(texts[rows])
                 # A text is hashed once, even if it is a dump of the whole benchmark.
                 runs_of = cache(partial(_sorted_runs, words))
-                for (text_no, item_no), score in index.retrieve(words, min_score).items():
+                for (text_no, item_no), score in index.retrieve(words).items():
+                    n_question, n_item = index.item_lengths[item_no]
+                    n_text = words.bounds[text_no + 1] - words.bounds[text_no]
+                    if n_item < RUN_WORDS and n_text > 2 * n_item:
+                        continue
                     text_runs = partial(runs_of, text_no)
                     question, answer = index.overlaps(item_no, text_runs)
                     weaker = min(share for share in (question, answer) if share is not None)
                     if (
                         weaker >= min_overlap
-                        or (question or 0) >= min_question_alone
+                        or (n_question >= MIN_QUESTION_WORDS and question >= min_question_alone)
                         or index.is_quoted(item_no, text_runs, min_quote_words)
                     ):
                         leak = index.item_ids[item_no], round(score, 9), question, answer
@@ -184,31 +201,51 @@ def find_leaks(
     )
 
 
-def _weighted_postings(items: DataFrame, n_pieces: int, mean_length: float) -> DataFrame:
-    """A row per piece of an item and distinct term, with the term's BM25 weight in that piece."""
+def _split_terms(texts: pa.Array) -> Words:
+    return split_terms(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
 
-    def piece(piece_no):
-        start, stop = (
-            F.floor(F.size("terms") * edge / F.col("n_pieces")).cast("int")
-            for edge in (piece_no, piece_no + 1)
-        )
-        return F.slice("terms", start + 1, stop - start)
 
-    pieces = F.transform(F.sequence(F.lit(0), F.col("n_pieces") - 1), piece)
-    counts = (
-        items.select("item_key", F.posexplode(pieces).alias("piece_no", "terms"))
+def _pieces(items: DataFrame, min_score: float, min_quote_words: int) -> DataFrame:
+    """A row per piece of an item: its ``terms``, and the share of its score that is ``needed``."""
+    n_words, n_question = F.col("n_words"), F.col("n_question")
+
+    def piece(start: Column, stop: Column, needed: float) -> Column:
+        terms = F.slice("terms", (start + 1).cast("int"), (stop - start).cast("int"))
+        return F.struct(terms.alias("terms"), F.lit(float(needed)).alias("needed"))
+
+    def numbered(n_pieces: Column, piece_of: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array_repeat(F.lit(0), n_pieces.cast("int")), lambda _, n: piece_of(n))
+
+    span = F.when(n_question >= MIN_QUESTION_WORDS, n_question).otherwise(n_words).cast("long")
+    n_long = F.ceil(span / PIECE_WORDS)
+    long = numbered(
+        n_long,
+        lambda n: piece(F.floor(span * n / n_long), F.floor(span * (n + 1) / n_long), min_score),
+    )
+    # Wherever a quote starts, it holds one of these in full.
+    size = min((min_quote_words + 1) // 2, PIECE_WORDS)
+    n_short = F.when(n_words >= min_quote_words, F.floor(n_words / size)).otherwise(0)
+    short = numbered(n_short, lambda n: piece(n * size, (n + 1) * size, 1))
+    return (
+        items.select("item_key", F.posexplode(F.concat(long, short)).alias("piece_no", "piece"))
+        .select("item_key", "piece_no", "piece.*")
         .withColumn("length", F.size("terms"))
-        .select("item_key", "piece_no", "length", F.explode("terms").alias("term"))
-        .groupBy("item_key", "piece_no", "length", "term")
+    )
+
+
+def _weighted_postings(pieces: DataFrame, n_pieces: int, mean_length: float) -> DataFrame:
+    """A row per piece and distinct term, with the term's BM25 weight in that piece."""
+    piece = ["item_key", "piece_no", "length", "needed"]
+    counts = (
+        pieces.select(*piece, F.explode("terms").alias("term"))
+        .groupBy(*piece, "term")
         .agg(F.count("*").alias("tf"))
     )
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
     tf, df = F.col("tf"), F.col("df")
     idf = F.log1p((n_pieces - df + 0.5) / (df + 0.5))
     weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("length") / mean_length))
-    return counts.join(frequencies, "term").select(
-        "item_key", "piece_no", "length", "term", weight.alias("weight")
-    )
+    return counts.join(frequencies, "term").select(*piece, "term", weight.alias("weight"))
 
 
 def _sorted_runs(words: Words, text_no: int, length: int) -> np.ndarray:
@@ -223,17 +260,22 @@ class ItemIndex:
 
     item_ids: list[int | None]
     item_parts: list[tuple[str | None, str | None]]
+    item_lengths: np.ndarray  # The words of each item's question, and of the whole item.
     piece_items: np.ndarray
+    piece_needs: np.ndarray
     terms: np.ndarray
     postings: np.ndarray
-    weights: np.ndarray  # Those of a piece add up to 1.
+    weights: np.ndarray  # Scaled so that every piece is retrieved at a score of 1.
     # A term's list is cut into blocks at fixed ranges of pieces, so that blocks line up.
     term_blocks: np.ndarray  # Term t has the blocks from term_blocks[t] up to term_blocks[t + 1].
     blocks: np.ndarray  # A block is the integer term number * n_ranges + range.
     block_starts: np.ndarray
     block_maxima: np.ndarray
-    is_common: np.ndarray
-    common_maxima: np.ndarray  # By range, the most that a piece scores with common terms alone.
+    # The same for the *leading* postings alone: the heaviest of each piece, on its rarest terms.
+    term_leads: np.ndarray
+    lead_ranges: np.ndarray
+    lead_maxima: np.ndarray
+    rest_maxima: np.ndarray  # By range, the most that a piece scores with its other terms.
 
     @classmethod
     def build(cls, items: pa.Table, postings: pa.Table) -> "ItemIndex":
@@ -244,17 +286,27 @@ class ItemIndex:
         terms, term_no = np.unique(postings["term"], return_inverse=True)
         order = np.lexsort((piece, term_no))
         piece, term_no, weights = piece[order], term_no[order], postings["weight"].to_numpy()[order]
-        weights /= np.bincount(piece, weights)[piece]
+        needs = np.zeros(len(labels))
+        needs[piece] = postings["needed"].to_numpy()[order]
+        weights /= (np.bincount(piece, weights) * needs)[piece]
 
         range_starts = np.arange(0, len(labels), BLOCK_PIECES)
         blocks = term_no * len(range_starts) + piece // BLOCK_PIECES
         starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        is_common = np.bincount(term_no[starts]) > max(1, COMMON_SHARE * len(range_starts))
-        common_scores = np.bincount(piece, weights * is_common[term_no])
+
+        by_weight = np.lexsort((weights, piece))
+        of_earlier_pieces = (np.cumsum(1 / needs) - 1 / needs)[piece[by_weight]]
+        is_leading = np.zeros(len(weights), bool)
+        is_leading[by_weight] = np.cumsum(weights[by_weight]) - of_earlier_pieces >= MAX_REST
+        lead_starts = np.flatnonzero(np.diff(blocks[is_leading], prepend=-1))
+        lead_terms, lead_ranges = np.divmod(blocks[is_leading][lead_starts], len(range_starts))
+        rests = np.bincount(piece, weights * ~is_leading)
         return cls(
             item_ids=items["item_id"].to_pylist(),
             item_parts=list(zip(items["question"].to_pylist(), items["answer"].to_pylist())),
+            item_lengths=np.column_stack([items["n_question"], items["n_words"]]),
             piece_items=np.searchsorted(items["item_key"], labels[:, 1]),
+            piece_needs=needs,
             terms=terms,
             postings=term_no * len(labels) + piece,
             weights=weights,
@@ -262,17 +314,19 @@ class ItemIndex:
             blocks=blocks[starts],
             block_starts=np.r_[starts, len(piece)],
             block_maxima=np.maximum.reduceat(weights, starts),
-            is_common=is_common,
-            common_maxima=np.maximum.reduceat(common_scores, range_starts),
+            term_leads=np.searchsorted(lead_terms, np.arange(len(terms) + 1)),
+            lead_ranges=lead_ranges,
+            lead_maxima=np.maximum.reduceat(weights[is_leading], lead_starts),
+            rest_maxima=np.maximum.reduceat(rests, range_starts),
         )
 
-    def retrieve(self, words: Words, min_score: float) -> dict[tuple[int, int], float]:
-        """The best score of every text and item that reach ``min_score`` in some passage."""
+    def retrieve(self, words: Words) -> dict[tuple[int, int], float]:
+        """Per text and item, the best share of its own score that a retrieved piece has reached."""
         best = {}
         for text_no, query, term_no in self._queries(words):
-            for queries, pieces, scores in self._block_max_wand(query, term_no, min_score):
+            for queries, pieces, scores in self._block_max_wand(query, term_no):
                 hits = zip(text_no[queries].tolist(), self.piece_items[pieces].tolist())
-                for hit, score in zip(hits, scores.tolist()):
+                for hit, score in zip(hits, (scores * self.piece_needs[pieces]).tolist()):
                     best[hit] = max(score, best.get(hit, 0))
         return best
 
@@ -294,28 +348,28 @@ class ItemIndex:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
 
         passage_texts = np.repeat(np.arange(len(n_passages)), n_passages)
-        at_once = max(1, SEARCH_CELLS * BLOCK_PIECES // len(self.piece_items))
-        for first in range(0, len(passage_texts), at_once):
-            low, high = np.searchsorted(pairs, [first << 32, (first + at_once) << 32])
-            group = pairs[low:high]
-            yield passage_texts[first:], (group >> 32) - first, group & 0xFFFFFFFF
+        passage, term_no = pairs >> 32, pairs & 0xFFFFFFFF
+        n_blocks = np.bincount(passage, self.term_leads[term_no + 1] - self.term_leads[term_no])
+        firsts = np.flatnonzero(np.diff(np.cumsum(n_blocks) // SEARCH_BLOCKS, prepend=-1))
+        cuts = np.searchsorted(passage, [*firsts, len(n_blocks)])
+        for first, low, high in zip(firsts, cuts, cuts[1:]):
+            yield passage_texts[first:], passage[low:high] - first, term_no[low:high]
 
     def _promising_blocks(
         self, query: np.ndarray, term_no: np.ndarray, min_score: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The searches whose block maxima reach ``min_score``, once for each of their blocks.
 
-        A search is one query in one range of pieces. Common terms have most of the blocks and
-        little of the weight, so they are first bounded together, which ends nearly all searches.
+        A search is one query in one range of pieces. No piece is retrieved without some of its
+        leading terms, so only their ranges are looked at, and the long lists are never read.
         """
-        n_ranges, n_terms = len(self.common_maxima), np.bincount(query)
-        is_rare = ~self.is_common[term_no]
-        rare = term_no[is_rare]
-        first_block = self.term_blocks[rare]
-        pair_no, block = expand(first_block, self.term_blocks[rare + 1] - first_block)
-        search = query[is_rare][pair_no] * n_ranges + self.blocks[block] % n_ranges
-        bounds = np.bincount(search, self.block_maxima[block], len(n_terms) * n_ranges)
-        queries, ranges = np.nonzero(bounds.reshape(-1, n_ranges) + self.common_maxima >= min_score)
+        n_ranges, n_terms = len(self.rest_maxima), np.bincount(query)
+        first_lead = self.term_leads[term_no]
+        pair_no, lead = expand(first_lead, self.term_leads[term_no + 1] - first_lead)
+        searches = pa.array(query[pair_no] * n_ranges + self.lead_ranges[lead]).dictionary_encode()
+        queries, ranges = np.divmod(searches.dictionary.to_numpy(), n_ranges)
+        bounds = np.bincount(searches.indices, self.lead_maxima[lead]) + self.rest_maxima[ranges]
+        queries, ranges = queries[bounds >= min_score], ranges[bounds >= min_score]
 
         # The rest look up every term of their query in their range.
         first_pair = np.cumsum(n_terms) - n_terms
@@ -327,12 +381,12 @@ class ItemIndex:
         return (queries * n_ranges + ranges)[own[is_live]], block[is_live]
 
     def _block_max_wand(
-        self, query: np.ndarray, term_no: np.ndarray, min_score: float
+        self, query: np.ndarray, term_no: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield the queries, pieces and scores of all hits. All cursors advance in step."""
-        min_score -= 1e-9
+        min_score = 1 - 1e-7  # Allows for the rounding of long sums.
         n_pieces = len(self.piece_items)
-        n_ranges = len(self.common_maxima)
+        n_ranges = len(self.rest_maxima)
         search, block = self._promising_blocks(query, term_no, min_score)
         cursor = self.block_starts[block]
 
@@ -363,7 +417,7 @@ class ItemIndex:
 
     def overlaps(self, item_no: int, text_runs: Callable[[int], np.ndarray]) -> list[float | None]:
         """The shares of an item's question and answer that a text has, given its runs by length."""
-        parts = split_terms(pa.array(self.item_parts[item_no], pa.string()))
+        parts = _split_terms(pa.array(self.item_parts[item_no], pa.string()))
         shares = []
         for start, stop in zip(parts.bounds, parts.bounds[1:]):
             if start == stop:
@@ -378,7 +432,7 @@ class ItemIndex:
 
     def is_quoted(self, item_no: int, text_runs: Callable[[int], np.ndarray], length: int) -> bool:
         """Whether a text has ``length`` words in a row of an item's question and answer as one."""
-        item = split_terms(pa.array([" ".join(part or "" for part in self.item_parts[item_no])]))
+        item = _split_terms(pa.array([" ".join(part or "" for part in self.item_parts[item_no])]))
         runs, known = _sorted_runs(item, 0, length), text_runs(length)
         is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
         return bool(is_found.any())

@@ -21,25 +21,44 @@ def plain(text):
     return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "
 
 
+def pieces_of(words):
+    """A question's pieces, each with the share of its score that retrieves it."""
+    n_long = math.ceil(len(words) / 48)
+    for n in range(n_long):
+        yield words[len(words) * n // n_long : len(words) * (n + 1) // n_long], 0.5
+    for start in range(0, len(words) - 6 if len(words) >= 13 else 0, 7):
+        yield words[start : start + 7], 1
+
+
 def exhaustive_bm25(rows, items):
-    """The best score of every document and short item, over passages of 144 words every 96."""
-    counts = {item_id: Counter(question.split()) for item_id, question, _ in items}
-    frequency = Counter(term for own in counts.values() for term in own)
-    mean_length = sum(own.total() for own in counts.values()) / len(counts)
-    for item_id, own in counts.items():
+    """The best score of every document and retrieved item, over passages of 144 words every 96."""
+    pieces = [
+        (item_id, Counter(words), needed)
+        for item_id, question, _ in items
+        for words, needed in pieces_of(question.split())
+    ]
+    frequency = Counter(term for _, own, _ in pieces for term in own)
+    mean_length = sum(own.total() for _, own, _ in pieces) / len(pieces)
+    passages = [
+        (doc_id, set(text.split()[n : n + 144]))
+        for doc_id, text in rows
+        for n in range(0, len(text.split()), 96)
+    ]
+    best = {}
+    for item_id, own, needed in pieces:
         damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
         weights = {
-            term: math.log((len(counts) + 1) / (frequency[term] + 0.5)) * tf / (tf + damping)
+            term: math.log((len(pieces) + 1) / (frequency[term] + 0.5)) * tf / (tf + damping)
             for term, tf in own.items()
         }
-        for doc_id, text in rows:
-            words = text.split()
-            passages = [set(words[n : n + 144]) for n in range(0, len(words), 96)]
-            best = max(sum(weights.get(term, 0) for term in passage) for passage in passages)
-            yield (doc_id, item_id), best / sum(weights.values())
+        for doc_id, passage in passages:
+            score = sum(w for term, w in weights.items() if term in passage) / sum(weights.values())
+            if score >= needed:
+                best[doc_id, item_id] = max(score, best.get((doc_id, item_id), 0))
+    return best
 
 
-@pytest.mark.parametrize("shard_words", [10**6, 400])
+@pytest.mark.parametrize("shard_words", [10**6, 1200])
 def test_retrieval_equals_exhaustive_scoring(spark, shard_words):
     rng = random.Random(1)
 
@@ -47,8 +66,10 @@ def test_retrieval_equals_exhaustive_scoring(spark, shard_words):
         return " ".join(f"w{int(600 ** rng.random())}" for _ in range(n_words))
 
     items = [(n, text(rng.randrange(4, 30)), None) for n in range(70)]
+    items += [(n, text(n), None) for n in (71, 96, 97, 150)]
     rows = [(n, text(rng.randrange(1, 400))) for n in range(80)]
-    expected = {pair: score for pair, score in exhaustive_bm25(rows, items) if score >= 0.5}
+    rows += [(-n, f"{text(90)} {question[40:200]} {text(9)}") for n, question, _ in items[-9:]]
+    expected = exhaustive_bm25(rows, items)
     item_table = spark.createDataFrame(items, ITEMS)
     result = find_leaks(documents(spark, rows), item_table, min_overlap=0, shard_words=shard_words)
     found = {(r.doc_id, leak.item_id): leak.score for r in result.collect() for leak in r.leaks}
@@ -97,8 +118,8 @@ def test_an_item_that_is_cut_at_either_end_leaks(spark, shard_words):
         (words[:35], [1]),
         (words[-36:], [1]),
         (words[8:40], [1]),
-        # Reversed words get these two retrieved. Their runs span the question and the answer.
-        (words[37:50] + words[::-1], [1]),
+        # These two runs span the question and the answer.
+        (words[37:50], [1]),
         (words[38:50] + words[::-1], []),
     ]
     texts = [" ".join([prose(2, 80), *excerpt, prose(3, 80)]) for excerpt, _ in excerpts]
@@ -109,6 +130,40 @@ def test_an_item_that_is_cut_at_either_end_leaks(spark, shard_words):
     assert found == [leaked for _, leaked in excerpts]
 
 
+def test_lone_questions_and_scripts_without_spaces(spark):
+    chinese = "下列哪一种动物是哺乳动物，并且生活在海洋里？"
+    items = [(1, prose(1, 15), prose(2, 30)), (2, chinese, "鲸鱼"), (3, "Why not?", prose(3, 12))]
+    texts = {
+        f"{prose(4, 200)} {prose(1, 15)} {prose(5, 200)}": [1],
+        f"今天的问题{chinese}请大家想一想": [2],
+        "海洋里生活着很多种动物": [],
+        f"why not {prose(6, 30)}": [],
+        f"why not {prose(3, 9)}": [3],
+    }
+    rows = documents(spark, list(enumerate(texts)))
+    result = find_leaks(rows, spark.createDataFrame(items, ITEMS)).collect()
+    assert {row.text: [leak.item_id for leak in row.leaks] for row in result} == texts
+
+
+def test_recall_on_partial_and_edited_quotes_in_real_prose(spark, sample_dir):
+    rng = random.Random(2)
+    hosts = [text.split()[:300] for (text,) in sample_rows(sample_dir, "documents", "text")]
+    rows = []
+    for item_id, text in sample_rows(sample_dir, "benchmark", "item_id", "text"):
+        words = plain(text).split()
+        start, edited = rng.randrange(max(1, len(words) - 12)), list(words)
+        for place in rng.sample(range(len(words)), len(words) // 10):
+            edited[place] = rng.choice(["", "other", f"{words[place]} more"])
+        for kind, quote in (("partial", words[start : start + 13]), ("edited", edited)):
+            host, cut = rng.choice(hosts), rng.randrange(200)
+            rows.append((item_id, kind, " ".join([*host[:cut], *quote, *host[cut:]])))
+    items = as_completion_items(spark.read.parquet(f"{sample_dir}/benchmark.parquet"))
+    result = find_leaks(spark.createDataFrame(rows, "doc_id long, kind string, text string"), items)
+    found = Counter(r.kind for r in result.collect() if r.doc_id in [leak[0] for leak in r.leaks])
+    assert found["partial"] == len(rows) / 2
+    assert found["edited"] >= 0.9 * len(rows) / 2
+
+
 def test_an_item_of_common_words_alone_is_found(spark):
     common = "which of these is the one"
     items = [(n, f"{common} {prose(n, 10)}", None) for n in range(80)] + [(80, common, None)]
@@ -134,14 +189,14 @@ def test_odd_rows(spark, shard_words):
     item = prose(1, 20)
     items = [(1, item, None), (1, item, None), (None, None, item), (3, None, None), (4, "a b", "")]
     rows = [(1, None), (2, ""), (3, "a b"), (None, item), (5, f"{prose(2, 300_000)} {item}")] * 2
-    rows += [(None, "clean"), (5, "clean")]
+    rows += [(None, "clean"), (5, "a b by mere chance")]
     result = find_leaks(
         with_clashing_columns(documents(spark, rows)),
         with_clashing_columns(spark.createDataFrame(items, ITEMS)),
         shard_words=shard_words,
     ).collect()
     found = [((row.doc_id, row.text), tuple(leak.item_id for leak in row.leaks)) for row in result]
-    assert Counter(found) == Counter(zip(rows, [(), (), (), (None, 1), (None, 1)] * 2 + [(), ()]))
+    assert Counter(found) == Counter(zip(rows, [(), (), (4,), (None, 1), (None, 1)] * 2 + [(), ()]))
     assert_extras_pass_through(result, {"leaks"})
 
 
