@@ -1,6 +1,6 @@
 """Working on groups that are too large for one task: their aggregates, and their similar sets."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,9 @@ from formcheck.llm.words import expand
 from formcheck.operators.matching import connected_components
 
 SALTS = 4096
-# About how many hashes the centers of a tile have, and how many its members.
+# About how many hashes each side of a tile has at most, and how many members.
 TILE_HASHES = 500_000
+TILE_MEMBERS = 500
 
 # Turns contents, such as texts, into the distinct 64-bit hashes of each.
 SetsOf = Callable[[pa.Array], pa.ListArray]
@@ -66,9 +67,10 @@ def _missed_links(
 ) -> DataFrame:
     """Links between the components whose members share a bucket and are alike.
 
-    Each member outside a bucket's largest component becomes a center itself. That work grows with
-    the product of outsiders and members, so it is first pruned and then cut into bounded tiles,
-    which return only links that join two components.
+    Each member outside the largest component of its family must be held against the family. That
+    work grows with the product of outsiders and members, so it is first pruned and then cut into
+    bounded tiles, which return only links that join two components. No text enters a tile, only how
+    a set deviates from its family's, which for pages of one template is a small part.
     """
     node = F.col("node")
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
@@ -90,77 +92,128 @@ def _missed_links(
         .agg(F.count("*").alias("n_shared"), F.min("size").cast("long").alias("size"))
         .where(100 * F.col("n_shared") >= min_percent * F.col("size"))
         .join(unsettled, "node")
-        .select("bucket", "node", "component", "size")
+        .select("bucket", "node", "component")
         .checkpoint()
     )
 
-    total, at_home = F.sum("size"), F.max("size")
-    grids = (
-        hopeful.groupBy("bucket", "component")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("size", "component"))["component"].alias("home"),
-            F.ceil((total - at_home) / TILE_HASHES).alias("n_rows"),
-            F.ceil(total / TILE_HASHES).alias("n_columns"),
-        )
-        .where(F.col("n_rows") > 0)
+    sets = (
+        _families(hopeful)
+        .join(contents.hint("merge"), "node")
+        .select("family", "n_members", "node", "component", set_of("content").alias("set"))
         .checkpoint()
     )
+    usual = (
+        sets.select("family", "n_members", F.explode("set").alias("hash"))
+        .groupBy("family", "hash")
+        .agg((2 * F.count("*") > F.max("n_members")).alias("is_usual"))
+        .where(F.col("is_usual"))
+        .groupBy("family")
+        .agg(F.collect_list("hash").alias("usual"))
+        .checkpoint()
+    )
+    deviations = F.concat(F.array_except("set", "usual"), F.array_except("usual", "set"))
+    deviating = (
+        sets.join(usual.hint("merge"), "family", "left")
+        .withColumns({"size": F.size("set"), "deviations": F.coalesce(deviations, "set")})
+        .select("family", "node", "component", "size", "deviations")
+        .checkpoint()
+    )
+    return (
+        _tiles(deviating)
+        .groupBy("family", "row", "column")
+        .applyInArrow(lambda tile: _search_tile(tile, min_percent), "a long, b long")
+    )
 
-    # A member goes to one column of its bucket's grid, and an outsider to one row as well.
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
 
-    row, column = (F.pmod(F.xxhash64(node), name) for name in ("n_rows", "n_columns"))
-    down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda n: tile(n, column))
-    across = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda n: tile(row, n))
-    is_outsider = F.col("component") != F.col("home")
-    tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
+def _families(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, its ``family`` and that family's ``n_members``.
 
-    def search_tile(members: pa.Table) -> pa.Table:
-        sets = sets_of(members["content"].combine_chunks())
-        centers = np.flatnonzero(members["is_center"])
-        links = _stars_in_tile(sets, members["component"].to_numpy(), centers, min_percent)
-        a, b = np.array(list(links), np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+    Alike documents meet in bucket after bucket. Buckets that share members therefore make one
+    family, in which a pair is compared once. Only where they overlap so little that this would mean
+    more comparisons does each bucket stay a family of its own.
+    """
+    node, n_nodes = F.col("node"), F.col("n_nodes")
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    aggregates = [is_mixed, F.min(node).alias("hub"), F.count("*").alias("n_in_bucket")]
+    members = with_group_aggregates(members, "bucket", node, aggregates, F.col("is_mixed"))
+    members = members.checkpoint()
+    roots = connected_components(members.select("node", "hub").toDF("a", "b"))
+    members = with_group_aggregates(
+        members.join(roots, "node", "left").withColumn("root", F.coalesce("root", node)),
+        "root",
+        spread_by=node,
+        aggregates=[
+            F.count_distinct(node).alias("n_nodes"),
+            F.sum(F.col("n_in_bucket").cast("double")).alias("n_pairs"),
+        ],
+        having=F.lit(True),
+    )
+    is_close_knit = n_nodes <= F.greatest(F.sqrt("n_pairs"), F.lit(TILE_MEMBERS))
+    return members.select(
+        F.when(is_close_knit, F.xxhash64("root")).otherwise(F.col("bucket")).alias("family"),
+        F.when(is_close_knit, n_nodes).otherwise(F.col("n_in_bucket")).alias("n_members"),
+        "node",
+        "component",
+    ).distinct()
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal a family into blocks, outsiders first, and seat every two blocks in one tile.
 
+    The tile's ``row`` is a block of outsiders, and its ``column`` the same block or a later one.
+    """
+    load = F.greatest(F.size("deviations") / TILE_HASHES, F.lit(1 / TILE_MEMBERS))
+    total, at_home = F.sum("load"), F.max("load")
+    grids = (
+        members.groupBy("family", "component")
+        .agg(F.sum(load).alias("load"))
+        .groupBy("family")
+        .agg(
+            F.max(F.struct("load", "component"))["component"].alias("home"),
+            F.ceil(total - at_home).alias("n_rows"),
+            F.ceil(at_home).alias("n_at_home"),
+        )
+        .checkpoint()
+    )
+    draw, n_rows, block = F.xxhash64("node"), F.col("n_rows"), F.col("block")
+    is_outsider = F.col("component") != F.col("home")
+    own = F.when(is_outsider, F.pmod(draw, n_rows)).otherwise(n_rows + F.pmod(draw, "n_at_home"))
+    n_partners = F.when(is_outsider, n_rows + F.col("n_at_home")).otherwise(n_rows)
     return (
-        hopeful.join(grids, "bucket")
-        .join(contents.hint("merge"), "node")
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("is_center", is_outsider & (F.col("tile.row") == row))
-        .select("bucket", "tile.*", "component", "is_center", "content")
-        .groupBy("bucket", "row", "column")
-        .applyInArrow(search_tile, "a long, b long")
+        members.join(grids, "family")
+        .withColumn("block", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumns({"row": F.least(block, "partner"), "column": F.greatest(block, "partner")})
+        .select("family", "row", "column", "block", "component", "size", "deviations")
     )
 
 
-def _stars_in_tile(
-    sets: pa.ListArray, components: np.ndarray, centers: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """Compare each center with all sets exactly, and yield a link whenever components merge.
+def _search_tile(tile: pa.Table, min_percent: int) -> pa.Table:
+    """Compare the row's members with the column's exactly, and link components when they merge.
 
-    The sets are much alike, so each is reduced to how it deviates from the majority. Two sets
-    differ in their deviations, less twice those that they have in common.
+    Two sets differ in their deviations, less twice those that they have in common.
     """
-    sizes, owner = sets.value_lengths().to_numpy(), sets.value_parent_indices().to_numpy()
-    hash_no = sets.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-    usual = np.flatnonzero(2 * np.bincount(hash_no) > len(sets))
-    expected = (usual[:, None] * len(sets) + np.arange(len(sets))).ravel()
-    deviations = np.setxor1d(hash_no * len(sets) + owner, expected, assume_unique=True)
-
-    hash_no, owner = np.divmod(deviations, len(sets))
-    n_deviations, n_owners = np.bincount(owner, minlength=len(sets)), np.bincount(hash_no)
+    tile = tile.sort_by("block")
+    blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy()
+    deviations = tile["deviations"].combine_chunks()
+    sizes, n_deviations = np.array(tile["size"], np.int64), deviations.value_lengths().to_numpy()
+    hash_no = deviations.flatten().dictionary_encode().indices.to_numpy()
+    owners = deviations.value_parent_indices().to_numpy()[np.argsort(hash_no)]
+    n_owners = np.bincount(hash_no)
     first_owner = np.cumsum(n_owners) - n_owners
-    by_owner = np.split(hash_no[np.argsort(owner)], np.cumsum(n_deviations))
-    for center in centers:
-        _, at = expand(first_owner[by_owner[center]], n_owners[by_owner[center]])
-        in_common = np.bincount(owner[at], minlength=len(sets))
-        n_different = n_deviations + n_deviations[center] - 2 * in_common
-        union = (n_different + sizes + sizes[center]) // 2
+
+    is_waiting, links = blocks == tile["column"][0].as_py(), []
+    centers = np.flatnonzero(blocks == tile["row"][0].as_py())
+    for center, own in zip(centers, np.split(hash_no, np.cumsum(n_deviations))):
+        is_waiting[center] = False
+        others = np.flatnonzero(is_waiting & (components != components[center]))
+        _, at = expand(first_owner[own], n_owners[own])
+        in_common = np.bincount(owners[at], minlength=len(tile))[others]
+        n_different = n_deviations[others] + n_deviations[center] - 2 * in_common
+        union = (n_different + sizes[others] + sizes[center]) // 2
         is_similar = 100 * (union - n_different) >= min_percent * union.clip(min=1)
-        joined = set(components[is_similar & (components != components[center])])
-        if joined:
-            yield from ((components[center], other) for other in joined)
-            components = np.where(np.isin(components, list(joined)), components[center], components)
+        if len(joined := np.unique(components[others[is_similar]])):
+            links += [(components[center], other) for other in joined]
+            components = np.where(np.isin(components, joined), components[center], components)
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})

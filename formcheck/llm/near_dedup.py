@@ -14,7 +14,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.llm.groups import complete_components, with_group_aggregates
@@ -78,8 +78,8 @@ def group_near_duplicates(
         originals.select(F.explode("buckets").alias("bucket"), "node"),
         "bucket",
         spread_by=node,
-        aggregates=[F.min(node).alias("center"), F.count("*").alias("n")],
-        having=F.col("n") > 1,
+        aggregates=[F.min(node).alias("center"), F.max(node).alias("last")],
+        having=F.col("center") < F.col("last"),
     ).checkpoint()
     candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
     candidates = candidates.distinct().checkpoint()

@@ -81,8 +81,8 @@ def group_by_simhash(
         spread_by=F.col("fingerprint"),
         aggregates=[F.min("first_id").alias("least_id")],
         having=F.lit(True),
-    )
-    verdicts = distinct.join(linked.select("fingerprint", "least_id"), "fingerprint", "left").select(
+    ).select("fingerprint", "least_id")
+    verdicts = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint",
         F.explode("salts").alias("salt"),
         F.coalesce("least_id", "first_id").alias("component_id"),
@@ -110,7 +110,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct values of ``fingerprint`` as all near pairs do.
+    """Links (``a``, ``b``) that connect distinct values of ``fingerprint`` as all near pairs do.
 
     A bucket returns fewer links than it has members, however many of them are near each other.
     """

@@ -58,6 +58,32 @@ def test_links_between_members_unlike_their_center_are_found(spark, monkeypatch,
     assert sorted(result.collect()) == brute_force(rows, 1)
 
 
+def test_pages_of_one_template_are_compared_once_and_without_their_texts(spark, monkeypatch):
+    rng, template, rows = random.Random(2), prose(1, 400).split(), []
+    for doc_id in range(400):
+        template[10:385:25] = [f"slot{slot}-{rng.randrange(30)}" for slot in range(15)]
+        rows.append((doc_id, " ".join(template)))
+    seated, tiles = [], groups._tiles
+    monkeypatch.setattr(groups, "TILE_MEMBERS", 100)
+    monkeypatch.setattr(groups, "_tiles", lambda own: seated.append(tiles(own)) or seated[-1])
+    expected = brute_force(rows, 4)
+    assert sorted(group_near_duplicates(documents(spark, rows), 4).collect()) == expected
+    assert 200 < sum(kept for *_, kept in expected) < 380
+
+    seats = seated[0].collect()
+    assert len({seat.family for seat in seats}) == 1 and len(seats) <= 5 * len(rows)
+    assert max(len(seat.deviations) for seat in seats) == 15 * 4
+
+
+def test_buckets_that_barely_overlap_stay_families_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(groups, "TILE_MEMBERS", 2)
+    chain = [(bucket, node, node) for bucket in range(3) for node in (bucket, bucket + 1)]
+    twins = [(bucket, node, node) for bucket in (10, 11) for node in (10, 11, 12)]
+    members = spark.createDataFrame(chain + twins, "bucket long, node long, component long")
+    sizes = Counter(row.family for row in groups._families(members).collect())
+    assert sorted(sizes.values()) == [2, 2, 2, 3]
+
+
 def test_the_threshold_is_inclusive(spark):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
     result = group_near_duplicates(documents(spark, rows)).collect()
