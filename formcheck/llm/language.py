@@ -11,13 +11,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcheck.llm.words import SLICE_BYTES, small_slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
+UNCOMPRESSED_BITS = 8.0
 
 # The contexts of one length: those seen, the bits to escape from each, the *grams* (a context with
 # a byte that followed it) and the bits for each. Byte strings are big-endian integers, ascending.
@@ -105,16 +106,17 @@ def train_language_models(
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add or replace ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole ``text`` alone.
+    """Add or replace ``lang_pred``, ``score``, ``bits_per_byte`` and ``margin``, from ``text``.
 
     ``score`` is the probability of the winning language if all are equally likely beforehand; a tie
     goes to the first by name. ``bits_per_byte`` is its code length: above 8, no model knows such
-    text. A text that is null or has no letter is ``und`` with score 0 and no code length, as is
-    every text if there are no languages. All rows and other columns pass through.
+    text. ``margin`` is how many more bits per byte the runner-up needs, if there is one. A text
+    that is null or has no letter is ``und`` with score 0 and no code length, as is every text if
+    there are no languages. All rows and other columns pass through.
     """
     shared_models = documents.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double, margin double")
     def identify(texts: pa.Array) -> pa.Array:
         names = list(shared_models.value)
         results = []
@@ -126,17 +128,55 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
             known = has_letter.to_numpy(zero_copy_only=False) & bool(names)
             winner = np.where(known, bits.argmin(axis=0), len(names))
             n_bytes = np.array([max(1, len(text)) for text in lowered])
+            margins = (np.sort(bits, axis=0)[:2][-1] - least) / n_bytes
             columns = {
                 "lang_pred": pa.array([*names, UNDETERMINED]).take(winner),
                 "score": known / np.exp2(least - bits).sum(axis=0),
                 "bits_per_byte": pa.array(least / n_bytes, mask=~known),
+                "margin": pa.array(margins, mask=~known | (len(names) < 2)),
             }
             results.append(pa.record_batch(columns).to_struct_array())
         return pa.concat_arrays(results)
 
     # A filter is not pushed below a generator, so filtering on the result does not score twice.
     result = F.inline(F.array(identify(F.make_valid_utf8("text"))))
-    return documents.drop("lang_pred", "score", "bits_per_byte").select("*", result)
+    return documents.drop("lang_pred", "score", "bits_per_byte", "margin").select("*", result)
+
+
+def fits_its_language(
+    held_out: DataFrame,
+    models: LanguageModels,
+    max_bits_factor: float = 2.5,
+    min_margin_factor: float = 0.25,
+    min_texts: int = 10,
+) -> Column:
+    """A condition on the result of ``identify_languages``: is the text like others of its language?
+
+    ``score`` is near 1 for any long text, even one that mixes languages or is in an unknown one.
+    Such a text has a small margin or a long code. So both are held against their medians over the
+    labelled texts of ``held_out``, which the models must not have been trained on. A language with
+    fewer than ``min_texts`` distinct ones there asks only that its model compress the text.
+    """
+    usual = (
+        identify_languages(held_out.select("lang", "text"), models)
+        .where(F.col("lang") == F.col("lang_pred"))
+        # Rounding bounds the number of different values that a median has to hold.
+        .select("lang", F.xxhash64("text"), F.round("bits_per_byte", 2), F.round("margin", 2))
+        .toDF("lang", "text_hash", "bits", "margin")
+        .distinct()
+        .groupBy("lang")
+        .agg(F.median("bits"), F.median("margin"), F.count("*").alias("n"))
+        .where(F.col("n") >= min_texts)
+        .collect()
+    )
+    limits = {UNDETERMINED: [UNCOMPRESSED_BITS, 0.0]} | {
+        lang: [min(UNCOMPRESSED_BITS, max_bits_factor * bits), min_margin_factor * (margin or 0.0)]
+        for lang, bits, margin, _ in usual
+    }
+    limits_of = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
+    own = F.coalesce(F.try_element_at(limits_of, "lang_pred"), limits_of[UNDETERMINED])
+    is_clear = F.coalesce("margin", own[1]) >= own[1]
+    return F.coalesce((F.col("bits_per_byte") <= own[0]) & is_clear, F.lit(False))
 
 
 def build_tree(longest_grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:

@@ -7,6 +7,7 @@ import pytest
 
 from formcheck.llm.language import (
     code_lengths,
+    fits_its_language,
     identify_languages,
     language_predictions,
     train_language_models,
@@ -80,6 +81,24 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in result if row.held_out]) > 0.98
 
 
+def test_mixed_and_unknown_languages_do_not_fit_though_they_score_high(spark, sample_dir):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    models = train_language_models(sample.where("doc_id % 2 = 0"))
+    fits = fits_its_language(sample.where("doc_id % 4 = 1"), models).alias("fits")
+    unseen = identify_languages(sample.where("doc_id % 4 = 3"), models).select(fits).collect()
+    assert np.mean(unseen) > 0.99
+
+    long = {lang: t for lang, t in sample_rows(sample_dir, "documents", "lang", "text") if t[900:]}
+    mixed = f"{long['en'][:900]} {long['de'][:900]}"
+    italian = "Questa mattina sono andato al mercato per comprare della frutta fresca"
+    result = identify_languages(documents(spark, [(1, mixed), (2, italian), (3, None)]), models)
+    assert [(round(row.score), row.fits) for row in result.select("score", fits).collect()] == [
+        (1, False),
+        (1, False),
+        (0, False),
+    ]
+
+
 def test_training_keeps_to_its_bound_and_to_every_language(spark):
     rows = [("big", prose(n, 100)) for n in range(200)] + [("one", prose(-1, 5000))]
     models = train_language_models(spark.createDataFrame(rows, LABELLED), training_bytes=4000)
@@ -106,5 +125,5 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_empty_tables(spark, models):
     nothing = train_language_models(spark.createDataFrame([], LABELLED))
     result = identify_languages(documents(spark, [(1, "a"), (2, "b")]).coalesce(1), nothing)
-    assert [row[2:] for row in result.collect()] == [("und", 0.0, None)] * 2
+    assert [row[2:] for row in result.collect()] == [("und", 0.0, None, None)] * 2
     assert identify_languages(documents(spark, []), models).collect() == []
