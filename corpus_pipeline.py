@@ -9,34 +9,40 @@ except that it cannot be named as the near duplicate of another.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcheck.llm.decontamination import as_completion_items, find_leaks
-from formcheck.llm.language import identify_languages, train_language_models
+from formcheck.llm.language import fits_its_language, identify_languages, train_language_models
 from formcheck.llm.line_dedup import remove_repeated_lines
 from formcheck.llm.mixing import apply_mix, cycled_weights, measure_documents, plan_mix
 from formcheck.llm.near_dedup import group_near_duplicates
 from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MIN_LANGUAGE_SCORE = 0.65
-MAX_BITS_PER_BYTE = 8.0
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language, and drop the documents that have none.
 
-    The models are learned from the labelled documents, so a null label is filled in; without any
-    label no language is known. A document goes if its text is null or has no letter, if languages
-    come close to a tie on it, or if no model can compress it. Repeated rows stay or go together.
+    The models are learned from nine tenths of the labelled texts, so a null label is filled in. A
+    document goes if its text is null or has no letter, or if it fits its language far worse than
+    the other tenth does, as a mixed or unknown language will. Repeated rows stay or go together.
+    With nothing to learn from, no text can be rejected for its language, and a warning says so.
     """
-    identified = identify_languages(docs, train_language_models(docs))
-    is_clear = F.col("score") >= MIN_LANGUAGE_SCORE
+    is_held_out = F.crc32("text") % 10 == 0
+    models = train_language_models(docs.where(~is_held_out))
+    if not models:
+        logger.warning("There are no labelled texts to learn from, so no language was identified.")
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
     return (
-        identified.where(is_clear & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE))
+        identify_languages(docs, models)
+        .where(fits_its_language(docs.where(is_held_out), models))
         .withColumn("lang", F.col("lang_pred"))
         .select(DOCUMENT_COLUMNS)
     )
@@ -45,8 +51,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that occurred before, and count the characters anew.
 
-    Only repeats of one or two lines that are both short and rare stay. A document goes if it is
-    left blank. Null and empty texts pass unchanged, and repeated rows are edited alike.
+    Only repeats that are both short and rare, or have no letter or digit, stay. A document goes if
+    it is left blank. Null and empty texts pass unchanged, and repeated rows are edited alike.
     """
     return (
         remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
@@ -59,10 +65,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of every group that is linked by 80% of its five-word shingles.
 
+    The stage before has cut from a near copy the very lines that it shares with its original. So a
+    document that was cut is linked both through its text and through the uncut one in ``sf_dir``.
+
     Of rows that repeat both id and text, the one with the least other values stays. Null and blank
     texts resemble nothing.
     """
-    groups = group_near_duplicates(docs)
+    texts = docs.select("doc_id", "text")
+    groups = group_near_duplicates(texts.union(_uncut_texts(spark, texts, sf_dir)))
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
     # The join and the aggregate share one shuffle of the texts. Rows without an id are spread out.
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
@@ -76,6 +86,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
 
 
+def _uncut_texts(spark: SparkSession, texts: DataFrame, sf_dir: str) -> DataFrame:
+    """The raw documents that one of ``texts`` was cut from: longer, with its id and first line."""
+    lines, size = F.split("text", "\n"), F.octet_length("text")
+    first_line = F.get(F.filter(lines, lambda line: line.rlike(r"\S")), 0)
+    cuts = texts.select("doc_id", size.alias("cut_size"), F.xxhash64(first_line).alias("cut_line"))
+    raw = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    has_line = F.exists(lines, lambda line: F.xxhash64(line) == F.col("cut_line"))
+    uncut = raw.join(cuts, "doc_id").where((size > F.col("cut_size")) & has_line)
+    folder = new_run_folder(spark, "uncut_texts")
+    uncut.select(raw.columns).write.parquet(folder)
+    return spark.read.schema(raw.schema).parquet(folder)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text gives away a benchmark item. Null and empty texts stay."""
     items = as_completion_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -143,6 +143,7 @@ OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
