@@ -13,6 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     item, footer = prose(900, 30), "\n".join(prose(n, 5) for n in (901, 902, 903))
     texts = {n: prose(n, 200) for n in range(60)}
+    paragraphs = [prose(n, 60) for n in range(910, 916)]
     texts |= {
         100: "12345 67890",
         101: "Совсем другая письменность",
@@ -21,6 +22,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         104: footer,
         105: f"{texts[5]} {prose(105, 3)}",
         106: f"{prose(106, 200)} {item}",
+        107: "\n".join(paragraphs),
+        # Line dedup leaves only the two edited paragraphs of this near copy.
+        108: "\n".join(paragraphs[:4] + [f"{paragraph} edited" for paragraph in paragraphs[4:]]),
     }
     rows = [(n, text, "xx" if n < 50 else None, f"s{n % 3}", None) for n, text in texts.items()]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
@@ -30,7 +34,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
 
     left = set(texts)
-    for (name, _), dropped in zip(STAGES, [{100, 101}, {104}, {105}, {106}]):
+    for (name, _), dropped in zip(STAGES, [{100, 101}, {104}, {105, 108}, {106}]):
         left -= dropped
         kept = sample_rows(f"{tmp_path}/out", name, *DOCUMENT_COLUMNS)
         assert sorted(row[0] for row in kept) == sorted(left)
