@@ -41,6 +41,8 @@ WORDING = ["node", "issue_check_id", "standing"]
 STOCK_PHRASE_OPENINGS = 3
 SAME_CHECK_OVERLAP = 0.5
 OTHER_CHECK_SIMILARITY = 0.8
+# A block of wordings that share a word is compared in slices of about this many.
+SLICE_WORDINGS = 500
 
 
 def predict_flagged_organizations(
@@ -370,20 +372,23 @@ def _similar_wordings(words: DataFrame, n_wordings: int) -> DataFrame:
     Put each wording's words in order, rarest first. If two wordings share a given part of the
     weight of one, that much is left of it from their first common word on. So wordings meet in a
     block per word, and are compared only if the word comes that early. Those that match the block's
-    most frequent wording are connected through it; only the others are compared further.
+    most frequent wording are connected through it; only the others are compared further. Such a
+    pair is made only at its first common word, and only if enough weight is left from there on.
     """
     weights = words.groupBy(F.col("word").alias("term")).agg(
         F.pow(F.log1p(n_wordings / F.count("*")), 2).alias("weight")
     )
     own_words = Window.partitionBy("node")
-    weight_left = F.sum("weight").over(own_words.orderBy("weight", "word"))
+    weight_left = F.sum("weight").over(own_words.orderBy("weight", "word")) * (1 + 1e-9)
     weighted = (
         words.join(weights, F.col("word").eqNullSafe(F.col("term")))
-        .withColumn("part_left", weight_left / F.sum("weight").over(own_words) + 1e-9)
+        .withColumns({"left": weight_left, "mass": F.sum("weight").over(own_words)})
+        .withColumn("n_commoner", F.row_number().over(own_words.orderBy("weight", "word")) - 1)
         .checkpoint()
     )
     bags = weighted.groupBy("node", "issue_check_id").agg(
-        F.collect_list(F.struct("word", "weight")).alias("words"), F.sum("weight").alias("mass")
+        F.sort_array(F.collect_list(F.struct("weight", "word"))).alias("words"),
+        F.max("mass").alias("mass"),
     )
 
     def compare(pairs: DataFrame) -> DataFrame:
@@ -400,33 +405,55 @@ def _similar_wordings(words: DataFrame, n_wordings: int) -> DataFrame:
             compared = compared.join(bag, F.col(end).eqNullSafe(F.col(f"{end}_node")))
         return compared.select(*pairs.columns, same_question.eqNullSafe(True).alias("is_linked"))
 
-    check, part_left = F.col("issue_check_id"), F.col("part_left")
-    blocks = F.array(
-        F.when(part_left >= OTHER_CHECK_SIMILARITY, F.xxhash64("word")),
-        F.when(check.isNotNull(), F.xxhash64("word", check, F.lit("within a check"))),
+    check, part_left = F.col("issue_check_id"), F.col("left") / F.col("mass")
+    kinds = F.array(
+        F.when(part_left >= OTHER_CHECK_SIMILARITY, False), F.when(check.isNotNull(), True)
     )
-    members = weighted.select(
-        F.explode(F.array_compact(blocks)).alias("block"),
-        F.col("node").alias("a"),
-        (part_left >= SAME_CHECK_OVERLAP).alias("is_early"),
-        "standing",
+    members = (
+        weighted.withColumn("in_check", F.explode(F.array_compact(kinds)))
+        .withColumn("block", F.xxhash64("word", "in_check", F.when(F.col("in_check"), check)))
+        .withColumnRenamed("node", "a")
     )
     leaders = (
         members.groupBy(F.col("block").alias("led_block"))
-        .agg(F.max_by("a", "standing").alias("b"), F.bool_or("is_early").alias("matters"))
-        .where(F.col("matters"))
+        .agg(F.max_by("a", "standing").alias("b"), F.max(part_left).alias("most_left"))
+        .where(F.col("most_left") >= SAME_CHECK_OVERLAP)
     )
     led = members.join(leaders, F.col("block").eqNullSafe(F.col("led_block")))
-    led = compare(led.select("block", "a", "is_early", "b")).checkpoint()
-
-    others = led.select("block", F.col("a").alias("b"), F.col("is_early").alias("b_is_early"))
-    further = (
-        led.where(~F.col("is_linked"))
-        .drop("b")
-        .join(others, "block")
-        .where((F.col("is_early") | F.col("b_is_early")) & (F.col("a") != F.col("b")))
-        .select("a", "b")
-        .distinct()
-    )
-    links = led.select("a", "b", "is_linked").unionByName(compare(further))
+    led = compare(led.select("block", "in_check", "a", "left", "n_commoner", "b")).checkpoint()
+    links = led.select("a", "b", "is_linked").unionByName(compare(_further_pairs(led, bags)))
     return links.where(F.col("is_linked")).select("a", "b")
+
+
+def _further_pairs(led: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs, each once, that may match although one does not match their block's leader."""
+    unsettled = (
+        led.groupBy(F.col("block").alias("own_block"))
+        .agg(F.ceil(F.count("*") / SLICE_WORDINGS), F.bool_and("is_linked"))
+        .toDF("own_block", "n_slices", "is_settled")
+        .where(~F.col("is_settled"))
+    )
+    rarer = F.slice("words.word", F.col("n_commoner") + 2, F.size("words"))
+    members = (
+        led.join(unsettled, F.col("block").eqNullSafe(F.col("own_block")))
+        .join(bags, F.col("a") == F.col("node"))
+        .withColumn("rarer_words", F.transform(rarer, lambda word: F.xxhash64(word)))
+        .drop("a", "b", "words")
+        .checkpoint()
+    )
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    outsiders = members.where(~F.col("is_linked")).withColumn("slice", every_slice).alias("x")
+    others = members.withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices")).alias("y")
+
+    same_check = (F.col("x.issue_check_id") == F.col("y.issue_check_id")).eqNullSafe(True)
+    of_both = OTHER_CHECK_SIMILARITY / (1 + OTHER_CHECK_SIMILARITY)
+    needed = F.when(same_check, SAME_CHECK_OVERLAP * F.least("x.mass", "y.mass")).otherwise(
+        of_both * (F.col("x.mass") + F.col("y.mass"))
+    )
+    return (
+        outsiders.join(others.hint("merge"), ["block", "slice"])
+        .where(F.col("y.is_linked") | (F.col("x.node") < F.col("y.node")))
+        .where((same_check == F.col("x.in_check")) & (F.least("x.left", "y.left") >= needed))
+        .where(~F.arrays_overlap("x.rarer_words", "y.rarer_words"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    )

@@ -1,6 +1,7 @@
 import math
-from collections import defaultdict
-from itertools import product
+import random
+from collections import Counter, defaultdict
+from itertools import combinations, product
 from statistics import median
 
 import pyarrow.parquet as pq
@@ -181,3 +182,34 @@ def test_rewordings_stay_together_beside_a_more_frequent_message(spark, tmp_path
         (4, 2, 2),
         (6, 1, 2),
     }
+
+
+def test_groups_in_a_hot_block_equal_brute_force_and_no_pair_is_made_twice(
+    spark, monkeypatch, tmp_path
+):
+    rng, vocabulary = random.Random(4), ["".join(word) for word in product("abcdefghij", repeat=2)]
+    wordings = [(rng.choice(["A", "A", "A", None]), rng.sample(vocabulary, 10)) for _ in range(300)]
+    wordings += [("B", words[1:]) for _, words in wordings[:20]]
+    counts = Counter(word for _, words in wordings for word in words)
+
+    def mass(words):
+        return sum(math.log1p(len(wordings) / counts[word]) ** 2 for word in words)
+
+    groups = list(range(1, len(wordings) + 1))
+    for (a, (a_check, a_words)), (b, (b_check, b_words)) in combinations(enumerate(wordings), 2):
+        shared, masses = mass(set(a_words) & set(b_words)), (mass(a_words), mass(b_words))
+        is_reworded = a_check and a_check == b_check and shared >= min(masses) / 2
+        if is_reworded or shared >= 0.8 * (sum(masses) - shared):
+            low, high = sorted([groups[a], groups[b]])
+            groups = [low if group == high else group for group in groups]
+
+    made, further = [], models._further_pairs
+    monkeypatch.setattr(models, "SLICE_WORDINGS", 8)
+    monkeypatch.setattr(models, "_further_pairs", lambda *of: made.append(further(*of)) or made[0])
+    rows = issue_rows(*[{"issue_check_id": c, "description": " ".join(w)} for c, w in wordings])
+    result = models.group_reworded_messages(spark, write_tables(tmp_path, issue_log=rows)).collect()
+    assert {row.template: row.group_id for row in result} == {
+        " ".join(words): group for (_, words), group in zip(wordings, groups)
+    }
+    pairs = [frozenset(pair) for pair in made[0].collect()]
+    assert len(pairs) == len(set(pairs)) < len(wordings) ** 2 / 8
