@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcheck.llm.vocabulary import build_vocabulary, count_terms
+from formcheck.llm.vocabulary import BLOCK_TERMS, add_strips, build_vocabulary, count_terms
 
 # Shares are counted in billionths, after every kept term has been granted two more occurrences.
 SMOOTHING = 2
-# Sources are compared in tiles: this many terms, for two bands of about this many sources.
-BLOCK_TERMS = 2048
+# Sources are compared in tiles: one block of terms, for two bands of about this many sources.
 BAND_SOURCES = 128
 
 GROUP = ["lang", "source"]
@@ -37,6 +36,7 @@ def audit_sources(
     top_terms: int = 10,
     shard_bytes: int = 1 << 20,
     max_broadcast_bytes: int = 64 << 20,
+    block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
     """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.
 
@@ -48,16 +48,17 @@ def audit_sources(
 
     A null text, language or source counts as empty text. A source without terms is still compared,
     and without a vocabulary all values are 0. Repeated rows count as separate documents, texts
-    are read whole, and an empty table gives no rows. No other column is read.
+    are read whole, and an empty table gives no rows. No other column is read. The last three
+    parameters shape the work and do not change the result.
     """
     filled = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in [*GROUP, "text"]}
     texts = documents.select([F.make_valid_utf8(text).alias(name) for name, text in filled.items()])
     vocabulary = build_vocabulary(texts, min_documents, shard_bytes)
-    counts = count_terms(texts, vocabulary, max_broadcast_bytes)
+    strips = count_terms(texts, vocabulary, max_broadcast_bytes, block_terms).checkpoint()
     found = (
-        _tiles(_strips(counts), texts.select(GROUP))
+        _tiles(strips, texts.select(GROUP))
         .groupBy("lang", "block", "low", "high")
-        .applyInArrow(lambda tile: _search_tile(tile, top_terms), FINDINGS_SCHEMA)
+        .applyInArrow(lambda tile: _search_tile(tile, block_terms, top_terms), FINDINGS_SCHEMA)
         .checkpoint()
     )
 
@@ -89,35 +90,23 @@ def smoothed_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return billionths + 1
 
 
-def _strips(counts: DataFrame) -> DataFrame:
-    """A row per source and block, with the terms ``used``. A null source is the whole language."""
-    in_language = counts.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"))
-    return (
-        counts.unionByName(in_language, allowMissingColumns=True)
-        .groupBy(*GROUP, F.floor(F.col("ordinal") / BLOCK_TERMS).alias("block"))
-        .agg(F.collect_list(F.struct("ordinal", "n")).alias("used"), F.sum("n").alias("size"))
-        .checkpoint()
-    )
-
-
 def _tiles(strips: DataFrame, sources: DataFrame) -> DataFrame:
     """The rows of each tile, with their smoothed ``total``: its language's, and its sources'.
 
     A source has a row for every block of its language, even if it uses none of those terms.
     """
-    is_language = F.isnull("source")
+    whole = add_strips(strips.withColumn("source", F.lit(None).cast("string"))).checkpoint()
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
     sizes = (
-        strips.where(~is_language)
-        .select(*GROUP, "size")
+        strips.select(*GROUP, size.alias("size"))
         .union(sources.withColumn("size", F.lit(0)))
         .groupBy(GROUP)
         .agg(F.sum("size").alias("size"))
         .checkpoint()
     )
     vocabularies = (
-        strips.where(is_language)
-        .groupBy("lang")
-        .agg(F.sum(F.size("used")), F.min("block"), F.max("block"))
+        whole.groupBy("lang")
+        .agg(F.sum(F.size("places")), F.min("block"), F.max("block"))
         .toDF("lang", "n_terms", "first_block", "last_block")
     )
     languages = (
@@ -132,33 +121,32 @@ def _tiles(strips: DataFrame, sources: DataFrame) -> DataFrame:
         sizes.join(languages, "lang")
         .withColumn("total", F.col("size") + granted)
         .withColumn("block", F.explode_outer(F.sequence("first_block", "last_block")))
-        .join(strips.drop("size").hint("merge"), [*GROUP, "block"], "left")
+        .join(strips.hint("merge"), [*GROUP, "block"], "left")
         .withColumn("band", F.pmod(F.xxhash64("source"), "n_bands"))
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), last_band)))
         .withColumns({"low": F.least(band, other_band), "high": F.greatest(band, other_band)})
     )
     language_rows = (
-        strips.where(is_language)
-        .join(languages, "lang")
+        whole.join(languages, "lang")
         .withColumns({"total": F.col("lang_size") + granted, "band": F.lit(-1)})
         .withColumn("low", F.explode(F.sequence(F.lit(0), last_band)))
         .withColumn("high", F.explode(F.sequence("low", last_band)))
     )
-    columns = [*GROUP, "block", "low", "high", "band", "total", "used"]
+    columns = [*GROUP, "block", "low", "high", "band", "total", "places", "counts"]
     return source_rows.select(columns).union(language_rows.select(columns))
 
 
-def _search_tile(tile: pa.Table, top_terms: int) -> pa.Table:
+def _search_tile(tile: pa.Table, block_terms: int, top_terms: int) -> pa.Table:
     """Compare two bands of sources on one block of terms, or one band with itself and its language.
 
     No row exists per pair of sources and term: only sums and each source's best terms leave.
     """
     tile = tile.sort_by("source")
-    used = tile["used"].combine_chunks()
-    used_ordinals, n = used.flatten().flatten()
-    ordinals, columns = np.unique(used_ordinals, return_inverse=True)
-    counts = np.zeros((len(tile), len(ordinals)), np.int64)
-    counts[used.value_parent_indices(), columns] = n
+    used = tile["places"].combine_chunks()
+    places, columns = np.unique(used.flatten(), return_inverse=True)
+    ordinals = (tile["block"][0].as_py() or 0) * block_terms + places.astype(np.int64)
+    counts = np.zeros((len(tile), len(places)), np.int64)
+    counts[used.value_parent_indices(), columns] = tile["counts"].combine_chunks().flatten()
     shares = smoothed_shares(counts, tile["total"].to_numpy()[:, None])
 
     # The language's row has no source and so comes last. It is missing only if there is no term.

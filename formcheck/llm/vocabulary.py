@@ -6,15 +6,19 @@ have consecutive ordinals in the order of their UTF-8 bytes. A vocabulary grows
 the sorted keys are cut into shards of bounded size, and tasks build a transducer for each.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcheck.llm.transducer import TRANSDUCER_SCHEMA, Transducer
 from formcheck.llm.words import small_slices
@@ -23,10 +27,26 @@ from formcheck.sources.folders import new_run_folder
 # A byte that UTF-8 never uses.
 SEPARATOR = b"\xff"
 # A task sums its counts before they are shuffled, this many rows at a time.
-BUFFERED_ROWS = 500_000
+BUFFERED_ROWS = 1_000_000
 SALTS = 16
 SHARD_SCHEMA = f"first_key binary, keys array<binary>, n_bytes long, {TRANSDUCER_SCHEMA}"
-COUNTS_SCHEMA = "lang string, source string, ordinal long, n long"
+
+# Counts travel as *strips*: those of one source in one block of consecutive ordinals.
+BLOCK_TERMS = 2048
+STRIP = ["lang", "source", "block"]
+STRIPS = pa.schema(
+    {
+        "lang": pa.string(),
+        "source": pa.string(),
+        "block": pa.int64(),
+        "places": pa.list_(pa.int16()),
+        "counts": pa.list_(pa.int64()),
+    }
+)
+# Of this many terms in a row, each distinct one runs through the transducers once.
+BUFFERED_TERMS = 4_000_000
+# A large source has strips from every task, so those of this many tasks are added up first.
+TASKS_PER_SUM = 256
 
 
 class Vocabulary(NamedTuple):
@@ -50,6 +70,8 @@ def build_vocabulary(
     (
         texts.select("lang", "text")
         .mapInArrow(lambda batches: _summed(_document_counts(batches)), "key binary, n long")
+        # Each task has summed its counts already, so Spark is kept from trying that again.
+        .repartition("key")
         .groupBy("key")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_documents)
@@ -95,61 +117,123 @@ def build_vocabulary(
     )
 
 
-def count_terms(texts: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: int) -> DataFrame:
-    """Per ``lang``, ``source`` and ``ordinal`` of a kept term that occurs there, its count ``n``.
+def count_terms(
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    max_broadcast_bytes: int,
+    block_terms: int = BLOCK_TERMS,
+) -> DataFrame:
+    """A strip per ``lang``, ``source`` and ``block``, with the ``counts`` of the terms that occur.
 
-    Transducers of up to ``max_broadcast_bytes`` in all go to the texts, and only ordinals are
-    shuffled. Beyond that, the texts' terms go to their shards. The counts are the same.
+    A term's ordinal is ``block`` times ``block_terms``, plus its entry in ``places``. Transducers
+    of up to ``max_broadcast_bytes`` in all go to the texts, and only strips are shuffled. Beyond
+    that, the texts' terms go to their shards. The counts are the same.
     """
-    fits = vocabulary.n_bytes <= max_broadcast_bytes
-    counts = (_count_at_texts if fits else _count_at_shards)(texts, vocabulary)
-    return counts.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
+    if vocabulary.n_bytes > max_broadcast_bytes:
+        return add_strips(_count_at_shards(texts, vocabulary, block_terms))
+    strips = _count_at_texts(texts, vocabulary, block_terms)
+    return add_strips(add_strips(strips, F.floor(F.spark_partition_id() / TASKS_PER_SUM)))
 
 
-def _count_at_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    first_keys, first_ordinals = vocabulary.first_keys, vocabulary.first_ordinals
-    shards = texts.sparkSession.sparkContext.broadcast(vocabulary.shards.toArrow().sort_by("shard"))
+def add_strips(strips: DataFrame, salt: Column | None = None) -> DataFrame:
+    """Add up the strips of each language, source and block, or of each ``salt`` among those."""
 
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        transducers = [Transducer.from_row(shards.value, n) for n in range(len(first_keys))]
-        for keys, key_no, counts in _source_counts(batches):
-            shard_of, ordinals = _shards_of(keys, first_keys), np.full(len(keys), -1)
-            for shard in np.unique(shard_of[shard_of >= 0]):
-                own = np.flatnonzero(shard_of == shard)
-                ranks = transducers[shard].ordinals(keys.take(own))
-                ordinals[own[ranks >= 0]] = first_ordinals[shard] + ranks[ranks >= 0]
-            yield counts.add_column(2, "ordinal", [ordinals[key_no]]).filter(ordinals[key_no] >= 0)
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(c.to_numpy(False) for c in batch)))
+        for strip, parts in groupby(rows, lambda row: row[:3]):
+            total = np.zeros(0, np.int64)
+            for *_, places, counts in parts:
+                if places[-1] >= len(total):
+                    total = np.pad(total, (0, int(places[-1]) + 1 - len(total)))
+                total[places] += counts
+            yield *strip, np.flatnonzero(total).astype(np.int16), total[total > 0]
+
+    return (
+        strips.withColumn("salt", F.lit(0) if salt is None else salt)
+        .repartition(*STRIP, "salt")
+        .select(STRIPS.names)
+        .sortWithinPartitions(STRIP)
+        .mapInArrow(lambda batches: _batched(sums(batches)), from_arrow_schema(STRIPS))
+    )
 
-    return texts.mapInArrow(lambda batches: _summed(recount(batches)), COUNTS_SCHEMA)
 
+def _count_at_texts(texts: DataFrame, vocabulary: Vocabulary, block_terms: int) -> DataFrame:
+    first_keys, first_ordinals = vocabulary.first_keys, vocabulary.first_ordinals
+    shards = texts.sparkSession.sparkContext.broadcast(vocabulary.shards.toArrow().sort_by("shard"))
 
-def _count_at_shards(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def ordinals_of(keys: pa.Array, transducers: list[Transducer]) -> np.ndarray:
+        # In sorted order, the keys of a shard are neighbors, and so are most arcs that they take.
+        order = pc.sort_indices(keys).to_numpy()
+        keys, ordinals = keys.take(order), np.full(len(keys), -1)
+        cuts = [bisect_left(keys, first, key=pa.BinaryScalar.as_py) for first in first_keys]
+        for shard, (start, stop) in enumerate(pairwise([*cuts, len(keys)])):
+            ranks = transducers[shard].ordinals(keys[start:stop])
+            ordinals[order[start:stop][ranks >= 0]] = first_ordinals[shard] + ranks[ranks >= 0]
+        return ordinals
+
+    def strips(slices: list[tuple], transducers: list[Transducer]) -> Iterator[tuple]:
+        all_keys = pa.concat_arrays([keys for _, keys, _, _ in slices]).dictionary_encode()
+        all_ordinals = ordinals_of(all_keys.dictionary, transducers)[all_keys.indices]
+        by_group = defaultdict(list)
+        for groups, keys, key_no, bounds in slices:
+            ordinals, all_ordinals = np.split(all_ordinals, [len(keys)])
+            for group, (start, stop) in zip(groups, pairwise(bounds.tolist())):
+                by_group[group].append(ordinals[key_no[start:stop]])
+        for group, of_texts in by_group.items():
+            ordinals, counts = np.unique(np.concatenate(of_texts), return_counts=True)
+            blocks, places = np.divmod(ordinals[ordinals >= 0], block_terms)
+            places, counts = places.astype(np.int16), counts[ordinals >= 0]
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            for start, stop in pairwise([*starts, len(blocks)]):
+                yield *group, blocks[start], places[start:stop], counts[start:stop]
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        transducers = [Transducer.from_row(shards.value, n) for n in range(len(first_keys))]
+        slices, n_buffered = [], 0
+        for rows, keys, key_no, bounds in _occurrences(batches):
+            groups = zip(rows["lang"].to_pylist(), rows["source"].to_pylist())
+            slices.append((groups, keys, key_no, bounds))
+            # Texts without terms and very long terms take up room as well.
+            n_buffered += 30 * len(rows) + max(len(key_no), keys.nbytes // 16)
+            if n_buffered >= BUFFERED_TERMS:
+                yield from strips(slices, transducers)
+                slices, n_buffered = [], 0
+        if slices:
+            yield from strips(slices, transducers)
+
+    return texts.mapInArrow(lambda batches: _batched(recount(batches)), from_arrow_schema(STRIPS))
+
+
+def _count_at_shards(texts: DataFrame, vocabulary: Vocabulary, block_terms: int) -> DataFrame:
     first_keys, first_ordinals = vocabulary.first_keys, vocabulary.first_ordinals
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for keys, key_no, counts in _source_counts(batches):
+        for rows, keys, key_no, bounds in _occurrences(batches):
+            key_no, text_no, n = _counts_by_text(key_no, bounds)
             shards = _shards_of(keys, first_keys)[key_no]
-            counts = counts.add_column(0, "shard", [shards]).add_column(1, "key", keys.take(key_no))
+            groups = {name: rows[name].take(text_no) for name in ("lang", "source")}
+            counts = pa.table({"shard": shards, "key": keys.take(key_no), **groups, "n": n})
             yield counts.filter(shards >= 0)
 
     # A shard's row has no key, so it sorts before the terms that are to run through it.
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        transducer, counted = None, ["lang", "source", "n"]
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = None
         for batch in batches:
             shards, starts = np.unique(batch["shard"], return_index=True)
             for shard, start, stop in zip(shards, starts, [*starts[1:], len(batch)]):
                 if not batch["key"][start].is_valid:
                     transducer = Transducer.from_row(batch, start)
-                terms = pa.table(batch[start:stop].select(["key", *counted])).drop_null()
-                ranks = transducer.ordinals(terms["key"].combine_chunks())
-                ordinals = [first_ordinals[shard] + ranks]
-                yield terms.select(counted).add_column(2, "ordinal", ordinals).filter(ranks >= 0)
+                terms = batch[start:stop].select(["key", "lang", "source", "n"]).drop_null()
+                ranks = transducer.ordinals(terms["key"])
+                ordinals = pa.array(first_ordinals[shard] + ranks)
+                yield terms.set_column(0, "ordinal", ordinals).filter(ranks >= 0)
 
     terms = texts.mapInArrow(
         lambda batches: _summed(route(batches)),
         "shard long, key binary, lang string, source string, n long",
     )
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    place = (F.col("ordinal") % block_terms).cast("short").alias("places")
     return (
         terms.groupBy("shard", "key", "lang", "source")
         .agg(F.sum("n").alias("n"))
@@ -157,10 +241,18 @@ def _count_at_shards(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .unionByName(vocabulary.shards.withColumn("salt", salts), allowMissingColumns=True)
         .repartition("shard", "salt")
         .sortWithinPartitions("shard", "key")
-        .mapInArrow(lambda batches: _summed(recount(batches)), COUNTS_SCHEMA)
+        .mapInArrow(recount, "ordinal long, lang string, source string, n long")
+        .groupBy("lang", "source", F.floor(F.col("ordinal") / block_terms).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct(place, F.col("n").alias("counts")))).alias("all"))
+        .select(*STRIP, "all.places", "all.counts")
     )
 
 
+def _batched(strips: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while rows := list(islice(strips, 512)):
+        yield pa.record_batch(list(map(list, zip(*rows))), STRIPS)
+
+
 def _build_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     def shard(keys: list[bytes]) -> pa.RecordBatch:
         transducer = Transducer.build(keys)
@@ -185,25 +277,13 @@ def _shards_of(keys: pa.Array, first_keys: np.ndarray) -> np.ndarray:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for _, keys, key_no, text_no in _occurrences(batches):
-        key_no, _, _ = _count_pairs(key_no, text_no)
+    for _, keys, key_no, bounds in _occurrences(batches):
+        key_no, _, _ = _counts_by_text(key_no, bounds)
         yield pa.table({"key": keys, "n": np.bincount(key_no, minlength=len(keys))})
 
 
-def _source_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per slice of texts, its distinct keys, and counts by source with the number of their key."""
-    for rows, keys, key_no, text_no in _occurrences(batches):
-        text_of_key = np.zeros(len(keys), np.int64)
-        text_of_key[key_no] = text_no
-        sources = rows["source"].dictionary_encode()
-        key_no, source_no, n = _count_pairs(key_no, sources.indices.to_numpy()[text_no])
-        langs = rows["lang"].take(text_of_key[key_no])
-        counts = pa.table({"lang": langs, "source": sources.dictionary.take(source_no), "n": n})
-        yield keys, key_no, counts
-
-
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per slice of texts: its rows, its distinct keys, and the key and the row of every term."""
+    """Per slice of texts: its rows, its distinct keys, every term's key, and where texts start."""
     for batch in batches:
         for own in small_slices(batch["text"]):
             rows = batch[own]
@@ -215,20 +295,21 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[in_term])]
             terms = pa.Array.from_buffers(pa.binary(), len(edges) // 2, buffers).dictionary_encode()
             bounds = np.searchsorted(edges[::2], np.cumsum([0, *(len(text) + 1 for text in texts)]))
-            text_no = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
             langs = rows["lang"].cast(pa.binary()).dictionary_encode()
-            lang_no = langs.indices.to_numpy().astype(np.int64)[text_no]
+            lang_no = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(bounds))
             pairs = pa.array(lang_no << 32 | terms.indices.to_numpy()).dictionary_encode()
             lang_no, term_no = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
             keys = pc.binary_join_element_wise(
                 langs.dictionary.take(lang_no), terms.dictionary.take(term_no), SEPARATOR
             )
-            yield rows, keys, pairs.indices.to_numpy(), text_no
+            yield rows, keys, pairs.indices.to_numpy(), bounds
 
 
-def _count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, n = np.unique(a.astype(np.int64) << 32 | b, return_counts=True)
+def _counts_by_text(key_no: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Three columns: the number of a key, that of a text which has it, and how often it does."""
+    text_no = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    pairs, n = np.unique(key_no.astype(np.int64) << 32 | text_no, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, n
 
 

@@ -55,10 +55,9 @@ def test_the_audit_matches_sql(spark, request, tables):
 
 
 def test_many_shards_blocks_and_bands_give_the_same(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(divergence, "BLOCK_TERMS", 4)
     monkeypatch.setattr(divergence, "BAND_SOURCES", 3)
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
-    result = audit_sources(documents, shard_bytes=20)
+    result = audit_sources(documents, shard_bytes=20, block_terms=4)
     assert_matches_sql(result, SOURCE_DIVERGENCE, odd_dir, "documents")
 
 
@@ -81,8 +80,12 @@ def test_terms_are_numbered_in_order_and_counted_alike_on_both_ways(spark, setti
         if (lang, term) in ordinals
     )
     for max_broadcast_bytes in (vocabulary.n_bytes, vocabulary.n_bytes - 1):
-        counts = count_terms(texts, vocabulary, max_broadcast_bytes).collect()
-        assert {(row.source, row.ordinal): row.n for row in counts} == expected
+        counts = [
+            ((strip.source, 5 * strip.block + place), n)
+            for strip in count_terms(texts, vocabulary, max_broadcast_bytes, 5).collect()
+            for place, n in zip(strip.places, strip.counts)
+        ]
+        assert sorted(counts) == sorted(expected.items())
 
 
 def test_a_small_audit_worked_out_by_hand(spark):
