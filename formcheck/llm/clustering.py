@@ -12,7 +12,6 @@ Vectors are never shuffled. Each task adds up its own, and only sums per cluster
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from formcheck.sources.folders import new_run_folder
 
 LONG_MAX = 2**63 - 1
+# The squared distance of two vectors of at most this length fits into a long.
+MAX_LENGTH = 1_518_000_000
 # The centroids go to every task, so their clusters times dimensions are bounded: 32 MB.
 MAX_CENTROID_COMPONENTS = 1 << 22
 # The inequalities are evaluated in floating point. They are loosened by this share, which is far
@@ -80,7 +81,7 @@ def cluster_vectors(
     A null vector is left out, as is one of another length or with a null or non-finite component.
     With fewer vectors than clusters each starts one, and an empty table has none. Repeated rows
     all count. A null id comes last as a start, and vectors that share an id go by their components.
-    Components so large that a squared distance could exceed 64 bits are refused with a ValueError.
+    Vectors so long that a squared distance could exceed 64 bits are refused with a ValueError.
     Only ``vec_id`` and ``embedding`` are read.
     """
     if min(n_clusters, dimensions) < 1 or n_clusters * dimensions > MAX_CENTROID_COMPONENTS:
@@ -163,10 +164,9 @@ def _quantized(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     vectors.write.parquet(folder)
     vectors = spark.read.schema(vectors.schema).parquet(folder)
 
-    limit = isqrt(LONG_MAX // dimensions) // 2
-    is_too_large = (F.array_max("vector") > limit) | (F.array_min("vector") < -limit)
-    if n_too_large := vectors.where(is_too_large).count():
-        raise ValueError(f"{n_too_large} vectors exceed ±{limit} once scaled; use a smaller scale.")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    if n_too_long := vectors.where(squares > float(MAX_LENGTH**2)).count():
+        raise ValueError(f"{n_too_long} scaled vectors are too long; use a smaller scale.")
     return vectors
 
 
