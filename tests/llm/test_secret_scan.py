@@ -1,5 +1,6 @@
 """Every key and password in this file is made up for the tests."""
 
+import math
 import random
 import re
 import string
@@ -58,6 +59,38 @@ def test_report_equals_plain_patterns_and_leaves_prose_alone(spark, sample_dir):
         assert row[1:] == (*counts, sha256(listed), listed, 0)
 
 
+def test_the_report_adds_a_key_that_has_no_known_shape(spark, tmp_path):
+    text = "send q7Zx0Lw9vKj3RbT8yNc2Hd5MfUe1 with token=abcdef"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    assert row == (1, 1, 0, 0, sha256("assign:45:51"), "random:5:33,assign:45:51", 1)
+
+
+def test_likelihood_ratios_equal_a_plain_computation(spark):
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=30)) for _ in range(40)]
+    samples = {True: keys[1:], False: ["readFileName", "write_file", "fileSize", "a"] * 10}
+
+    def log2_probability(token, training):
+        seen = [f"  {sample}"[n : n + 3] for sample in training for n in range(len(sample))]
+        bits = 0
+        for trigram in (f"  {token}"[n : n + 3] for n in range(len(token))):
+            probability = 1 / 66
+            for start, trust in ((2, 0.99), (1, 0.9), (0, 0.7)):
+                followers = [other[2] for other in seen if other[start:2] == trigram[start:2]]
+                unit = trust / (len(followers) + 66)
+                probability *= 1 - unit * len(followers)
+                probability += unit * followers.count(trigram[2])
+            bits += math.log2(probability)
+        return bits
+
+    rows = [(sample, label) for label, own in samples.items() for sample in own]
+    model = train_secret_model(spark.createDataFrame(rows, "sample string, is_secret boolean"))
+    (span,) = scan_secrets(documents(spark, [(1, keys[0])]), model).first().spans
+    expected = log2_probability(keys[0], samples[True]) - log2_probability(keys[0], samples[False])
+    assert span.bits == pytest.approx(expected, abs=0.01)
+
+
 def test_known_shapes_in_awkward_company(spark, model):
     rng = random.Random(1)
     pieces = ["ToKeN", "api_key", "ſecret", "to\u212aen", "passwd", "=", "=", ": ", '"', " ", "😀"]
