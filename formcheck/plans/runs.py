@@ -12,7 +12,6 @@ from formcheck.operators.uploads import (
     compact_upserts,
     compare_submissions,
     finished_versions,
-    latest_upload,
     rows_of,
     upserted_rows,
 )
@@ -288,12 +287,8 @@ def _ingest_pulled_service(
         F.col("Mode.Text").alias("mode_name"),
         *[F.col(key).alias(name) for name, key in API_MEASURES.items()],
     )
-    stored = (
-        table.rows()
-        .where(F.col("fiscal_year") == year)
-        .withColumnRenamed("organization_legal_name", "organization")
-    )
-    stored = latest_upload(stored, ["organization"], among=newest.select("organization"))
+    stored = table.latest_rows(year, newest.select("organization"))
+    stored = stored.withColumnRenamed("organization_legal_name", "organization")
     comparison = compare_submissions(
         incoming.distinct(), stored.select(incoming.columns), ["organization"], False
     )

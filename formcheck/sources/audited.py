@@ -38,7 +38,7 @@ class ColumnRule(NamedTuple):
 
 
 def _hundredths(*columns: str) -> str:
-    sums = [f"coalesce(sum(cast({name} AS DECIMAL(20, 2))), 0)" for name in columns]
+    sums = [f"coalesce(sum(cast({name} AS DECIMAL(28, 2))), 0)" for name in columns]
     return f"cast(100 * ({' + '.join(sums)}) AS DOUBLE)"
 
 

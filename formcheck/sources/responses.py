@@ -51,7 +51,7 @@ def flatten_api_responses(
     The table 'reports' has a row per document, with its other keys. Nested objects dissolve into
     columns like ``Mode.Text``. A column is 'bigint', 'double', 'boolean' or 'string' if all its
     values are, and otherwise 'json', which holds each value as JSON text. ``total`` sums a numeric
-    column, or the lengths of a 'string' column.
+    column, or the lengths of a 'string' column. Keys beside a ``Data`` list are not kept.
 
     Every run writes a new version of all tables, with the broken files in its ``quarantine``, and
     ``flat_tables`` reads the newest finished one. Over ``max_columns`` in all mean that keys carry

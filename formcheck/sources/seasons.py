@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,19 @@ def close_reporting_year(
     warehouse_dir: str | None = None,
     tables: Sequence[str] = YEARLY_TABLES,
     year: int = OPEN_YEAR,
-    database: str = "forms",
+    database: str | None = None,
 ) -> DataFrame:
     """Reduce a year to its final submissions, and move its superseded uploads to an archive.
 
     A table that the warehouse lacks starts as a copy of the one in ``data_dir``. Afterwards the
-    year reads as if it had been uploaded once, and the tables go by their names in ``database``.
-    No other year is rewritten, and closing a year again changes nothing. Revisions that the intake
-    takes later are added to the closed year with their date.
+    year reads as if it had been uploaded once, and the tables go by their names in ``database``,
+    by default one of this warehouse's own. No other year is rewritten, and closing a year again
+    changes nothing. Revisions that the intake takes later are added to the closed year.
 
     Returns, per table, organization and year, the rows that were uploaded, kept and archived.
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    database = database or f"forms_{crc32(warehouse_dir.encode()):08x}"
     if not tables or set(tables) - set(YEARLY_TABLES):
         raise ValueError(f"The tables that are kept by fiscal year are {YEARLY_TABLES}.")
 

@@ -9,25 +9,33 @@ each change is written beside them and takes effect with its last file:
 - a full load, with its summary, which makes ``full_loads/<table>/version=<n>`` the table's folder.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcheck.functions.names import quoted
 from formcheck.operators.digests import DIGEST_SCHEMA, submission_digests
+from formcheck.operators.uploads import latest_upload
 from formcheck.sources.folders import matching_paths, read_note, write_note
 from formcheck.sources.forms import TABLES, Sheet
 
+logger = logging.getLogger(__name__)
+
 INITIAL, CLOSED = "initial", "closed-"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The present rows of a table in a warehouse, or of a plain Parquet table in any folder."""
     folder = table_folder(spark, data_dir, name)
-    if name in TABLES:
-        table = FormTable(spark, TABLES[name], name, folder)
+    if not matching_paths(spark, f"{folder}/load=*"):
+        return spark.read.parquet(folder)
+    if sheet := TABLES.get(re.sub(r"^[0-9]{4}_", "{year}_", name)):
+        table = FormTable(spark, sheet, name, folder)
         if loads := table.loads():
             return table.rows(loads).drop("load")
     return spark.read.parquet(folder).drop("load")
@@ -115,6 +123,21 @@ class FormTable:
         entries = self._read(f"{self.folder}/_uploads", f"{key}, {DIGEST_SCHEMA}", self.loads())
         return entries.where(self._is_present())
 
+    def in_year(self, year: int) -> Column:
+        """Whether a row or index entry is of a fiscal year. In a table without years, all are."""
+        return F.col("fiscal_year") == year if "fiscal_year" in self.sheet.columns else F.lit(True)
+
+    def latest_rows(self, year: int, senders: DataFrame) -> DataFrame:
+        """The rows of some organizations' latest uploads, from only the loads that hold them."""
+        key = [self.sheet.organization_column, "date_uploaded"]
+        entries = self.uploads().where(self.in_year(year))
+        latest = latest_upload(entries, key[:1], among=senders.toDF(key[0]))
+        latest = latest.select(*key, "load").checkpoint()
+        rows = self.rows([load for (load,) in latest.select("load").distinct().collect()])
+        # The null-safe keys let adaptive execution split a large submission.
+        is_latest = [rows[name].eqNullSafe(latest[name]) for name in key]
+        return rows.where(self.in_year(year)).join(latest, is_latest, "left_semi")
+
     def register(self, database: str) -> str:
         """Let SQL and other programs read the table's present rows by name, and return the name.
 
@@ -137,6 +160,7 @@ class FormTable:
             f"SELECT {', '.join(self.sheet.columns)}, date_uploaded FROM {table} "
             f"WHERE {_load_is_in(self.loads())} AND {self._is_present()}"
         )
+        logger.info("%s can be read as %s", self.folder, view)
         return view
 
     def _upload_key(self) -> dict[str, str]:
