@@ -35,6 +35,7 @@ from formcheck.sources import (
 from formcheck.streaming import arrivals
 
 JOBS = (
+    sheet_files.latest_workbook_files,
     sheet_files.land_workbook_files,
     workbooks.latest_file_per_form,
     workbooks.sanitize_sheet_headings,

@@ -41,12 +41,14 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], pattern: str = "
     )
 
     # Whether a block begins inside quotes is not known yet, so its lines are counted both ways.
+    # Only its first line is stored with the path.
     n_quotes, is_odd = F.col("n_quotes"), F.col("is_odd")
     lines = (
         lines.withColumn("position", F.monotonically_increasing_id())
         .withColumn("is_odd", _sum_before(n_quotes, block, "position") % 2)
         .withColumn("odd_before", _sum_before(is_odd, block, "position"))
         .withColumn("even_before", _sum_before(1 - is_odd, block, "position"))
+        .withColumn("path", F.when(F.col("even_before") == 0, F.col("path")))
         .checkpoint()
     )
     begins_inside = F.col("begins_inside") == 1
@@ -54,6 +56,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], pattern: str = "
     blocks = (
         lines.groupBy(block)
         .agg(
+            F.max("path").alias("path"),
             F.sum(n_quotes).alias("n_quotes"),
             F.sum(is_odd).alias("n_odd"),
             F.sum(1 - is_odd).alias("n_even"),
@@ -61,6 +64,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], pattern: str = "
         .withColumn("begins_inside", _sum_before(n_quotes, ["file_id"], "block") % 2)
         .select(
             *block,
+            "path",
             "begins_inside",
             _sum_before(n_records, ["file_id"], "block").alias("records_before"),
             (F.sum(n_quotes).over(Window.partitionBy("file_id")) % 2 == 0).alias("is_closed"),
@@ -78,7 +82,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], pattern: str = "
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", line)))
     return (
-        lines.join(blocks, block)
+        lines.drop("path")
+        .join(blocks, block)
         .groupBy("file_id", record_no.otherwise(refusal).alias("record_no"))
         .agg(F.min("path").alias("path"), F.array_join(in_order["value"], "\n").alias("record"))
         .select("file_id", "path", "record_no", _split_cells(F.col("record")).alias("cells"))

@@ -23,7 +23,12 @@ from formcheck.sources.folders import (
     new_run_folder,
 )
 from formcheck.sources.forms import FORMS, OPEN_YEAR
-from formcheck.sources.workbooks import LANDED_ROWS_SCHEMA, LANDED_SHEETS_SCHEMA, newest_workbooks
+from formcheck.sources.workbooks import (
+    LANDED_ROWS_SCHEMA,
+    LANDED_SHEETS_SCHEMA,
+    latest_files,
+    newest_workbooks,
+)
 
 
 def land_workbook_files(
@@ -72,6 +77,14 @@ def land_workbook_files(
     )
 
 
+def latest_workbook_files(spark: SparkSession, root_dir: str, year: int = OPEN_YEAR) -> DataFrame:
+    """Find each folder's newest workbook of each form in a tree of files, without opening any.
+
+    This is ``latest_file_per_form`` before anything has landed, drafts and copies included.
+    """
+    return latest_files(list_sheet_files(spark, root_dir), year)
+
+
 def list_sheet_files(spark: SparkSession, root_dir: str) -> DataFrame:
     """A row per worksheet in a tree, from the listing alone: ``landed_sheets`` without headings.
 
@@ -107,8 +120,9 @@ def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int = 100_000) -
 
     Spark's reader takes its paths from the driver, so one path per workbook is collected, and more
     than ``max_workbooks`` are refused. All files are read before a table is touched, so a damaged
-    one leaves both as they were. An empty heading lands as '' and an empty cell as null, unless
-    they end their record; then they are cut off.
+    one leaves both as they were, and a stop after that leaves no worksheets until the rerun.
+
+    An empty heading lands as '' and an empty cell as null. At a record's end they are cut off.
     """
     paths = files.select("workbook_path").distinct().take(max_workbooks + 1)
     if len(paths) > max_workbooks:
@@ -130,5 +144,7 @@ def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int = 100_000) -
     headings = F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))).alias("headings")
     sheets = sheets.select("sheet_id", "folder", "file_name", "sheet_name", headings, "landed_at")
     rows = records.where(F.col("row_no") > 0)
+    # Old worksheets must never meet new rows: an intake would take the remains for a submission.
+    sheets.limit(0).write.mode("overwrite").parquet(f"{data_dir}/landed_sheets.parquet")
     rows.write.mode("overwrite").parquet(f"{data_dir}/landed_rows.parquet")
     sheets.write.mode("overwrite").parquet(f"{data_dir}/landed_sheets.parquet")

@@ -119,7 +119,11 @@ def latest_file_per_form(spark: SparkSession, data_dir: str, year: int = OPEN_YE
 
     Any file whose name contains the form's prefix is a candidate, dated by the first date in it.
     """
-    sheets = spark.read.parquet(f"{data_dir}/landed_sheets.parquet")
+    return latest_files(spark.read.parquet(f"{data_dir}/landed_sheets.parquet"), year)
+
+
+def latest_files(sheets: DataFrame, year: int) -> DataFrame:
+    """Per ``folder`` and form: its candidates by ``file_name``, the undated ones and the newest."""
     forms = [
         F.struct(
             F.lit(name).alias("form"), F.lit(form.file_prefix.format(year=year)).alias("prefix")

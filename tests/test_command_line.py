@@ -3,6 +3,8 @@ from datetime import date
 import pytest
 
 from formcheck.__main__ import JOBS, build_parser, main
+from formcheck.sources.tables import read_table
+from tests.results import read_csv
 from tests.tables import issue_rows, write_tables
 
 
@@ -31,3 +33,38 @@ def test_an_intake_needs_its_upload_date(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["ingest_annual_report", "--data-dir", "tables"])
     assert "required: --upload-date" in capsys.readouterr().err
+
+
+def test_two_seasons_from_files_to_findings(spark, tmp_path):
+    tables = f"--data-dir {tmp_path}/tables"
+
+    def take_in(year, day, miles):
+        workbook = tmp_path / f"landing/rural/Annual_Report_Rural_{year}_{day}.xlsx"
+        workbook.mkdir(parents=True)
+        for sheet in ("Modes", "Service Data", "Expenses By Mode", "Financials - 2"):
+            (workbook / f"{sheet}.csv").write_text(
+                "Organization Legal Name,Fiscal Year,Mode Name,Operating/Capital,Annual VRM\n"
+                f"Alder Transit,{year},Bus,Operating,{miles}\n"
+            )
+        main(f"land_workbook_files --root-dir {tmp_path}/landing {tables} --year {year}".split())
+        in_place(f"ingest_annual_report {tables} --year {year} --upload-date {day}")
+
+    def in_place(line):
+        main(f"{line} --warehouse-dir {tmp_path}/tables".split())
+
+    (tmp_path / "list.csv").write_text("Organization\nAlder Transit\n")
+    in_place(f"load_allow_list --csv-path {tmp_path}/list.csv --upload-date 2023-09-01")
+    take_in(2023, "2023-10-02", miles=1000)
+    in_place(f"close_reporting_year {tables} --year 2023")
+    take_in(2024, "2024-10-07", miles=2000)
+    years = "--this-year 2024 --last-year 2023 --run-date 2024-10-07"
+    main(f"service_check_report {tables} --output-dir {tmp_path} {years}".split())
+
+    stored = read_table(spark, f"{tmp_path}/tables", "service_data")
+    assert sorted(stored["fiscal_year", "date_uploaded"].collect()) == [
+        (2023, None),
+        (2024, date(2024, 10, 7)),
+    ]
+    _, findings = read_csv(tmp_path / "service_check_report/run_date=2024-10-07")
+    miles = [row for row in findings if row["value_this"] == "2000.0"]
+    assert [(row["value_last"], row["check_status"]) for row in miles] == [("1000.0", "fail")]
