@@ -90,12 +90,13 @@ def _uncut_texts(spark: SparkSession, texts: DataFrame, sf_dir: str) -> DataFram
     """The raw documents that one of ``texts`` was cut from: longer, with its id and first line."""
     lines, size = F.split("text", "\n"), F.octet_length("text")
     first_line = F.get(F.filter(lines, lambda line: line.rlike(r"\S")), 0)
-    cuts = texts.select("doc_id", size.alias("cut_size"), F.xxhash64(first_line).alias("cut_line"))
-    raw = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    cuts = texts.select("doc_id", size, F.xxhash64(first_line)).distinct()
+    cuts = cuts.toDF("cut_id", "cut_size", "cut_line")
     has_line = F.exists(lines, lambda line: F.xxhash64(line) == F.col("cut_line"))
-    uncut = raw.join(cuts, "doc_id").where((size > F.col("cut_size")) & has_line)
+    was_cut = (F.col("doc_id") == F.col("cut_id")) & (size > F.col("cut_size")) & has_line
+    raw = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     folder = new_run_folder(spark, "uncut_texts")
-    uncut.select(raw.columns).write.parquet(folder)
+    raw.join(cuts, was_cut, "left_semi").write.parquet(folder)
     return spark.read.schema(raw.schema).parquet(folder)
 
 
