@@ -33,7 +33,7 @@ PIECE_WORDS = 48
 PASSAGE_STRIDE = 96
 BLOCK_PIECES = 4
 # A piece's commonest terms, up to this share of its threshold, are not used to find it.
-MAX_REST = 0.4
+MAX_REST = 0.6
 RUN_WORDS = 4
 # A shorter question could be anyone's, so it counts only together with its answer.
 MIN_QUESTION_WORDS = 8
@@ -42,6 +42,9 @@ SEARCH_BLOCKS = 1 << 17
 # Scripts that are written without spaces. Each of their characters counts as a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
+# Gives the ascending hashes of one text's runs of some number of words.
+TextRuns = Callable[[int], np.ndarray]
+
 LEAKS = pa.list_(
     pa.struct(
         {
@@ -143,7 +146,7 @@ def find_leaks(
     def broadcast_shards() -> Iterator[Broadcast]:
         for shard_no in range(n_shards):
             in_shard = F.pmod("item_key", F.lit(n_shards)) == shard_no
-            own = items.where(in_shard).drop("terms")
+            own = items.where(in_shard).select("item_key", "item_id", "question", "answer")
             if len(texts := own.toArrow()):
                 index = ItemIndex.build(texts, postings.where(in_shard).toArrow())
                 yield spark.sparkContext.broadcast(vars(index))
@@ -158,17 +161,18 @@ def find_leaks(
                 # A text is hashed once, even if it is a dump of the whole benchmark.
                 runs_of = cache(partial(_sorted_runs, words))
                 for (text_no, item_no), score in index.retrieve(words).items():
-                    n_question, n_item = index.item_lengths[item_no]
+                    item, n_question = index.words_of(item_no)
                     n_text = words.bounds[text_no + 1] - words.bounds[text_no]
-                    if n_item < RUN_WORDS and n_text > 2 * n_item:
+                    if len(item.hashes) < min(RUN_WORDS, n_text / 2):
                         continue
                     text_runs = partial(runs_of, text_no)
-                    question, answer = index.overlaps(item_no, text_runs)
+                    question = _overlap(item, 0, n_question, text_runs)
+                    answer = _overlap(item, n_question, len(item.hashes), text_runs)
                     weaker = min(share for share in (question, answer) if share is not None)
                     if (
                         weaker >= min_overlap
                         or (n_question >= MIN_QUESTION_WORDS and question >= min_question_alone)
-                        or index.is_quoted(item_no, text_runs, min_quote_words)
+                        or _is_quoted(item, text_runs, min_quote_words)
                     ):
                         leak = index.item_ids[item_no], round(score, 9), question, answer
                         leaks[rows.start + text_no].append(leak)
@@ -254,13 +258,32 @@ def _sorted_runs(words: Words, text_no: int, length: int) -> np.ndarray:
     return np.sort(hash_runs(words, starts, length))
 
 
+def _runs_found(item: Words, start: int, stop: int, text_runs: TextRuns, length: int) -> np.ndarray:
+    """For each run of ``length`` words in a part of an item, whether a text has it."""
+    runs, known = hash_runs(item, np.arange(start, stop - length + 1), length), text_runs(length)
+    return np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
+
+
+def _overlap(item: Words, start: int, stop: int, text_runs: TextRuns) -> float | None:
+    """The share of the words in a part of an item that lie in runs which a text has too."""
+    if start == stop:
+        return None
+    length = min(RUN_WORDS, stop - start)
+    is_found = _runs_found(item, start, stop, text_runs, length)
+    return float(np.mean(np.convolve(is_found, np.ones(length)) > 0))
+
+
+def _is_quoted(item: Words, text_runs: TextRuns, length: int) -> bool:
+    return bool(_runs_found(item, 0, len(item.hashes), text_runs, length).any())
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """One shard's inverted index. A posting is the integer term number * n_pieces + piece."""
 
     item_ids: list[int | None]
-    item_parts: list[tuple[str | None, str | None]]
-    item_lengths: np.ndarray  # The words of each item's question, and of the whole item.
+    word_hashes: np.ndarray  # The words of all items, each question followed by its answer.
+    part_starts: np.ndarray
     piece_items: np.ndarray
     piece_needs: np.ndarray
     terms: np.ndarray
@@ -301,10 +324,13 @@ class ItemIndex:
         lead_starts = np.flatnonzero(np.diff(blocks[is_leading], prepend=-1))
         lead_terms, lead_ranges = np.divmod(blocks[is_leading][lead_starts], len(range_starts))
         rests = np.bincount(piece, weights * ~is_leading)
+
+        parts = np.column_stack([items["question"], items["answer"]]).ravel()
+        words = _split_terms(pa.array(parts, pa.string()))
         return cls(
             item_ids=items["item_id"].to_pylist(),
-            item_parts=list(zip(items["question"].to_pylist(), items["answer"].to_pylist())),
-            item_lengths=np.column_stack([items["n_question"], items["n_words"]]),
+            word_hashes=words.hashes,
+            part_starts=words.bounds,
             piece_items=np.searchsorted(items["item_key"], labels[:, 1]),
             piece_needs=needs,
             terms=terms,
@@ -415,24 +441,9 @@ class ItemIndex:
             goes_on = has_pivot[own] & (cursor < self.block_starts[block + 1])
             search, block, cursor = search[goes_on], block[goes_on], cursor[goes_on]
 
-    def overlaps(self, item_no: int, text_runs: Callable[[int], np.ndarray]) -> list[float | None]:
-        """The shares of an item's question and answer that a text has, given its runs by length."""
-        parts = _split_terms(pa.array(self.item_parts[item_no], pa.string()))
-        shares = []
-        for start, stop in zip(parts.bounds, parts.bounds[1:]):
-            if start == stop:
-                shares.append(None)
-                continue
-            length = min(RUN_WORDS, stop - start)
-            runs = hash_runs(parts, np.arange(start, stop - length + 1), length)
-            known = text_runs(length)
-            is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
-            shares.append(float(np.mean(np.convolve(is_found, np.ones(length)) > 0)))
-        return shares
-
-    def is_quoted(self, item_no: int, text_runs: Callable[[int], np.ndarray], length: int) -> bool:
-        """Whether a text has ``length`` words in a row of an item's question and answer as one."""
-        item = _split_terms(pa.array([" ".join(part or "" for part in self.item_parts[item_no])]))
-        runs, known = _sorted_runs(item, 0, length), text_runs(length)
-        is_found = np.searchsorted(known, runs, side="right") > np.searchsorted(known, runs)
-        return bool(is_found.any())
+    def words_of(self, item_no: int) -> tuple[Words, int]:
+        """An item's words as one text, with hashes only, and how many make up its question."""
+        start, middle, stop = self.part_starts[2 * item_no : 2 * item_no + 3]
+        hashes, unknown = self.word_hashes[start:stop], np.empty(0)
+        bounds, text_no = np.array([0, len(hashes)]), np.zeros(len(hashes), np.int64)
+        return Words(unknown, unknown, unknown, hashes, bounds, text_no), middle - start
