@@ -1,5 +1,6 @@
-"""Using the caller's session: passing settings, and independent writes side by side."""
+"""Using the caller's session: passing settings, writes side by side, and freeing its disks."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,3 +28,12 @@ def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files that no DataFrame needs any more.
+
+    It does so only when the driver collects its garbage, which can otherwise take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
