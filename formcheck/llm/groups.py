@@ -11,6 +11,8 @@ from formcheck.llm.words import expand
 from formcheck.operators.matching import connected_components
 
 SALTS = 4096
+# The bitmap that screens rows before a join is broadcast, so it has at most 16 MB.
+MAX_BITMAP_WORDS = 1 << 21
 # About how many hashes each side of a tile has at most, and how many members.
 TILE_HASHES = 500_000
 TILE_MEMBERS = 500
@@ -40,6 +42,28 @@ def with_group_aggregates(
     return salted.join(groups.hint("merge"), [key, "salt"]).drop("salt")
 
 
+def rows_of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is among ``nodes``, without shuffling most of the others.
+
+    A bitmap of the nodes' hashes screens the rows where they are read, and a join settles the rest.
+    With some hundred million nodes the bitmap fills up, and the join does all the work.
+    """
+    nodes = nodes.select("node").distinct().checkpoint()
+    bitmap = np.zeros(min(nodes.count() // 2 + 1, MAX_BITMAP_WORDS), np.int64)
+    slot = F.pmod(F.xxhash64("node"), F.lit(64 * len(bitmap)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    word_no, words = nodes.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow().columns
+    bitmap[word_no.to_numpy()] = words
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_set(slots: pa.Array) -> pa.Array:
+        word_no, bit_no = np.divmod(slots.to_numpy(), 64)
+        return pa.array(shared.value[word_no] >> bit_no & 1 == 1)
+
+    return rows.where(is_set(slot)).join(nodes, "node", "left_semi")
+
+
 def complete_components(
     links: DataFrame, members: DataFrame, contents: DataFrame, sets_of: SetsOf, min_percent: int
 ) -> DataFrame:

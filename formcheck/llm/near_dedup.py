@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcheck.llm.groups import complete_components, with_group_aggregates
+from formcheck.llm.groups import complete_components, rows_of_nodes, with_group_aggregates
 from formcheck.llm.words import hash_runs, scramble, small_slices, sorted_sets, split_words
 from formcheck.sources.folders import ensure_checkpoint_dir
 
@@ -81,8 +81,7 @@ def group_near_duplicates(
         aggregates=[F.min(node).alias("center"), F.max(node).alias("last")],
         having=F.col("center") < F.col("last"),
     ).checkpoint()
-    candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
-    candidates = candidates.distinct().checkpoint()
+    candidates = rows_of_nodes(texts, members).distinct().checkpoint()
 
     @F.arrow_udf("boolean")
     def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:

@@ -84,6 +84,14 @@ def test_buckets_that_barely_overlap_stay_families_of_their_own(spark, monkeypat
     assert sorted(sizes.values()) == [2, 2, 2, 3]
 
 
+@pytest.mark.parametrize("max_words", [1, 10_000])
+def test_screening_by_bitmap_loses_no_row_even_when_it_is_full(spark, monkeypatch, max_words):
+    monkeypatch.setattr(groups, "MAX_BITMAP_WORDS", max_words)
+    rows = spark.range(-3000, 3000).toDF("node")
+    kept = groups.rows_of_nodes(rows, rows.where("node % 3 = 0")).collect()
+    assert sorted(node for (node,) in kept) == list(range(-3000, 3000, 3))
+
+
 def test_the_threshold_is_inclusive(spark):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
     result = group_near_duplicates(documents(spark, rows)).collect()
