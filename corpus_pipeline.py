@@ -19,6 +19,7 @@ from formcheck.llm.language import fits_its_language, identify_languages, train_
 from formcheck.llm.line_dedup import remove_repeated_lines
 from formcheck.llm.mixing import apply_mix, cycled_weights, measure_documents, plan_mix
 from formcheck.llm.near_dedup import group_near_duplicates
+from formcheck.session import release_shuffles
 from formcheck.sources.folders import ensure_checkpoint_dir, new_run_folder
 
 logger = logging.getLogger(__name__)
@@ -72,8 +73,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     texts resemble nothing.
     """
     texts = docs.select("doc_id", "text")
-    groups = group_near_duplicates(texts.union(_uncut_texts(spark, texts, sf_dir)))
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    texts = texts.union(_uncut_texts(spark, texts, sf_dir))
+    release_shuffles(spark)
+    dropped = (
+        group_near_duplicates(texts)
+        .where(~F.col("kept"))
+        .select(F.col("doc_id").alias("dropped_id"))
+        .checkpoint()
+    )
+    release_shuffles(spark)
     # The join and the aggregate share one shuffle of the texts. Rows without an id are spread out.
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
     is_dropped = (F.col("key") == F.col("dropped_id")) & F.col("doc_id").isNotNull()
