@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formcheck.llm.words import expand
 from formcheck.operators.matching import connected_components
+from formcheck.session import release_shuffles
 
 SALTS = 4096
 # The bitmap that screens rows before a join is broadcast, so it has at most 16 MB.
@@ -119,6 +120,7 @@ def _missed_links(
         .select("bucket", "node", "component")
         .checkpoint()
     )
+    release_shuffles(members.sparkSession)
 
     sets = (
         _families(hopeful)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from formcheck.llm.groups import complete_components, rows_of_nodes, with_group_aggregates
 from formcheck.llm.words import hash_runs, scramble, small_slices, sorted_sets, split_words
+from formcheck.session import release_shuffles
 from formcheck.sources.folders import ensure_checkpoint_dir
 
 PROBES_AT_ONCE = 8
@@ -82,6 +83,7 @@ def group_near_duplicates(
         having=F.col("center") < F.col("last"),
     ).checkpoint()
     candidates = rows_of_nodes(texts, members).distinct().checkpoint()
+    release_shuffles(documents.sparkSession)
 
     @F.arrow_udf("boolean")
     def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
