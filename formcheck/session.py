@@ -1,6 +1,7 @@
 """Using the caller's session: passing settings, writes side by side, and freeing its disks."""
 
 import gc
+import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,4 +37,6 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so only when the driver collects its garbage, which can otherwise take half an hour.
     """
     gc.collect()
+    # Py4J tells the JVM of collected objects from a thread that wakes up once a second.
+    time.sleep(1.2)
     spark._jvm.System.gc()
