@@ -51,12 +51,23 @@ CODE_WORDS = """
 """.split()
 
 SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
+    pa.struct(
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "bits": pa.float64(),
+            "match_start": pa.int64(),
+        }
+    )
 )
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, where its secrets are and how many it has of each kind; never their text."""
+    """Per document, where its secrets are and how many it has of each kind; never their text.
+
+    A span covers its whole match, so that of an assignment begins with the name assigned to.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     log_ratios = train_secret_model(labelled_samples(documents))
 
@@ -65,8 +76,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(own).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(labels, ",")
+        def in_order(span: Column) -> Column:
+            rank = F.array_position(F.lit(KINDS), span["kind"])
+            label = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+            return F.struct(span["match_start"], rank.alias("rank"), label.alias("label"))
+
+        return F.array_join(F.sort_array(F.transform(spans, in_order))["label"], ",")
 
     known = F.filter("spans", lambda span: span["kind"] != RANDOM)
     return scan_secrets(documents, log_ratios).select(
@@ -183,7 +198,8 @@ def scan_secrets(
     Positions count code points and the end is exclusive. Spans are sorted by start, then by kind.
     A known shape is reported whatever the models say. Any other token of ``min_length`` or more is
     ``random`` if it has a letter and its log-likelihood ratio, ``bits``, reaches both minimums;
-    tokens that lie within a known shape are not reported again.
+    tokens that lie within a known shape are not reported again. ``match_start`` is where the whole
+    match begins: at the name of an assignment, and otherwise at ``start``.
 
     A null or empty text has no spans. All rows and other columns pass through.
     """
@@ -202,13 +218,13 @@ def scan_secrets(
                 bits = float(shared_ratios.value[_trigrams(token)].sum())
                 if kind != RANDOM:
                     is_known[start:end] = b"\1" * len(token)
-                    spans.append((kind, start, end, bits))
+                    spans.append((kind, start, end, bits, match.start()))
                 elif (
                     bits >= max(min_bits, min_bits_per_character * len(token))
                     and any(map(str.isalpha, token))
                     and not all(is_known[start:end])
                 ):
-                    spans.append((kind, start, end, bits))
+                    spans.append((kind, start, end, bits, start))
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     @F.arrow_udf(from_arrow_type(SPANS))

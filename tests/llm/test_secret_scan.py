@@ -27,9 +27,9 @@ PLAIN_SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
 PLAIN_SHAPES += [("hex", "[0-9a-f]+", 0, 24)]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_SHAPES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -53,7 +53,7 @@ def test_report_equals_plain_patterns_and_leaves_prose_alone(spark, sample_dir):
     result = secret_report(spark, sample_dir).collect()
     assert len(result) == len(texts)
     for row in result:
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], whole_matches=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_SHAPES]
         assert row[1:] == (*counts, sha256(listed), listed, 0)
@@ -63,7 +63,18 @@ def test_the_report_adds_a_key_that_has_no_known_shape(spark, tmp_path):
     text = "send q7Zx0Lw9vKj3RbT8yNc2Hd5MfUe1 with token=abcdef"
     documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
     (row,) = secret_report(spark, str(tmp_path)).collect()
-    assert row == (1, 1, 0, 0, sha256("assign:45:51"), "random:5:33,assign:45:51", 1)
+    assert row == (1, 1, 0, 0, sha256("assign:39:51"), "random:5:33,assign:39:51", 1)
+
+
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    texts = [f'😀 API_KEY = "AKIA{"Z" * 16}"', f"{'0' * 23}api_key:abcdef", "token=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[1:5] for row in sorted(secret_report(spark, str(tmp_path)).collect())] == [
+        (1, 1, 0, sha256("assign:2:33,access:13:33")),
+        (1, 0, 1, sha256("hex:0:24,assign:23:37")),
+        (0, 0, 0, sha256("")),
+        (0, 0, 0, sha256("")),
+    ]
 
 
 def test_likelihood_ratios_equal_a_plain_computation(spark):
