@@ -8,7 +8,7 @@ model is fitted: an iterative solver never passes over the full tables.
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,11 +105,12 @@ def predict_flagged_organizations(
     if training.isEmpty():
         return scored.select("organization", F.lit(0.5).alias("risk"), "was_flagged")
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4)
-    return (
-        regression.fit(training)
-        .transform(scored.withColumn("features", array_to_vector("steps")))
-        .select("organization", vector_to_array("probability")[1].alias("risk"), "was_flagged")
-    )
+    model = regression.fit(training)
+    # model.transform would send the session to the tasks, inside the training summary. A session
+    # that has observed any metrics cannot be sent, so the coefficients are applied here.
+    terms = F.zip_with("steps", F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return scored.select("organization", (1 / (1 + F.exp(-log_odds))).alias("risk"), "was_flagged")
 
 
 def predict_long_comment_trail(

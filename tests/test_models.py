@@ -6,6 +6,8 @@ from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from formcheck.plans import models
 from tests.brute_force import area_under_curve
@@ -31,6 +33,24 @@ def test_flag_risk_ranks_a_held_out_year_without_seeing_its_issues(spark, sample
     assert dict(row[:2] for row in blind) == pytest.approx(dict(row[:2] for row in scored))
 
 
+def test_flag_risk_is_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    miles = {"steady": (100.0, 100.0, 200.0), "jumpy": (100.0, 200.0, 200.0)}
+    data_dir = write_tables(
+        tmp_path,
+        service_data=[
+            report_row(name, year, annual_vrm=value)
+            for name, values in miles.items()
+            for year, value in zip((2020, 2021, 2022), values)
+        ],
+        issue_log=issue_rows(
+            {"report_year": 2021, "reporter": "jumpy", "issue_check_id": "RR20F-005"}
+        ),
+    )
+    risks = dict(row[:2] for row in models.predict_flagged_organizations(spark, data_dir).collect())
+    assert 0 < risks["jumpy"] < 0.5 < risks["steady"] < 1
+
+
 def test_trail_risk_ranks_a_held_out_year_without_seeing_its_comments(spark, sample_dir, tmp_path):
     scored = models.predict_long_comment_trail(spark, sample_dir).collect()
     assert area_under_curve([row[1:] for row in scored]) >= 0.75
