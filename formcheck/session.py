@@ -24,6 +24,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let each task list and read many small files.
+
+    By default Spark starts a task for every folder that it lists, and reckons each file as 4 MB.
+    """
+    n_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks),
+        setting(spark, "spark.sql.files.openCostInBytes", "32k"),
+    ):
+        yield
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run a job for each item, several at once, since one alone may not fill the cluster."""
     with ThreadPoolExecutor() as pool:

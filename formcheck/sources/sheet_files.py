@@ -6,12 +6,14 @@ lie at any depth. Names that do not suit a path are percent-encoded, and so must
 or '.', which would hide a file from Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcheck.session import many_small_files
 from formcheck.sources.csv_records import read_csv_records
 from formcheck.sources.folders import (
     decode_name,
@@ -21,6 +23,7 @@ from formcheck.sources.folders import (
     file_time,
     matching_paths,
     new_run_folder,
+    visible_entries,
 )
 from formcheck.sources.forms import FORMS, OPEN_YEAR
 from formcheck.sources.workbooks import (
@@ -30,6 +33,9 @@ from formcheck.sources.workbooks import (
     newest_workbooks,
 )
 
+# Spark's readers keep the list of their files on the driver, so they get this many at a time.
+FOLDERS_PER_LISTING = 2_000
+
 
 def land_workbook_files(
     spark: SparkSession,
@@ -97,22 +103,28 @@ def list_sheet_files(spark: SparkSession, root_dir: str) -> DataFrame:
         raise FileNotFoundError(f"There is no folder {root_dir}.")
     below_root = F.substr("path", F.lit(len(roots[0].rstrip("/")) + 2))
     folders = F.transform(F.slice("parts", 1, F.size("parts") - 2), decode_name)
-    return (
-        spark.read.format("binaryFile")
-        .load(escape_glob(roots[0]), recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .select("path", file_id().alias("sheet_id"), file_time().alias("landed_at"))
-        .withColumn("parts", F.split(F.regexp_replace(below_root, r"\.csv\z", ""), "/"))
-        .where(F.size("parts") >= 2)
-        .select(
-            "sheet_id",
-            F.array_join(folders, "/").alias("folder"),
-            decode_name(F.element_at("parts", -2)).alias("file_name"),
-            decode_name(F.element_at("parts", -1)).alias("sheet_name"),
-            "landed_at",
-            F.regexp_replace("path", r"/[^/]*\z", "").alias("workbook_path"),
+
+    def listing(paths: list[str]) -> DataFrame:
+        return (
+            spark.read.format("binaryFile")
+            .load(list(map(escape_glob, paths)), recursiveFileLookup=True, pathGlobFilter="*.csv")
+            .select("path", file_id().alias("sheet_id"), file_time().alias("landed_at"))
+            .withColumn("parts", F.split(F.regexp_replace(below_root, r"\.csv\z", ""), "/"))
+            .where(F.size("parts") >= 2)
+            .select(
+                "sheet_id",
+                F.array_join(folders, "/").alias("folder"),
+                decode_name(F.element_at("parts", -2)).alias("file_name"),
+                decode_name(F.element_at("parts", -1)).alias("sheet_name"),
+                "landed_at",
+                F.regexp_replace("path", r"/[^/]*\z", "").alias("workbook_path"),
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
+
+    entries = visible_entries(spark, roots[0]) or roots[:1]
+    with many_small_files(spark):
+        return reduce(DataFrame.union, map(listing, _batches(entries, FOLDERS_PER_LISTING)))
 
 
 def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int = 100_000) -> None:
@@ -148,3 +160,9 @@ def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int = 100_000) -
     sheets.limit(0).write.mode("overwrite").parquet(f"{data_dir}/landed_sheets.parquet")
     rows.write.mode("overwrite").parquet(f"{data_dir}/landed_rows.parquet")
     sheets.write.mode("overwrite").parquet(f"{data_dir}/landed_sheets.parquet")
+
+
+def _batches(paths: Iterable[str], size: int) -> Iterator[list[str]]:
+    rest = iter(paths)
+    while batch := list(islice(rest, size)):
+        yield batch
