@@ -35,6 +35,7 @@ from formcheck.sources.workbooks import (
 
 # Spark's readers keep the list of their files on the driver, so they get this many at a time.
 FOLDERS_PER_LISTING = 2_000
+WORKBOOKS_PER_READ = 20_000
 
 
 def land_workbook_files(
@@ -66,7 +67,8 @@ def land_workbook_files(
 
     files = list_sheet_files(spark, root_dir)
     named = files.where(F.col("file_name").isin(*further_files))
-    land_sheets(newest(files).select(files.columns).union(named).distinct(), data_dir)
+    chosen = newest(files).select(files.columns).union(named).distinct().checkpoint()
+    land_sheets(chosen, data_dir)
 
     sheets = spark.read.schema(LANDED_SHEETS_SCHEMA).parquet(f"{data_dir}/landed_sheets.parquet")
     rows = spark.read.schema(LANDED_ROWS_SCHEMA).parquet(f"{data_dir}/landed_rows.parquet")
@@ -127,22 +129,26 @@ def list_sheet_files(spark: SparkSession, root_dir: str) -> DataFrame:
         return reduce(DataFrame.union, map(listing, _batches(entries, FOLDERS_PER_LISTING)))
 
 
-def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int = 100_000) -> None:
+def land_sheets(files: DataFrame, data_dir: str, max_workbooks: int | None = None) -> None:
     """Replace the two landing tables with some of the worksheets of ``list_sheet_files``.
 
-    Spark's reader takes its paths from the driver, so one path per workbook is collected, and more
-    than ``max_workbooks`` are refused. All files are read before a table is touched, so a damaged
-    one leaves both as they were, and a stop after that leaves no worksheets until the rerun.
+    Spark's reader takes its paths from the driver, so workbooks are read in batches. More than
+    ``max_workbooks``, if given, are refused. All files are read before a table is touched, so a
+    damaged one leaves both as they were, and a later stop leaves no worksheets until the rerun.
 
     An empty heading lands as '' and an empty cell as null. At a record's end they are cut off.
     """
-    paths = files.select("workbook_path").distinct().take(max_workbooks + 1)
-    if len(paths) > max_workbooks:
+    spark, workbooks = files.sparkSession, files.select("workbook_path").distinct()
+    if max_workbooks is not None and workbooks.count() > max_workbooks:
         raise ValueError(f"Over {max_workbooks} workbooks were chosen, so nothing has landed.")
+    paths = (path for (path,) in workbooks.toLocalIterator())
+    with many_small_files(spark):
+        batches = _batches(paths, WORKBOOKS_PER_READ)
+        reads = [read_csv_records(spark, batch, "*.csv") for batch in batches]
     filled = F.transform("cells", lambda cell: F.when(cell != "", cell))
     last_filled = F.array_max(F.transform("cells", lambda cell, i: F.when(cell != "", i + 1)))
     records = (
-        read_csv_records(files.sparkSession, sorted(path for (path,) in paths), "*.csv")
+        reduce(DataFrame.union, reads or [read_csv_records(spark, [])])
         .select("file_id", "record_no", F.slice(filled, 1, F.coalesce(last_filled, F.lit(0))))
         .toDF("sheet_id", "row_no", "cells")
         .join(files, "sheet_id", "left_semi")
