@@ -4,8 +4,7 @@ The service adds and drops keys and nested tables without notice, so nothing her
 Every row is reduced to its cells, one aggregate over all cells finds the tables, columns and types,
 and each table is then written with the columns found.
 
-A JSON array cannot be split, so a task holds one response at a time. Pull a large backlog as many
-responses of at most some tens of megabytes; they may be compressed.
+A large response is cut between its reports and parsed by many tasks. Files may be compressed.
 """
 
 from collections import defaultdict
@@ -13,20 +12,26 @@ from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcheck.functions.names import named
-from formcheck.session import setting, side_by_side
+from formcheck.session import many_small_files, setting, side_by_side
 from formcheck.sources.folders import (
     encode_name,
-    file_id,
-    file_time,
     matching_paths,
     new_run_folder,
     read_note,
     write_note,
 )
+from formcheck.sources.json_parts import (
+    FILE,
+    cut_into_parts,
+    read_segments,
+    read_small_files,
+    staged,
+    task_count,
+)
 from formcheck.sources.report_api import ALLOW_REPEATED_KEYS, ANY_OBJECT, load_api_reports
 from formcheck.sources.tables import version_number
 
@@ -59,6 +64,8 @@ def flatten_api_responses(
     """
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     reports, broken = read_responses(spark, responses_dir)
+    # A task sorts its rows by table, and they are many times larger than their compressed reports.
+    reports = reports.repartition(task_count(reports, F.octet_length("report_json")), "pull_id")
 
     table_name, table_key = F.col("table_name"), F.col("table_key")
     staging_dir = new_run_folder(spark, "response_cells")
@@ -126,15 +133,66 @@ def load_api_response_files(
     return load_api_reports(spark, warehouse_dir, warehouse_dir)
 
 
-def read_responses(spark: SparkSession, responses_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_responses(
+    spark: SparkSession, responses_dir: str, part_bytes: int = 256 << 10
+) -> tuple[DataFrame, DataFrame]:
     """The reports in all files below a folder, and the broken files, from one pass over them.
 
     A report has ``file_path``, ``report_no`` and the columns of ``api_reports``. A file is broken
     unless it is one complete JSON array of objects in UTF-8. It then gives no report, not even
-    those before the damage, but its ``file_path`` and its whole ``content``. Spark does not list
-    files of no bytes.
+    those before the damage, but its ``file_path`` and its whole ``content``: in one row, or in rows
+    by ``segment_no`` if it is larger than ``part_bytes``. Spark does not list files of no bytes.
     """
-    text, lists = F.col("value"), F.col("lists")
+    text, position = F.col("text"), F.col("position")
+    each_report = F.posexplode_outer("documents").alias("position", "report_json")
+    small = (
+        _with_documents(read_small_files(spark, responses_dir, part_bytes))
+        .withColumn("content", F.when(F.col("documents").isNull(), text.cast("binary")))
+        .select(*FILE, "content", each_report)
+    )
+    with many_small_files(spark):
+        small = staged(small, "responses")
+
+    segments = read_segments(spark, responses_dir, part_bytes)
+    n_added = F.when(F.col("is_last"), 0).otherwise(1)
+    large = (
+        _with_documents(cut_into_parts(segments))
+        .withColumn("n_reports", F.array_size("documents") - n_added)
+        .select(*FILE, "part_no", "n_reports", each_report)
+    )
+    large = staged(large, "responses")
+    whole_file, n_reports = Window.partitionBy("file_id"), F.col("n_reports")
+    parts = large.where(F.coalesce(position, F.lit(0)) == 0).select(
+        "file_id",
+        "part_no",
+        (F.sum(n_reports).over(whole_file.orderBy("part_no")) - n_reports).alias("first"),
+        F.bool_and(n_reports.isNotNull()).over(whole_file).alias("is_whole"),
+    )
+    parts = staged(parts, "response_parts")
+    large = (
+        large.where(position < n_reports)
+        .join(parts.where("is_whole"), ["file_id", "part_no"])
+        .withColumn("position", (F.col("first") + position).cast("int"))
+    )
+
+    columns = [
+        "file_path",
+        (position + 1).cast("bigint").alias("report_no"),
+        F.xxhash64("file_id", "position").alias("pull_id"),
+        "pulled_at",
+        "report_json",
+    ]
+    reports = small.where(position.isNotNull()).select(columns).union(large.select(columns))
+    broken = segments.join(parts.where(~F.col("is_whole")), "file_id", "left_semi")
+    broken = broken.select("file_path", "segment_no", "content").union(
+        small.where(F.isnotnull("content")).select("file_path", F.lit(1), "content")
+    )
+    return reports, broken
+
+
+def _with_documents(arrays: DataFrame) -> DataFrame:
+    """Add the ``documents`` in ``text``; null unless that is one whole JSON array of objects."""
+    text, lists = F.col("text"), F.col("lists")
     # from_json ignores what follows a complete value. Only if the parser also reaches a mark that
     # no file can contain was the file one value and nothing more.
     mark = F.sha2(text, 256)
@@ -147,32 +205,8 @@ def read_responses(spark: SparkSession, responses_dir: str) -> tuple[DataFrame,
         & F.forall(documents, lambda document: document.startswith("{"))
         & F.is_valid_utf8(text)
     )
-    found = (
-        spark.read.text(responses_dir, wholetext=True, recursiveFileLookup=True)
-        .select(
-            "_metadata.file_path",
-            file_id().alias("file_id"),
-            file_time().alias("pulled_at"),
-            text,
-            F.from_json(marked, "array<array<string>>", strictly).alias("lists"),
-        )
-        .withColumn("documents", F.when(is_whole, documents))
-        .withColumn("content", F.when(F.col("documents").isNull(), text.cast("binary")))
-        .select("*", F.posexplode_outer("documents").alias("position", "report_json"))
-        .select(
-            "file_path",
-            (F.col("position") + 1).cast("bigint").alias("report_no"),
-            F.xxhash64("file_id", "position").alias("pull_id"),
-            "pulled_at",
-            "report_json",
-            "content",
-        )
-    )
-    staging_dir = new_run_folder(spark, "responses")
-    found.write.parquet(staging_dir)
-    found = spark.read.schema(found.schema).parquet(staging_dir)
-    broken = found.where(F.isnotnull("content")).select("file_path", "content")
-    return found.where(F.isnotnull("report_no")).drop("content"), broken
+    parsed = arrays.withColumn("lists", F.from_json(marked, "array<array<string>>", strictly))
+    return parsed.withColumn("documents", F.when(is_whole, documents))
 
 
 def _versions(spark: SparkSession, warehouse_dir: str) -> list[int]:
@@ -255,8 +289,11 @@ def _infer_layout(rows: DataFrame, max_columns: int) -> dict[str, dict]:
         .when(types == F.lit(["bigint", "double"]), "double")
         .otherwise("json")
     )
+    # With many groups, collect_set sorts all that it is given, so it gets each type only once.
     found = (
         rows.select("table_name", F.inline_outer("cells"))
+        .select("table_name", "key", "data_type")
+        .distinct()
         .groupBy("table_name", "key")
         .agg(common_type)
         .take(max_columns + 1)

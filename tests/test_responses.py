@@ -2,9 +2,12 @@
 
 import gzip
 import json
+import random
+from collections import defaultdict
 
 import pytest
 
+from formcheck.sources.json_parts import cut_into_parts, read_segments
 from formcheck.sources.report_api import ALLOW_REPEATED_KEYS, load_api_reports
 from formcheck.sources.responses import (
     flat_tables,
@@ -99,6 +102,45 @@ def test_broken_files_are_kept_whole_and_give_no_report(spark, tmp_path):
     assert kept == {f"{n}.json": content for n, content in enumerate(broken)}
 
 
+def test_large_files_are_parsed_in_parts_whatever_their_layout(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    rng = random.Random(1)
+    pieces = ["{", "}", '"', "\\", "},{", "[", "]", "\n", "é🚌", "a"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(200)]
+    sent = [{"n": n, text: {"Data": [{"a": text}, {}]}} for n, text in enumerate(texts)]
+    sent[70] = {"long": "{" * 900}
+    line = json.dumps(sent, ensure_ascii=False).encode()
+    whole = {
+        "line.json": line,
+        "marked.json": b"\xef\xbb\xbf" + json.dumps(sent, indent=1).encode(),
+        "packed.json.gz": gzip.compress(line),
+    }
+    broken = {
+        "cut.json": b"\xef\xbb\xbf" + line[:-1],
+        "brace.json": line + b"{",
+        "twice.json": line + b"," + line,
+        "bare.json": line[1:],
+        "commas.json": line.replace(b'}, {"n"', b'} {"n"'),
+        "number.json": line.replace(b'{"n": 150', b'7, {"n": 150'),
+        "bytes.json": line.replace(b'"n": 150', b'"\xff": 150'),
+    }
+    for name, content in {**whole, **broken}.items():
+        (tmp_path / name).write_bytes(content)
+
+    reports, quarantine = read_responses(spark, str(tmp_path), part_bytes=200)
+    found, kept = defaultdict(dict), defaultdict(bytes)
+    for row in reports.collect():
+        found[row.file_path.rpartition("/")[2]][row.report_no] = json.loads(row.report_json)
+    for path, _, content in sorted(quarantine.collect()):
+        kept[path.rpartition("/")[2]] += content
+    assert found == dict.fromkeys(whole, dict(enumerate(sent, 1)))
+    assert reports.count() == reports.select("pull_id").distinct().count() == 600
+    assert kept == broken
+
+    parts = cut_into_parts(read_segments(spark, f"{tmp_path}/line.json", 200)).collect()
+    assert max(len(part.text) for part in parts) < 1500 < len(line) / 8
+
+
 def test_only_a_finished_rerun_replaces_the_tables(spark, stop_at, tmp_path):
     old = respond(tmp_path / "old", "a.json", {"Id": 1, "Gone": {"Data": [{"Id": 1}]}})
     (tmp_path / "old/cut.json").write_text("[{")
